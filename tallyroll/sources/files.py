@@ -1,0 +1,80 @@
+"""Folders on whichever file system Spark is configured for: local, HDFS or an object store."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A location, with the few file operations that DataFrame readers and writers lack."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = str(location).rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._path_class(self.location)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_own_temporary = False
+
+    def _path(self, name: str):
+        return self._path_class(self._root, name)
+
+    def uri(self) -> str:
+        """The location in full, so that it means the same from any working directory."""
+        return self._fs.makeQualified(self._root).toString()
+
+    def exists(self, name: str = ".") -> bool:
+        return self._fs.exists(self._path(name))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob, relative to this folder and sorted."""
+        depth = pattern.count("/") + 1
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._root)
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._fs.create(self._path(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry of this folder a name that is not taken."""
+        if self.exists(new) or not self._fs.rename(self._path(old), self._path(new)):
+            raise FileExistsError(f"Cannot rename {old} to {new} in {self.location}")
+
+    def create_temporary(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        if self._fs.exists(self._root):
+            raise FileExistsError(self.location)
+        self.create()
+        self._fs.deleteOnExit(self._root)
+        self._is_own_temporary = True
+
+    def discard_temporary(self) -> None:
+        """Remove a folder early that this very object made with `create_temporary`."""
+        if not self._is_own_temporary:
+            raise PermissionError(f"{self.location} was not made here as a temporary folder")
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)
+
+
+def files_fit(spark: SparkSession, uris: list[str], limit: int) -> bool:
+    """Whether the files hold at most `limit` bytes together. Stops asking as soon as they do not."""
+    path_class, uri_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), getattr(spark._jvm, "java.net.URI")
+    settings = spark._jsc.hadoopConfiguration()
+    for uri in uris:
+        path = path_class(uri_class(uri))
+        limit -= path.getFileSystem(settings).getFileStatus(path).getLen()
+        if limit < 0:
+            return False
+    return True
