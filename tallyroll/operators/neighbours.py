@@ -89,7 +89,8 @@ def _route(visitors: pa.Table, cells: pa.Table) -> pa.Table:
     pivot_gaps = np.sqrt(np.maximum(2 - 2 * _similarities(cells, cells), 0)) + _MARGIN
     by_plane = 1 - (np.maximum(lead, 0) / pivot_gaps[similarity.argmax(axis=1)]) ** 2 / 2
     who, where = np.nonzero(np.minimum(by_cap, by_plane) + _MARGIN >= visitors["bar"].to_numpy()[:, None])
-    return _with_columns(visitors.take(who), (*_POINT, "home"), cell=cells["child"].take(where))
+    entered = cells.select(["child", "size"]).take(where)
+    return _with_columns(visitors.take(who), (*_POINT, "home"), cell=entered["child"], size=entered["size"])
 
 
 def _search(visitors: pa.Table, hosts: pa.Table, k: int) -> pa.Table:
@@ -145,15 +146,14 @@ def _build_tree(points: DataFrame, k: int, cell_size: int) -> _Tree:
     return _Tree(reduce(DataFrame.union, settled, points.select(*_POINT, "cell")), splits)
 
 
-def _descend(visitors: DataFrame, splits: list[DataFrame]) -> DataFrame:
-    """The cells, other than its own, that each visitor has to search."""
+def _descend(visitors: DataFrame, splits: list[DataFrame], cell_size: int) -> DataFrame:
+    """The final cells, other than its own, that each visitor has to search."""
     arrived = []
     for cells in splits:
-        visitors = materialize(_meet(visitors, cells, _route, f"{_POINT_TYPES}, home string, cell string"))
-        arrived.append(visitors)
-    for depth, deeper in enumerate(splits[1:]):
-        arrived[depth] = lookup(arrived[depth], deeper.select("cell"), "cell", "left_anti", spread_by=["id"])
-    return reduce(DataFrame.unionByName, arrived).where("cell <> home")
+        routed = materialize(_meet(visitors, cells, _route, f"{_POINT_TYPES}, home string, cell string, size long"))
+        arrived.append(routed.where(f"size <= {cell_size} AND cell <> home"))
+        visitors = routed.where(f"size > {cell_size}")
+    return reduce(DataFrame.union, arrived)
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, tolerance: float = 0.0, cell_size: int = 1024) -> DataFrame:
@@ -174,6 +174,6 @@ def nearest_neighbours(vectors: DataFrame, k: int, tolerance: float = 0.0, cell_
         bar = f"greatest(bar, array_min(similarities) + {float(tolerance)}D) AS bar"
         unsure = found.selectExpr("id", "indices", "values", bar, "cell AS home", "'' AS cell")
         unsure = unsure.where(f"array_min(similarities) + {float(tolerance)}D < 1 - 1E-12")
-        found = found.union(_meet(_descend(unsure, tree.splits), tree.points, _search, columns, k))
+        found = found.union(_meet(_descend(unsure, tree.splits, cell_size), tree.points, _search, columns, k))
     pairs = found.selectExpr("id", "inline(arrays_zip(peers, similarities)) AS (peer, similarity)")
     return top_k(pairs.where("similarity > -2"), [F.desc("similarity"), "peer"], k, ["id"])

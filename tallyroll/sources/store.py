@@ -70,7 +70,7 @@ class Store:
         return self
 
     def fill(self, members: DataFrame, expenses: DataFrame) -> "Store":
-        """Write the opening rows of an empty store. Filled from another store, it is that store compacted."""
+        """Write the opening rows of an empty store."""
         self.require_empty()
         members = no_rows(self.spark, schemas.STORED_MEMBERS).unionByName(members, allowMissingColumns=True)
         expenses = no_rows(self.spark, schemas.STORED_EXPENSES).unionByName(expenses, allowMissingColumns=True)
@@ -81,6 +81,13 @@ class Store:
         )
         return self
 
+    def compact_into(self, location: str) -> "Store":
+        """A copy of this store with each table in a single part and no superseded snapshots. This one stays as it is."""
+        copy = Store(self.spark, location).fill(self.members.read(), self.expenses.read())
+        copy.quarantine.add_part("opening", self.quarantine.read())
+        copy.run_log.add_part("opening", self.run_log.read())
+        return copy
+
     def require_empty(self) -> None:
         if self.members.parts() or self.expenses.parts():
             raise FileExistsError(f"The store at {self.location} is not empty")

@@ -5,6 +5,7 @@ Nothing is overwritten or deleted: a failed write leaves the table as it was, an
 reading the parts it started with. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from tallyroll.operators.survivors import last_per_key
 from tallyroll.schemas import INPUT_TABLES
 from tallyroll.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_COMPLETE"
 _POINTER = "_LOCATION"
 _ADOPTED = "adopted"
@@ -72,6 +75,7 @@ class Table:
         part = self._next_part(label)
         self.write_files(part, rows.select(*self.schema.names))
         self.folder.write_text(f"{part.folder}/{_MARKER}", "")
+        log.info("Wrote %s/%s", self.folder.location, part.folder)
         return part
 
     def write_files(self, part: Part, rows: DataFrame) -> None:
