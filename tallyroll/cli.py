@@ -65,6 +65,11 @@ def _compact(spark: SparkSession, given: Arguments) -> None:
     Store(spark, given.store).compact_into(given.output)
 
 
+def _bucket(spark: SparkSession, given: Arguments) -> None:
+    """Bucket the stored document codes, so that large loads do not shuffle them."""
+    Store(spark, given.store).bucket_codes()
+
+
 def _summarise(spark: SparkSession, given: Arguments) -> None:
     """Merge newly stored expenses into the monthly summary."""
     refresh_summary(Store(spark, given.store))
@@ -122,6 +127,7 @@ _JOBS = {
     _rebuild: "--landing --store",
     _adopt: "--store --members --expenses",
     _compact: "--store --output",
+    _bucket: "--store",
     _summarise: "--store",
     _overview: "--store --requests --output",
     _drilldown: "--store --requests --output",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.labels import stored_code
 from tallyroll.operators.joins import lookup
-from tallyroll.operators.sizing import sized
+from tallyroll.operators.sizing import is_small, sized
 from tallyroll.operators.survivors import first_per_key, last_per_key
 from tallyroll.schemas import STORED_MEMBERS
 
@@ -59,10 +59,13 @@ def is_past_mark(lookback_days: int | None = 0) -> Column:
 
 def past_marks(records: DataFrame, marks: DataFrame, lookback_days: int | None = 0) -> DataFrame:
     """The records that pass the date rule, each once however often it was delivered."""
-    dated = records.select(*EXPENSE_RECORD).where("expense_date IS NOT NULL").distinct()
+    dated = records.select(*EXPENSE_RECORD).where("expense_date IS NOT NULL")
     if lookback_days is None:
-        return dated
-    return with_marks(dated, marks).where(is_past_mark(lookback_days)).select(*EXPENSE_RECORD)
+        return dated.distinct()
+    marks = sized(marks)
+    # Salting cannot spread the copies of one record, so they are dropped first if the join has to shuffle.
+    marked = lookup(dated if is_small(marks) else dated.distinct(), marks, "member_id", "left", spread_by=ARRIVAL)
+    return marked.where(is_past_mark(lookback_days)).select(*EXPENSE_RECORD).distinct()
 
 
 def first_per_code(records: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Joining many rows to a table by a key that a large share of them may have in common."""
+"""Joins on a key that a large share of the rows may have in common.
+
+A table within the broadcast limit is joined plainly, and Spark broadcasts it. Beyond the limit, the hot keys
+are found and salted, so that no task gets all the rows of one key.
+"""
 
 from collections.abc import Sequence
 
@@ -7,53 +11,66 @@ from pyspark.sql import functions as F
 
 from tallyroll.operators.sizing import is_small, shuffle_width
 
+Keys = str | Sequence[str]
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 # Hot keys are cut finer than one task's share, because several pieces can hash to the same task.
 _PIECES_PER_TASK = 4
 
 
+class _Salt:
+    """A further join key that splits the hot keys of one side, and for which the other side is repeated."""
+
+    def __init__(self, name: str, side: DataFrame, keys: Sequence[str]):
+        self.name = name
+        self._keys = keys
+        pieces = _PIECES_PER_TASK * shuffle_width(side.sparkSession)
+        counts = side.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+        filled = F.ceil(F.try_divide(F.col("count").cast("double") * pieces, counts.agg(F.sum("count")).scalar()))
+        # Fewer than `pieces` keys can fill more than one piece, however large the side is.
+        self._hot_keys = F.broadcast(counts.select("_key_hash", filled.alias("_pieces")).where("_pieces > 1"))
+
+    def _add(self, side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key_hash", F.xxhash64(*self._keys)).join(self._hot_keys, "_key_hash", "left")
+        return marked.withColumn(self.name, F.expr(salt)).drop("_key_hash", "_pieces")
+
+    def split(self, side: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The salt comes from the row's content, so a task that runs again sends every row where it went before."""
+        return self._add(side, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_pieces, 1))")
+
+    def repeat(self, other_side: DataFrame) -> DataFrame:
+        return self._add(other_side, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
+
+
+def _aligned(rows: DataFrame, table: DataFrame, on: Keys) -> tuple[DataFrame, list[str]]:
+    """The table with the key types of `rows`, without which equal keys would hash differently, and the keys."""
+    keys = [on] if isinstance(on, str) else list(on)
+    return table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys}), keys
+
+
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    spread_by: Sequence[str] | None = None,
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Equi-join `rows` to `table` without sending all the rows of a hot key to one task.
+    """Equi-join `rows`, in which a key may be hot, to a `table` that has only a few rows per key.
 
-    A table within the broadcast limit is joined plainly and Spark broadcasts it. Beyond the limit the
-    hot keys are salted. `spread_by` names columns of `rows` that tell the rows of one key apart; by
-    default all of them are used.
+    `spread_by` names columns of `rows` that tell the rows of one key apart; by default all are used.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
-    keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
-        return rows.join(table, keys, how)
-    return _salted_join(rows, table, keys, how, spread_by or rows.columns)
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame:
-    """The hash of each key with more than one in `pieces` of the rows, and how many pieces it fills.
-
-    There are fewer than `pieces` such keys, however large the input is.
-    """
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    filled = F.ceil(F.try_divide(F.col("count").cast("double") * pieces, counts.agg(F.sum("count")).scalar()))
-    return counts.select("_key_hash", filled.alias("_pieces")).where("_pieces > 1")
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
-    """Split each hot key of `rows` into pieces, and repeat only those keys of `table`, once per piece."""
-    hot = F.broadcast(_hot_keys(rows, keys, _PIECES_PER_TASK * shuffle_width(rows.sparkSession)))
+        return rows.join(table, on if isinstance(on, str) else list(on), how)
+    table, keys = _aligned(rows, table, on)
+    salt = _Salt("_salt", rows, keys)
+    salted = salt.split(rows, spread_by or rows.columns)
+    return salted.join(salt.repeat(table), [*keys, salt.name], how).drop(salt.name)
 
-    def with_pieces(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left").drop("_key_hash")
 
-    # Equal keys hash alike only if their types agree.
-    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    # The salt comes from the row's content, so a task that runs again sends every row where it went before.
-    salt = F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_pieces, 1)"))
-    left = with_pieces(rows).withColumn("_salt", salt).drop("_pieces")
-    right = with_pieces(table).withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_pieces, 1) - 1))"))
-    return left.join(right.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+def join_many(rows: DataFrame, others: DataFrame, on: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """An inner equi-join in which a key may be hot on either side, or on both."""
+    if is_small(others):
+        return rows.join(others, on)
+    others, keys = _aligned(rows, others, on)
+    own, their = _Salt("_own_salt", rows, keys), _Salt("_their_salt", others, keys)
+    left = their.repeat(own.split(rows, spread_by or rows.columns))
+    right = own.repeat(their.split(others, others.columns))
+    return left.join(right, [on, own.name, their.name]).drop(own.name, their.name)

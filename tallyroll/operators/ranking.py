@@ -43,8 +43,9 @@ def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> Da
 def rank_groups(aggregate: DataFrame, order: Order, within: Sequence[str] = (), kind: str = "int") -> DataFrame:
     """Add `position`, of type `kind`, to the rows of an aggregate such as totals per party.
 
-    Where the whole input behind it is small, so is the aggregate, and a plain window does.
+    The aggregate is measured first, and a plain window is used only if it is small.
     """
+    aggregate = sized(aggregate)
     if is_small(aggregate):
         return aggregate.withColumn("position", _row_number(order, within).cast(kind))
     return number_rows(aggregate, order, within).withColumn("position", F.col("position").cast(kind))

@@ -31,13 +31,13 @@ def is_small(table: DataFrame) -> bool:
     return bool(files) and files_fit(table.sparkSession, files, broadcast_limit(table.sparkSession))
 
 
-def sized(aggregate: DataFrame) -> DataFrame:
-    """An aggregate whose size is known before it is joined.
+def sized(result: DataFrame) -> DataFrame:
+    """A result whose size is known, and which is cheap to read twice: that of a large input is written out.
 
-    Spark guesses the size of an aggregate from its input, and would shuffle a whole fact table to join
-    it with a few thousand rows. So the aggregate of a large input is written out first.
+    Spark guesses the size of an aggregate from its input, and would otherwise shuffle a whole fact table to
+    join it with a few thousand rows.
     """
-    return aggregate if is_small(aggregate) else materialize(aggregate)
+    return result if is_small(result) else materialize(result)
 
 
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

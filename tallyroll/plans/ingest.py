@@ -88,7 +88,7 @@ class Appender:
         self._opening_marks, self._opening_codes = concurrently(
             store.spark,
             lambda: store.marks_through(self._opening),
-            lambda: materialize(incremental.resent(self._table.read_parts(self._opening).select("doc_code"), records)),
+            lambda: materialize(incremental.resent(store.codes(), records)),
         )
         self._added = self._table.read_parts([])
 
@@ -226,7 +226,7 @@ def insert_new(store: Store, records: DataFrame) -> DataFrame:
     if records.isEmpty():
         return store.expenses.read_parts([])
     with scratch_scope():
-        taken = incremental.resent(store.expenses.read(), records)
+        taken = incremental.resent(store.codes(), records)
         return store.expenses.append("batch", incremental.new_expenses(records, taken))
 
 

@@ -1,26 +1,29 @@
-"""A table of totals per member and month, kept current so that reports need not reread the expenses."""
+"""Tables of totals that are kept current, so that reports need not reread the expenses.
 
-from pyspark.sql import DataFrame
+Each remembers the last part of the expense table that it covers. A refresh reads only the parts added since,
+and refreshing twice counts nothing twice.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions.labels import member_label
 from tallyroll.functions.money import total_of
 from tallyroll.functions.months import month_of
 from tallyroll.sources.store import Store
 
 
-def _summarise(expenses: DataFrame) -> DataFrame:
-    totals = expenses.groupBy("member_id", F.expr("trunc(expense_date, 'month') AS month")).agg(
+def _summarise(expenses: DataFrame, *keys: Column | str) -> DataFrame:
+    return expenses.groupBy(*keys).agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(amount) AS amount_count"),
         total_of().alias("total"),
         F.expr("max(added_run) AS last_run"),
     )
-    return totals.withColumn("month", month_of("month"))
 
 
-def _merge(summary: DataFrame, change: DataFrame) -> DataFrame:
-    return summary.unionByName(change).groupBy("member_id", "month").agg(
+def _merge(summary: DataFrame, change: DataFrame, *keys: str) -> DataFrame:
+    pooled = summary.unionByName(change)
+    return pooled.groupBy(*keys).agg(
         F.expr("sum(row_count) AS row_count"),
         F.expr("sum(amount_count) AS amount_count"),
         total_of("total").alias("total"),
@@ -29,24 +32,22 @@ def _merge(summary: DataFrame, change: DataFrame) -> DataFrame:
 
 
 def refresh_summary(store: Store) -> DataFrame:
-    """Merge into the summary whatever was added to the expenses since the last refresh, and return it.
-
-    Only the added expenses are read and only the months they touch are rewritten. The summary remembers the
-    last part of the expense table that it covers, so refreshing twice counts nothing twice.
-    """
-    covered = max(map(int, store.summary.labels()), default=0)
-    unmerged = [part for part in store.expenses.parts() if part.number > covered]
-    if unmerged:
+    """Bring the totals per member and month up to date and return them. Only the touched months are rewritten."""
+    if unmerged := store.expenses.parts_beyond(store.summary):
         added = store.expenses.read_parts(unmerged)
-        change = _summarise(added)
-        if covered:
+        change = _summarise(added, "member_id", F.trunc("expense_date", "month").alias("month"))
+        change = change.withColumn("month", month_of("month"))
+        if store.summary.parts():
             months = [row.month for row in added.select("month").distinct().collect()]
-            change = _merge(store.summary.read().where(F.col("month").isin(months)), change)
+            change = _merge(store.summary.read_months(months), change, "member_id", "month")
         store.summary.add_part(str(unmerged[-1].number), change)
     return store.summary.read()
 
 
-def summarised_spending(store: Store) -> DataFrame:
-    """What `Scope.spending("month")` gives, taken from the refreshed summary instead of the expenses."""
-    members = store.members.read().select("member_id", "name", "party", "state", member_label().alias("member_label"))
-    return refresh_summary(store).drop("last_run").join(members, "member_id")
+def refresh_member_totals(store: Store) -> DataFrame:
+    """Bring the all-time totals per member up to date and return them."""
+    totals = store.member_totals.read()
+    if unmerged := store.expenses.parts_beyond(store.member_totals):
+        change = _summarise(store.expenses.read_parts(unmerged), "member_id")
+        totals = store.member_totals.replace(str(unmerged[-1].number), _merge(totals, change, "member_id"))
+    return totals

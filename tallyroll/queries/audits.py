@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyroll.audits import documents, integrity, members
+from tallyroll.audits import categories, documents, integrity, members
 from tallyroll.operators.incremental import new_expenses, resent
 from tallyroll.plans.ingest import Delivery, load_runs, verdicts
 from tallyroll.queries.inputs import opened_store, read_inputs
@@ -16,7 +16,7 @@ def late_expense_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the incremental load on a scratch store, and list the documents it loses because they were published late."""
     store, delivery = opened_store(spark, data_dir), Delivery.of_feeds(read_input(spark, data_dir, "expense_feed"))
     load_runs(store, delivery)
-    return documents.lost_documents(verdicts(store, delivery.expenses, delivery.expense_runs), store.expenses.read())
+    return documents.lost_documents(verdicts(store, delivery.expenses, delivery.expense_runs), store.codes())
 
 
 def code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,11 @@ def repeated_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.repeated_claims(read_input(spark, data_dir, "expenses"))
 
 
+def category_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that differ from a more common one only in case, accents, punctuation or spacing."""
+    return categories.lookalike_categories(read_input(spark, data_dir, "expenses"))
+
+
 def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the history of names, parties and states that the upsert forgets."""
     history = members.member_history(*read_inputs(spark, data_dir, "members", "member_feed"))

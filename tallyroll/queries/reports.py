@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyroll.operators.sizing import sized
 from tallyroll.queries.inputs import everything
 from tallyroll.reports import categories, members, options, outliers, overview, sketches
 from tallyroll.reports.scope import Scope
@@ -54,7 +55,7 @@ def party_ranking_average(
     spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """The parties by spending per member, so that large and small parties can be compared."""
-    return overview.parties_by_average(everything(spark, data_dir).in_period(start, end).spending())
+    return overview.parties_by_average(sized(everything(spark, data_dir).in_period(start, end).spending()))
 
 
 def top_spenders(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:

@@ -72,19 +72,25 @@ FROM ({MEMBER_COMPARISON})"""
 MONTHLY_TREND = f"""WITH {BASE}
 SELECT month, member_label, {TOTAL} AS total FROM base WHERE member_label IS NOT NULL GROUP BY ALL"""
 
-_CATEGORIES = f"""{BASE}, categories AS (
-    SELECT member_label, category, {TOTAL} AS a, sum({TOTAL}) OVER (PARTITION BY member_label) AS t
-    FROM base WHERE member_label IS NOT NULL AND category IS NOT NULL GROUP BY member_label, category)"""
-
-CATEGORY_TOTALS = f"""WITH {_CATEGORIES}
-SELECT member_label, category, a AS total, a::DOUBLE / nullif(t, 0)::DOUBLE AS share FROM categories"""
-
-CATEGORY_BREAKDOWN = f"""WITH {_CATEGORIES}, sized AS (
-    SELECT *, NOT IF(t = 0, a > 0, 50 * a * sign(t) >= abs(t)) AS is_other FROM categories
-), slices AS (
-    SELECT member_label, IF(is_other, 'Outros', category) AS category, is_other, sum(a) AS total
-    FROM sized GROUP BY 1, 2, 3 HAVING NOT is_other OR sum(a) > 0)
-SELECT *, total::DOUBLE / nullif(sum(total) OVER (PARTITION BY member_label), 0)::DOUBLE AS slice_share FROM slices"""
+
+def _categories(rows: str, pie: str) -> str:
+    return f"""SELECT {pie}, category, {TOTAL} AS a, sum({TOTAL}) OVER (PARTITION BY {pie}) AS t
+    FROM {rows} WHERE member_label IS NOT NULL AND category IS NOT NULL GROUP BY {pie}, category"""
+
+
+def slices(rows: str, pie: str) -> str:
+    """The slices of one pie per value of the columns `pie`."""
+    return f"""SELECT *, total::DOUBLE / nullif(sum(total) OVER (PARTITION BY {pie}), 0)::DOUBLE AS slice_share FROM (
+    SELECT {pie}, IF(is_other, 'Outros', category) AS category, is_other, sum(a) AS total
+    FROM (SELECT *, NOT IF(t = 0, a > 0, 50 * a * sign(t) >= abs(t)) AS is_other FROM ({_categories(rows, pie)}))
+    GROUP BY ALL HAVING NOT is_other OR sum(a) > 0)"""
+
+
+CATEGORY_TOTALS = f"""WITH {BASE}
+SELECT member_label, category, a AS total, a::DOUBLE / nullif(t, 0)::DOUBLE AS share
+FROM ({_categories("base", "member_label")})"""
+
+CATEGORY_BREAKDOWN = f"WITH {BASE} {slices('base', 'member_label')}"
 
 CATEGORY_DICTIONARY = f"""WITH {BASE}, indexed AS (
     SELECT category, (row_number() OVER (ORDER BY category) - 1)::INT AS category_index

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyroll.operators.sizing import sized
 from tallyroll.plans import publish
 from tallyroll.queries.inputs import everything, opened_store
 from tallyroll.reports import sketches
-from tallyroll.reports.members import newest_first
+from tallyroll.reports.categories import category_slices
+from tallyroll.reports.members import monthly_totals, newest_first
 from tallyroll.reports.outliers import largest_first
 from tallyroll.reports.requests import Selections, party_choices_per_request
 from tallyroll.scratch import materialize, scratch_folder
@@ -33,7 +35,7 @@ def expense_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen members' expenses above ten times the period's mean, largest first."""
-    return largest_first(_selections(spark, data_dir).outliers(), ["request_id"])
+    return largest_first(sized(_selections(spark, data_dir).outliers()), ["request_id"])
 
 
 def outlier_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,16 @@ def outlier_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _selections(spark, data_dir).outlier_counts()
 
 
+def request_category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pie of categories of each member that a request chooses, over the request's period."""
+    return category_slices(_selections(spark, data_dir).spending("category"), ["request_id"])
+
+
+def request_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly totals of each member that a request chooses, over the request's period."""
+    return monthly_totals(_selections(spark, data_dir).spending(), ["request_id"])
+
+
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each request's headline figures, party ranking and top spenders, and return them as one table."""
     return publish.overview_as_one_table(publish.publish_overview(spark, *_locations(spark, data_dir)))

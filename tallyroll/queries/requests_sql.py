@@ -1,6 +1,6 @@
 """The answers to report requests, stated request by request in DuckDB SQL."""
 
-from tallyroll.queries.reports_sql import BASE, FIGURES, TOTAL
+from tallyroll.queries.reports_sql import BASE, FIGURES, TOTAL, slices
 
 _COVERS = "month >= coalesce(start_month, month) AND month <= coalesce(end_month, month)"
 
@@ -40,6 +40,11 @@ SELECT request_id, count(doc_code) AS outlier_count, count(doc_code) > 0 AS has_
 FROM report_requests LEFT JOIN (SELECT request_id, doc_code FROM selection WHERE is_outlier) USING (request_id)
 GROUP BY request_id"""
 
+REQUEST_CATEGORY_BREAKDOWN = f"WITH {_SELECTIONS} {slices('selection', 'request_id, member_label')}"
+
+REQUEST_MONTHLY_TREND = f"""WITH {_SELECTIONS}
+SELECT request_id, month, member_label, count(*) AS row_count, {TOTAL} AS total FROM selection GROUP BY ALL"""
+
 DRILLDOWN_REPORT = f"""WITH {_SELECTIONS}
 SELECT request_id, member_label, count(*) AS expense_count, count(DISTINCT month) AS month_count, {TOTAL} AS total,
        max(threshold) AS threshold, count(*) FILTER (is_outlier) AS outlier_count

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyroll.functions.money import total_of
 from tallyroll.operators.incremental import high_water_marks
-from tallyroll.plans.summary import summarised_spending
+from tallyroll.plans.summary import refresh_summary
 from tallyroll.queries.inputs import everything, opened_store
 from tallyroll.reports.members import monthly_totals
+from tallyroll.reports.scope import labelled
 from tallyroll.schemas import MEMBERS
 from tallyroll.scratch import scratch_folder
 from tallyroll.sources.landing import Landing
@@ -47,7 +48,7 @@ def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every member's monthly totals current, counting each document once however often it is resent."""
     store = opened_store(spark, data_dir)
     _backfill(spark, data_dir, partial(tables.stream_monthly_totals, store), "expense_feed")
-    return monthly_totals(summarised_spending(store))
+    return monthly_totals(refresh_summary(store).join(labelled(store.members.read()), "member_id"))
 
 
 def stream_party_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,10 @@ def in_period(expenses: DataFrame, start: str | None, end: str | None) -> DataFr
     return expenses
 
 
+def labelled(members: DataFrame) -> DataFrame:
+    return members.select("member_id", "name", "party", "state", member_label().alias("member_label"))
+
+
 def spending(expenses: DataFrame, *grain: str) -> DataFrame:
     """`total`, `row_count` and `amount_count` per member and any of `month`, `year` and `category`."""
     keys = (F.expr(f"{_GRAINS[name]} AS {name}") for name in grain)
@@ -66,16 +70,13 @@ class Scope:
             return self
         return replace(self, members=self.members.where(member_label().isin(list(labels))))
 
-    def labelled_members(self) -> DataFrame:
-        return self.members.select("member_id", "name", "party", "state", member_label().alias("member_label"))
-
     def rows(self) -> DataFrame:
         """Every expense with its member's name, party and label, and its month."""
-        members = self.labelled_members().drop("state")
+        members = labelled(self.members).drop("state")
         joined = lookup(self.expenses.select(*_EXPENSE), members, "member_id", spread_by=["doc_code"])
         columns = ("doc_code", "member_id", "name", "party", "expense_date", "amount", "category", "member_label")
         return joined.select(*columns, month_of().alias("month"))
 
     def spending(self, *grain: str) -> DataFrame:
         """The totals per member and `grain`, each with the member's name, party, state and label."""
-        return spending(self.expenses, *grain).join(self.labelled_members(), "member_id")
+        return spending(self.expenses, *grain).join(labelled(self.members), "member_id")

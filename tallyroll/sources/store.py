@@ -5,12 +5,13 @@ from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyroll import schemas
 from tallyroll.functions.months import month_of
 from tallyroll.operators.incremental import high_water_marks, upsert_members
 from tallyroll.session import concurrently
-from tallyroll.sources.tables import AppendTable, MonthlyTable, Part, SnapshotTable, no_rows
+from tallyroll.sources.tables import AppendTable, BucketedKeys, MonthlyTable, Part, SnapshotTable, no_rows
 
 
 class UnreadableStore(Exception):
@@ -57,6 +58,14 @@ class Store:
     def summary(self) -> MonthlyTable:
         return MonthlyTable(self.spark, f"{self.location}/summary", schemas.MONTHLY_SUMMARY)
 
+    @cached_property
+    def member_totals(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.location}/member_totals", schemas.MEMBER_TOTALS)
+
+    @cached_property
+    def _codes(self) -> BucketedKeys:
+        return BucketedKeys(self.spark, f"{self.location}/codes", schemas.schema(doc_code=schemas.TEXT))
+
     @cached_property
     def _marks(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.location}/marks", schemas.MARKS)
@@ -123,7 +132,25 @@ class Store:
             return marks
         return self._marks.replace(str(parts[-1].number), high_water_marks(self.expenses.read_parts(later), marks))
 
+    def _codes_with(self, later: Sequence[Part]) -> DataFrame:
+        return self._codes.read().union(self.expenses.read_parts(later).select("doc_code"))
+
+    def codes(self) -> DataFrame:
+        """Every stored document code: those that are bucketed, and those of the expenses added since."""
+        return self._codes_with(self.expenses.parts_beyond(self._codes))
+
+    def bucket_codes(self) -> None:
+        """Lay the stored codes out in buckets, one per shuffle partition.
+
+        A load whose codes are too many to broadcast is then checked against the store without shuffling it.
+        Run this now and again; loads are right without it.
+        """
+        if later := self.expenses.parts_beyond(self._codes):
+            self._codes.add_part(str(later[-1].number), self._codes_with(later))
+
     def set_aside(self, rejects: DataFrame) -> None:
         """Add to the quarantine the rejects that it does not hold yet."""
-        place = ["source", "run_id", "source_id", "page", "pos"]
-        self.quarantine.add_part("rejects", rejects.join(self.quarantine.read(), place, "left_anti"))
+        if self.quarantine.parts():
+            recent = self.quarantine.read().where(F.col("run_id") >= rejects.agg(F.min("run_id")).scalar())
+            rejects = rejects.join(recent, ["source", "run_id", "source_id", "page", "pos"], "left_anti")
+        self.quarantine.add_part("rejects", rejects)

@@ -7,14 +7,16 @@ reading the parts it started with. A table has one writer at a time.
 
 import logging
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyroll.operators.sizing import is_small, on_all_cores
+from tallyroll.functions.literals import array_of
+from tallyroll.operators.sizing import is_small, on_all_cores, shuffle_width
 from tallyroll.operators.survivors import last_per_key
 from tallyroll.schemas import INPUT_TABLES
 from tallyroll.sources.files import Folder
@@ -23,6 +25,7 @@ log = logging.getLogger(__name__)
 
 _MARKER = "_COMPLETE"
 _POINTER = "_LOCATION"
+_BUCKETS = "_BUCKETS"
 _ADOPTED = "adopted"
 
 
@@ -102,11 +105,12 @@ class Table:
         """Adopted data, with null in the columns that it lacks."""
         return self.spark.read.schema(self.schema).parquet(location)
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def _read_folders(self, folders: Sequence[str], wanted: Column | str = "true") -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.location)
-        return reader.parquet(*(f"{self.folder.location}/{name}" for name in folders)).select(*self.schema.names)
+        rows = reader.parquet(*(f"{self.folder.location}/{name}" for name in folders))
+        return rows.where(wanted).selectExpr(*self.schema.names)
 
     def _next_part(self, label: str) -> Part:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
@@ -121,6 +125,11 @@ class AppendTable(Table):
     def read(self) -> DataFrame:
         return self.read_parts(self.parts())
 
+    def parts_beyond(self, derived: Table) -> list[Part]:
+        """The parts that a derived table lacks, given that it labels its own with the last number they cover."""
+        covered = max(map(int, derived.labels()), default=0)
+        return [part for part in self.parts() if part.number > covered]
+
     def added_since(self, earlier: Sequence[Part]) -> DataFrame:
         """The rows of the parts that are not among the `earlier` ones."""
         return self.read_parts(sorted(set(self.parts()) - set(earlier)))
@@ -156,8 +165,50 @@ class MonthlyTable(Table):
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         super().__init__(spark, location, schema, by_month=True)
 
+    def _holders(self) -> dict[str, Part]:
+        """The newest part that holds each month."""
+        folders = ((part, self.folder.matching(f"{part.folder}/month=*")) for part in self.parts())
+        return {path.rpartition("=")[2]: part for part, paths in folders for path in paths}
+
+    def read(self) -> DataFrame:
+        return self.read_months(None)
+
+    def read_months(self, months: Collection[str] | None) -> DataFrame:
+        held = {month: part for month, part in self._holders().items() if months is None or month in months}
+        current = [f"{part.folder.removeprefix('part=')}/{month}" for month, part in held.items()]
+        is_current = F.array_contains(array_of(current, "string"), F.concat_ws("/", "part", "month"))
+        return self._read_folders([part.folder for part in set(held.values())], is_current)
+
+
+class BucketedKeys(Table):
+    """Snapshots of one column, bucketed by it, so that a join on it shuffles only the other side.
+
+    Spark keeps bucketing in its catalog, so each part is registered there as an external table.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType):
+        super().__init__(spark, location, schema)
+        (self._key,) = schema.names
+
+    def _catalog_entry(self, part: Part) -> tuple[str, str]:
+        location = f"{self.folder.uri()}/{part.folder}"
+        return f"tallyroll_keys_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}", location
+
+    def write_files(self, part: Part, rows: DataFrame) -> None:
+        (name, location), buckets = self._catalog_entry(part), shuffle_width(self.spark)
+        writer = rows.repartition(buckets, self._key).write.bucketBy(buckets, self._key).sortBy(self._key)
+        writer.saveAsTable(name, format="parquet", path=location)
+        self.folder.write_text(f"{part.folder}/{_BUCKETS}", str(buckets))
+
     def read(self) -> DataFrame:
-        complete = set(self.parts())
-        written = sorted(self.folder.matching("part=*/month=*"), key=Part.of)
-        newest = {path.split("/")[1]: path for path in written if Part.of(path) in complete}
-        return self._read_folders(list(newest.values()))
+        parts = self.parts()
+        if not parts:
+            return no_rows(self.spark, self.schema)
+        name, location = self._catalog_entry(parts[-1])
+        buckets = int(self.folder.read_text(f"{parts[-1].folder}/{_BUCKETS}"))
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet
+                CLUSTERED BY ({self._key}) SORTED BY ({self._key}) INTO {buckets} BUCKETS LOCATION {{location}}""",
+            location=location,
+        )
+        return self.spark.table(name)

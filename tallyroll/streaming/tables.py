@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyroll.plans.ingest import ingest_pages, insert_new
-from tallyroll.plans.summary import refresh_summary, summarised_spending
+from tallyroll.plans.summary import refresh_member_totals, refresh_summary
 from tallyroll.reports.overview import parties_by_total
 from tallyroll.schemas import INPUT_TABLES, INT, LONG, TEXT, TOTAL, schema
 from tallyroll.session import concurrently
@@ -56,7 +56,8 @@ class PartyRanking:
         self._table = SnapshotTable(store.spark, f"{store.location}/party_ranking", columns)
 
     def publish(self) -> DataFrame:
-        return self._table.replace("ranking", parties_by_total(summarised_spending(self._store)))
+        spending = refresh_member_totals(self._store).join(self._store.members.read(), "member_id")
+        return self._table.replace("ranking", parties_by_total(spending))
 
     def _apply(self, batch: DataFrame) -> None:
         concurrently(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyroll.functions.money import mean_multiple_in_cents
 from tallyroll.functions.months import month_range, shift_month
 from tallyroll.operators import components, neighbours
-from tallyroll.operators.joins import lookup
+from tallyroll.operators.joins import join_many, lookup
 from tallyroll.operators.ranking import number_rows, rank_groups
 from tallyroll.operators.sizing import broadcast_limit, is_small
 from tallyroll.operators.survivors import first_per_key, last_per_key
@@ -46,6 +46,14 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, nothing_is_small):
     assert max(per_task.values()) < 0.2 * per_task.total()
 
 
+def test_a_key_that_is_hot_on_the_other_side_is_spread_too(spark, skewed, nothing_is_small):
+    few = spark.range(300).selectExpr("id % 100 AS key", "id AS tag")
+    with support.settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        rows = rows_of(join_many(few, skewed, "key").withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in rows] == rows_of(few.join(skewed, "key"))
+    assert max(Counter(row[-1] for row in rows).values()) < 0.2 * len(rows)
+
+
 def test_only_files_within_the_broadcast_limit_are_small(spark, skewed):
     assert is_small(skewed.groupBy("key").count())
     assert not is_small(spark.range(1))

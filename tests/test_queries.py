@@ -44,5 +44,5 @@ def test_rejects_match_their_sql_and_show_a_payload(spark, odd_folder):
     assert rejects.where("payload IS NULL").isEmpty()
 
 
-def test_only_estimates_and_free_text_go_without_sql():
-    assert set(QUERIES) - set(STATEMENTS) == ESTIMATED | {"ingest_rejects"}
+def test_only_estimates_free_text_and_collations_go_without_sql():
+    assert set(QUERIES) - set(STATEMENTS) == ESTIMATED | {"ingest_rejects", "category_lookalikes"}

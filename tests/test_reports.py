@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyroll.audits.categories import lookalike_categories
 from tallyroll.plans.publish import publish_drilldown, publish_overview
 from tallyroll.reports import categories, members, options, outliers, overview
 from tallyroll.reports.scope import Scope
@@ -124,6 +125,17 @@ def test_the_remainder_has_a_slot_even_if_no_expense_bears_its_name(everything):
     ]
 
 
+def test_lookalike_categories_point_to_their_commonest_spelling(spark):
+    spellings = ["CAF\u00c9"] * 3 + ["CAFE\u0301", "cafe ", "cafe ", "\uff23AFE.", "CAFES", "", "?", None, "b", "B"]
+    expenses = table(spark, EXPENSES, [(str(code), 1, "2024-01-01", 2, name) for code, name in enumerate(spellings)])
+    assert rows_of(lookalike_categories(expenses)) == [
+        ("CAFE\u0301", "CAF\u00c9", 1, 2),
+        ("b", "B", 1, 2),
+        ("cafe ", "CAF\u00c9", 2, 4),
+        ("\uff23AFE.", "CAF\u00c9", 1, 2),
+    ]
+
+
 def test_currency_text_keeps_every_digit(spark):
     totals = table(spark, schema(member_label=TEXT, total=TOTAL), [("a", "-0.50"), ("b", 0), ("c", "123456789012345678901.23")])
     assert rows_of(members.as_currency(totals)) == [

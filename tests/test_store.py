@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyroll.operators.incremental import resent
 from tallyroll.plans.ingest import insert_new
 from tallyroll.plans.summary import refresh_summary
 from tallyroll.schemas import EXPENSES, MEMBERS
@@ -54,6 +55,23 @@ def test_an_empty_or_repeated_batch_adds_nothing(spark, store):
     assert insert_new(store, batch).isEmpty()
 
 
+def test_bucketed_codes_are_checked_without_being_shuffled(spark, store, nothing_is_small, capsys):
+    store.bucket_codes()
+    for entry in spark.catalog.listTables(pattern="tallyroll_keys_*"):
+        spark.sql(f"DROP TABLE {entry.name}")
+    reopened = Store(spark, store.location)
+    batch = expense_feed(spark, *((1, 1, "2025-01-01", 5, code) for code in ("TK7", "first", "second")))
+
+    resent(reopened.codes(), batch).explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+    assert rows_of(insert_new(reopened, batch.where("pos < 2")), "doc_code") == [("first",)]
+    assert rows_of(insert_new(reopened, batch), "doc_code") == [("second",)]
+    resent(reopened.codes(), batch).explain()
+    assert "Bucketed: true" in capsys.readouterr().out
+
+
 def test_compaction_keeps_every_row(spark, store, tmp_path):
     insert_new(store, expense_feed(spark, (1, 1, "0001-01-01", "9999999999999999.99", "ancient")))
     copy = store.compact_into(tmp_path / "copy")
