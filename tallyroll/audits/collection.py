@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from tallyroll.operators.paging import LISTING, reading_stops, with_stop_page
 from tallyroll.operators.sizing import sized
-from tallyroll.sources.pages import EXPENSES, ROSTER, classify_pages, decode_pages
+from tallyroll.sources.pages import EXPENSES, ROSTER, classify_pages, read_pages
 
 
 def roster_counts(roster_pages: DataFrame) -> DataFrame:
     """Per run and chamber, the pages read and the members found in them, with and without repeats."""
-    entries = decode_pages(roster_pages, ROSTER)
-    found = "IF(page < stop_page AND reason IS NULL, member_id, NULL)"
-    listings = with_stop_page(entries, reading_stops(entries.where("pos <= 0"))).groupBy(*LISTING)
-    counts = listings.agg(
-        F.expr("count_if(page < stop_page AND pos = 0) AS page_count"),
-        F.expr(f"count({found}) AS member_count"),
-        F.expr(f"count(DISTINCT {found}) AS distinct_members"),
+    records = read_pages(roster_pages, ROSTER).entries
+    found = records.selectExpr(*LISTING, "pos", "IF(reason IS NULL, member_id, NULL) AS member_id")
+    requested = roster_pages.selectExpr("run_id", f"{ROSTER.owner} AS source_id")
+    counts = found.unionByName(requested, allowMissingColumns=True).groupBy(*LISTING)
+    counts = counts.agg(
+        F.expr("count_if(pos = 0) AS page_count"),
+        F.expr("count(member_id) AS member_count"),
+        F.expr("count(DISTINCT member_id) AS distinct_members"),
     )
     return counts.withColumnRenamed("source_id", ROSTER.owner)
 

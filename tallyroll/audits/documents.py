@@ -1,25 +1,30 @@
 """What "the first insert wins" and the high-water mark do to documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions.labels import PLACEHOLDER_CODES, stored_code
+from tallyroll.functions.money import total_of
 from tallyroll.operators.components import connected_components
-from tallyroll.operators.incremental import first_per_code, resent
+from tallyroll.operators.incremental import high_water_marks, resent, unseen
 from tallyroll.operators.joins import lookup
 from tallyroll.operators.sizing import sized
+from tallyroll.operators.survivors import last_per_key
+from tallyroll.plans.accounting import LoadedRuns
+from tallyroll.plans.delivery import Delivery
 from tallyroll.schemas import EXPENSES
 from tallyroll.scratch import materialize
+from tallyroll.sources.store import Store
 
 
-def lost_documents(verdicts: DataFrame, stored: DataFrame) -> DataFrame:
-    """The dated documents that no run stored, and how many days behind their member's mark they first came.
+def lost_documents(store: Store, delivery: Delivery) -> DataFrame:
+    """The dated documents of a loaded delivery that no run stored, and how far behind the mark they first came.
 
     They were published after a later document of the same member, so the mark will never let them in.
-    `verdicts` are those of `plans.ingest.verdicts`.
     """
-    too_old = materialize(first_per_code(verdicts.where("verdict = 'not_newer'")))
-    return too_old.join(resent(stored, too_old).select("doc_code"), "doc_code", "left_anti").selectExpr(
+    missing = unseen(delivery.expenses, store.codes()).withColumnRenamed("added_run", "run_id")
+    marked = LoadedRuns(store, delivery.expense_runs).with_marks_met(sized(missing))
+    return marked.selectExpr(
         "doc_code",
         "member_id",
         "expense_date",
@@ -29,6 +34,37 @@ def lost_documents(verdicts: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def grace_needed(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """What a load of `records` would let in under each grace period, to choose `lookback_days` by.
+
+    One row per number of days that some unseen document needs against the present marks: the documents that
+    need exactly that, and those admitted with it, which include all that need less. A code is judged by its
+    first record.
+    """
+    marks = sized(high_water_marks(stored))
+    marked = lookup(unseen(records, stored), marks, "member_id", "left", spread_by=["doc_code"])
+    needs = marked.groupBy(F.expr("greatest(datediff(last_date, expense_date) + 1, 0) AS lookback_days"))
+    needs = needs.agg(F.expr("count(*) AS document_count"), total_of().alias("total"))
+    # The calendar bounds the rows of this window: there is one per number of days.
+    up_to = Window.orderBy("lookback_days")
+    admitted = {"admitted_count": F.sum("document_count").over(up_to), "admitted_total": F.sum("total").over(up_to)}
+    return needs.withColumns(admitted)
+
+
+def ignored_corrections(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored documents whose member's latest record of them has another amount, and by how much reports are off.
+
+    The first insert wins, so the store keeps the `stored_amount` for ever. A missing amount counts as 0.
+    """
+    sent = records.where("expense_date IS NOT NULL").where(~F.col("doc_code").isin(*PLACEHOLDER_CODES))
+    document, place = ["doc_code", "member_id"], ["run_id", "page", "pos"]
+    latest = last_per_key(sent.selectExpr(*document, *place, "amount AS sent_amount"), document, place)
+    kept = resent(stored, sent).selectExpr(*document, "amount AS stored_amount")
+    changed = kept.join(latest, document).where("stored_amount IS DISTINCT FROM sent_amount")
+    difference = "CAST(coalesce(sent_amount, 0) - coalesce(stored_amount, 0) AS DECIMAL(38,2)) AS difference"
+    return changed.selectExpr(*document, "run_id", "stored_amount", "sent_amount", difference)
+
+
 def code_conflicts(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The codes that were seen with differing contents: corrections and collisions, of which only the first is kept."""
     sent = records.where("expense_date IS NOT NULL").withColumn("doc_code", stored_code())
@@ -66,6 +102,6 @@ def repeated_claims(expenses: DataFrame) -> DataFrame:
     """The same claim filed under several codes, and the `excess` that was paid if it was meant only once."""
     claim = ("member_id", "expense_date", "amount", "category")
     groups = expenses.where("amount > 0").groupBy(*claim)
-    repeated = groups.agg(F.expr("min(doc_code) AS first_code"), F.expr("count(*) AS claim_count")).where("claim_count > 1")
+    groups = groups.agg(F.expr("min(doc_code) AS first_code"), F.expr("count(*) AS claim_count"))
     excess = "CAST(amount * (claim_count - 1) AS DECIMAL(38,2)) AS excess"
-    return repeated.selectExpr("first_code", *claim, "claim_count", excess)
+    return groups.where("claim_count > 1").selectExpr("first_code", *claim, "claim_count", excess)

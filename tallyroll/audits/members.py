@@ -46,7 +46,7 @@ def roster_changes(records: DataFrame) -> DataFrame:
     entries = _rosters(records, "party").withColumn("runs", runs).selectExpr("member_id", "party", sides)
     compared = entries.where("run_id IS NOT NULL").groupBy("run_id", "member_id")
     compared = compared.agg(
-        F.expr("CASE WHEN bool_and(is_new) THEN 'joined' WHEN bool_or(is_new) THEN 'switched' ELSE 'left' END AS change"),
+        F.expr("IF(bool_and(is_new), 'joined', IF(bool_or(is_new), 'switched', 'left')) AS change"),
         F.expr("max(IF(is_new, NULL, party)) AS old_party"),
         F.expr("max(IF(is_new, party, NULL)) AS new_party"),
     )

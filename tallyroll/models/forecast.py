@@ -15,7 +15,8 @@ _WEAKEST_SEASON = 0.05
 def _seasons(series: DataFrame, history: list[str]) -> dict[int, float]:
     """How each month of the year compares with the average one. Every member weighs the same, whatever its size."""
     scale = "aggregate(map_values(past), 0D, (so_far, total) -> so_far + abs(total)) AS scale"
-    relative = series.selectExpr("past", scale).where("scale > 0").selectExpr("scale", "explode(past) AS (month, total)")
+    scaled = series.selectExpr("past", scale).where("scale > 0")
+    relative = scaled.selectExpr("scale", "explode(past) AS (month, total)")
     shares = dict(relative.groupBy("month").agg(F.expr("sum(total / scale)")).collect())
 
     by_season: dict[int, list[float]] = {}

@@ -48,7 +48,8 @@ class CategoryModel:
         unused = lookup(in_band, priors, "category").withColumn("score", F.expr(f"{_MEMBER_SMOOTHING} * {band_weight}"))
         favourites = last_per_key(unused.select("band", "score", "category"), ["band"], ["score"])
         commonest = priors.agg(F.expr("max(struct(prior, category)).category")).scalar()
-        default = lookup(cases, sized(favourites), "band", "left").withColumn("category", F.coalesce("category", commonest))
+        default = lookup(cases, sized(favourites), "band", "left")
+        default = default.withColumn("category", F.coalesce("category", commonest))
 
         columns = ("member_id", "band", "score", "category")
         return last_per_key(own.select(*columns).union(default.select(*columns)), ["member_id", "band"], ["score"])

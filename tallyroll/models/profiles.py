@@ -4,17 +4,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.operators.joins import lookup
-from tallyroll.operators.neighbours import nearest_neighbours
-from tallyroll.operators.sizing import sized
+from tallyroll.operators.neighbours import CELL_SIZE, nearest_neighbours
 from tallyroll.reports.options import choices
 from tallyroll.reports.scope import spending
-from tallyroll.schemas import schema
-from tallyroll.scratch import materialize, scratch_folder, write_new
+from tallyroll.scratch import materialize, write_new
 from tallyroll.session import concurrently
 
 PRICED = "amount > 0 AND category IS NOT NULL"
@@ -31,7 +29,7 @@ class Profiles:
     def of(cls, expenses: DataFrame) -> "Profiles":
         """The profiles of all members with a positive, categorised expense. Refunds are left out."""
         totals = materialize(spending(expenses.where(PRICED), "category").select("member_id", "category", "total"))
-        categories = sized(choices(totals, "category").selectExpr("category", "position - 1 AS index"))
+        categories = materialize(choices(totals, "category").selectExpr("category", "position - 1 AS index"))
         entries = lookup(totals, categories, "category").groupBy("member_id").agg(
             F.expr("sort_array(collect_list(struct(index, double(total) AS total))) AS entries"),
             F.expr("double(sum(total)) AS overall"),
@@ -40,24 +38,22 @@ class Profiles:
         return cls(entries.selectExpr("member_id", "entries.index AS indices", shares), categories)
 
 
-def similar_members(profiles: Profiles, k: int = 5, tolerance: float = 0.0199) -> DataFrame:
+def similar_members(profiles: Profiles, k: int = 5, tolerance: float = 0.0199, cell_size: int = CELL_SIZE) -> DataFrame:
     """Each member's `k` peers with the most similar profile, by cosine, to compare the member with.
 
     No peer's similarity is more than `tolerance` below what an exhaustive search finds at its position.
     """
     vectors = materialize(profiles.vectors.withColumnRenamed("member_id", "id"))
-    peers = nearest_neighbours(vectors, k, tolerance)
+    peers = nearest_neighbours(vectors, k, tolerance, cell_size)
     return peers.selectExpr("id AS member_id", "position", "peer AS peer_id", "least(similarity, 1D) AS similarity")
 
 
 def _with_features(profiles: Profiles) -> DataFrame:
-    """Add `features` for MLlib. A struct in the layout of a sparse vector reads back from Parquet as one."""
-    size = profiles.categories.agg(F.expr("int(count(*))")).scalar()
-    vectors = profiles.vectors
-    stored = vectors.withColumn("features", F.struct(F.expr("0Y AS type"), size.alias("size"), "indices", "values"))
-    location = f"{scratch_folder(vectors.sparkSession, 'features')}/rows"
-    stored.write.parquet(location)
-    return vectors.sparkSession.read.schema(schema(vectors.schema, features=VectorUDT())).parquet(location)
+    """Add `features` for MLlib, with a 0 for each category that the member does not use."""
+    shares = "map_from_arrays(indices, values) AS shares"
+    dense = f"transform(sequence(0, {profiles.categories.count() - 1}), index -> coalesce(shares[index], 0D))"
+    members = profiles.vectors.selectExpr("*", shares).withColumn("features", array_to_vector(F.expr(dense)))
+    return materialize(members.drop("shares"))
 
 
 def _best_clustering(members: DataFrame, clusters: int, restarts: int) -> DataFrame:
@@ -91,4 +87,5 @@ def cluster_profiles(profiles: Profiles, output: str, clusters: int = 8, restart
     centres = centres.agg(F.expr("map_from_entries(sort_array(collect_list(struct(index, mean_share)))) AS centre"))
     gaps = "map_zip_with(map_from_arrays(indices, values), centre, (i, own, mean) -> nvl(own, 0) - nvl(mean, 0))"
     distance = f"sqrt(aggregate(map_values({gaps}), 0D, (so_far, gap) -> so_far + gap * gap)) AS distance"
-    return lookup(members, centres, "cluster_id", spread_by=["member_id"]).selectExpr("member_id", "cluster_id", distance)
+    placed = lookup(members, centres, "cluster_id", spread_by=["member_id"])
+    return placed.selectExpr("member_id", "cluster_id", distance)

@@ -84,7 +84,10 @@ def _effects_iteratively(cells: DataFrame) -> DataFrame:
         along = lookup(cells, state.select("category", "direction"), "category")
         state = materialize(state.join(_net_of_members(along, "n * direction").drop("weight"), "category"))
         step = error / state.selectExpr("sum(direction * net)").first()[0]
-        moved = {"effect": F.col("effect") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("net")}
+        moved = {
+            "effect": F.col("effect") + step * F.col("direction"),
+            "residual": F.col("residual") - step * F.col("net"),
+        }
         state, previous = state.withColumns(moved).drop("net"), error
 
 

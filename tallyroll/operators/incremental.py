@@ -4,14 +4,17 @@ A member is overwritten by its latest record. An expense is added once, under it
 if it is newer than the member's high-water mark: the latest date stored for that member.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.labels import stored_code
+from tallyroll.functions.money import total_of
 from tallyroll.operators.joins import lookup
+from tallyroll.operators.membership import among
 from tallyroll.operators.sizing import is_small, sized
 from tallyroll.operators.survivors import first_per_key, last_per_key
 from tallyroll.schemas import STORED_MEMBERS
+from tallyroll.scratch import materialize
 
 # The order in which expense records count as having arrived. It also identifies a record.
 ARRIVAL = ("run_id", "member_id", "page", "pos")
@@ -26,25 +29,28 @@ def high_water_marks(expenses: DataFrame, earlier: DataFrame | None = None) -> D
     return dates.groupBy("member_id").agg(F.max("last_date").alias("last_date"))
 
 
-def with_marks(records: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add each record's `last_date`, null for a member without a mark."""
-    return lookup(records, sized(marks), "member_id", "left", spread_by=ARRIVAL)
+def member_totals(expenses: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each member's `row_count`, `total` and mark, continuing from `earlier` totals if given."""
+    rows = expenses.selectExpr("member_id", "1L AS row_count", "amount AS total", "expense_date AS last_date")
+    if earlier is not None:
+        rows = rows.unionByName(earlier)
+    return rows.groupBy("member_id").agg(
+        F.expr("sum(row_count) AS row_count"), total_of("total").alias("total"), F.expr("max(last_date) AS last_date")
+    )
 
 
 def with_marks_of_their_run(records: DataFrame, opening_marks: DataFrame, added: DataFrame) -> DataFrame:
     """Add the `last_date` that each record met when its run was loaded.
 
-    `opening_marks` held before the first of these runs, and `added` is what the runs stored.
+    `opening_marks` held before the first of these runs, and `added` has the records that the runs stored.
     """
-    dates = (
-        records.select("member_id", "run_id")
-        .unionByName(added.selectExpr("member_id", "added_run AS run_id", "expense_date AS last_date"), True)
-        .unionByName(opening_marks, True)
-    )
-    per_run = dates.groupBy("member_id", "run_id").agg(F.max("last_date").alias("last_date"))
-    earlier_runs = Window.partitionBy("member_id").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_run.withColumn("last_date", F.max("last_date").over(earlier_runs))
-    return lookup(records, sized(marks), ["member_id", "run_id"], "left", spread_by=ARRIVAL)
+    moves = added.groupBy("member_id", "run_id").agg(F.expr("max(expense_date) AS last_date"))
+    moves = moves.unionByName(opening_marks.select("member_id", "last_date"), allowMissingColumns=True)
+    # A mark moves at most once per run.
+    history = moves.groupBy("member_id").agg(F.expr("collect_list(struct(run_id, last_date)) AS moves"))
+    met = F.expr("array_max(filter(moves, move -> move.run_id IS NULL OR move.run_id < run_id).last_date)")
+    marked = lookup(records, sized(history), "member_id", "left", spread_by=ARRIVAL)
+    return marked.withColumn("last_date", met).drop("moves")
 
 
 def is_past_mark(lookback_days: int | None = 0) -> Column:
@@ -58,14 +64,17 @@ def is_past_mark(lookback_days: int | None = 0) -> Column:
 
 
 def past_marks(records: DataFrame, marks: DataFrame, lookback_days: int | None = 0) -> DataFrame:
-    """The records that pass the date rule, each once however often it was delivered."""
-    dated = records.select(*EXPENSE_RECORD).where("expense_date IS NOT NULL")
+    """The records that pass the date rule. One that was delivered several times may still be repeated."""
+    dated = records.selectExpr(*EXPENSE_RECORD).where("expense_date IS NOT NULL")
     if lookback_days is None:
-        return dated.distinct()
+        return dated
     marks = sized(marks)
-    # Salting cannot spread the copies of one record, so they are dropped first if the join has to shuffle.
-    marked = lookup(dated if is_small(marks) else dated.distinct(), marks, "member_id", "left", spread_by=ARRIVAL)
-    return marked.where(is_past_mark(lookback_days)).select(*EXPENSE_RECORD).distinct()
+    if is_small(marks):
+        marked = dated.join(marks, "member_id", "left")
+    else:
+        # Salting cannot spread the copies of one record, so they are dropped first.
+        marked = lookup(materialize(dated.distinct()), marks, "member_id", "left", spread_by=ARRIVAL)
+    return marked.where(is_past_mark(lookback_days)).selectExpr(*EXPENSE_RECORD)
 
 
 def first_per_code(records: DataFrame) -> DataFrame:
@@ -75,21 +84,21 @@ def first_per_code(records: DataFrame) -> DataFrame:
 
 
 def resent(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The stored rows whose code `records` bring again.
-
-    Asked in this direction, a batch whose codes are within the broadcast limit is checked in one pass over
-    the store, which is then not shuffled.
-    """
-    incoming = records.select(stored_code().alias("doc_code")).distinct()
-    return stored.join(sized(incoming), "doc_code", "left_semi")
+    """The stored rows whose code `records` bring again. The store is scanned once and not shuffled."""
+    return among(stored, records.select(stored_code().alias("doc_code")), "doc_code")
 
 
 def new_expenses(records: DataFrame, taken: DataFrame) -> DataFrame:
     """The rows to append: the first record of each code that is not among the `taken` codes."""
-    firsts = first_per_code(records.select(*EXPENSE_RECORD))
+    firsts = first_per_code(records.selectExpr(*EXPENSE_RECORD))
     return firsts.join(taken.select("doc_code"), "doc_code", "left_anti").withColumnRenamed("run_id", "added_run")
 
 
+def unseen(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """`new_expenses` against a whole store, which is first cut down to the codes that matter."""
+    return new_expenses(records, resent(stored, records))
+
+
 def upsert_members(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The members after each has taken all values, nulls included, from its latest roster record.
 

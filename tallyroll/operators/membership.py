@@ -1,0 +1,37 @@
+"""Finding the rows of a huge table whose key occurs in a much smaller one, without shuffling the huge table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyroll.operators.sizing import is_small, sized
+
+# The filter has at most this many 64-bit words, 32 MB, however many keys go into it. It passes about 1% of
+# the other rows at 20 million keys, and 30% at 100 million.
+_FILTER_WORDS = 1 << 22
+
+
+def _word(key: str) -> str:
+    return f"pmod(xxhash64({key}), {_FILTER_WORDS})"
+
+
+def _bits(key: str) -> str:
+    """Three bits of the key's word, chosen by parts of the hash that play no role in choosing the word."""
+    return " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52))
+
+
+def possibly_among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Every row whose key is among `keys`, and a few others: those that pass a blocked Bloom filter."""
+    words = keys.groupBy(F.expr(f"{_word(on)} AS _word")).agg(F.expr(f"bit_or({_bits(on)}) AS _bits"))
+    passes = F.expr(f"{_word(on)} = _word AND (({_bits(on)}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows whose key, of the same type on both sides and not repeated in `rows`, is among `keys`.
+
+    Keys within the broadcast limit are checked directly as `rows` is scanned. Beyond it a filter of bounded
+    size is, and only the rows that pass it are shuffled for the exact check.
+    """
+    keys = sized(keys.select(on).distinct())
+    candidates = rows if is_small(keys) else possibly_among(rows, keys, on)
+    return candidates.join(keys, on, "left_semi")

@@ -27,6 +27,9 @@ from tallyroll.scratch import materialize
 # The task code travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Searching this many points costs a visitor about as much as being shuffled to another cell.
+CELL_SIZE = 4096
+
 _MOST_PIVOTS = 256
 _VISITORS_PER_BLOCK = 2048
 # Covers floating-point error in a bound, which arccos magnifies near 1.
@@ -54,7 +57,7 @@ def _similarities(rows: pa.Table, columns: pa.Table) -> np.ndarray:
 
 
 def _best(visitors: pa.Table, hosts: pa.Table, similarity: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and similarities of each visitor's `k` best hosts other than itself; minus infinity where they run out."""
+    """The ids and similarities of each visitor's `k` best hosts but itself; minus infinity where they run out."""
     host_ids = np.pad(hosts["id"].to_numpy(), (0, k))
     others = np.where(visitors["id"].to_numpy()[:, None] == hosts["id"].to_numpy(), -np.inf, similarity)
     others = np.pad(others, ((0, 0), (0, k)), constant_values=-np.inf)
@@ -156,7 +159,7 @@ def _descend(visitors: DataFrame, splits: list[DataFrame], cell_size: int) -> Da
     return reduce(DataFrame.union, arrived)
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, tolerance: float = 0.0, cell_size: int = 1024) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int, tolerance: float = 0.0, cell_size: int = CELL_SIZE) -> DataFrame:
     """For each `id`, its `k` most similar others as `peer`, with `position` and their true `similarity`.
 
     At every position the similarity is at most `tolerance` below that of an exhaustive search.

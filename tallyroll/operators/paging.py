@@ -46,5 +46,6 @@ def with_stop_page(rows: DataFrame, stops: DataFrame) -> DataFrame:
     blocks = sized(stops.select(*LISTING, "stop_page")).withColumn(
         "_block", F.expr(f"explode(sequence(0L, stop_page DIV {_PAGES_PER_BLOCK}))")
     )
-    joined = rows.withColumn("_block", F.expr(f"page DIV {_PAGES_PER_BLOCK}")).join(blocks, [*LISTING, "_block"], "left")
+    rows = rows.withColumn("_block", F.expr(f"page DIV {_PAGES_PER_BLOCK}"))
+    joined = rows.join(blocks, [*LISTING, "_block"], "left")
     return joined.withColumn("stop_page", F.expr("IF(page BETWEEN 1 AND stop_page, stop_page, NULL)")).drop("_block")

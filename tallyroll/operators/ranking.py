@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyroll.operators.sizing import is_small, sized
+from tallyroll.operators.sizing import is_small, shuffle_width, sized
 from tallyroll.scratch import materialize
 
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits and names the partition above them.
 _ROW_BITS = 33
+# One task sorts a group of this size in less time than it takes to cut the group up.
+_SMALL_GROUP = 100_000
 
 
 def _row_number(order: Order, within: Sequence[str]) -> Column:
@@ -23,8 +25,8 @@ def top_k(rows: DataFrame, order: Order, k: int, within: Sequence[str] = ()) ->
     return rows.withColumn("position", _row_number(order, within)).where(f"position <= {int(k)}")
 
 
-def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
-    """Add `position`, counting from 1 in each group, for groups of any size.
+def number_by_ranges(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
+    """Add `position`, counting from 1 in each group, with all tasks sharing the work on a large group.
 
     One range-partitioned sort cuts a large group into slices and numbers the rows of each slice. The
     slices' sizes then give every slice its offset. End `order` with a unique column, so that even a mass
@@ -40,6 +42,18 @@ def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> Da
     return numbered.join(sized(offsets), "_slice").select(*rows.columns, position)
 
 
+def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
+    """Add `position`, counting from 1 in each group, for groups of any size.
+
+    The groups are counted first. If none would fill half a task, a window numbers them in a single shuffle.
+    """
+    sizes = rows.groupBy(*within).count()
+    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    if largest > max(_SMALL_GROUP, total / (2 * shuffle_width(rows.sparkSession))):
+        return number_by_ranges(rows, order, within)
+    return rows.withColumn("position", _row_number(order, within).cast("bigint"))
+
+
 def rank_groups(aggregate: DataFrame, order: Order, within: Sequence[str] = (), kind: str = "int") -> DataFrame:
     """Add `position`, of type `kind`, to the rows of an aggregate such as totals per party.
 

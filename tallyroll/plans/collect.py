@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import functions as F
 
 from tallyroll.functions.literals import array_of
-from tallyroll.plans.ingest import Delivery, ingest
+from tallyroll.plans.delivery import Delivery
+from tallyroll.plans.ingest import ingest
 from tallyroll.scratch import scratch_scope
 from tallyroll.sources.fetch import fetch_listings
 from tallyroll.sources.landing import Landing

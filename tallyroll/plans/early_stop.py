@@ -8,16 +8,15 @@ judges record by record instead.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.operators.incremental import is_past_mark, with_marks
-from tallyroll.operators.paging import LISTING, OK, reading_stops, with_stop_page
-from tallyroll.plans.ingest import Appender, run_ids, run_label
-from tallyroll.schemas import INT, LONG, TEXT, schema
+from tallyroll.operators.incremental import is_past_mark
+from tallyroll.operators.joins import lookup
+from tallyroll.operators.paging import LISTING, OK, reading_stops
+from tallyroll.operators.sizing import sized
+from tallyroll.plans.delivery import run_ids, run_label
+from tallyroll.plans.ingest import Appender
 from tallyroll.scratch import scratch_scope
 from tallyroll.sources.pages import EXPENSES, decode_pages
 from tallyroll.sources.store import Store
-from tallyroll.sources.tables import AppendTable
-
-STOPS = schema(run_id=LONG, source_id=LONG, stop_page=INT, stop_reason=TEXT)
 
 
 def _stops(marked: DataFrame) -> DataFrame:
@@ -27,7 +26,16 @@ def _stops(marked: DataFrame) -> DataFrame:
                      WHEN bool_or(last_date IS NOT NULL) AND NOT bool_or(is_new) THEN 'nothing_new'
                      ELSE '{OK}' END AS page_state"""
     stops = reading_stops(marked.groupBy(*LISTING, "page").agg(F.expr(state)))
-    return stops.selectExpr(*LISTING, "stop_page", "coalesce(stop_state, 'no_data') AS stop_reason")
+    reason = "coalesce(stop_state, 'no_data') AS stop_reason"
+    return stops.selectExpr("run_id", "source_id AS member_id", "stop_page", reason)
+
+
+def _load_run(store: Store, appender: Appender, run: int, entries: DataFrame) -> None:
+    marked = lookup(entries, sized(appender.marks), "member_id", "left", spread_by=["response_id"])
+    marked = marked.withColumn("is_new", is_past_mark())
+    stops = store.stop_log.append_once(run_label(run), _stops(marked)).select("member_id", "stop_page")
+    read = lookup(marked.where("is_new"), stops, "member_id", spread_by=["response_id"]).where("page < stop_page")
+    appender.commit(appender.stage(run, read.where("page >= 1")))
 
 
 def ingest_until_stop(store: Store, expense_pages: DataFrame) -> DataFrame:
@@ -35,22 +43,16 @@ def ingest_until_stop(store: Store, expense_pages: DataFrame) -> DataFrame:
 
     Returns, per run and member, the `stop_page`, the `stop_reason` and the number of `added_rows`.
     """
-    stop_log = AppendTable(store.spark, f"{store.location}/stop_log", STOPS)
     loaded = store.expenses.labels()
-    pending = [run for run in run_ids(expense_pages) if run_label(run) not in loaded]
-    if pending:
+    if pending := [run for run in run_ids(expense_pages) if run_label(run) not in loaded]:
         with scratch_scope():
             entries = decode_pages(expense_pages.where(F.col("run_id").isin(pending)), EXPENSES)
             entries = entries.withColumn("member_id", F.col("source_id"))
             appender = Appender(store, entries)
             for run in pending:
-                marked = with_marks(entries.where(f"run_id = {run}"), appender.marks())
-                marked = marked.withColumn("is_new", is_past_mark())
-                stops = stop_log.append_once(run_label(run), _stops(marked))
-                appender.append(run, with_stop_page(marked.where("is_new"), stops).where("page < stop_page"))
+                _load_run(store, appender, run, entries.where(f"run_id = {run}"))
 
-    logged = stop_log.labels()
+    logged = store.stop_log.labels()
     added = store.expenses.read_parts([part for part in store.expenses.parts() if part.label in logged])
     counts = added.groupBy(F.col("added_run").alias("run_id"), "member_id").agg(F.expr("count(*) AS added_rows"))
-    stops = stop_log.read().withColumnRenamed("source_id", "member_id")
-    return stops.join(counts, ["run_id", "member_id"], "left").fillna(0, ["added_rows"])
+    return store.stop_log.read().join(counts, ["run_id", "member_id"], "left").fillna(0, ["added_rows"])

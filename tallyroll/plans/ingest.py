@@ -5,101 +5,47 @@ expenses become visible all at once, and that is what marks the run as loaded. E
 therefore be stopped anywhere and simply started again.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.functions.literals import array_of
 from tallyroll.operators import incremental
-from tallyroll.operators.incremental import ARRIVAL, EXPENSE_RECORD
+from tallyroll.plans.accounting import account_for_runs, logged_runs
+from tallyroll.plans.delivery import Delivery, run_label
 from tallyroll.scratch import materialize, scratch_scope
 from tallyroll.session import concurrently
 from tallyroll.sources.landing import Landing
 from tallyroll.sources.pages import EXPENSES, ROSTER, Reading, read_pages
 from tallyroll.sources.store import Store
-
-VERDICTS = ("missing_date", "not_newer", "duplicate_code", "added")
-
-
-def run_label(run_id: int) -> str:
-    return f"run-{run_id}"
-
-
-def run_ids(*tables: DataFrame) -> list[int]:
-    """The runs that occur in any of the tables, in ascending order."""
-    runs = reduce(DataFrame.union, (table.select("run_id") for table in tables))
-    return sorted(row.run_id for row in runs.distinct().collect())
-
-
-def _as_rejects(records: DataFrame, reason: str) -> DataFrame:
-    payload = "to_json(struct(expense_date, amount, category, doc_code)) AS payload"
-    place = ("run_id", "member_id AS source_id", "page", "pos")
-    return records.selectExpr(f"'{EXPENSES.source}' AS source", *place, f"'{reason}' AS reason", payload)
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """The decoded records of some whole runs, and the rejects among them. Undated expenses are in both."""
-
-    expenses: DataFrame
-    members: DataFrame | None
-    rejects: DataFrame
-
-    @classmethod
-    def of_feeds(cls, expense_feed: DataFrame, member_feed: DataFrame | None = None) -> "Delivery":
-        undated = _as_rejects(expense_feed.where("expense_date IS NULL"), "missing_date").distinct()
-        return cls(expense_feed, member_feed, undated)
-
-    @classmethod
-    def of_readings(cls, roster: Reading, expenses: Reading) -> "Delivery":
-        return cls(expenses.records(also="missing_date"), roster.records(), roster.rejects().union(expenses.rejects()))
-
-    @classmethod
-    def of_pages(cls, roster_pages: DataFrame, expense_pages: DataFrame) -> "Delivery":
-        readings = concurrently(
-            expense_pages.sparkSession,
-            lambda: read_pages(roster_pages, ROSTER).saved(),
-            lambda: read_pages(expense_pages, EXPENSES).saved(),
-        )
-        return cls.of_readings(*readings)
-
-    @cached_property
-    def expense_runs(self) -> list[int]:
-        return run_ids(self.expenses)
-
-    @cached_property
-    def roster_runs(self) -> list[int]:
-        return [] if self.members is None else run_ids(self.members)
+from tallyroll.sources.tables import Part
 
 
 class Appender:
     """Appends several runs to the expense table while reading the table itself only once.
 
     The marks and the stored codes that `records` bring again are looked up at the start. From then on,
-    what each run adds is all that is needed to keep them current.
+    what each run adds is all that is needed to keep `marks` and the taken codes current.
     """
 
     def __init__(self, store: Store, records: DataFrame):
         self._table = store.expenses
-        self._opening = self._table.parts()
+        self._appended: list[Part] = []
         self._opening_marks, self._opening_codes = concurrently(
-            store.spark,
-            lambda: store.marks_through(self._opening),
-            lambda: materialize(incremental.resent(store.codes(), records)),
+            store.spark, store.marks, lambda: materialize(incremental.resent(store.codes(), records))
         )
-        self._added = self._table.read_parts([])
+        self.marks, self._taken = self._opening_marks, self._opening_codes
 
-    def marks(self) -> DataFrame:
-        return incremental.high_water_marks(self._added, self._opening_marks)
+    def stage(self, run_id: int, records: DataFrame) -> Part:
+        """Write the first record of each unseen code, without showing it to readers yet."""
+        return self._table.stage(run_label(run_id), incremental.new_expenses(records, self._taken))
 
-    def append(self, run_id: int, records: DataFrame) -> None:
-        """Store the first record of each unseen code."""
-        taken = self._opening_codes.union(self._added.select("doc_code"))
-        self._table.add_part(run_label(run_id), incremental.new_expenses(records, taken))
-        self._added = self._table.added_since(self._opening)
+    def commit(self, part: Part) -> None:
+        self._appended.append(self._table.commit(part))
+        added = self._table.read_parts(self._appended)
+        self.marks = incremental.high_water_marks(added, self._opening_marks)
+        self._taken = self._opening_codes.union(added.select("doc_code"))
 
 
 def load_runs(
@@ -108,84 +54,45 @@ def load_runs(
     lookback_days: int | None = 0,
     after_each_run: Callable[[Store], object] = lambda store: None,
 ) -> None:
-    """Apply each run that the store has not seen: first its members, then its new expenses.
+    """Apply each run that the store has not seen. Its members are stored before its expenses show.
 
     An expense must be dated after its member's mark less `lookback_days`. A grace period lets in documents
     that were published late, and `None` leaves it to the document code alone to tell what is new.
     """
+    listed, sent = concurrently(store.spark, lambda: delivery.roster_runs, lambda: delivery.expense_runs)
     merged, loaded = store.members.labels(), store.expenses.labels()
-    roster_runs = {run for run in delivery.roster_runs if run_label(run) not in merged}
-    expense_runs = {run for run in delivery.expense_runs if run_label(run) not in loaded}
+    roster_runs = {run for run in listed if run_label(run) not in merged}
+    expense_runs = {run for run in sent if run_label(run) not in loaded}
+
+    def upsert_members(run: int) -> None:
+        if run in roster_runs:
+            store.upsert_members(run_label(run), delivery.members.where(f"run_id = {run}"))
+
+    def stage_expenses(run: int) -> Part | None:
+        if run not in expense_runs:
+            return None
+        records = delivery.expenses.where(f"run_id = {run}")
+        return appender.stage(run, incremental.past_marks(records, appender.marks, lookback_days))
+
     with scratch_scope():
         if expense_runs:
             appender = Appender(store, delivery.expenses.where(F.col("run_id").isin(expense_runs)))
         for run in sorted(roster_runs | expense_runs):
-            if run in roster_runs:
-                store.upsert_members(run_label(run), delivery.members.where(f"run_id = {run}"))
-            if run in expense_runs:
-                records = delivery.expenses.where(f"run_id = {run}")
-                appender.append(run, incremental.past_marks(records, appender.marks(), lookback_days))
+            staged, _ = concurrently(store.spark, partial(stage_expenses, run), partial(upsert_members, run))
+            if staged:
+                appender.commit(staged)
             after_each_run(store)
 
 
-def verdicts(store: Store, records: DataFrame, runs: Sequence[int], lookback_days: int | None = 0) -> DataFrame:
-    """What became of each distinct record of these loaded runs: one of the `VERDICTS`, and the mark it met."""
-    labels, parts = set(map(run_label, runs)), store.expenses.parts()
-    first = next((index for index, part in enumerate(parts) if part.label in labels), len(parts))
-    added = store.expenses.read_parts(parts[first:])
-    distinct = records.where(F.col("run_id").isin(list(runs))).select(*EXPENSE_RECORD).distinct()
-    marked = incremental.with_marks_of_their_run(distinct, store.marks_through(parts[:first]), added)
-    stored = added.selectExpr("added_run AS run_id", "member_id", "page", "pos", "true AS is_stored")
-    verdict = (
-        F.when(F.col("is_stored"), "added")
-        .when(F.isnull("expense_date"), "missing_date")
-        .when(incremental.is_past_mark(lookback_days), "duplicate_code")
-        .otherwise("not_newer")
-    )
-    return marked.join(stored, list(ARRIVAL), "left").select(*EXPENSE_RECORD, "last_date", verdict.alias("verdict"))
-
-
-def _log_rows(store: Store, judged: DataFrame, runs: Sequence[int]) -> DataFrame:
-    tallies = judged.groupBy("run_id").agg(
-        F.expr("count(*) AS received"), *(F.expr(f"count_if(verdict = '{name}') AS {name}") for name in VERDICTS)
-    )
-    sizes = (
-        store.expenses.read()
-        .groupBy("added_run")
-        .count()
-        .withColumn("run_id", F.explode(array_of(runs, "bigint")))
-        .where("added_run IS NULL OR added_run <= run_id")
-        .groupBy("run_id")
-        .agg(F.expr("sum(count) AS stored_rows"))
-    )
-    return tallies.join(sizes, "run_id", "left").fillna(0, ["stored_rows"])
-
-
-def logged_runs(store: Store) -> list[int]:
-    """The runs that are loaded and accounted for."""
-    return run_ids(store.run_log.read()) if store.run_log.parts() else []
-
-
-def account_for_runs(store: Store, delivery: Delivery, lookback_days: int | None = 0) -> None:
-    """Quarantine what loaded runs had to leave out, then give each of them its row in the run log."""
-    runs = sorted(set(delivery.expense_runs) - set(logged_runs(store)))
-    if not runs:
-        store.set_aside(delivery.rejects)
-        return
-    with scratch_scope():
-        judged = materialize(verdicts(store, delivery.expenses, runs, lookback_days))
-        duplicates = _as_rejects(judged.where("verdict = 'duplicate_code'"), "duplicate_code")
-        store.set_aside(delivery.rejects.unionByName(duplicates))
-        store.run_log.add_part(f"through-{runs[-1]}", _log_rows(store, judged, runs))
-
-
 def ingest(store: Store, delivery: Delivery, lookback_days: int | None = 0) -> None:
     """Load the new runs of a delivery and account for every record in them."""
     load_runs(store, delivery, lookback_days)
     account_for_runs(store, delivery, lookback_days)
 
 
-def ingest_pages(store: Store, roster_pages: DataFrame, expense_pages: DataFrame, lookback_days: int | None = 0) -> None:
+def ingest_pages(
+    store: Store, roster_pages: DataFrame, expense_pages: DataFrame, lookback_days: int | None = 0
+) -> None:
     """Decode and ingest landed pages. The pages of runs that are done with are not even read."""
     logged, merged = logged_runs(store), store.members.labels()
     roster_pages = roster_pages.where(~F.col("run_id").isin([run for run in logged if run_label(run) in merged]))
@@ -204,7 +111,7 @@ def ingest_landing(spark: SparkSession, landing: str, store: str, lookback_days:
 def ingest_roster(store: Store, roster_pages: DataFrame) -> None:
     """Merge landed roster pages into the members. The latest record wins, so all runs are merged in one step."""
     with scratch_scope():
-        roster = read_pages(roster_pages, ROSTER)
+        roster = read_pages(roster_pages, ROSTER).saved()
         concurrently(
             store.spark,
             lambda: store.upsert_members("roster", roster.records()),
@@ -212,12 +119,15 @@ def ingest_roster(store: Store, roster_pages: DataFrame) -> None:
         )
 
 
+def _read_both(roster_pages: DataFrame, expense_pages: DataFrame) -> list[Reading]:
+    spark = expense_pages.sparkSession
+    return concurrently(spark, partial(read_pages, roster_pages, ROSTER), partial(read_pages, expense_pages, EXPENSES))
+
+
 def quarantine_pages(store: Store, roster_pages: DataFrame, expense_pages: DataFrame) -> None:
     """Check landed pages without loading them, and quarantine each failed page and unusable record."""
     with scratch_scope():
-        roster, expenses = concurrently(
-            store.spark, lambda: read_pages(roster_pages, ROSTER), lambda: read_pages(expense_pages, EXPENSES)
-        )
+        roster, expenses = _read_both(roster_pages, expense_pages)
         store.set_aside(roster.rejects().union(expenses.rejects()))
 
 
@@ -226,8 +136,7 @@ def insert_new(store: Store, records: DataFrame) -> DataFrame:
     if records.isEmpty():
         return store.expenses.read_parts([])
     with scratch_scope():
-        taken = incremental.resent(store.codes(), records)
-        return store.expenses.append("batch", incremental.new_expenses(records, taken))
+        return store.expenses.append("batch", incremental.unseen(records, store.codes()))
 
 
 def rebuild(store: Store, roster_pages: DataFrame, expense_pages: DataFrame) -> None:
@@ -237,7 +146,11 @@ def rebuild(store: Store, roster_pages: DataFrame, expense_pages: DataFrame) ->
     """
     store.require_empty()
     with scratch_scope():
-        delivery = Delivery.of_pages(roster_pages, expense_pages)
-        members = incremental.upsert_members(store.members.read(), delivery.members)
-        expenses = incremental.new_expenses(delivery.expenses, store.expenses.read())
-        concurrently(store.spark, lambda: store.fill(members, expenses), lambda: store.set_aside(delivery.rejects))
+        roster, expenses = _read_both(roster_pages, expense_pages)
+        members = incremental.upsert_members(store.members.read(), roster.records())
+        first_records = incremental.new_expenses(expenses.records(), store.expenses.read())
+        concurrently(
+            store.spark,
+            lambda: store.fill(members, first_records),
+            lambda: store.set_aside(roster.rejects().union(expenses.rejects())),
+        )

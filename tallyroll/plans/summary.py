@@ -1,53 +1,38 @@
-"""Tables of totals that are kept current, so that reports need not reread the expenses.
+"""Totals per member and month that are kept current, so that reports need not reread the expenses.
 
-Each remembers the last part of the expense table that it covers. A refresh reads only the parts added since,
-and refreshing twice counts nothing twice.
+The summary remembers the last part of the expense table that it covers. A refresh reads only the parts
+added since, and refreshing twice counts nothing twice.
 """
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.money import total_of
 from tallyroll.functions.months import month_of
 from tallyroll.sources.store import Store
 
-
-def _summarise(expenses: DataFrame, *keys: Column | str) -> DataFrame:
-    return expenses.groupBy(*keys).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(amount) AS amount_count"),
-        total_of().alias("total"),
-        F.expr("max(added_run) AS last_run"),
-    )
-
-
-def _merge(summary: DataFrame, change: DataFrame, *keys: str) -> DataFrame:
-    pooled = summary.unionByName(change)
-    return pooled.groupBy(*keys).agg(
+# A single expense as a row of the summary. Months are dates here, because formatting one per expense is costly.
+_AS_SUMMARY = (
+    "member_id",
+    "trunc(expense_date, 'month') AS month",
+    "1L AS row_count",
+    "IF(amount IS NULL, 0L, 1L) AS amount_count",
+    "amount AS total",
+    "added_run AS last_run",
+)
+
+
+def refresh_summary(store: Store) -> None:
+    """Merge the newly stored expenses into `store.summary`. Only the months that they touch are rewritten."""
+    unmerged = store.expenses.parts_beyond(store.summary)
+    if not unmerged:
+        return
+    rows = store.expenses.read_parts(unmerged).selectExpr(*_AS_SUMMARY)
+    if touched := {month for part in unmerged for month in store.expenses.months_of(part)}:
+        rows = rows.unionByName(store.summary.read(touched).withColumn("month", F.col("month").cast("date")))
+    merged = rows.groupBy("member_id", "month").agg(
         F.expr("sum(row_count) AS row_count"),
         F.expr("sum(amount_count) AS amount_count"),
         total_of("total").alias("total"),
         F.expr("max(last_run) AS last_run"),
     )
-
-
-def refresh_summary(store: Store) -> DataFrame:
-    """Bring the totals per member and month up to date and return them. Only the touched months are rewritten."""
-    if unmerged := store.expenses.parts_beyond(store.summary):
-        added = store.expenses.read_parts(unmerged)
-        change = _summarise(added, "member_id", F.trunc("expense_date", "month").alias("month"))
-        change = change.withColumn("month", month_of("month"))
-        if store.summary.parts():
-            months = [row.month for row in added.select("month").distinct().collect()]
-            change = _merge(store.summary.read_months(months), change, "member_id", "month")
-        store.summary.add_part(str(unmerged[-1].number), change)
-    return store.summary.read()
-
-
-def refresh_member_totals(store: Store) -> DataFrame:
-    """Bring the all-time totals per member up to date and return them."""
-    totals = store.member_totals.read()
-    if unmerged := store.expenses.parts_beyond(store.member_totals):
-        change = _summarise(store.expenses.read_parts(unmerged), "member_id")
-        totals = store.member_totals.replace(str(unmerged[-1].number), _merge(totals, change, "member_id"))
-    return totals
+    store.summary.add_part(str(unmerged[-1].number), merged.withColumn("month", month_of("month")))

@@ -4,19 +4,35 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyroll.audits import categories, documents, integrity, members
-from tallyroll.operators.incremental import new_expenses, resent
-from tallyroll.plans.ingest import Delivery, load_runs, verdicts
-from tallyroll.queries.inputs import opened_store, read_inputs
+from tallyroll.audits import categories, documents, integrity, members, requests
+from tallyroll.operators.incremental import unseen
+from tallyroll.plans.delivery import Delivery
+from tallyroll.plans.ingest import load_runs
+from tallyroll.queries.inputs import everything, opened_store, read_inputs
 from tallyroll.scratch import scratch_folder, write_new
 from tallyroll.sources.tables import read_input
 
 
 def late_expense_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try the incremental load on a scratch store, and list the documents it loses because they were published late."""
+    """Try the incremental load on a scratch store, and list the late documents that it loses for good."""
     store, delivery = opened_store(spark, data_dir), Delivery.of_feeds(read_input(spark, data_dir, "expense_feed"))
     load_runs(store, delivery)
-    return documents.lost_documents(verdicts(store, delivery.expenses, delivery.expense_runs), store.codes())
+    return documents.lost_documents(store, delivery)
+
+
+def lookback_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the feed's unseen documents, and how much money, each grace period would let in."""
+    return documents.grace_needed(*read_inputs(spark, data_dir, "expenses", "expense_feed"))
+
+
+def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents whose amount the service has since corrected."""
+    return documents.ignored_corrections(*read_inputs(spark, data_dir, "expenses", "expense_feed"))
+
+
+def request_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each member label of each report request, whether it shows in the report, and else why not."""
+    return requests.label_outcomes(everything(spark, data_dir), read_input(spark, data_dir, "report_requests"))
 
 
 def code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +74,7 @@ def namesake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def party_at_expense_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Party totals, over stored and newly sent expenses, by party on the day and by current party."""
     stored, feed = read_inputs(spark, data_dir, "expenses", "expense_feed")
-    expenses = stored.union(new_expenses(feed, resent(stored, feed)).select(*stored.columns))
+    expenses = stored.union(unseen(feed, stored).select(*stored.columns))
     return members.party_totals_then_and_now(expenses, *read_inputs(spark, data_dir, "members", "member_feed"))
 
 

@@ -1,13 +1,40 @@
 """The audits, stated in DuckDB SQL."""
 
-from tallyroll.queries.loads_sql import FEED, FIRST_PER_CODE, UNSEEN_INSERTED, incremental_load
-from tallyroll.queries.reports_sql import TOTAL
+from tallyroll.queries.loads_sql import FEED, FIRST_PER_CODE, HIGH_WATER_MARKS, UNSEEN_INSERTED, incremental_load
+from tallyroll.queries.reports_sql import BASE, TOTAL
 
 LATE_EXPENSE_AUDIT = f"""WITH {incremental_load(FEED)}
 SELECT doc_code, member_id, expense_date, amount, run_id AS first_run, (mark - expense_date)::INT AS days_behind
 FROM records LEFT JOIN marks USING (run_id, member_id) ANTI JOIN final_expenses USING (doc_code)
 WHERE expense_date IS NOT NULL QUALIFY {FIRST_PER_CODE}"""
 
+LOOKBACK_ADVICE = f"""WITH {UNSEEN_INSERTED}, needs AS (
+    SELECT IF(expense_date <= last_date, last_date - expense_date + 1, 0)::INT AS lookback_days,
+           count(*) AS document_count, {TOTAL} AS total
+    FROM unseen LEFT JOIN ({HIGH_WATER_MARKS}) USING (member_id) GROUP BY 1)
+SELECT *, (sum(document_count) OVER up_to)::BIGINT AS admitted_count, sum(total) OVER up_to AS admitted_total
+FROM needs WINDOW up_to AS (ORDER BY lookback_days)"""
+
+IGNORED_CORRECTIONS = """
+SELECT doc_code, member_id, run_id, e.amount AS stored_amount, f.amount AS sent_amount,
+       coalesce(f.amount, 0)::DECIMAL(38,2) - coalesce(e.amount, 0) AS difference
+FROM expenses e JOIN expense_feed f USING (doc_code, member_id)
+WHERE f.expense_date IS NOT NULL AND doc_code NOT IN ('0', 'None')
+QUALIFY row_number() OVER (PARTITION BY doc_code ORDER BY run_id DESC, page DESC, pos DESC) = 1
+    AND e.amount IS DISTINCT FROM f.amount"""
+
+REQUEST_LABEL_AUDIT = f"""WITH {BASE}, wishes AS (
+    SELECT *, unnest(list_distinct(member_labels)) AS label FROM report_requests
+), matches AS (
+    SELECT *, parties IS NULL OR list_contains(parties, party) AS is_chosen
+    FROM wishes LEFT JOIN members ON label = name || ' (' || party || ')')
+SELECT request_id, label AS member_label,
+       CASE WHEN count(m.member_id) = 0 THEN 'unknown_label' WHEN NOT bool_or(is_chosen) THEN 'outside_parties'
+            WHEN count(doc_code) FILTER (is_chosen) = 0 THEN 'nothing_in_period' ELSE 'shown' END AS outcome
+FROM matches m LEFT JOIN base b
+  ON m.member_id = b.member_id AND month >= coalesce(start_month, month) AND month <= coalesce(end_month, month)
+GROUP BY request_id, label"""
+
 CODE_CONFLICTS = f"""WITH versions AS (
     SELECT doc_code, member_id, expense_date, amount, category FROM expenses
     UNION SELECT doc_code, member_id, expense_date, amount, category FROM ({FEED}) WHERE expense_date IS NOT NULL)

@@ -9,8 +9,9 @@ from tallyroll.functions.money import total_of
 from tallyroll.operators import incremental
 from tallyroll.operators.joins import lookup
 from tallyroll.plans import ingest
+from tallyroll.plans.accounting import LoadedRuns
+from tallyroll.plans.delivery import Delivery
 from tallyroll.plans.early_stop import ingest_until_stop
-from tallyroll.plans.ingest import Delivery
 from tallyroll.plans.publish import load_and_rank_parties
 from tallyroll.plans.summary import refresh_summary
 from tallyroll.plans.sync import SyncedTables
@@ -38,7 +39,8 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's records that are newer than their member's latest stored date."""
-    return incremental.past_marks(read_input(spark, data_dir, "expense_feed"), high_water_marks(spark, data_dir))
+    feed = read_input(spark, data_dir, "expense_feed")
+    return incremental.past_marks(feed, high_water_marks(spark, data_dir)).distinct()
 
 
 def member_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +102,10 @@ def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lookback(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
     """Load the expense feed with a grace period, and return the added rows, marking those that needed it."""
     store, delivery = opened_store(spark, data_dir), Delivery.of_feeds(read_input(spark, data_dir, "expense_feed"))
-    opening = store.expenses.parts()
     ingest.load_runs(store, delivery, lookback_days)
-    added = store.expenses.added_since(opening)
-    marked = incremental.with_marks_of_their_run(added.withColumn("run_id", added.added_run), store.marks_through(opening), added)
-    return marked.selectExpr(*EXPENSES.names, "added_run", "coalesce(expense_date <= last_date, false) AS was_late")
+    loaded = LoadedRuns(store, delivery.expense_runs)
+    was_late = "coalesce(expense_date <= last_date, false) AS was_late"
+    return loaded.with_marks_met(loaded.added).selectExpr(*EXPENSES.names, "run_id AS added_run", was_late)
 
 
 def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +133,5 @@ def database_sync(spark: SparkSession, data_dir: str, database: Database | None
         tables.create_if_absent(*read_inputs(spark, data_dir, "members", "expenses"))
         tables.upsert_members(read_input(spark, data_dir, "member_feed"))
         tables.insert_new_expenses(read_input(spark, data_dir, "expense_feed"))
-        return materialize(Scope(*tables.read_both()).spending().select("member_id", "name", "party", "row_count", "total"))
+        figures = Scope(*tables.read_both()).spending()
+        return materialize(figures.select("member_id", "name", "party", "row_count", "total"))

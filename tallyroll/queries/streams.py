@@ -1,13 +1,11 @@
-"""The streams, backfilled from the data folder's runs with a stop and a resume halfway. Each returns its final table."""
+"""The streams, backfilled from the data folder with a stop and a resume halfway. Each returns its final table."""
 
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyroll.functions.money import total_of
 from tallyroll.operators.incremental import high_water_marks
 from tallyroll.plans.summary import refresh_summary
 from tallyroll.queries.inputs import everything, opened_store
@@ -33,8 +31,7 @@ def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the store current from landing pages, and return each member's stored rows, total and latest date."""
     store = opened_store(spark, data_dir)
     _backfill(spark, data_dir, partial(tables.stream_pages, store), "roster_pages", "expense_pages")
-    figures = (F.count("*").alias("row_count"), total_of().alias("total"), F.max("expense_date").alias("last_date"))
-    return store.expenses.read().groupBy("member_id").agg(*figures)
+    return store.member_totals()
 
 
 def stream_member_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +45,8 @@ def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every member's monthly totals current, counting each document once however often it is resent."""
     store = opened_store(spark, data_dir)
     _backfill(spark, data_dir, partial(tables.stream_monthly_totals, store), "expense_feed")
-    return monthly_totals(refresh_summary(store).join(labelled(store.members.read()), "member_id"))
+    refresh_summary(store)
+    return monthly_totals(store.summary.read().join(labelled(store.members.read()), "member_id"))
 
 
 def stream_party_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,22 @@
 """Estimates from summaries of fixed size, for questions whose exact answer would shuffle or sort every expense."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.literals import array_of
+from tallyroll.functions.money import as_fraction
 from tallyroll.reports.requests import Periods
 from tallyroll.reports.scope import Scope
-from tallyroll.scratch import materialize
 
 # 2^14 HyperLogLog registers: at most 16 KB per month, and a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A KLL sketch of this size misplaces a quantile by about 0.02% of the rows, and is exact up to as many rows.
 _QUANTILE_SKETCH_SIZE = 16384
+# Sketches are merged in two steps, first per 256 input splits, so that no task gets one from every split.
+_MERGE_GROUP = "spark_partition_id() DIV 256 AS merge_group"
 
 
 def monthly_member_sketches(scope: Scope) -> DataFrame:
@@ -37,10 +40,15 @@ def amount_quantiles(scope: Scope, percentiles: Sequence[int] = (25, 50, 75, 90,
     """Per category, an actual amount near each percentile. Unlike a mean, it is not moved by a few spikes."""
     rows = scope.rows().where("category IS NOT NULL AND amount IS NOT NULL")
     # Whole cents go into the sketch, so even the largest amounts come out as they went in.
-    sketch = f"kll_sketch_agg_bigint(CAST(amount * 100 AS BIGINT), {_QUANTILE_SKETCH_SIZE})"
+    sketches = rows.selectExpr("category", "CAST(amount * 100 AS BIGINT) AS cents", _MERGE_GROUP)
+    sketches = sketches.groupBy("category", "merge_group").agg(
+        F.expr("count(*) AS amount_count"), F.expr(f"kll_sketch_agg_bigint(cents, {_QUANTILE_SKETCH_SIZE}) AS sketch")
+    )
+    merged = f"kll_merge_agg_bigint(sketch, {_QUANTILE_SKETCH_SIZE})"
     ranks = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    quantiles = rows.groupBy("category").agg(
-        F.expr("count(*) AS amount_count"), F.expr(f"kll_sketch_get_quantile_bigint({sketch}, array({ranks})) AS cents")
+    quantiles = sketches.groupBy("category").agg(
+        F.expr("sum(amount_count) AS amount_count"),
+        F.expr(f"kll_sketch_get_quantile_bigint({merged}, array({ranks})) AS cents"),
     )
     return (
         quantiles.withColumn("percentile", array_of(percentiles, "int"))
@@ -52,28 +60,22 @@ def amount_quantiles(scope: Scope, percentiles: Sequence[int] = (25, 50, 75, 90,
 def frequent_amounts(expenses: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The pairs of category and amount on at least `min_share` of the rows: tariffs and suspiciously even sums.
 
-    Each batch of rows reports only the pairs on more than 0.4 * `min_share` of it, so the long tail is
-    never shuffled. A count therefore falls short by at most that share of all rows, and never overshoots.
-    Every frequent pair is returned, and no pair on fewer than 0.55 * `min_share` of the rows.
+    A frequent-items sketch forgets the long tail, which is therefore never shuffled. Its counts never fall
+    short, and overshoot by at most 0.3 * `min_share` of all rows. So every frequent pair is returned, and no
+    pair on fewer than 0.7 * `min_share` of the rows.
     """
-    ignored_share, kept_share = 0.4 * min_share, 0.55 * min_share
-
-    def count_common_pairs(batches):
-        import itertools
-
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        while chunk := list(itertools.islice(batches, 100)):
-            rows = pa.Table.from_batches(chunk)
-            counts = rows.group_by(["category", "amount"], use_threads=False).aggregate([([], "count_all")])
-            common = counts.filter(pc.greater(counts["count_all"], ignored_share * rows.num_rows))
-            size = pa.Table.from_pylist([{"count_all": rows.num_rows}], schema=common.schema)
-            yield from pa.concat_tables([common, size]).select(["category", "amount", "count_all"]).to_batches()
-
-    pairs = expenses.select("category", "amount").dropna()
-    # The row without a category carries the number of rows read.
-    counts = pairs.mapInArrow(count_common_pairs, "category string, amount decimal(18,2), count_all long")
-    totals = materialize(counts.groupBy("category", "amount").agg(F.sum("count_all").alias("approx_count")))
-    rows_read = totals.where("category IS NULL").agg(F.sum("approx_count")).scalar()
-    return totals.where("category IS NOT NULL").where(F.col("approx_count") >= rows_read * kept_share)
+    tracked = math.ceil(10 / min_share)
+    pairs = expenses.where("category IS NOT NULL AND amount IS NOT NULL")
+    sketches = pairs.selectExpr("concat(string(amount), ' ', category) AS pair", _MERGE_GROUP).groupBy("merge_group")
+    sketches = sketches.agg(F.expr("count(*) AS size"), F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"))
+    # Grouping by a constant gives no row for no input, where there is no sketch to ask.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr("sum(size) AS size"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    )
+    share = as_fraction(min_share)
+    return (
+        merged.selectExpr("size", f"inline(approx_top_k_estimate(sketch, {tracked}))")
+        .where(f"count * {share.denominator} >= size * {share.numerator}")
+        .selectExpr("split(item, ' ', 2) AS pair", "count AS approx_count")
+        .selectExpr("pair[1] AS category", "CAST(pair[0] AS DECIMAL(18,2)) AS amount", "approx_count")
+    )

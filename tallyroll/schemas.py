@@ -55,10 +55,9 @@ REJECTS = schema(source=TEXT, run_id=LONG, source_id=LONG, page=INT, pos=INT, re
 RUN_LOG = schema(
     run_id=LONG, received=LONG, missing_date=LONG, not_newer=LONG, duplicate_code=LONG, added=LONG, stored_rows=LONG
 )
-_FIGURES = {"row_count": LONG, "amount_count": LONG, "total": TOTAL, "last_run": LONG}
-MONTHLY_SUMMARY = schema(member_id=LONG, month=TEXT, **_FIGURES)
-MEMBER_TOTALS = schema(member_id=LONG, **_FIGURES)
-MARKS = schema(member_id=LONG, last_date=DATE)
+STOP_LOG = schema(run_id=LONG, member_id=LONG, stop_page=INT, stop_reason=TEXT)
+MONTHLY_SUMMARY = schema(member_id=LONG, month=TEXT, row_count=LONG, amount_count=LONG, total=TOTAL, last_run=LONG)
+MEMBER_TOTALS = schema(member_id=LONG, row_count=LONG, total=TOTAL, last_date=DATE)
 
 INPUT_TABLES = {
     "members": MEMBERS,

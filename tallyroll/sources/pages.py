@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.labels import MISSING_CODE
 from tallyroll.operators.paging import LISTING, OK, reading_stops, with_stop_page
-from tallyroll.operators.sizing import on_all_cores
+from tallyroll.operators.sizing import on_all_cores, sized
 from tallyroll.scratch import materialize
 from tallyroll.sources.service import RECORDS_KEY
 
@@ -25,7 +25,7 @@ WHOLE_PAGE = -1
 REQUEST_FAILED = "status IS DISTINCT FROM 200"
 BODY_IS_BLANK = r"(body IS NULL OR body NOT RLIKE r'(?U)\S')"
 
-_PAGE = (*LISTING, "page", "page_state", "record_count")
+_PAGE = (*LISTING, "page", "page_state")
 
 
 def _field(key: str, kind: str = "string") -> str:
@@ -37,13 +37,15 @@ def _member_fields(records: DataFrame) -> DataFrame:
     def unless_absent(key: str, default: str) -> str:
         return f"IF({_field(key, 'variant')} IS NULL, '{default}', {_field(key)})"
 
+    has_integer_id = f"schema_of_variant({_field(ID_KEY, 'variant')}) = 'BIGINT'"
+    reason = f"IF(member_id IS NULL OR {_field(NAME_KEY, 'variant')} IS NULL, 'missing_field', NULL)"
     return records.selectExpr(
         "*",
-        f"IF(schema_of_variant({_field(ID_KEY, 'variant')}) = 'BIGINT', {_field(ID_KEY, 'bigint')}, NULL) AS member_id",
+        f"IF({has_integer_id}, {_field(ID_KEY, 'bigint')}, NULL) AS member_id",
         f"{_field(NAME_KEY)} AS name",
         f"{unless_absent(PARTY_KEY, NO_PARTY)} AS party",
         f"{unless_absent(STATE_KEY, NO_STATE)} AS state",
-    ).withColumn("reason", F.expr(f"IF(member_id IS NULL OR {_field(NAME_KEY, 'variant')} IS NULL, 'missing_field', NULL)"))
+    ).withColumn("reason", F.expr(reason))
 
 
 def _expense_fields(records: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def open_pages(pages: DataFrame, kind: PageKind) -> DataFrame:
 
 def classify_pages(pages: DataFrame, kind: PageKind) -> DataFrame:
     """One row per landed page, with its `page_state` and `record_count`. Each body is parsed once."""
-    return materialize(open_pages(pages, kind).select(*_PAGE).distinct())
+    return materialize(open_pages(pages, kind).select(*_PAGE, "record_count").distinct())
 
 
 def page_status(pages: DataFrame, kind: PageKind) -> DataFrame:
@@ -123,22 +125,25 @@ def page_status(pages: DataFrame, kind: PageKind) -> DataFrame:
 def decode_pages(pages: DataFrame, kind: PageKind) -> DataFrame:
     """One entry per record of a usable page, and one at `WHOLE_PAGE` for any other page.
 
-    A faulty entry has a `reason` and the offending text as its `payload`. Each body is parsed once, where
-    it is read; only the much smaller entries are shuffled, to drop pages that landed twice.
+    A faulty entry has a `reason` and the offending text as its `payload`. Each body is parsed once, where it
+    is read, and nothing is shuffled. So a page that landed twice is here twice, under different `response_id`s.
     """
-    records = open_pages(pages, kind).selectExpr(
+    records = open_pages(pages, kind).selectExpr("*", "monotonically_increasing_id() AS response_id")
+    records = records.selectExpr(
+        "response_id",
         *_PAGE,
         f"IF(page_state NOT IN ('{OK}', 'no_records'), concat_ws(' ', status, error, body), NULL) AS page_fault",
         "posexplode_outer(records) AS (pos, record)",
     )
     entries = kind.decode(records).selectExpr(
+        "response_id",
         *_PAGE,
         f"coalesce(pos, {WHOLE_PAGE}) AS pos",
         *kind.fields,
         "CASE WHEN pos IS NOT NULL THEN reason WHEN page_fault IS NOT NULL THEN page_state END AS reason",
         "CASE WHEN pos IS NULL THEN page_fault WHEN reason IS NOT NULL THEN to_json(record) END AS payload",
     )
-    return materialize(entries.distinct())
+    return materialize(entries)
 
 
 @dataclass(frozen=True)
@@ -166,7 +171,13 @@ class Reading:
 
 
 def read_pages(pages: DataFrame, kind: PageKind) -> Reading:
-    """Read each listing from page 1 until a page is missing, failed or without records."""
+    """Read each listing from page 1 until a page is missing, failed or without records. Repeats count once.
+
+    Which responses count is settled on one row per page. The records are then picked by their response, a key
+    that stays even whatever the length of a listing or the number of copies of a page.
+    """
     entries = decode_pages(pages, kind)
-    stops = reading_stops(entries.where("pos <= 0"))
-    return Reading(kind, with_stop_page(entries, stops).where("stop_page IS NOT NULL").drop("stop_page"))
+    responses = entries.where("pos <= 0")
+    first_copies = responses.groupBy(*LISTING, "page").agg(F.expr("min(response_id) AS response_id"))
+    read = with_stop_page(first_copies, reading_stops(responses)).where("stop_page IS NOT NULL").select("response_id")
+    return Reading(kind, entries.join(sized(read), "response_id", "left_semi").drop("response_id", "page_state"))

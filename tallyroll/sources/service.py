@@ -46,7 +46,8 @@ class HttpSource:
 
     def address(self, key: int, page: int) -> str:
         # The names of the service's paging parameters.
-        query = urllib.parse.urlencode({"pagina": page, "itens": self.page_size, "ordem": "ASC", "ordenarPor": self.order_by})
+        paging = {"pagina": page, "itens": self.page_size, "ordem": "ASC", "ordenarPor": self.order_by}
+        query = urllib.parse.urlencode(paging)
         return f"{self.url.replace('{id}', str(key))}{'&' if '?' in self.url else '?'}{query}"
 
     def __call__(self, key: int, page: int) -> tuple[int, str]:

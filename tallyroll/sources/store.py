@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyroll import schemas
 from tallyroll.functions.months import month_of
-from tallyroll.operators.incremental import high_water_marks, upsert_members
+from tallyroll.operators import incremental
 from tallyroll.session import concurrently
 from tallyroll.sources.tables import AppendTable, BucketedKeys, MonthlyTable, Part, SnapshotTable, no_rows
 
@@ -24,8 +24,8 @@ class ExpenseTable(AppendTable):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, schemas.schema(schemas.STORED_EXPENSES, month=schemas.TEXT), by_month=True)
 
-    def add_part(self, label: str, rows: DataFrame) -> Part:
-        return super().add_part(label, rows.withColumn("month", month_of()))
+    def stage(self, label: str, rows: DataFrame) -> Part:
+        return super().stage(label, rows.withColumn("month", month_of()))
 
     def read_adopted(self, location: str) -> DataFrame:
         return super().read_adopted(location).withColumn("month", month_of())
@@ -59,17 +59,17 @@ class Store:
         return MonthlyTable(self.spark, f"{self.location}/summary", schemas.MONTHLY_SUMMARY)
 
     @cached_property
-    def member_totals(self) -> SnapshotTable:
+    def stop_log(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.location}/stop_log", schemas.STOP_LOG)
+
+    @cached_property
+    def _totals(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.location}/member_totals", schemas.MEMBER_TOTALS)
 
     @cached_property
     def _codes(self) -> BucketedKeys:
         return BucketedKeys(self.spark, f"{self.location}/codes", schemas.schema(doc_code=schemas.TEXT))
 
-    @cached_property
-    def _marks(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.location}/marks", schemas.MARKS)
-
     def adopt(self, members: str | None = None, expenses: str | None = None) -> "Store":
         """Open an empty store on existing Parquet tables without copying them. They are never written to."""
         self.require_empty()
@@ -83,15 +83,16 @@ class Store:
         self.require_empty()
         members = no_rows(self.spark, schemas.STORED_MEMBERS).unionByName(members, allowMissingColumns=True)
         expenses = no_rows(self.spark, schemas.STORED_EXPENSES).unionByName(expenses, allowMissingColumns=True)
-        concurrently(
-            self.spark,
-            lambda: self.members.add_part("opening", members),
-            lambda: self.expenses.add_part("opening", expenses),
+        staged_members, staged_expenses = concurrently(
+            self.spark, lambda: self.members.stage("opening", members), lambda: self.expenses.stage("opening", expenses)
         )
+        # Neither shows before both are written, so a store whose filling failed is still empty.
+        self.members.commit(staged_members)
+        self.expenses.commit(staged_expenses)
         return self
 
     def compact_into(self, location: str) -> "Store":
-        """A copy of this store with each table in a single part and no superseded snapshots. This one stays as it is."""
+        """A copy of this store with each table's rows in a single part. This one stays as it is."""
         copy = Store(self.spark, location).fill(self.members.read(), self.expenses.read())
         copy.quarantine.add_part("opening", self.quarantine.read())
         copy.run_log.add_part("opening", self.run_log.read())
@@ -115,22 +116,28 @@ class Store:
 
     def upsert_members(self, label: str, records: DataFrame) -> DataFrame:
         """Merge roster records into the members, and return the members as then stored."""
-        return self.members.replace(label, upsert_members(self.members.read(), records))
+        return self.members.replace(label, incremental.upsert_members(self.members.read(), records))
 
-    def marks_through(self, parts: Sequence[Part]) -> DataFrame:
-        """The high-water marks of the first `parts` of the expense table.
+    def member_totals(self, parts: Sequence[Part] | None = None) -> DataFrame:
+        """Each member's `row_count`, `total` and `last_date` over all expenses, or over the table's first `parts`.
 
-        They are saved under the number of the last part, so the next load reads only the parts added since.
+        They are saved under the number of the last part, so the next call reads only the parts added since.
         """
+        parts = self.expenses.parts() if parts is None else parts
         if not parts:
-            return no_rows(self.spark, schemas.MARKS)
-        saved = {int(part.label): part for part in self._marks.parts() if int(part.label) <= parts[-1].number}
+            return no_rows(self.spark, schemas.MEMBER_TOTALS)
+        saved = {int(part.label): part for part in self._totals.parts() if int(part.label) <= parts[-1].number}
         covered = max(saved, default=0)
-        marks = self._marks.read_parts([saved[covered]] if saved else [])
+        earlier = self._totals.read_parts([saved[covered]]) if saved else None
         later = [part for part in parts if part.number > covered]
         if not later:
-            return marks
-        return self._marks.replace(str(parts[-1].number), high_water_marks(self.expenses.read_parts(later), marks))
+            return earlier
+        totals = incremental.member_totals(self.expenses.read_parts(later), earlier)
+        return self._totals.replace(str(parts[-1].number), totals)
+
+    def marks(self) -> DataFrame:
+        """Each member's latest stored date."""
+        return self.member_totals().select("member_id", "last_date")
 
     def _codes_with(self, later: Sequence[Part]) -> DataFrame:
         return self._codes.read().union(self.expenses.read_parts(later).select("doc_code"))
@@ -142,7 +149,7 @@ class Store:
     def bucket_codes(self) -> None:
         """Lay the stored codes out in buckets, one per shuffle partition.
 
-        A load whose codes are too many to broadcast is then checked against the store without shuffling it.
+        Even a load with too many codes for a Bloom filter is then checked without shuffling the store.
         Run this now and again; loads are right without it.
         """
         if later := self.expenses.parts_beyond(self._codes):

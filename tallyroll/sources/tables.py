@@ -1,22 +1,22 @@
 """Parquet tables that a job can be stopped in the middle of writing.
 
-Every write goes to a new numbered subfolder, a part, which counts only once its marker file exists.
-Nothing is overwritten or deleted: a failed write leaves the table as it was, and a DataFrame keeps
-reading the parts it started with. A table has one writer at a time.
+Plain Parquet has no atomic append or merge. So every write goes to a new numbered subfolder, a part, which
+counts only once its marker file exists. Nothing is overwritten or deleted: a failed write leaves the table
+as it was, and a DataFrame keeps reading the parts it started with. A table has one writer at a time.
 """
 
 import logging
 import re
 import uuid
 from collections.abc import Collection, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyroll.functions.literals import array_of
-from tallyroll.operators.sizing import is_small, on_all_cores, shuffle_width
+from tallyroll.operators.sizing import is_small, shuffle_width
 from tallyroll.operators.survivors import last_per_key
 from tallyroll.schemas import INPUT_TABLES
 from tallyroll.sources.files import Folder
@@ -40,11 +40,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 class Part(NamedTuple):
+    """One write to a table: its place in the order of writes, and a label that says what it was for."""
+
     number: int
     label: str
 
@@ -74,43 +76,53 @@ class Table:
     def labels(self) -> set[str]:
         return {part.label for part in self.parts()}
 
-    def add_part(self, label: str, rows: DataFrame) -> Part:
+    def months_of(self, part: Part) -> list[str]:
+        """The months that a written part holds, told by its subfolders."""
+        return [path.rpartition("=")[2] for path in self.folder.matching(f"{part.folder}/month=*")]
+
+    def stage(self, label: str, rows: DataFrame) -> Part:
+        """Write a part that no reader sees until it is committed."""
         part = self._next_part(label)
-        self.write_files(part, rows.select(*self.schema.names))
+        self.write_files(part, rows.selectExpr(*self.schema.names))
+        return part
+
+    def commit(self, part: Part) -> Part:
         self.folder.write_text(f"{part.folder}/{_MARKER}", "")
         log.info("Wrote %s/%s", self.folder.location, part.folder)
         return part
 
+    def add_part(self, label: str, rows: DataFrame) -> Part:
+        return self.commit(self.stage(label, rows))
+
     def write_files(self, part: Part, rows: DataFrame) -> None:
-        if self.by_month:
+        if self.by_month and not is_small(rows):
             # Rebalancing gathers a month into few files, yet splits a month that is too large for one task.
-            rows = on_all_cores(rows, "month") if is_small(rows) else rows.hint("rebalance", "month")
+            rows = rows.hint("rebalance", "month")
         rows.write.partitionBy(["month"] if self.by_month else []).parquet(f"{self.folder.location}/{part.folder}")
 
     def adopt(self, location: str) -> None:
         """Make existing Parquet data a part of this table where it lies. It must not change afterwards."""
         part = self._next_part(_ADOPTED)
         self.folder.write_text(f"{part.folder}/{_POINTER}", Folder(self.spark, location).uri())
-        self.folder.write_text(f"{part.folder}/{_MARKER}", "")
+        self.commit(part)
 
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        rows = self._read_folders([part.folder for part in parts if part.label != _ADOPTED])
-        for part in parts:
-            if part.label == _ADOPTED:
-                location = self.folder.read_text(f"{part.folder}/{_POINTER}")
-                rows = rows.unionByName(self.read_adopted(location))
-        return rows
+        pointers = (f"{part.folder}/{_POINTER}" for part in parts if part.label == _ADOPTED)
+        pieces = [self.read_adopted(self.folder.read_text(pointer)) for pointer in pointers]
+        written = [part.folder for part in parts if part.label != _ADOPTED]
+        if written or not pieces:
+            pieces.append(self._read_folders(written))
+        return reduce(DataFrame.union, pieces)
 
     def read_adopted(self, location: str) -> DataFrame:
         """Adopted data, with null in the columns that it lacks."""
-        return self.spark.read.schema(self.schema).parquet(location)
+        return self.spark.read.schema(self.schema).parquet(location).selectExpr(*self.schema.names)
 
-    def _read_folders(self, folders: Sequence[str], wanted: Column | str = "true") -> DataFrame:
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.location)
-        rows = reader.parquet(*(f"{self.folder.location}/{name}" for name in folders))
-        return rows.where(wanted).selectExpr(*self.schema.names)
+        return reader.parquet(*(f"{self.folder.location}/{name}" for name in folders)).selectExpr(*self.schema.names)
 
     def _next_part(self, label: str) -> Part:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
@@ -151,6 +163,7 @@ class SnapshotTable(Table):
         return self.read_parts(self.parts()[-1:])
 
     def replace(self, label: str, rows: DataFrame) -> DataFrame:
+        """Make these the table's rows, and return them as stored."""
         return self.read_parts([self.add_part(label, rows)])
 
     def upsert(self, label: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -165,19 +178,11 @@ class MonthlyTable(Table):
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         super().__init__(spark, location, schema, by_month=True)
 
-    def _holders(self) -> dict[str, Part]:
-        """The newest part that holds each month."""
-        folders = ((part, self.folder.matching(f"{part.folder}/month=*")) for part in self.parts())
-        return {path.rpartition("=")[2]: part for part, paths in folders for path in paths}
-
-    def read(self) -> DataFrame:
-        return self.read_months(None)
-
-    def read_months(self, months: Collection[str] | None) -> DataFrame:
-        held = {month: part for month, part in self._holders().items() if months is None or month in months}
-        current = [f"{part.folder.removeprefix('part=')}/{month}" for month, part in held.items()]
-        is_current = F.array_contains(array_of(current, "string"), F.concat_ws("/", "part", "month"))
-        return self._read_folders([part.folder for part in set(held.values())], is_current)
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given months, or of all."""
+        newest = {month: part for part in self.parts() for month in self.months_of(part)}
+        wanted = newest.keys() if months is None else newest.keys() & months
+        return self._read_folders([f"{newest[month].folder}/month={month}" for month in sorted(wanted)])
 
 
 class BucketedKeys(Table):

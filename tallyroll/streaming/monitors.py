@@ -13,7 +13,7 @@ from tallyroll.schemas import DATE, DOUBLE, EXPENSES, FLAG, INT, LONG, TEXT, TIM
 from tallyroll.sources.landing import Landing
 from tallyroll.sources.pages import BODY_IS_BLANK, REQUEST_FAILED
 from tallyroll.sources.tables import AppendTable, SnapshotTable
-from tallyroll.streaming.batches import Progress
+from tallyroll.streaming.batches import Progress, saved
 
 
 class Freshness:
@@ -39,11 +39,11 @@ class OutlierAlerts:
     """One alert per new document that is many times the mean of the stored expenses."""
 
     def __init__(self, stored: Scope, location: str, factor: Factor = FACTOR):
-        spark = stored.expenses.sparkSession
+        spark, alerts = stored.expenses.sparkSession, schema(EXPENSES, run_id=LONG, name=TEXT, threshold=DOUBLE)
         self._stored = stored
         self._factor = factor
         self._limit = SnapshotTable(spark, f"{location}/limit", schema(threshold=DOUBLE, cutoff=TOTAL))
-        self._alerts = AppendTable(spark, f"{location}/alerts", schema(EXPENSES, run_id=LONG, name=TEXT, threshold=DOUBLE))
+        self._alerts = AppendTable(spark, f"{location}/alerts", alerts)
 
     def _fixed_limit(self) -> Row:
         """The limit as of the first start. It is saved, so that a restart judges as the first start did."""
@@ -54,7 +54,8 @@ class OutlierAlerts:
     def watch(self, landing: Landing, progress: Progress) -> StreamingQuery:
         limit = self._fixed_limit()
 
-        def alert(large: DataFrame) -> None:
+        def alert(batch: DataFrame) -> None:
+            large = saved(landing.spark, batch)
             known = resent(self._stored.expenses, large).select("doc_code").union(self.read().select("doc_code"))
             new = first_per_code(large).join(known, "doc_code", "left_anti")
             named = lookup(new, self._stored.members.select("member_id", "name"), "member_id", "left")
@@ -78,7 +79,7 @@ class FetchHealth:
         self._windows = SnapshotTable(spark, f"{location}/windows", windows)
 
     def _recount(self, batch: DataFrame) -> None:
-        """Count afresh the span of windows that a batch touches, so a page counts once however late or often it lands."""
+        """Count afresh the windows that a batch spans, so a page counts once however late or often it lands."""
         first, last = self._pages.append("batch", batch).selectExpr("min(second)", "max(second)").first()
         touched = self._pages.read().where(F.col("second").between(F.lit(first), F.lit(last)))
         counts = touched.distinct().groupBy(F.timestamp_seconds("second").alias("window_start"))

@@ -9,25 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyroll.plans.ingest import ingest_pages, insert_new
-from tallyroll.plans.summary import refresh_member_totals, refresh_summary
+from tallyroll.plans.summary import refresh_summary
 from tallyroll.reports.overview import parties_by_total
 from tallyroll.schemas import INPUT_TABLES, INT, LONG, TEXT, TOTAL, schema
 from tallyroll.session import concurrently
 from tallyroll.sources.landing import Landing
 from tallyroll.sources.store import Store
 from tallyroll.sources.tables import SnapshotTable
-from tallyroll.streaming.batches import Progress, both_streams
+from tallyroll.streaming.batches import Progress, both_streams, saved
 
 
-def _rows_of(batch: DataFrame, table: str) -> DataFrame:
-    return batch.where(f"origin = '{table}'").select(*INPUT_TABLES[table].names)
+def _split(store: Store, batch: DataFrame, *tables: str) -> list[DataFrame]:
+    """A batch of `both_streams`, taken apart into the rows of each table."""
+    rows = saved(store.spark, batch, ["origin"])
+    return [rows.where(f"origin = '{table}'").selectExpr(*INPUT_TABLES[table].names) for table in tables]
 
 
 def stream_pages(store: Store, landing: Landing, progress: Progress, lookback_days: int | None = 0) -> StreamingQuery:
     """Ingest roster and expense pages as their runs land. The runs of one batch are still applied one by one."""
 
     def apply(batch: DataFrame) -> None:
-        ingest_pages(store, _rows_of(batch, "roster_pages"), _rows_of(batch, "expense_pages"), lookback_days)
+        ingest_pages(store, *_split(store, batch, "roster_pages", "expense_pages"), lookback_days)
 
     return progress.start(both_streams(landing, "roster_pages", "expense_pages"), apply)
 
@@ -41,7 +43,7 @@ def stream_monthly_totals(store: Store, landing: Landing, progress: Progress) ->
     """Store each document the first time it is sent, and merge it into the store's monthly summary."""
 
     def apply(batch: DataFrame) -> None:
-        insert_new(store, batch)
+        insert_new(store, saved(store.spark, batch))
         refresh_summary(store)
 
     return progress.start(landing.stream("expense_feed"), apply)
@@ -56,14 +58,15 @@ class PartyRanking:
         self._table = SnapshotTable(store.spark, f"{store.location}/party_ranking", columns)
 
     def publish(self) -> DataFrame:
-        spending = refresh_member_totals(self._store).join(self._store.members.read(), "member_id")
+        spending = self._store.member_totals().join(self._store.members.read(), "member_id")
         return self._table.replace("ranking", parties_by_total(spending))
 
     def _apply(self, batch: DataFrame) -> None:
+        members, expenses = _split(self._store, batch, "member_feed", "expense_feed")
         concurrently(
             self._store.spark,
-            lambda: self._store.upsert_members("batch", _rows_of(batch, "member_feed")),
-            lambda: insert_new(self._store, _rows_of(batch, "expense_feed")),
+            lambda: self._store.upsert_members("batch", members),
+            lambda: insert_new(self._store, expenses),
         )
         self.publish()
 

@@ -2,7 +2,7 @@ import pytest
 
 from tallyroll.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
+from tests.support import NOTHING_IS_SMALL, settings
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +11,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
+        # The tables are tiny, so the optimizing compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone, so the tests run in an awkward one.
@@ -31,5 +33,5 @@ def odd_folder(tmp_path_factory) -> str:
 @pytest.fixture
 def nothing_is_small(spark):
     """Turns broadcasting off, so that operators take the paths that they take on large inputs."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, NOTHING_IS_SMALL):
         yield

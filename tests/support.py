@@ -14,6 +14,10 @@ from pyspark.sql.types import DateType, DecimalType, StructType
 from tallyroll import schemas
 
 FETCHED = datetime(2025, 2, 3, 3, 0, tzinfo=timezone.utc)
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:

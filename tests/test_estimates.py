@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyroll.models.forecast import forecast_months
 from tallyroll.models.imputation import CategoryModel
-from tallyroll.models.profiles import Profiles, cluster_profiles
+from tallyroll.models.profiles import Profiles, cluster_profiles, similar_members
 from tallyroll.models.usual_prices import score_expenses
+from tallyroll.operators.neighbours import CELL_SIZE
 from tallyroll.queries import models, requests
 from tallyroll.reports import sketches
 from tallyroll.reports.scope import Scope
@@ -34,7 +35,8 @@ def folder(request, odd_folder, sample) -> str:
 def test_estimated_members_are_close_and_expense_counts_exact(spark, folder):
     exact = connect(folder).sql(
         """SELECT request_id, count(month), count(DISTINCT name) FROM report_requests
-           LEFT JOIN (SELECT name, strftime(expense_date, '%Y-%m') AS month FROM expenses JOIN members USING (member_id))
+           LEFT JOIN (SELECT name, strftime(expense_date, '%Y-%m') AS month
+                      FROM expenses JOIN members USING (member_id))
              ON month >= coalesce(start_month, month) AND month <= coalesce(end_month, month)
            GROUP BY request_id ORDER BY request_id"""
     )
@@ -47,31 +49,46 @@ def test_quantiles_are_actual_amounts_near_their_rank(spark):
     count = 300_000
     many = spark.range(count).selectExpr("'FUEL' AS category", f"CAST(id * 7919 % {count} AS DECIMAL(18,2)) AS amount")
     odd = spark.sql("VALUES ('', 9999999999999999.99), ('', NULL), (NULL, 1.00), ('EMPTY', NULL)")
-    expenses = many.union(odd).selectExpr("*", "string(amount) AS doc_code", "1L AS member_id", "current_date() AS expense_date")
+    other_columns = ("string(amount) AS doc_code", "1L AS member_id", "current_date() AS expense_date")
+    expenses = many.union(odd).selectExpr("*", *other_columns)
     members = materialize(table(spark, MEMBERS, [(1, None, None, None)]))
     found = rows_of(sketches.amount_quantiles(Scope(expenses, members)))
-    assert {(category, size, str(amount)) for category, _, size, amount in found[:5]} == {("", 1, "9999999999999999.99")}
+    only_amount = {(category, size, str(amount)) for category, _, size, amount in found[:5]}
+    assert only_amount == {("", 1, "9999999999999999.99")}
     assert [(category, size) for category, _, size, _ in found[5:]] == [("FUEL", count)] * 5
     assert all(abs(amount - count * percentile // 100) <= 0.001 * count for _, percentile, _, amount in found[5:])
 
 
 def test_frequent_amounts_keep_their_bounds(spark, folder):
-    exact = Counter(connect(folder).sql("SELECT category, amount FROM expenses WHERE category || amount NOTNULL").fetchall())
+    pairs = "SELECT category, amount FROM expenses WHERE category || amount NOTNULL"
+    exact = Counter(connect(folder).sql(pairs).fetchall())
     frequent = sketches.frequent_amounts(read_input(spark, folder, "expenses").repartition(3))
     found, size = {row[:2]: row[2] for row in rows_of(frequent)}, exact.total()
     assert {pair for pair, count in exact.items() if count >= 0.001 * size} <= set(found)
-    assert all(exact[pair] >= 0.0005 * size and 0 <= exact[pair] - count <= 0.0004 * size for pair, count in found.items())
+    assert all(exact[pair] >= 0.0007 * size for pair in found)
+    assert all(0 <= count - exact[pair] <= 0.0003 * size for pair, count in found.items())
+
+
+def test_frequent_amounts_survive_merging_many_sketches_and_having_none(spark):
+    amount = "CAST(IF(id % 1000 = 0, -0.5, IF(id % 2000 = 1, 7, id)) AS DECIMAL(18,2)) AS amount"
+    expenses = spark.range(600_000, numPartitions=300).selectExpr("' two\\nwords ' AS category", amount)
+    ((category, amount, count),) = rows_of(sketches.frequent_amounts(expenses))
+    assert (category, amount) == (" two\nwords ", -0.5) and 600 <= count <= 780
+    assert rows_of(sketches.frequent_amounts(materialize(expenses.limit(0)))) == []
 
 
 def profiles_of(folder: str) -> pd.DataFrame:
     sums = "SELECT member_id, category, sum(amount)::DOUBLE AS total FROM expenses WHERE amount > 0 GROUP BY ALL"
-    totals = connect(folder).sql(sums).df().dropna().pivot(index="member_id", columns="category", values="total").fillna(0)
+    cells = connect(folder).sql(sums).df().dropna()
+    totals = cells.pivot(index="member_id", columns="category", values="total").fillna(0)
     return totals.div(totals.sum(axis=1), axis=0)
 
 
-def test_similar_members_are_close_to_an_exhaustive_search(spark):
+@pytest.mark.parametrize("cell_size", [1024, CELL_SIZE])
+def test_similar_members_are_close_to_an_exhaustive_search(spark, cell_size):
     folder = sample_folder("sf0.1")
-    profiles, found = profiles_of(folder), models.similar_members(spark, folder).toPandas()
+    profiles = profiles_of(folder)
+    found = similar_members(Profiles.of(read_input(spark, folder, "expenses")), cell_size=cell_size).toPandas()
     unit = profiles.to_numpy() / np.linalg.norm(profiles, axis=1, keepdims=True)
     cosines = unit @ unit.T - 3 * np.eye(len(unit))
     member, peer = profiles.index.get_indexer(found.member_id), profiles.index.get_indexer(found.peer_id)
@@ -96,7 +113,8 @@ def test_clusters_are_tight_and_their_means_are_written(spark, folder, tmp_path)
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
 
     assert set(found.cluster_id) <= set(range(8))
-    np.testing.assert_allclose(found.distance, np.linalg.norm(profiles - means.loc[found.cluster_id].values, axis=1), atol=1e-12)
+    to_own_mean = np.linalg.norm(profiles - means.loc[found.cluster_id].values, axis=1)
+    np.testing.assert_allclose(found.distance, to_own_mean, atol=1e-12)
     assert (found.distance <= distances.min(axis=1) + 1e-12).mean() >= 0.95
     assert (found.distance**2).sum() <= 1.3 * min(plain_k_means_cost(profiles.to_numpy(), seed) for seed in range(20))
     written = pd.read_parquet(output).pivot(index="cluster_id", columns="category", values="mean_share").fillna(0)
@@ -114,15 +132,18 @@ def assert_is_least_squares_fit(scored: pd.DataFrame) -> None:
 def test_expected_amounts_are_the_least_squares_fit(spark, odd_folder):
     for folder in (odd_folder, sample_folder("sf0.001")):
         scored = models.expense_anomaly_scores(spark, folder).toPandas()
-        assert (len(scored),) == connect(folder).execute("SELECT count(category) FROM expenses WHERE amount > 0").fetchone()
+        priced = connect(folder).execute("SELECT count(category) FROM expenses WHERE amount > 0")
+        assert (len(scored),) == priced.fetchone()
         assert_is_least_squares_fit(scored)
 
 
 @pytest.mark.parametrize("solve_directly_up_to", [0, 100])
 def test_both_solvers_fit_members_who_share_no_category(spark, solve_directly_up_to):
-    cells = [(1, "a", 10), (1, "a", 40), (1, "b", 7), (2, "a", 90), (2, "b", 3), (2, "c", 55), (3, "alone", 8), (3, "alone", 2)]
-    rows = [(str(code), member, "2024-01-01", amount, category) for code, (member, category, amount) in enumerate(cells)]
-    assert_is_least_squares_fit(score_expenses(materialize(table(spark, EXPENSES, rows)), solve_directly_up_to).toPandas())
+    cells = [(1, 10, "a"), (1, 40, "a"), (1, 7, "b"), (2, 90, "a"), (2, 3, "b"), (2, 55, "c")]
+    cells += [(3, 8, "alone"), (3, 2, "alone")]
+    rows = [(str(code), member, "2024-01-01", *spent) for code, (member, *spent) in enumerate(cells)]
+    scored = score_expenses(materialize(table(spark, EXPENSES, rows)), solve_directly_up_to)
+    assert_is_least_squares_fit(scored.toPandas())
 
 
 def test_guessed_categories_beat_the_commonest_on_later_expenses(spark, sample):
@@ -131,16 +152,19 @@ def test_guessed_categories_beat_the_commonest_on_later_expenses(spark, sample):
     assert (guessed.doc_code.nunique(),) == (len(guessed),) == connect(sample).execute(later).fetchone()
     assert guessed.predicted_category.notna().all()
     known = guessed.dropna()
-    assert (known.category == known.predicted_category).mean() >= known.category.value_counts(normalize=True).max() + 0.15
+    share_of_commonest = known.category.value_counts(normalize=True).max()
+    assert (known.category == known.predicted_category).mean() >= share_of_commonest + 0.15
 
 
 def test_a_guess_ignores_the_own_category_and_covers_unseen_members_and_amounts(spark):
     def expenses(*rows):
-        return materialize(table(spark, EXPENSES, [(str(i), row[0], "2024-01-01", *row[1:]) for i, row in enumerate(rows)]))
+        coded = [(str(code), member, "2024-01-01", *spent) for code, (member, *spent) in enumerate(rows)]
+        return materialize(table(spark, EXPENSES, coded))
 
     model = CategoryModel.fit(expenses(*[(1, 5, "TOLL")] * 3, (1, 900, "RENT"), (1, 900, "RENT"), (1, 900, None)))
     asked = expenses((1, 900, "TOLL"), (7, 900, None), (7, None, "RENT"), (1, -3, "NEW"))
-    assert rows_of(model.predict(asked), "doc_code", "predicted_category") == list(zip("0123", ["RENT", "RENT", "TOLL", "TOLL"]))
+    guesses = rows_of(model.predict(asked), "doc_code", "predicted_category")
+    assert guesses == [("0", "RENT"), ("1", "RENT"), ("2", "TOLL"), ("3", "TOLL")]
     assert rows_of(CategoryModel.fit(expenses()).predict(asked), "predicted_category") == [(None,)] * 4
 
 
@@ -156,7 +180,8 @@ def test_the_forecast_is_finite_and_blind_to_other_months(spark, odd_folder):
     expenses = read_input(spark, odd_folder, "expenses")
     forecast = forecast_months(expenses, "2022-01", "2024-09")
     history = expenses.where(F.col("expense_date").between("2022-01-01", "2024-09-30"))
-    seeing, blind = (rows_of(rows, "member_id", "month", "forecast") for rows in (forecast, forecast_months(history, "2022-01", "2024-09")))
+    from_history = forecast_months(history, "2022-01", "2024-09")
+    seeing, blind = (rows_of(rows, "member_id", "month", "forecast") for rows in (forecast, from_history))
     assert [row[:2] for row in seeing] == [row[:2] for row in blind]
     assert np.isfinite([row[2] for row in seeing]).all()
     np.testing.assert_allclose([row[2] for row in seeing], [row[2] for row in blind])

@@ -64,7 +64,8 @@ def test_the_http_source_pages_decodes_and_reports_refusals(monkeypatch):
         return urllib.response.addinfourl(io.BytesIO(gzip.compress("é".encode())), headers, request.full_url, 200)
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
-    listings = Service.over_http("https://example.invalid/members?term=5", "https://example.invalid/members/{id}/claims")
+    members = "https://example.invalid/members"
+    listings = Service.over_http(members + "?term=5", members + "/{id}/claims")
     assert listings.expenses(7, 2) == (200, "é")
     assert listings.roster(0, 1) == (429, "Slow down")
     assert asked == [

@@ -3,8 +3,8 @@
 import pytest
 
 from tallyroll.plans import ingest
+from tallyroll.plans.delivery import Delivery
 from tallyroll.plans.early_stop import ingest_until_stop
-from tallyroll.plans.ingest import Delivery
 from tallyroll.schemas import EXPENSES, MEMBERS
 from tallyroll.scratch import materialize
 from tallyroll.sources.store import Store
@@ -28,11 +28,12 @@ def store(spark, opening, tmp_path) -> Store:
 @pytest.fixture(scope="module")
 def landed(spark):
     roster = roster_pages(spark, page(0, 1, 1, body({"id": 1, "nome": "Ana", "siglaPartido": "PZ"}, {"nome": "Jair"})))
+    uncoded = [claim("2023-05-02", None), claim("2023-05-03", None)]
     expenses = expense_pages(
         spark,
         page(1, 1, 1, body(claim("2024-01-09", 99), claim("2024-01-10T23:00:00", 101))),
         page(1, 1, 2, body(claim("2024-01-11T00:00:00", "A7"), claim("2024-01-12", "A7"))),
-        page(2, 1, 1, body(claim("2023-05-01", 100), claim("2023-05-02", None), claim("2023-05-03", None), claim("", 200))),
+        page(2, 1, 1, body(claim("2023-05-01", 100), *uncoded, claim("", 200))),
         page(2, 1, 2, body(claim("2023-06-01", 203), claim("2024-13-01", 201))),
         page(2, 1, 3, "Not found", 404),
         page(2, 1, 4, body(claim("2024-02-01", 202))),
@@ -77,7 +78,8 @@ def test_a_rebuild_keeps_late_documents_and_needs_an_empty_store(spark, store, l
 
 @pytest.mark.parametrize(("days", "expected"), [(0, []), (1, ["same"]), (None, ["old", "same"])])
 def test_the_grace_period_moves_the_mark_back(spark, store, days, expected):
-    feed = expense_feed(spark, (1, 1, "2024-01-10", 1, "same"), (1, 1, "2024-01-09", 1, "old"), (1, 1, None, 1, "undated"))
+    sent = {"same": "2024-01-10", "old": "2024-01-09", "undated": None}
+    feed = expense_feed(spark, *((1, 1, day, 1, code) for code, day in sent.items()))
     ingest.load_runs(store, Delivery.of_feeds(materialize(feed)), days)
     assert added_codes(store) == expected
 

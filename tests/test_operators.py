@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.money import mean_multiple_in_cents
 from tallyroll.functions.months import month_range, shift_month
-from tallyroll.operators import components, neighbours
+from tallyroll.operators import components, membership, neighbours, ranking
 from tallyroll.operators.joins import join_many, lookup
-from tallyroll.operators.ranking import number_rows, rank_groups
+from tallyroll.operators.ranking import number_by_ranges, number_rows, rank_groups
 from tallyroll.operators.sizing import broadcast_limit, is_small
 from tallyroll.operators.survivors import first_per_key, last_per_key
 from tallyroll.schemas import LONG, TEXT, TOTAL, schema
@@ -66,8 +66,28 @@ def test_only_files_within_the_broadcast_limit_are_small(spark, skewed):
 def test_numbering_by_ranges_equals_a_window(skewed, nothing_is_small, within):
     order = [F.desc("value"), "id"]
     expected = skewed.withColumn("position", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
-    assert rows_of(number_rows(skewed, order, within)) == rows_of(expected)
-    assert rows_of(rank_groups(skewed, order, within)) == rows_of(expected)
+    for numbering in (number_by_ranges, number_rows, rank_groups):
+        assert rows_of(numbering(skewed, order, within)) == rows_of(expected)
+
+
+def test_a_group_too_large_for_one_task_is_numbered_by_several(skewed, nothing_is_small, monkeypatch):
+    assert set(number_rows(skewed, ["id"], ["key"]).inputFiles()) == set(skewed.inputFiles())
+    monkeypatch.setattr(ranking, "_SMALL_GROUP", 100)
+    slices = skewed.sparkSession.read.parquet(*number_rows(skewed, ["id"], ["key"]).inputFiles())
+    assert slices.where("key = 0 AND _serial IS NOT NULL").select("_metadata.file_path").distinct().count() > 1
+
+
+@pytest.mark.parametrize("filter_words", [2, 1024])
+def test_membership_is_exact_even_when_the_filter_is_full(spark, nothing_is_small, monkeypatch, filter_words):
+    monkeypatch.setattr(membership, "_FILTER_WORDS", filter_words)
+    rows = spark.range(5000).selectExpr("nullif(string(id), '7') AS code")
+    keys = spark.range(-50, 900).selectExpr("nullif(string(id % 300 * 7), '14') AS code")
+    assert rows_of(membership.among(rows, keys, "code")) == rows_of(rows.join(keys, "code", "left_semi"))
+
+
+def test_the_filter_keeps_nearly_all_other_rows_out_of_the_shuffle(spark):
+    rows = spark.range(100_000).selectExpr("string(id) AS code")
+    assert 1000 <= membership.possibly_among(rows, rows.where("code % 100 = 0"), "code").count() <= 1010
 
 
 def test_survivors_follow_the_order_and_keep_nulls(spark):
@@ -99,7 +119,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, nothing_is_small):
     chain = random.Random(3).sample(range(-150, 150), 300)
     edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1200)), (5000, 5000), (7, 7)]
     found = components.connected_components(table(spark, schema(one=LONG, other=LONG), edges * 2))
-    assert rows_of(found) == [*((node, -150) for node in sorted(chain)), *((n, 1000) for n in [*range(1000, 1200), 2000])]
+    star = [*range(1000, 1200), 2000]
+    assert rows_of(found) == [*((node, -150) for node in sorted(chain)), *((node, 1000) for node in star)]
 
 
 def awkward_vectors() -> np.ndarray:

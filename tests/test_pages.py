@@ -50,6 +50,14 @@ def test_reading_stops_at_the_first_missing_or_bad_page(spark):
     assert rows_of(status.where("is_used"), "member_id", "page") == [*((1, number) for number in range(1, 49)), (2, 1)]
 
 
+def test_a_page_counts_once_however_often_it_landed(spark, nothing_is_small):
+    twice_listed = body(claim("2024-01-10", 1), claim("2024-01-10", 1), claim("never", 2))
+    pages = expense_pages(spark, *[page(1, 1, 1, twice_listed)] * 200, *[page(1, 1, 2, "", 500)] * 3)
+    reading = read_pages(pages.repartition(4), EXPENSES)
+    assert rows_of(reading.records(), "page", "pos") == [(1, 0), (1, 1)]
+    assert rows_of(reading.rejects(), "page", "reason") == [(1, "bad_date"), (2, "http_error")]
+
+
 def test_amounts_are_exact_and_halves_go_away_from_zero(spark):
     accepted = {
         "9999999999999999.99": "9999999999999999.99",

@@ -7,6 +7,7 @@ import pytest
 from tallyroll.cli import named_queries
 from tallyroll.queries import audits_sql, loads_sql, pages, pages_sql, reports_sql, requests_sql, streams_sql
 from tests.comparison import assert_matches_sql, sample_folder
+from tests.support import NOTHING_IS_SMALL
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -15,16 +16,24 @@ STATEMENTS = {
     for name in QUERIES
     if hasattr(module, name.upper())
 }
-ESTIMATED = {name for name, query in QUERIES.items() if name.startswith("approx_") or query.__module__.endswith("models")}
+ESTIMATED = {name for name in QUERIES if name.startswith("approx_") or QUERIES[name].__module__.endswith("models")}
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, odd_folder):
     """The selected comparisons, running side by side, because one alone leaves most cores idle."""
-    folders = {"odd": odd_folder, "sample": sample_folder("sf0.001")}
+    unbroadcast = spark.newSession()
+    for name, value in NOTHING_IS_SMALL.items():
+        unbroadcast.conf.set(name, value)
+    setups = {
+        "odd": (spark, odd_folder),
+        "odd_as_if_large": (unbroadcast, odd_folder),
+        "sample": (spark, sample_folder("sf0.001")),
+    }
 
     def compare(name: str, tables: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[tables]), STATEMENTS[name], folders[tables])
+        session, folder = setups[tables]
+        assert_matches_sql(QUERIES[name](session, folder), STATEMENTS[name], folder)
 
     selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
     pool = ThreadPoolExecutor(6)
@@ -32,7 +41,7 @@ def comparisons(request, spark, odd_folder):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["odd", "sample"])
+@pytest.mark.parametrize("tables", ["odd", "odd_as_if_large", "sample"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()

@@ -137,7 +137,8 @@ def test_lookalike_categories_point_to_their_commonest_spelling(spark):
 
 
 def test_currency_text_keeps_every_digit(spark):
-    totals = table(spark, schema(member_label=TEXT, total=TOTAL), [("a", "-0.50"), ("b", 0), ("c", "123456789012345678901.23")])
+    rows = [("a", "-0.50"), ("b", 0), ("c", "123456789012345678901.23")]
+    totals = table(spark, schema(member_label=TEXT, total=TOTAL), rows)
     assert rows_of(members.as_currency(totals)) == [
         ("a", "R$ -0.50", "R$ -0.50"),
         ("b", "R$ 0.00", "R$ 0.00"),
@@ -166,8 +167,9 @@ def test_the_drilldown_writes_every_section(spark, store, requests, tmp_path):
         ("2024-02", 0),
         ("2024-04", 90000),
     ]
-    assert rows_of(sections["categories"].where("request_id = 2"), "category", "total") == [("Outros", 400), ("TRAVEL", 90000)]
-    assert rows_of(sections["listing"].where("request_id = 1"), "position", "amount") == [(1, 8), (2, 12), (3, 20), (4, 960)]
+    slices, listing = sections["categories"].where("request_id = 2"), sections["listing"].where("request_id = 1")
+    assert rows_of(slices, "category", "total") == [("Outros", 400), ("TRAVEL", 90000)]
+    assert rows_of(listing, "position", "amount") == [(1, 8), (2, 12), (3, 20), (4, 960)]
 
 
 def test_a_report_on_a_missing_store_fails_clearly(spark, requests, tmp_path):

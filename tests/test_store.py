@@ -24,7 +24,8 @@ def files_under(folder) -> dict[Path, int]:
 
 @pytest.fixture
 def store(spark, odd_folder, tmp_path) -> Store:
-    return Store(spark, tmp_path / "store").adopt(*(input_location(odd_folder, name) for name in ("members", "expenses")))
+    members, expenses = (input_location(odd_folder, name) for name in ("members", "expenses"))
+    return Store(spark, tmp_path / "store").adopt(members, expenses)
 
 
 def test_adopted_tables_are_read_in_place_and_never_written(spark, odd_folder, store):
@@ -38,9 +39,9 @@ def test_adopted_tables_are_read_in_place_and_never_written(spark, odd_folder, s
 
 
 def test_a_failed_write_leaves_the_previous_table_readable(spark, store):
-    before = rows_of(store.members.read())
+    before, failure = rows_of(store.members.read()), F.raise_error("disk full").cast("string")
     with pytest.raises(PySparkException, match="disk full"):
-        store.members.replace("doomed", store.members.read().withColumn("name", F.raise_error("disk full").cast("string")))
+        store.members.replace("doomed", store.members.read().withColumn("name", failure))
     assert rows_of(store.members.read()) == before
     assert store.upsert_members("next", member_feed(spark, (1, 500, "New", "PA"))).count() == len(before) + 1
 
@@ -64,7 +65,9 @@ def test_bucketed_codes_are_checked_without_being_shuffled(spark, store, nothing
 
     resent(reopened.codes(), batch).explain()
     plan = capsys.readouterr().out
-    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    # The stored codes are the leftmost scan, so every step that they pass through is printed before them.
+    above_the_store, _, from_its_scan = plan.partition("FileScan")
+    assert "Bucketed: true" in from_its_scan.splitlines()[0] and "Exchange" not in above_the_store
 
     assert rows_of(insert_new(reopened, batch.where("pos < 2")), "doc_code") == [("first",)]
     assert rows_of(insert_new(reopened, batch), "doc_code") == [("second",)]
@@ -89,7 +92,8 @@ def test_a_refresh_rewrites_only_the_touched_months_and_counts_once(spark, tmp_p
     refresh_summary(store)
     insert_new(store, expense_feed(spark, (2, 1, "2024-02-06", None, "c")))
     refresh_summary(store)
-    assert rows_of(refresh_summary(store)) == [(1, "2024-01", 1, 1, 1, 1), (1, "2024-02", 2, 1, 2, 2)]
+    refresh_summary(store)
+    assert rows_of(store.summary.read()) == [(1, "2024-01", 1, 1, 1, 1), (1, "2024-02", 2, 1, 2, 2)]
     assert len(store.summary.folder.matching("part=*/month=2024-01")) == 1
     assert len(store.summary.folder.matching("part=*/month=2024-02")) == 2
 

@@ -13,13 +13,25 @@ from tallyroll.sources.store import Store
 from tallyroll.streaming import tables
 from tallyroll.streaming.batches import Progress
 from tallyroll.streaming.monitors import FetchHealth, OutlierAlerts
-from tests.support import FETCHED, body, claim, expense_feed, expense_pages, member_feed, page, roster_pages, rows_of, table
+from tests.support import (
+    FETCHED,
+    body,
+    claim,
+    expense_feed,
+    expense_pages,
+    member_feed,
+    page,
+    roster_pages,
+    rows_of,
+    table,
+)
 
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     members = table(spark, MEMBERS, [(1, "Ana", "PA", "SP")])
-    return Store(spark, tmp_path / "store").fill(members, table(spark, EXPENSES, [("old", 1, "2024-01-10", 10, "FUEL")]))
+    expenses = table(spark, EXPENSES, [("old", 1, "2024-01-10", 10, "FUEL")])
+    return Store(spark, tmp_path / "store").fill(members, expenses)
 
 
 @pytest.fixture
@@ -54,7 +66,8 @@ def test_a_late_older_record_does_not_overwrite_a_member(spark, store, landing,
 
 
 def test_replayed_pages_add_nothing_and_a_late_roster_is_still_merged(spark, store, landing, progress):
-    landing.land("expense_pages", 1, expense_pages(spark, page(1, 1, 1, body(claim("2024-02-01", "new"), claim("", 2)))))
+    sent = body(claim("2024-02-01", "new"), claim("", 2))
+    landing.land("expense_pages", 1, expense_pages(spark, page(1, 1, 1, sent)))
     assert rows_read(tables.stream_pages(store, landing, progress)) == 1
     landing.land("roster_pages", 1, roster_pages(spark, page(0, 1, 1, body({"id": 1, "nome": "Ana Maria"}))))
     assert rows_read(tables.stream_pages(store, landing, as_if_it_had_crashed(progress))) == 2
@@ -81,7 +94,8 @@ def test_a_document_alerts_once_and_the_limit_stays_fixed(spark, store, landing,
         return alerts
 
     day = "2024-02-01"
-    landing.land("expense_feed", 1, expense_feed(spark, (1, 1, day, 100, "a"), (1, 9, day, 500, "b"), (1, 1, day, 500, "old")))
+    sent = expense_feed(spark, (1, 1, day, 100, "a"), (1, 9, day, 500, "b"), (1, 1, day, 500, "old"))
+    landing.land("expense_feed", 1, sent)
     watch(progress)
     insert_new(store, expense_feed(spark, (1, 1, day, 9000, "raises the mean")))
     landing.land("expense_feed", 2, expense_feed(spark, (2, 1, day, "100.01", "a"), (2, 9, day, 600, "b")))
