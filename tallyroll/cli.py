@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyroll.plans import ingest, publish
 from tallyroll.plans.collect import Service, collect
 from tallyroll.plans.summary import refresh_summary
+from tallyroll.plans.sync import SyncedTables
 from tallyroll.queries import audits, loads, models, pages, reports, requests, streams
+from tallyroll.reports.dashboard import dashboard
+from tallyroll.reports.scope import Scope
+from tallyroll.schemas import EXPENSES, MEMBERS
 from tallyroll.session import build_session
+from tallyroll.sources.database import Database
 from tallyroll.sources.landing import Landing
 from tallyroll.sources.service import Manners
-from tallyroll.sources.store import Store
+from tallyroll.sources.store import Store, failing_clearly
+from tallyroll.sources.tables import require_columns
 from tallyroll.streaming.batches import Progress
 from tallyroll.streaming.tables import stream_pages
 
@@ -57,6 +63,8 @@ def _rebuild(spark: SparkSession, given: Arguments) -> None:
 
 def _adopt(spark: SparkSession, given: Arguments) -> None:
     """Open a new store on existing Parquet tables, without copying them."""
+    require_columns(spark, given.members, MEMBERS)
+    require_columns(spark, given.expenses, EXPENSES)
     Store(spark, given.store).adopt(given.members, given.expenses)
 
 
@@ -75,6 +83,28 @@ def _summarise(spark: SparkSession, given: Arguments) -> None:
     refresh_summary(Store(spark, given.store))
 
 
+def _synced_tables(spark: SparkSession) -> SyncedTables:
+    database = Database.from_environment(spark)
+    if database is None:
+        raise SystemExit("Name the database in TALLYROLL_JDBC_URL.")
+    return SyncedTables(database)
+
+
+def _sync(spark: SparkSession, given: Arguments) -> None:
+    """Mirror the store in the database of TALLYROLL_JDBC_URL."""
+    _synced_tables(spark).mirror(Store(spark, given.store), given.after_run)
+
+
+def _show(spark: SparkSession, given: Arguments) -> None:
+    """Print one reader's view: the period's figures and rankings, and a close look at the chosen members."""
+    tables = _synced_tables(spark) if given.source == "database" else Store(spark, given.source)
+    with failing_clearly():
+        sections = dashboard(Scope(*tables.read_both()), given.start, given.end, given.parties, given.labels)
+        for name, section in sections.items():
+            print(name)
+            section.orderBy("position" if "position" in section.columns else section.columns).show(given.rows, False)
+
+
 def _overview(spark: SparkSession, given: Arguments) -> None:
     """Write the headline figures and rankings for a table of requests."""
     publish.publish_overview(spark, given.store, given.requests, given.output)
@@ -114,6 +144,13 @@ _OPTIONS = {
     "--pause-seconds": {"type": float, "default": Manners.pause_seconds, "help": "the wait after each request"},
     "--checkpoint": {"required": True, "help": "the folder in which the stream saves its progress"},
     "--every": {"help": "keep polling at this interval, such as '10 minutes', instead of stopping when caught up"},
+    "--after-run": {"type": int, "help": "send only the expenses of runs after this one"},
+    "--source": {"required": True, "help": "the folder of a store, or 'database' for that of TALLYROLL_JDBC_URL"},
+    "--start": {"help": "the first month, as yyyy-MM"},
+    "--end": {"help": "the last month, as yyyy-MM"},
+    "--parties": {"nargs": "*", "help": "the parties whose members can be chosen; by default all"},
+    "--labels": {"nargs": "*", "default": [], "help": "the members to look at closely, each as 'name (party)'"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows of each section to print"},
     "--data": {"required": True, "help": "a folder that holds the input tables as <name>.parquet"},
     "--into": {"help": "a new folder to write the result to as Parquet"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -129,6 +166,8 @@ _JOBS = {
     _compact: "--store --output",
     _bucket: "--store",
     _summarise: "--store",
+    _sync: "--store --after-run",
+    _show: "--source --start --end --parties --labels --rows",
     _overview: "--store --requests --output",
     _drilldown: "--store --requests --output",
     _query: "name --data --into",

@@ -1,8 +1,10 @@
 """The scheduled collection: fetch one run from the service, land it and load it."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.literals import array_of
@@ -24,6 +26,8 @@ class Service:
     expenses: PageSource
     chambers: Sequence[int] = (0,)
     manners: Manners = Manners()
+    # About half an hour of requests at the default pace.
+    listings_per_instalment: int = 3000
 
     @classmethod
     def over_http(
@@ -34,6 +38,17 @@ class Service:
         return cls(roster, HttpSource(expenses_url, DATE_KEY), chambers, manners)
 
 
+def _fetch_and_land(service: Service, landing: Landing, run_id: int, members: DataFrame) -> DataFrame:
+    """Fetch all members' expenses in instalments, so that a lost executor or a stopped job costs only the last one."""
+    count = max(math.ceil(members.count() / service.listings_per_instalment), 1)
+    instalment = F.pmod(F.xxhash64("member_id"), F.lit(count))
+    pieces = (
+        fetch_listings(members.where(instalment == index), service.expenses, run_id, service.manners)
+        for index in range(count)
+    )
+    return landing.land("expense_pages", run_id, *pieces)
+
+
 def collect(service: Service, landing: Landing, store: Store, run_id: int, lookback_days: int | None = 0) -> None:
     """Fetch the rosters and then the expenses of every member listed in them, and store what is new.
 
@@ -44,6 +59,5 @@ def collect(service: Service, landing: Landing, store: Store, run_id: int, lookb
     with scratch_scope():
         fetched = fetch_listings(chambers, service.roster, run_id, service.manners)
         roster = read_pages(landing.land("roster_pages", run_id, fetched), ROSTER).saved()
-        fetched = fetch_listings(roster.records().select("member_id"), service.expenses, run_id, service.manners)
-        expenses = read_pages(landing.land("expense_pages", run_id, fetched), EXPENSES).saved()
-        ingest(store, Delivery.of_readings(roster, expenses), lookback_days)
+        landed = _fetch_and_land(service, landing, run_id, roster.records().select("member_id"))
+        ingest(store, Delivery.of_readings(roster, read_pages(landed, EXPENSES).saved()), lookback_days)

@@ -10,6 +10,7 @@ from tallyroll.functions.labels import member_label
 from tallyroll.functions.money import total_of
 from tallyroll.functions.months import first_day, last_day, month_of
 from tallyroll.operators.joins import lookup
+from tallyroll.operators.sizing import is_small, sized
 
 _EXPENSE = ("doc_code", "member_id", "expense_date", "amount", "category")
 _GRAINS = {"month": "trunc(expense_date, 'month')", "year": "year(expense_date)", "category": "category"}
@@ -62,13 +63,24 @@ class Scope:
         """The members of these parties. `None` allows all of them and an empty list none."""
         if parties is None:
             return self
-        return replace(self, members=self.members.where(F.col("party").isin(list(parties))))
+        return replace(self, members=sized(self.members.where(F.col("party").isin(list(parties)))))
 
     def of_members(self, labels: Iterable[str] | None) -> "Scope":
         """The members with these labels. `None` allows all of them and an empty list none."""
         if labels is None:
             return self
-        return replace(self, members=self.members.where(member_label().isin(list(labels))))
+        return replace(self, members=sized(self.members.where(member_label().isin(list(labels)))))
+
+    def known_expenses(self) -> DataFrame:
+        """The expenses alone, for reports that need nothing of a member but that it is in the scope.
+
+        Where the members are too many to broadcast, the spenders who are not among them are usually few.
+        """
+        known = sized(self.members.select("member_id"))
+        if is_small(known):
+            return self.expenses.join(known, "member_id", "left_semi")
+        unknown = self.expenses.select("member_id").distinct().join(known, "member_id", "left_anti")
+        return lookup(self.expenses, sized(unknown), "member_id", "left_anti", spread_by=["doc_code"])
 
     def rows(self) -> DataFrame:
         """Every expense with its member's name, party and label, and its month."""

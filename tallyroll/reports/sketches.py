@@ -38,7 +38,7 @@ def members_per_request(sketches: DataFrame, requests: DataFrame) -> DataFrame:
 
 def amount_quantiles(scope: Scope, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Per category, an actual amount near each percentile. Unlike a mean, it is not moved by a few spikes."""
-    rows = scope.rows().where("category IS NOT NULL AND amount IS NOT NULL")
+    rows = scope.known_expenses().where("category IS NOT NULL AND amount IS NOT NULL")
     # Whole cents go into the sketch, so even the largest amounts come out as they went in.
     sketches = rows.selectExpr("category", "CAST(amount * 100 AS BIGINT) AS cents", _MERGE_GROUP)
     sketches = sketches.groupBy("category", "merge_group").agg(

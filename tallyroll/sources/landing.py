@@ -29,22 +29,29 @@ class Landing:
     def has_run(self, table: str, run_id: int) -> bool:
         return self._folder(table).exists(f"run-{run_id}")
 
-    def land(self, table: str, run_id: int, rows: DataFrame) -> DataFrame:
+    def land(self, table: str, run_id: int, *pieces: DataFrame) -> DataFrame:
         """Add a run's rows unless the run has landed before, and return the run as it lies there.
 
         The files are written under a name that readers skip and then renamed together, so neither a batch
-        job nor a stream ever sees half a run.
+        job nor a stream ever sees half a run. The pieces are computed one after another. Called again after
+        a failure, with the run cut into the same pieces, it computes only those that are still missing.
         """
-        folder = self._folder(table)
+        folder, arriving = self._folder(table), f"_arriving-{run_id}-in-{len(pieces)}"
         if not self.has_run(table, run_id):
-            hidden = f"_arriving-{uuid.uuid4().hex}"
-            rows.select(*INPUT_TABLES[table].names).write.parquet(f"{folder.location}/{hidden}")
-            folder.rename(hidden, f"run-{run_id}")
-        return self.spark.read.schema(INPUT_TABLES[table]).parquet(f"{folder.location}/run-{run_id}")
+            for index, rows in enumerate(pieces):
+                if not folder.exists(f"{arriving}/piece-{index}"):
+                    attempt = f"_attempt-{uuid.uuid4().hex}"
+                    rows.selectExpr(*INPUT_TABLES[table].names).write.parquet(f"{folder.location}/{arriving}/{attempt}")
+                    folder.rename(f"{arriving}/{attempt}", f"{arriving}/piece-{index}")
+            folder.rename(arriving, f"run-{run_id}")
+        return self._read(table, f"{folder.location}/run-{run_id}")
+
+    def _read(self, table: str, location: str) -> DataFrame:
+        return self.spark.read.schema(INPUT_TABLES[table]).option("recursiveFileLookup", "true").parquet(location)
 
     def read(self, table: str) -> DataFrame:
-        reader = self.spark.read.schema(INPUT_TABLES[table]).option("recursiveFileLookup", "true")
-        return reader.parquet(input_location(self.location, table))
+        """All landed runs of a table."""
+        return self._read(table, input_location(self.location, table))
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream. No limit is put on a batch, because that could cut a run in two."""

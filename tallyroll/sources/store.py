@@ -1,9 +1,12 @@
 """The store: one folder that holds the members, the expenses and the records that the jobs keep of them."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,17 @@ class UnreadableStore(Exception):
     """A table that a job depends on is missing from the store, or cannot be read."""
 
 
+@contextmanager
+def failing_clearly() -> Iterator[None]:
+    """Raise `UnreadableStore`, naming the file, where a task fails on a damaged or vanished one."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if explanation := re.search(r"\[FAILED_READ_FILE[A-Z_.]*\] (.*)", str(error)):
+            raise UnreadableStore(explanation[1]) from error
+        raise
+
+
 class ExpenseTable(AppendTable):
     """The expenses, laid out by the month of their date so that a period can be read alone."""
 

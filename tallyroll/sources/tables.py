@@ -38,6 +38,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_location(data_dir, name))
 
 
+def require_columns(spark: SparkSession, location: str, schema: StructType) -> None:
+    """Refuse Parquet data that lacks a declared column, which Spark would silently read as nulls."""
+    present = {name.lower() for name in spark.read.parquet(location).columns}
+    if missing := [name for name in schema.names if name not in present]:
+        raise ValueError(f"{location} lacks the columns {', '.join(missing)}")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)

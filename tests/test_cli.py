@@ -3,10 +3,14 @@
 import pytest
 
 from tallyroll.cli import main
+from tallyroll.plans.ingest import insert_new
+from tallyroll.plans.sync import SyncedTables
 from tallyroll.schemas import REPORT_REQUESTS
+from tallyroll.sources.database import Database
 from tallyroll.sources.landing import Landing
 from tallyroll.sources.store import Store
-from tests.support import body, claim, expense_pages, page, roster_pages, rows_of, table
+from tallyroll.sources.tables import input_location
+from tests.support import body, claim, expense_feed, expense_pages, member_feed, page, roster_pages, rows_of, table
 
 
 def run(job: str, *names: str, **options) -> None:
@@ -32,6 +36,25 @@ def test_landed_pages_are_loaded_compacted_summarised_and_reported(spark, tmp_pa
     assert rows_of(spark.read.parquet(str(tmp_path / "report" / "top"))) == [(1, 1, "Ana", "S/P", 12)]
 
 
+def test_a_store_is_mirrored_in_a_database_and_shown_from_there(spark, odd_folder, tmp_path, monkeypatch, capsys):
+    members, expenses = (input_location(odd_folder, name) for name in ("members", "expenses"))
+    with pytest.raises(ValueError, match="lacks the columns name, party, state"):
+        run("adopt", store=tmp_path, members=expenses, expenses=expenses)
+    run("adopt", store=tmp_path, members=members, expenses=expenses)
+    store = Store(spark, tmp_path)
+
+    with Database.in_memory(spark) as database:
+        monkeypatch.setenv("TALLYROLL_JDBC_URL", database.url)
+        run("sync", store=tmp_path)
+        store.upsert_members("feed", member_feed(spark, (1, 500, "Newcomer", "PA")))
+        insert_new(store, expense_feed(spark, (1, 500, "2025-01-01", 1_000_000, "large")))
+        run("sync", store=tmp_path, after_run=0)
+        for mirrored, stored in zip(SyncedTables(database).read_both(), store.read_both()):
+            assert rows_of(mirrored) == rows_of(stored, *mirrored.columns)
+        main(["show", "--source=database", "--start=2025-01", "--parties", "PA", "--labels", "Newcomer (PA)"])
+    assert "|1       |Newcomer|PA   |1000000.00|" in capsys.readouterr().out
+
+
 def test_a_query_is_shown_or_written(spark, odd_folder, tmp_path, capsys):
     run("query", "top_spenders", data=odd_folder)
     assert "position" in capsys.readouterr().out

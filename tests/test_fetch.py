@@ -8,6 +8,7 @@ import urllib.response
 from email.message import Message
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyroll.plans.collect import Service, collect
@@ -16,7 +17,7 @@ from tallyroll.sources.fetch import fetch_listings
 from tallyroll.sources.landing import Landing
 from tallyroll.sources.service import Manners, request_listing, request_page
 from tallyroll.sources.store import Store
-from tests.support import body, claim, rows_of
+from tests.support import body, claim, expense_pages, page, rows_of
 
 HASTY = Manners(pause_seconds=0, backoff_seconds=0)
 FULL, EMPTY = body(claim("2024-01-01", 1)), body()
@@ -75,10 +76,10 @@ def test_the_http_source_pages_decodes_and_reports_refusals(monkeypatch):
 
 
 def test_listings_are_fetched_once_by_few_tasks_and_fail_alone(spark):
-    def source(key, page):
+    def source(key, number):
         if key == 13:
             raise ConnectionError("reset")
-        return 200, FULL if page <= (600 if key == 0 else 1) else EMPTY
+        return 200, FULL if number <= (600 if key == 0 else 1) else EMPTY
 
     keys = spark.range(0, 80, numPartitions=16).selectExpr("id % 40 AS member_id")
     fetched = fetch_listings(keys, source, 1, HASTY).withColumn("task", F.spark_partition_id()).toPandas()
@@ -90,14 +91,14 @@ def test_listings_are_fetched_once_by_few_tasks_and_fail_alone(spark):
 def test_a_collection_run_stores_listed_members_and_is_not_fetched_twice(spark, tmp_path):
     listed = body({"id": 1, "nome": "Ana"}, {"id": 2, "nome": "Bruno"})
 
-    def roster(_chamber, page):
-        return 200, listed if page == 1 else EMPTY
+    def roster(_chamber, number):
+        return 200, listed if number == 1 else EMPTY
 
-    def expenses(member, page):
-        return (500, "") if member == 2 else (200, FULL if page == 1 else EMPTY)
+    def expenses(member, number):
+        return (500, "") if member == 2 else (200, FULL if number == 1 else EMPTY)
 
     landing, store = Landing(spark, tmp_path / "landing"), Store(spark, tmp_path / "store")
-    collect(Service(roster, expenses, manners=HASTY), landing, store, run_id=1)
+    collect(Service(roster, expenses, manners=HASTY, listings_per_instalment=1), landing, store, run_id=1)
     landed = rows_of(landing.read("expense_pages"))
     collect(Service(roster, expenses, manners=HASTY), landing, store, run_id=1)
 
@@ -105,3 +106,17 @@ def test_a_collection_run_stores_listed_members_and_is_not_fetched_twice(spark,
     assert rows_of(store.members.read(), "name") == [("Ana",), ("Bruno",)]
     assert rows_of(store.expenses.read(), "member_id", "doc_code") == [(1, "1")]
     assert rows_of(store.quarantine.read(), "source_id", "reason") == [(2, "http_error")]
+
+
+def test_a_stopped_landing_shows_nothing_and_resumes_with_the_missing_pieces(spark, tmp_path):
+    def piece(member: int, text: str):
+        return expense_pages(spark, page(member, 1, 1, text))
+
+    landing = Landing(spark, tmp_path)
+    failing = piece(2, "lost").withColumn("error", F.raise_error("executor lost").cast("string"))
+    with pytest.raises(PySparkException, match="executor lost"):
+        landing.land("expense_pages", 1, piece(1, "first try"), failing)
+    assert landing.read("expense_pages").isEmpty()
+
+    landing.land("expense_pages", 1, piece(1, "second try"), piece(2, "second try"))
+    assert rows_of(landing.read("expense_pages"), "member_id", "body") == [(1, "first try"), (2, "second try")]

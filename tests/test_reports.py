@@ -5,6 +5,7 @@ import pytest
 from tallyroll.audits.categories import lookalike_categories
 from tallyroll.plans.publish import publish_drilldown, publish_overview
 from tallyroll.reports import categories, members, options, outliers, overview
+from tallyroll.reports.dashboard import dashboard
 from tallyroll.reports.scope import Scope
 from tallyroll.schemas import EXPENSES, MEMBERS, REPORT_REQUESTS, TEXT, TOTAL, schema
 from tallyroll.sources.store import Store, UnreadableStore
@@ -177,6 +178,24 @@ def test_a_report_on_a_missing_store_fails_clearly(spark, requests, tmp_path):
         publish_overview(spark, str(tmp_path / "nowhere"), requests, str(tmp_path / "report"))
 
 
+def test_a_report_on_a_damaged_table_names_the_file(spark, requests, tmp_path):
+    # The damage is made up for the test.
+    (tmp_path / "torn.parquet").write_text("PAR1 and nothing else")
+    damaged = Store(spark, tmp_path / "store").adopt(*[str(tmp_path / "torn.parquet")] * 2)
+    with pytest.raises(UnreadableStore, match="torn.parquet"):
+        publish_overview(spark, damaged.location, requests, str(tmp_path / "report"))
+
+
+def test_one_readers_parties_narrow_the_choice_of_members_and_not_the_figures(everything):
+    assert "listing" not in dashboard(everything)
+    sections = dashboard(everything, "2024-01", "2024-04", ["PB"], ["Carla (PB)", "Bruno (PA)"])
+    assert rows_of(sections["headline"]) == [(92000, 4, 23000.0)]
+    assert rows_of(sections["member_choices"], "member_label") == [("Ana (PB)",), ("Carla (PB)",)]
+    assert rows_of(sections["comparison"]) == [("Carla (PB)", 90400)]
+    assert rows_of(sections["outlier_count"]) == [(1, True)]
+    assert rows_of(sections["listing"], "position", "amount") == [(1, 90000), (2, None), (3, 400)]
+
+
 def plan_of(result, capsys) -> str:
     result.explain("formatted")
     return capsys.readouterr().out

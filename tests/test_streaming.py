@@ -76,6 +76,14 @@ def test_replayed_pages_add_nothing_and_a_late_roster_is_still_merged(spark, sto
     assert store.quarantine.read().count() == store.run_log.read().count() == 1
 
 
+def test_a_resent_or_replayed_document_counts_once_in_the_monthly_totals(spark, store, landing, progress):
+    landing.land("expense_feed", 1, expense_feed(spark, (1, 1, "2024-01-02", 5, "a"), (1, 1, "2024-01-11", 9, "old")))
+    tables.stream_monthly_totals(store, landing, progress).awaitTermination()
+    landing.land("expense_feed", 2, expense_feed(spark, (2, 1, "2024-02-02", 6, "a"), (2, 1, "2024-02-03", 7, "b")))
+    assert rows_read(tables.stream_monthly_totals(store, landing, as_if_it_had_crashed(progress))) == 4
+    assert rows_of(store.summary.read(), "month", "row_count", "total") == [("2024-01", 2, 15), ("2024-02", 1, 7)]
+
+
 def test_a_switch_of_party_moves_all_spending_and_a_replay_counts_once(spark, store, landing, progress):
     ranking = tables.PartyRanking(store)
     landing.land("expense_feed", 1, expense_feed(spark, (1, 1, "2024-01-11", 5, "a"), (1, 2, "2024-01-11", 70, "b")))
