@@ -1,6 +1,6 @@
 """Folders on whichever file system Spark is configured for: local, HDFS or an object store."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -68,13 +68,17 @@ class Folder:
         self._fs.cancelDeleteOnExit(self._root)
 
 
-def files_fit(spark: SparkSession, uris: list[str], limit: int) -> bool:
-    """Whether the files hold at most `limit` bytes together. Stops asking as soon as they do not."""
-    path_class, uri_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), getattr(spark._jvm, "java.net.URI")
-    settings = spark._jsc.hadoopConfiguration()
+def files_fit(table: DataFrame, most_files: int, most_bytes: int) -> bool:
+    """Whether `table` is read from files, and from no more than so many with so many bytes together."""
+    # DataFrame.inputFiles() would fetch each of a large table's million names from the JVM, one call apiece.
+    uris = table._jdf.inputFiles()
+    if not 0 < len(uris) <= most_files:
+        return False
+    jvm, settings = table.sparkSession._jvm, table.sparkSession._jsc.hadoopConfiguration()
+    path_class, uri_class = getattr(jvm, "org.apache.hadoop.fs.Path"), getattr(jvm, "java.net.URI")
     for uri in uris:
         path = path_class(uri_class(uri))
-        limit -= path.getFileSystem(settings).getFileStatus(path).getLen()
-        if limit < 0:
+        most_bytes -= path.getFileSystem(settings).getFileStatus(path).getLen()
+        if most_bytes < 0:
             return False
     return True

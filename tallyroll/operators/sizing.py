@@ -4,8 +4,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyroll.files import files_fit
 from tallyroll.scratch import materialize
-from tallyroll.sources.files import files_fit
+
+_MOST_FILES_WHEN_SMALL = 1000
+_MOST_TASKS_WHEN_SMALL = 32
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -27,8 +30,7 @@ def is_small(table: DataFrame) -> bool:
     That bounds `table` if it is a stored table, or filters or aggregates one. What does not come from
     files has no known size and never counts as small.
     """
-    files = table.inputFiles()
-    return bool(files) and files_fit(table.sparkSession, files, broadcast_limit(table.sparkSession))
+    return files_fit(table, _MOST_FILES_WHEN_SMALL, broadcast_limit(table.sparkSession))
 
 
 def sized(result: DataFrame) -> DataFrame:
@@ -44,4 +46,12 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a small input before CPU-heavy work. A large one already arrives in many splits and is left alone."""
     if not is_small(rows):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS_WHEN_SMALL), *keys)
+
+
+def gathered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows about to be written, in tasks of a good file's size. The rows of a key stay together if they fit.
+
+    A selective scan of a large table would otherwise leave a tiny file behind for each of its splits.
+    """
+    return rows if is_small(rows) else rows.hint("rebalance", *keys)

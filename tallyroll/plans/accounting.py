@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tallyroll.functions.labels import stored_code
 from tallyroll.operators import incremental
 from tallyroll.operators.incremental import EXPENSE_RECORD
-from tallyroll.plans.delivery import Delivery, as_rejects, run_label
+from tallyroll.plans.delivery import Delivery, as_rejects
 from tallyroll.scratch import materialize, scratch_scope
 from tallyroll.session import concurrently
-from tallyroll.sources.store import Store
+from tallyroll.sources.store import Store, run_label
 
 VERDICTS = ("missing_date", "not_newer", "duplicate_code", "added")
 
@@ -62,21 +62,23 @@ class LoadedRuns:
         return tallies.withColumn("stored_rows", stored_rows).where("received > 0")
 
 
-def logged_runs(store: Store) -> list[int]:
-    """The runs that are loaded and accounted for."""
-    return sorted(row.run_id for row in store.run_log.read().select("run_id").collect())
+def finished_runs(store: Store) -> set[int]:
+    """The runs that are loaded and need no more accounting."""
+    return store.opening_runs() | {row.run_id for row in store.run_log.read().select("run_id").collect()}
 
 
 def account_for_runs(store: Store, delivery: Delivery, lookback_days: int | None = 0) -> None:
     """Quarantine what loaded runs had to leave out, then give each of them its row in the run log."""
-    runs = sorted(set(delivery.expense_runs) - set(logged_runs(store)))
+    runs = sorted(set(delivery.expense_runs) - finished_runs(store))
     if not runs:
         store.set_aside(delivery.rejects)
         return
     with scratch_scope():
         loaded = LoadedRuns(store, runs)
-        verdicts = materialize(loaded.verdicts(delivery.expenses, lookback_days))
-        duplicates = as_rejects(verdicts.where("verdict = 'duplicate_code'"), "duplicate_code")
+        # Only the duplicates are needed in full. Of the other records, the run and the verdict are kept.
+        duplicate = F.when(F.col("verdict") == "duplicate_code", F.struct(*EXPENSE_RECORD)).alias("duplicate")
+        verdicts = materialize(loaded.verdicts(delivery.expenses, lookback_days).select("run_id", "verdict", duplicate))
+        duplicates = as_rejects(verdicts.where("duplicate IS NOT NULL").select("duplicate.*"), "duplicate_code")
         log_rows, _ = concurrently(
             store.spark,
             lambda: store.run_log.stage(f"through-{runs[-1]}", loaded.log_rows(verdicts)),

@@ -9,11 +9,6 @@ from tallyroll.session import concurrently
 from tallyroll.sources.pages import EXPENSES, ROSTER, Reading, read_pages
 
 
-def run_label(run_id: int) -> str:
-    """The label under which a stored table keeps what one run did to it."""
-    return f"run-{run_id}"
-
-
 def run_ids(*tables: DataFrame) -> list[int]:
     """The runs that occur in any of the tables, ascending. Their number follows the schedule, not the volume."""
     runs = reduce(DataFrame.union, (table.select("run_id") for table in tables))

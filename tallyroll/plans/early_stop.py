@@ -12,11 +12,11 @@ from tallyroll.operators.incremental import is_past_mark
 from tallyroll.operators.joins import lookup
 from tallyroll.operators.paging import LISTING, OK, reading_stops
 from tallyroll.operators.sizing import sized
-from tallyroll.plans.delivery import run_ids, run_label
+from tallyroll.plans.delivery import run_ids
 from tallyroll.plans.ingest import Appender
 from tallyroll.scratch import scratch_scope
 from tallyroll.sources.pages import EXPENSES, decode_pages
-from tallyroll.sources.store import Store
+from tallyroll.sources.store import Store, run_label
 
 
 def _stops(marked: DataFrame) -> DataFrame:
@@ -43,8 +43,7 @@ def ingest_until_stop(store: Store, expense_pages: DataFrame) -> DataFrame:
 
     Returns, per run and member, the `stop_page`, the `stop_reason` and the number of `added_rows`.
     """
-    loaded = store.expenses.labels()
-    if pending := [run for run in run_ids(expense_pages) if run_label(run) not in loaded]:
+    if pending := sorted(set(run_ids(expense_pages)) - store.loaded_runs()):
         with scratch_scope():
             entries = decode_pages(expense_pages.where(F.col("run_id").isin(pending)), EXPENSES)
             entries = entries.withColumn("member_id", F.col("source_id"))

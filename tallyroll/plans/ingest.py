@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.operators import incremental
-from tallyroll.plans.accounting import account_for_runs, logged_runs
-from tallyroll.plans.delivery import Delivery, run_label
+from tallyroll.operators.sizing import gathered
+from tallyroll.plans.accounting import account_for_runs, finished_runs
+from tallyroll.plans.delivery import Delivery, run_ids
 from tallyroll.scratch import materialize, scratch_scope
 from tallyroll.session import concurrently
 from tallyroll.sources.landing import Landing
 from tallyroll.sources.pages import EXPENSES, ROSTER, Reading, read_pages
-from tallyroll.sources.store import Store
+from tallyroll.sources.store import Store, run_label
 from tallyroll.sources.tables import Part
 
 
@@ -33,7 +34,7 @@ class Appender:
         self._table = store.expenses
         self._appended: list[Part] = []
         self._opening_marks, self._opening_codes = concurrently(
-            store.spark, store.marks, lambda: materialize(incremental.resent(store.codes(), records))
+            store.spark, store.marks, lambda: materialize(gathered(incremental.resent(store.codes(), records)))
         )
         self.marks, self._taken = self._opening_marks, self._opening_codes
 
@@ -60,9 +61,7 @@ def load_runs(
     that were published late, and `None` leaves it to the document code alone to tell what is new.
     """
     listed, sent = concurrently(store.spark, lambda: delivery.roster_runs, lambda: delivery.expense_runs)
-    merged, loaded = store.members.labels(), store.expenses.labels()
-    roster_runs = {run for run in listed if run_label(run) not in merged}
-    expense_runs = {run for run in sent if run_label(run) not in loaded}
+    roster_runs, expense_runs = set(listed) - store.merged_runs(), set(sent) - store.loaded_runs()
 
     def upsert_members(run: int) -> None:
         if run in roster_runs:
@@ -93,18 +92,20 @@ def ingest(store: Store, delivery: Delivery, lookback_days: int | None = 0) -> N
 def ingest_pages(
     store: Store, roster_pages: DataFrame, expense_pages: DataFrame, lookback_days: int | None = 0
 ) -> None:
-    """Decode and ingest landed pages. The pages of runs that are done with are not even read."""
-    logged, merged = logged_runs(store), store.members.labels()
-    roster_pages = roster_pages.where(~F.col("run_id").isin([run for run in logged if run_label(run) in merged]))
-    expense_pages = expense_pages.where(~F.col("run_id").isin(logged))
+    """Decode and ingest landed pages. Those of runs that were ingested before change nothing."""
     with scratch_scope():
         ingest(store, Delivery.of_pages(roster_pages, expense_pages), lookback_days)
 
 
 def ingest_landing(spark: SparkSession, landing: str, store: str, lookback_days: int | None = 0) -> Store:
-    """The periodic job: bring the store at one location up to date with the pages landed at another."""
+    """The periodic job: bring the store at one location up to date with the pages landed at another.
+
+    The pages of runs that are done with are not read again, so the job does not slow down as the archive grows.
+    """
     landed, target = Landing(spark, landing), Store(spark, store)
-    ingest_pages(target, landed.read("roster_pages"), landed.read("expense_pages"), lookback_days)
+    finished = finished_runs(target)
+    roster_pages = landed.read("roster_pages", except_runs=finished & target.merged_runs())
+    ingest_pages(target, roster_pages, landed.read("expense_pages", except_runs=finished), lookback_days)
     return target
 
 
@@ -151,6 +152,6 @@ def rebuild(store: Store, roster_pages: DataFrame, expense_pages: DataFrame) ->
         first_records = incremental.new_expenses(expenses.records(), store.expenses.read())
         concurrently(
             store.spark,
-            lambda: store.fill(members, first_records),
+            lambda: store.fill(members, first_records, run_ids(expense_pages)),
             lambda: store.set_aside(roster.rejects().union(expenses.rejects())),
         )

@@ -3,14 +3,14 @@
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.labels import member_label
 from tallyroll.functions.money import total_of
 from tallyroll.functions.months import first_day, last_day, month_of
 from tallyroll.operators.joins import lookup
-from tallyroll.operators.sizing import is_small, sized
+from tallyroll.operators.sizing import gathered, is_small, sized
 
 _EXPENSE = ("doc_code", "member_id", "expense_date", "amount", "category")
 _GRAINS = {"month": "trunc(expense_date, 'month')", "year": "year(expense_date)", "category": "category"}
@@ -59,17 +59,18 @@ class Scope:
         """The months from `start` through `end`. A bound left out is open, and a reversed period is empty."""
         return replace(self, expenses=in_period(self.expenses, start, end))
 
+    def _narrowed(self, column: Column, allowed: Iterable[str] | None) -> "Scope":
+        if allowed is None:
+            return self
+        return replace(self, members=sized(gathered(self.members.where(column.isin(list(allowed))))))
+
     def in_parties(self, parties: Iterable[str] | None) -> "Scope":
         """The members of these parties. `None` allows all of them and an empty list none."""
-        if parties is None:
-            return self
-        return replace(self, members=sized(self.members.where(F.col("party").isin(list(parties)))))
+        return self._narrowed(F.col("party"), parties)
 
     def of_members(self, labels: Iterable[str] | None) -> "Scope":
         """The members with these labels. `None` allows all of them and an empty list none."""
-        if labels is None:
-            return self
-        return replace(self, members=sized(self.members.where(member_label().isin(list(labels)))))
+        return self._narrowed(member_label(), labels)
 
     def known_expenses(self) -> DataFrame:
         """The expenses alone, for reports that need nothing of a member but that it is in the scope.

@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyroll.sources.files import Folder
+from tallyroll.files import Folder
 
 _scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
 

@@ -1,14 +1,15 @@
 """The landing area, where responses are kept as they came before anything parses them."""
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyroll.files import Folder
 from tallyroll.schemas import INPUT_TABLES, TEXT, schema
 from tallyroll.scratch import materialize, write_new
-from tallyroll.sources.files import Folder
 from tallyroll.sources.tables import input_location
 
 _DAMAGED = "damaged_line"
@@ -46,12 +47,16 @@ class Landing:
             folder.rename(arriving, f"run-{run_id}")
         return self._read(table, f"{folder.location}/run-{run_id}")
 
-    def _read(self, table: str, location: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[table]).option("recursiveFileLookup", "true").parquet(location)
+    def _read(self, table: str, *locations: str) -> DataFrame:
+        return self.spark.read.schema(INPUT_TABLES[table]).option("recursiveFileLookup", "true").parquet(*locations)
 
-    def read(self, table: str) -> DataFrame:
-        """All landed runs of a table."""
-        return self._read(table, input_location(self.location, table))
+    def read(self, table: str, except_runs: Collection[int] = ()) -> DataFrame:
+        """The landed rows of a table. The subfolders of `except_runs` are not even listed."""
+        folder = self._folder(table)
+        locations = [folder.location]
+        if skipped := {f"run-{run}" for run in except_runs} & set(folder.matching("run-*")):
+            locations = [f"{folder.location}/{name}" for name in folder.matching("[^_.]*") if name not in skipped]
+        return self._read(table, *locations).where(~F.col("run_id").isin(list(except_runs)))
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream. No limit is put on a batch, because that could cut a run in two."""

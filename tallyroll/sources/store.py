@@ -1,7 +1,7 @@
 """The store: one folder that holds the members, the expenses and the records that the jobs keep of them."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -13,8 +13,20 @@ from pyspark.sql import functions as F
 from tallyroll import schemas
 from tallyroll.functions.months import month_of
 from tallyroll.operators import incremental
+from tallyroll.operators.sizing import gathered
 from tallyroll.session import concurrently
-from tallyroll.sources.tables import AppendTable, BucketedKeys, MonthlyTable, Part, SnapshotTable, no_rows
+from tallyroll.sources.tables import AppendTable, BucketedKeys, MonthlyTable, Part, SnapshotTable, Table, no_rows
+
+_OPENING_RUNS = "_OPENING_RUNS"
+
+
+def run_label(run_id: int) -> str:
+    """The label of the part in which a table keeps what one run did to it."""
+    return f"run-{run_id}"
+
+
+def _labelled_runs(table: Table) -> set[int]:
+    return {int(label.removeprefix("run-")) for label in table.labels() if label.startswith("run-")}
 
 
 class UnreadableStore(Exception):
@@ -92,14 +104,16 @@ class Store:
                 table.adopt(location)
         return self
 
-    def fill(self, members: DataFrame, expenses: DataFrame) -> "Store":
-        """Write the opening rows of an empty store."""
+    def fill(self, members: DataFrame, expenses: DataFrame, runs: Collection[int] = ()) -> "Store":
+        """Write the opening rows of an empty store. Later loads pass over the `runs` that went into them."""
         self.require_empty()
         members = no_rows(self.spark, schemas.STORED_MEMBERS).unionByName(members, allowMissingColumns=True)
         expenses = no_rows(self.spark, schemas.STORED_EXPENSES).unionByName(expenses, allowMissingColumns=True)
         staged_members, staged_expenses = concurrently(
             self.spark, lambda: self.members.stage("opening", members), lambda: self.expenses.stage("opening", expenses)
         )
+        if runs:
+            self.expenses.folder.write_text(f"{staged_expenses.folder}/{_OPENING_RUNS}", " ".join(map(str, runs)))
         # Neither shows before both are written, so a store whose filling failed is still empty.
         self.members.commit(staged_members)
         self.expenses.commit(staged_expenses)
@@ -107,11 +121,25 @@ class Store:
 
     def compact_into(self, location: str) -> "Store":
         """A copy of this store with each table's rows in a single part. This one stays as it is."""
-        copy = Store(self.spark, location).fill(self.members.read(), self.expenses.read())
-        copy.quarantine.add_part("opening", self.quarantine.read())
+        copy = Store(self.spark, location).fill(self.members.read(), self.expenses.read(), self.loaded_runs())
+        copy.quarantine.add_part("opening", gathered(self.quarantine.read()))
         copy.run_log.add_part("opening", self.run_log.read())
         return copy
 
+    def opening_runs(self) -> set[int]:
+        """The runs that a rebuild or a compaction merged into the opening rows."""
+        lists = [f"{part.folder}/{_OPENING_RUNS}" for part in self.expenses.parts()[:1]]
+        folder = self.expenses.folder
+        return {int(run) for name in lists if folder.exists(name) for run in folder.read_text(name).split()}
+
+    def loaded_runs(self) -> set[int]:
+        """The runs whose expenses are stored."""
+        return self.opening_runs() | _labelled_runs(self.expenses)
+
+    def merged_runs(self) -> set[int]:
+        """The runs whose rosters are stored."""
+        return self.opening_runs() | _labelled_runs(self.members)
+
     def require_empty(self) -> None:
         if self.members.parts() or self.expenses.parts():
             raise FileExistsError(f"The store at {self.location} is not empty")
@@ -174,4 +202,4 @@ class Store:
         if self.quarantine.parts():
             recent = self.quarantine.read().where(F.col("run_id") >= rejects.agg(F.min("run_id")).scalar())
             rejects = rejects.join(recent, ["source", "run_id", "source_id", "page", "pos"], "left_anti")
-        self.quarantine.add_part("rejects", rejects)
+        self.quarantine.add_part("rejects", gathered(rejects))

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyroll.operators.sizing import is_small, shuffle_width
+from tallyroll.files import Folder
+from tallyroll.operators.sizing import gathered, shuffle_width
 from tallyroll.operators.survivors import last_per_key
 from tallyroll.schemas import INPUT_TABLES
-from tallyroll.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
@@ -102,10 +102,8 @@ class Table:
         return self.commit(self.stage(label, rows))
 
     def write_files(self, part: Part, rows: DataFrame) -> None:
-        if self.by_month and not is_small(rows):
-            # Rebalancing gathers a month into few files, yet splits a month that is too large for one task.
-            rows = rows.hint("rebalance", "month")
-        rows.write.partitionBy(["month"] if self.by_month else []).parquet(f"{self.folder.location}/{part.folder}")
+        writer = gathered(rows, "month").write.partitionBy("month") if self.by_month else rows.write
+        writer.parquet(f"{self.folder.location}/{part.folder}")
 
     def adopt(self, location: str) -> None:
         """Make existing Parquet data a part of this table where it lies. It must not change afterwards."""

@@ -7,6 +7,7 @@ from tallyroll.plans.delivery import Delivery
 from tallyroll.plans.early_stop import ingest_until_stop
 from tallyroll.schemas import EXPENSES, MEMBERS
 from tallyroll.scratch import materialize
+from tallyroll.sources.landing import Landing
 from tallyroll.sources.store import Store
 from tallyroll.sources.tables import Table
 from tests.support import body, claim, expense_feed, expense_pages, member_feed, page, roster_pages, rows_of, table
@@ -62,6 +63,19 @@ def test_pages_are_loaded_accounted_for_and_not_loaded_again(store, landed):
         ]
 
 
+def test_the_periodic_job_does_not_open_runs_that_are_done_with(spark, store, landed, tmp_path):
+    landing = Landing(spark, tmp_path / "landing")
+    for name, pages in zip(("roster_pages", "expense_pages"), landed):
+        landing.land(name, 1, pages)
+    ingest.ingest_landing(spark, landing.location, store.location)
+
+    # The damage is made up for the test. Opening one of these files would fail the job.
+    for run in (tmp_path / "landing").glob("*/run-1"):
+        (run / "torn.parquet").write_text("PAR1 and nothing else")
+    ingest.ingest_landing(spark, landing.location, store.location)
+    assert added_codes(store) == ["203", "A7", "None"]
+
+
 def test_strict_rules_stop_at_a_page_with_nothing_new_or_a_bad_record(store, landed):
     for _attempt in range(2):
         assert rows_of(ingest_until_stop(store, landed[1])) == [(1, 1, 1, "nothing_new", 0), (1, 2, 2, "bad_record", 1)]
@@ -76,6 +90,15 @@ def test_a_rebuild_keeps_late_documents_and_needs_an_empty_store(spark, store, l
         ingest.rebuild(store, *landed)
 
 
+def test_runs_that_were_rebuilt_or_compacted_are_not_loaded_again(spark, landed, tmp_path):
+    rebuilt = Store(spark, tmp_path / "rebuilt")
+    ingest.rebuild(rebuilt, *landed)
+    compacted = rebuilt.compact_into(tmp_path / "compacted")
+    ingest.ingest_pages(compacted, *landed)
+    assert len(compacted.expenses.parts()) == len(compacted.members.parts()) == 1
+    assert rows_of(compacted.quarantine.read()) == rows_of(rebuilt.quarantine.read())
+
+
 @pytest.mark.parametrize(("days", "expected"), [(0, []), (1, ["same"]), (None, ["old", "same"])])
 def test_the_grace_period_moves_the_mark_back(spark, store, days, expected):
     sent = {"same": "2024-01-10", "old": "2024-01-09", "undated": None}

@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyroll.files import Folder
 from tallyroll.operators.incremental import resent
 from tallyroll.plans.ingest import insert_new
 from tallyroll.plans.summary import refresh_summary
 from tallyroll.schemas import EXPENSES, MEMBERS
 from tallyroll.scratch import materialize, scratch_folder, scratch_scope, shared_root
-from tallyroll.sources.files import Folder
 from tallyroll.sources.store import Store
 from tallyroll.sources.tables import input_location, read_input
 from tests.support import expense_feed, member_feed, rows_of
