@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.money import total_of
-from tallyroll.operators.joins import lookup
 from tallyroll.operators.sizing import sized
 
 # Only letters and digits count, compared without regard to case, accents, width or Unicode form.
@@ -20,5 +19,5 @@ def lookalike_categories(expenses: DataFrame) -> DataFrame:
     spellings = sized(named.agg(F.count("*").alias("row_count"), total_of().alias("total")))
     spellings = spellings.withColumn("spelling", F.expr(_SPELLING)).where("spelling <> ''")
     usual = spellings.groupBy("spelling").agg(F.expr("min(struct(-row_count, category)).category AS usual_spelling"))
-    variants = lookup(spellings, usual, "spelling").where("category <> usual_spelling")
+    variants = spellings.join(usual, "spelling").where("category <> usual_spelling")
     return variants.select("category", "usual_spelling", "row_count", "total")

@@ -1,7 +1,8 @@
 """Joins on a key that a large share of the rows may have in common.
 
-A table within the broadcast limit is joined plainly, and Spark broadcasts it. Beyond the limit, the hot keys
-are found and salted, so that no task gets all the rows of one key.
+A table whose files are within the broadcast limit is broadcast. Beyond the limit, the hot keys are found and
+salted, so that no task gets all the rows of one key. The choice is not left to Spark, which may turn a broadcast
+into an unsalted shuffle while the query runs.
 """
 
 from collections.abc import Sequence
@@ -58,7 +59,7 @@ def lookup(
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     if is_small(table):
-        return rows.join(table, on if isinstance(on, str) else list(on), how)
+        return rows.join(F.broadcast(table), on if isinstance(on, str) else list(on), how)
     table, keys = _aligned(rows, table, on)
     salt = _Salt("_salt", rows, keys)
     salted = salt.split(rows, spread_by or rows.columns)
@@ -68,7 +69,7 @@ def lookup(
 def join_many(rows: DataFrame, others: DataFrame, on: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """An inner equi-join in which a key may be hot on either side, or on both."""
     if is_small(others):
-        return rows.join(others, on)
+        return rows.join(F.broadcast(others), on)
     others, keys = _aligned(rows, others, on)
     own, their = _Salt("_own_salt", rows, keys), _Salt("_their_salt", others, keys)
     left = their.repeat(own.split(rows, spread_by or rows.columns))

@@ -3,27 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.operators.sizing import is_small, sized
+from tallyroll.operators.sizing import broadcast_limit, is_small, sized
 
-# The filter has at most this many 64-bit words, 32 MB, however many keys go into it. It passes about 1% of
-# the other rows at 20 million keys, and 30% at 100 million.
-_FILTER_WORDS = 1 << 22
-
-
-def _word(key: str) -> str:
-    return f"pmod(xxhash64({key}), {_FILTER_WORDS})"
-
-
-def _bits(key: str) -> str:
-    """Three bits of the key's word, chosen by parts of the hash that play no role in choosing the word."""
-    return " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52))
+_BYTES_PER_WORD = 8
+# Where in a key's hash its three bits are chosen. The word is chosen by the lower part.
+_BIT_CHOICES = (40, 46, 52)
 
 
 def possibly_among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Every row whose key is among `keys`, and a few others: those that pass a blocked Bloom filter."""
-    words = keys.groupBy(F.expr(f"{_word(on)} AS _word")).agg(F.expr(f"bit_or({_bits(on)}) AS _bits"))
-    passes = F.expr(f"{_word(on)} = _word AND (({_bits(on)}) & ~_bits) = 0")
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    """Every row whose key is among `keys`, and some others: those that pass a blocked Bloom filter.
+
+    The filter has as many bits as the broadcast limit allows, however many keys go into it. At the default
+    of 10 MB it passes about 1% of the other rows for 5 million keys, and 15% for 20 million.
+    """
+    size = broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
+    if size < 1:
+        return rows
+    word = f"pmod(xxhash64({on}), {size})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({on}), {shift}) & 63))" for shift in _BIT_CHOICES)
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 
 
 def among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
@@ -33,5 +32,6 @@ def among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     size is, and only the rows that pass it are shuffled for the exact check.
     """
     keys = sized(keys.select(on).distinct())
-    candidates = rows if is_small(keys) else possibly_among(rows, keys, on)
-    return candidates.join(keys, on, "left_semi")
+    if is_small(keys):
+        return rows.join(F.broadcast(keys), on, "left_semi")
+    return possibly_among(rows, keys, on).join(keys, on, "left_semi")

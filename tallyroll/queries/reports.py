@@ -109,7 +109,7 @@ def category_breakdown(spark: SparkSession, data_dir: str, **selection) -> DataF
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable index and colour slot for every category."""
-    return categories.category_dictionary(everything(spark, data_dir).spending("category"))
+    return categories.category_dictionary(everything(spark, data_dir).totals("category"))
 
 
 def member_running_totals(
@@ -123,7 +123,7 @@ def outlier_threshold(
     spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """The mean amount per expense, and the alert limit of ten times that."""
-    return outliers.alert_limits(everything(spark, data_dir).in_period(start, end).spending()).drop("cutoff")
+    return outliers.alert_limits(everything(spark, data_dir).in_period(start, end).totals()).drop("cutoff")
 
 
 def category_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,5 +55,5 @@ def dashboard(
     }
     if labels:
         sections |= _close_look(offered.of_members(labels), period)
-        sections["category_colours"] = categories.category_dictionary(everything.spending("category"))
+        sections["category_colours"] = categories.category_dictionary(everything.totals("category"))
     return sections

@@ -16,7 +16,7 @@ def choices(spending: DataFrame, column: str, by: Sequence[str] = (), kind: str
 
 def month_choices(scope: Scope) -> DataFrame:
     """The months with expenses. The first and the last bound the default period."""
-    return choices(scope.spending("month"), "month")
+    return choices(scope.totals("month"), "month")
 
 
 def party_choices(scope: Scope) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyroll.operators.joins import lookup
 from tallyroll.operators.sizing import gathered, is_small, sized
 
 _EXPENSE = ("doc_code", "member_id", "expense_date", "amount", "category")
-_GRAINS = {"month": "trunc(expense_date, 'month')", "year": "year(expense_date)", "category": "category"}
+_GRAINS = {"month": "trunc(expense_date, 'month')", "year": "year(expense_date)"}
 
 
 def in_period(expenses: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -34,16 +34,19 @@ def labelled(members: DataFrame) -> DataFrame:
     return members.select("member_id", "name", "party", "state", member_label().alias("member_label"))
 
 
-def spending(expenses: DataFrame, *grain: str) -> DataFrame:
-    """`total`, `row_count` and `amount_count` per member and any of `month`, `year` and `category`."""
-    keys = (F.expr(f"{_GRAINS[name]} AS {name}") for name in grain)
-    totals = expenses.groupBy("member_id", *keys).agg(
+def _figures(expenses: DataFrame, *grain: str) -> DataFrame:
+    totals = expenses.groupBy(*(F.expr(f"{_GRAINS.get(name, name)} AS {name}") for name in grain)).agg(
         total_of().alias("total"), F.expr("count(*) AS row_count"), F.expr("count(amount) AS amount_count")
     )
     # Formatting a date is costly, so it is done once per group and not once per expense.
     return totals.withColumn("month", month_of("month")) if "month" in grain else totals
 
 
+def spending(expenses: DataFrame, *grain: str) -> DataFrame:
+    """`total`, `row_count` and `amount_count` per member and any of `month`, `year` and `category`."""
+    return _figures(expenses, "member_id", *grain)
+
+
 @dataclass(frozen=True)
 class Scope:
     """Expenses of known members, narrowed by period, party or member.
@@ -93,3 +96,7 @@ class Scope:
     def spending(self, *grain: str) -> DataFrame:
         """The totals per member and `grain`, each with the member's name, party, state and label."""
         return spending(self.expenses, *grain).join(labelled(self.members), "member_id")
+
+    def totals(self, *grain: str) -> DataFrame:
+        """The figures of `spending` per `grain` alone, which is cheaper where the members need not be told apart."""
+        return _figures(self.known_expenses(), *grain)

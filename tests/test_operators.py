@@ -77,12 +77,20 @@ def test_a_group_too_large_for_one_task_is_numbered_by_several(skewed, nothing_i
     assert slices.where("key = 0 AND _serial IS NOT NULL").select("_metadata.file_path").distinct().count() > 1
 
 
-@pytest.mark.parametrize("filter_words", [2, 1024])
-def test_membership_is_exact_even_when_the_filter_is_full(spark, nothing_is_small, monkeypatch, filter_words):
-    monkeypatch.setattr(membership, "_FILTER_WORDS", filter_words)
+@pytest.mark.parametrize("limit", ["-1", "16b", "8KB"])
+def test_membership_is_exact_even_when_the_filter_is_full_or_absent(spark, limit):
     rows = spark.range(5000).selectExpr("nullif(string(id), '7') AS code")
     keys = spark.range(-50, 900).selectExpr("nullif(string(id % 300 * 7), '14') AS code")
-    assert rows_of(membership.among(rows, keys, "code")) == rows_of(rows.join(keys, "code", "left_semi"))
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert rows_of(membership.among(rows, keys, "code")) == rows_of(rows.join(keys, "code", "left_semi"))
+
+
+def test_a_table_that_was_judged_small_stays_broadcast_while_the_query_runs(spark, skewed, capsys):
+    with support.settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1b"}):
+        joined = lookup(skewed, skewed.groupBy("key").count(), "key")
+        joined.collect()
+    joined.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
 
 
 def test_the_filter_keeps_nearly_all_other_rows_out_of_the_shuffle(spark):

@@ -126,7 +126,7 @@ def test_the_remainder_has_a_slot_even_if_no_expense_bears_its_name(everything):
     ]
 
 
-def test_lookalike_categories_point_to_their_commonest_spelling(spark):
+def test_lookalike_categories_point_to_their_commonest_spelling(spark, nothing_is_small):
     spellings = ["CAF\u00c9"] * 3 + ["CAFE\u0301", "cafe ", "cafe ", "\uff23AFE.", "CAFES", "", "?", None, "b", "B"]
     expenses = table(spark, EXPENSES, [(str(code), 1, "2024-01-01", 2, name) for code, name in enumerate(spellings)])
     assert rows_of(lookalike_categories(expenses)) == [
