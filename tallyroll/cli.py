@@ -139,7 +139,7 @@ _OPTIONS = {
     "--roster-url": {"required": True, "help": "the roster listing; {id} stands for the chamber"},
     "--expenses-url": {"required": True, "help": "a member's expense listing; {id} stands for the member"},
     "--chambers": {"type": int, "nargs": "+", "default": [0], "help": "the chambers whose rosters to fetch"},
-    "--run-id": {"type": int, "required": True, "help": "the number of this run; later runs have higher ones"},
+    "--run-id": {"type": int, "help": "the number of this run; by default the one after the last that landed"},
     "--concurrency": {"type": int, "default": Manners.concurrency, "help": "requests in flight at once"},
     "--pause-seconds": {"type": float, "default": Manners.pause_seconds, "help": "the wait after each request"},
     "--checkpoint": {"required": True, "help": "the folder in which the stream saves its progress"},

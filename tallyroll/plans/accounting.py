@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyroll.functions.labels import stored_code
 from tallyroll.operators import incremental
 from tallyroll.operators.incremental import EXPENSE_RECORD
-from tallyroll.plans.delivery import Delivery, as_rejects
+from tallyroll.plans.delivery import Delivery, as_rejects, of_runs
 from tallyroll.scratch import materialize, scratch_scope
 from tallyroll.session import concurrently
 from tallyroll.sources.store import Store, run_label
@@ -26,7 +26,7 @@ class LoadedRuns:
     def __init__(self, store: Store, runs: Sequence[int]):
         labels, parts = set(map(run_label, runs)), store.expenses.parts()
         first = next((index for index, part in enumerate(parts) if part.label in labels), len(parts))
-        self._is_own_run = F.col("run_id").isin(list(runs))
+        self._runs = runs
         self._opening = store.member_totals(parts[:first])
         self.added = store.expenses.read_parts(parts[first:]).withColumnRenamed("added_run", "run_id")
 
@@ -38,7 +38,7 @@ class LoadedRuns:
         """Each distinct record of these runs, with the one of the `VERDICTS` that says what became of it."""
         sent = records.withColumn("doc_code", stored_code()).selectExpr(*EXPENSE_RECORD, "false AS is_stored")
         # A stored row equals the record it came from, so one aggregate drops the repeats and finds the winners.
-        pooled = sent.union(self.added.selectExpr(*EXPENSE_RECORD, "true AS is_stored")).where(self._is_own_run)
+        pooled = of_runs(sent.union(self.added.selectExpr(*EXPENSE_RECORD, "true AS is_stored")), self._runs)
         distinct = pooled.groupBy(*EXPENSE_RECORD).agg(F.expr("bool_or(is_stored) AS is_stored"))
         verdict = (
             F.when(F.col("is_stored"), "added")

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.literals import array_of
-from tallyroll.plans.delivery import Delivery
-from tallyroll.plans.ingest import ingest
-from tallyroll.scratch import scratch_scope
+from tallyroll.plans.ingest import ingest_landing
+from tallyroll.scratch import materialize, scratch_scope
 from tallyroll.sources.fetch import fetch_listings
 from tallyroll.sources.landing import Landing
-from tallyroll.sources.pages import DATE_KEY, EXPENSES, NAME_KEY, ROSTER, read_pages
+from tallyroll.sources.pages import DATE_KEY, NAME_KEY, ROSTER, read_pages
 from tallyroll.sources.service import HttpSource, Manners, PageSource
 from tallyroll.sources.store import Store
 
@@ -38,7 +37,12 @@ class Service:
         return cls(roster, HttpSource(expenses_url, DATE_KEY), chambers, manners)
 
 
-def _fetch_and_land(service: Service, landing: Landing, run_id: int, members: DataFrame) -> DataFrame:
+def _land_rosters(service: Service, landing: Landing, run_id: int) -> DataFrame:
+    chambers = landing.spark.range(1).select(F.explode(array_of(service.chambers, "bigint")).alias(ROSTER.owner))
+    return landing.land("roster_pages", run_id, fetch_listings(chambers, service.roster, run_id, service.manners))
+
+
+def _land_expenses(service: Service, landing: Landing, run_id: int, members: DataFrame) -> None:
     """Fetch all members' expenses in instalments, so that a lost executor or a stopped job costs only the last one."""
     count = max(math.ceil(members.count() / service.listings_per_instalment), 1)
     instalment = F.pmod(F.xxhash64("member_id"), F.lit(count))
@@ -46,18 +50,21 @@ def _fetch_and_land(service: Service, landing: Landing, run_id: int, members: Da
         fetch_listings(members.where(instalment == index), service.expenses, run_id, service.manners)
         for index in range(count)
     )
-    return landing.land("expense_pages", run_id, *pieces)
+    landing.land("expense_pages", run_id, *pieces)
 
 
-def collect(service: Service, landing: Landing, store: Store, run_id: int, lookback_days: int | None = 0) -> None:
+def collect(
+    service: Service, landing: Landing, store: Store, run_id: int | None = None, lookback_days: int | None = 0
+) -> None:
     """Fetch the rosters and then the expenses of every member listed in them, and store what is new.
 
-    Responses are landed before they are parsed. Started again with the same `run_id`, the job does not ask
-    the service for what has landed already.
+    Responses are landed before they are parsed, and the service is never asked for what has landed already.
+    By default the run is the one after the last that landed in full, so an unfinished fetch is resumed.
+    Earlier runs that landed but were not loaded are loaded first.
     """
-    chambers = store.spark.range(1).select(F.explode(array_of(service.chambers, "bigint")).alias(ROSTER.owner))
+    if run_id is None:
+        run_id = max(landing.runs("expense_pages") | store.loaded_runs(), default=0) + 1
     with scratch_scope():
-        fetched = fetch_listings(chambers, service.roster, run_id, service.manners)
-        roster = read_pages(landing.land("roster_pages", run_id, fetched), ROSTER).saved()
-        landed = _fetch_and_land(service, landing, run_id, roster.records().select("member_id"))
-        ingest(store, Delivery.of_readings(roster, read_pages(landed, EXPENSES).saved()), lookback_days)
+        listed = read_pages(_land_rosters(service, landing, run_id), ROSTER).records()
+        _land_expenses(service, landing, run_id, materialize(listed.select("member_id")))
+    ingest_landing(store.spark, landing.location, store.location, lookback_days)

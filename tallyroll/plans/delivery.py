@@ -1,12 +1,14 @@
 """What some whole runs of the collector brought, decoded and ready to be loaded."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyroll.session import concurrently
-from tallyroll.sources.pages import EXPENSES, ROSTER, Reading, read_pages
+from tallyroll.sources.pages import EXPENSES, ROSTER, read_pages
 
 
 def run_ids(*tables: DataFrame) -> list[int]:
@@ -15,6 +17,10 @@ def run_ids(*tables: DataFrame) -> list[int]:
     return sorted(row.run_id for row in runs.distinct().collect())
 
 
+def of_runs(rows: DataFrame, runs: Collection[int]) -> DataFrame:
+    return rows.where(F.col("run_id").isin(list(runs)))
+
+
 def as_rejects(records: DataFrame, reason: str) -> DataFrame:
     """Decoded expense records as rows for the quarantine."""
     payload = "to_json(struct(expense_date, amount, category, doc_code)) AS payload"
@@ -35,18 +41,14 @@ class Delivery:
         undated = as_rejects(expense_feed.where("expense_date IS NULL"), "missing_date").distinct()
         return cls(expense_feed, member_feed, undated)
 
-    @classmethod
-    def of_readings(cls, roster: Reading, expenses: Reading) -> "Delivery":
-        return cls(expenses.records(also="missing_date"), roster.records(), roster.rejects().union(expenses.rejects()))
-
     @classmethod
     def of_pages(cls, roster_pages: DataFrame, expense_pages: DataFrame) -> "Delivery":
-        readings = concurrently(
+        roster, expenses = concurrently(
             expense_pages.sparkSession,
             lambda: read_pages(roster_pages, ROSTER).saved(),
             lambda: read_pages(expense_pages, EXPENSES).saved(),
         )
-        return cls.of_readings(*readings)
+        return cls(expenses.records(also="missing_date"), roster.records(), roster.rejects().union(expenses.rejects()))
 
     @cached_property
     def expense_runs(self) -> list[int]:

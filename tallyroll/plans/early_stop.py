@@ -12,7 +12,7 @@ from tallyroll.operators.incremental import is_past_mark
 from tallyroll.operators.joins import lookup
 from tallyroll.operators.paging import LISTING, OK, reading_stops
 from tallyroll.operators.sizing import sized
-from tallyroll.plans.delivery import run_ids
+from tallyroll.plans.delivery import of_runs, run_ids
 from tallyroll.plans.ingest import Appender
 from tallyroll.scratch import scratch_scope
 from tallyroll.sources.pages import EXPENSES, decode_pages
@@ -45,11 +45,11 @@ def ingest_until_stop(store: Store, expense_pages: DataFrame) -> DataFrame:
     """
     if pending := sorted(set(run_ids(expense_pages)) - store.loaded_runs()):
         with scratch_scope():
-            entries = decode_pages(expense_pages.where(F.col("run_id").isin(pending)), EXPENSES)
+            entries = decode_pages(of_runs(expense_pages, pending), EXPENSES)
             entries = entries.withColumn("member_id", F.col("source_id"))
             appender = Appender(store, entries)
             for run in pending:
-                _load_run(store, appender, run, entries.where(f"run_id = {run}"))
+                _load_run(store, appender, run, of_runs(entries, [run]))
 
     logged = store.stop_log.labels()
     added = store.expenses.read_parts([part for part in store.expenses.parts() if part.label in logged])

@@ -9,12 +9,11 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyroll.operators import incremental
 from tallyroll.operators.sizing import gathered
 from tallyroll.plans.accounting import account_for_runs, finished_runs
-from tallyroll.plans.delivery import Delivery, run_ids
+from tallyroll.plans.delivery import Delivery, of_runs, run_ids
 from tallyroll.scratch import materialize, scratch_scope
 from tallyroll.session import concurrently
 from tallyroll.sources.landing import Landing
@@ -62,24 +61,18 @@ def load_runs(
     """
     listed, sent = concurrently(store.spark, lambda: delivery.roster_runs, lambda: delivery.expense_runs)
     roster_runs, expense_runs = set(listed) - store.merged_runs(), set(sent) - store.loaded_runs()
-
-    def upsert_members(run: int) -> None:
-        if run in roster_runs:
-            store.upsert_members(run_label(run), delivery.members.where(f"run_id = {run}"))
-
-    def stage_expenses(run: int) -> Part | None:
-        if run not in expense_runs:
-            return None
-        records = delivery.expenses.where(f"run_id = {run}")
-        return appender.stage(run, incremental.past_marks(records, appender.marks, lookback_days))
-
     with scratch_scope():
-        if expense_runs:
-            appender = Appender(store, delivery.expenses.where(F.col("run_id").isin(expense_runs)))
+        appender = Appender(store, of_runs(delivery.expenses, expense_runs)) if expense_runs else None
         for run in sorted(roster_runs | expense_runs):
-            staged, _ = concurrently(store.spark, partial(stage_expenses, run), partial(upsert_members, run))
-            if staged:
-                appender.commit(staged)
+            steps = []
+            if run in expense_runs:
+                recent = incremental.past_marks(of_runs(delivery.expenses, [run]), appender.marks, lookback_days)
+                steps.append(partial(appender.stage, run, recent))
+            if run in roster_runs:
+                steps.append(partial(store.upsert_members, run_label(run), of_runs(delivery.members, [run])))
+            written = concurrently(store.spark, *steps)
+            if run in expense_runs:
+                appender.commit(written[0])
             after_each_run(store)
 
 

@@ -27,8 +27,9 @@ class Landing:
     def _folder(self, table: str) -> Folder:
         return Folder(self.spark, input_location(self.location, table))
 
-    def has_run(self, table: str, run_id: int) -> bool:
-        return self._folder(table).exists(f"run-{run_id}")
+    def runs(self, table: str) -> set[int]:
+        """The runs that have a subfolder in the table."""
+        return {int(name.removeprefix("run-")) for name in self._folder(table).matching("run-*")}
 
     def land(self, table: str, run_id: int, *pieces: DataFrame) -> DataFrame:
         """Add a run's rows unless the run has landed before, and return the run as it lies there.
@@ -38,7 +39,7 @@ class Landing:
         a failure, with the run cut into the same pieces, it computes only those that are still missing.
         """
         folder, arriving = self._folder(table), f"_arriving-{run_id}-in-{len(pieces)}"
-        if not self.has_run(table, run_id):
+        if not folder.exists(f"run-{run_id}"):
             for index, rows in enumerate(pieces):
                 if not folder.exists(f"{arriving}/piece-{index}"):
                     attempt = f"_attempt-{uuid.uuid4().hex}"
@@ -54,7 +55,7 @@ class Landing:
         """The landed rows of a table. The subfolders of `except_runs` are not even listed."""
         folder = self._folder(table)
         locations = [folder.location]
-        if skipped := {f"run-{run}" for run in except_runs} & set(folder.matching("run-*")):
+        if skipped := {f"run-{run}" for run in self.runs(table).intersection(except_runs)}:
             locations = [f"{folder.location}/{name}" for name in folder.matching("[^_.]*") if name not in skipped]
         return self._read(table, *locations).where(~F.col("run_id").isin(list(except_runs)))
 

@@ -1,5 +1,6 @@
 """Running a stream batch by batch, and replaying archived runs through one."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyroll.plans.delivery import run_ids
+from tallyroll.plans.delivery import of_runs, run_ids
 from tallyroll.scratch import scratch_folder, scratch_scope
 from tallyroll.session import concurrently
 from tallyroll.sources.landing import Landing
@@ -59,10 +60,10 @@ def replay(
     progress, catches up and stops.
     """
     runs = run_ids(*archive.values())
-    size = max(-(-len(runs) // instalments), 1)
+    size = max(math.ceil(len(runs) / instalments), 1)
     for first in range(0, max(len(runs), 1), size):
         arrivals = [
-            partial(landing.land, table, run, rows.where(f"run_id = {run}"))
+            partial(landing.land, table, run, of_runs(rows, [run]))
             for table, rows in archive.items()
             for run in runs[first : first + size]
         ]

@@ -51,6 +51,16 @@ BAD_RESPONSES = [
 ]
 ODD_DATES = [None, "", " ", "2025-02-30", "2025-1-5", "01/02/2025", 20250101, "2025-03-01T23:30:00-03:00"]
 ODD_AMOUNTS = [None, "", "1.234,56", "1e3", "-12.50", 0.005, -2.675, 1e20, True, {"a": 1}, "12345678901234567"]
+EXTREME_KEYS = {
+    "run_id": {1: -(2**63), 2: 0, 3: -5, 4: 2**63 - 1, 7: 2**63 - 1},
+    "member_id": {2: -(2**63), 3: 2**63 - 1, 10: 0},
+    "pos": {0: -(2**31), 1: -1, 6: 2**31 - 1},
+}
+EXTREME_VALUES = {
+    "expense_date": ["0001-01-01", "0999-03-03", "1582-10-10", "1969-12-31", "9999-12-31"],
+    "amount": ["9999999999999999.99"] * 3 + ["-9999999999999999.99"],
+    "fetched_at": [FETCHED.replace(year=year) for year in (1500, 1969, 9999)],
+}
 
 
 class _Maker:
@@ -139,7 +149,19 @@ class _Maker:
         ]
 
 
-def write_odd_tables(folder: Path, seed: int = 1) -> None:
+def _at_the_limits(names: list[str], row: tuple) -> tuple:
+    """The row with some values moved to the ends of their types. Copies of a row stay copies."""
+    chance = random.Random(repr(row))
+
+    def moved(name: str, value):
+        if name in EXTREME_KEYS:
+            return EXTREME_KEYS[name].get(value, value)
+        return chance.choice(EXTREME_VALUES[name]) if name in EXTREME_VALUES and chance.random() < 0.05 else value
+
+    return tuple(map(moved, names, row))
+
+
+def write_odd_tables(folder: Path, seed: int = 1, extreme: bool = False) -> None:
     make = _Maker(seed)
 
     def sent_expense(run: int) -> tuple:
@@ -155,4 +177,6 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         "report_requests": make.requests(),
     }
     for name, rows in tables.items():
+        if extreme:
+            rows = [_at_the_limits(INPUT_TABLES[name].names, row) for row in rows]
         pq.write_table(arrow_table(INPUT_TABLES[name], rows), folder / f"{name}.parquet")

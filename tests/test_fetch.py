@@ -108,6 +108,19 @@ def test_a_collection_run_stores_listed_members_and_is_not_fetched_twice(spark,
     assert rows_of(store.quarantine.read(), "source_id", "reason") == [(2, "http_error")]
 
 
+def test_a_scheduled_collection_takes_the_next_number_and_loads_the_backlog_first(spark, tmp_path):
+    listed, newer = body({"id": 1, "nome": "Ana"}), body(claim("2024-06-01", "newer"))
+    listings = Service(
+        lambda _chamber, number: (200, listed if number == 1 else EMPTY),
+        lambda _member, number: (200, newer if number == 1 else EMPTY),
+        manners=HASTY,
+    )
+    landing, store = Landing(spark, tmp_path / "landing"), Store(spark, tmp_path / "store")
+    landing.land("expense_pages", 4, expense_pages(spark, page(1, 4, 1, FULL)))
+    collect(listings, landing, store)
+    assert rows_of(store.expenses.read(), "doc_code", "added_run") == [("1", 4), ("newer", 5)]
+
+
 def test_a_stopped_landing_shows_nothing_and_resumes_with_the_missing_pieces(spark, tmp_path):
     def piece(member: int, text: str):
         return expense_pages(spark, page(member, 1, 1, text))

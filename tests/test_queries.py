@@ -7,6 +7,7 @@ import pytest
 from tallyroll.cli import named_queries
 from tallyroll.queries import audits_sql, loads_sql, pages, pages_sql, reports_sql, requests_sql, streams_sql
 from tests.comparison import assert_matches_sql, sample_folder
+from tests.odd_tables import write_odd_tables
 from tests.support import NOTHING_IS_SMALL
 
 QUERIES = named_queries()
@@ -19,15 +20,23 @@ STATEMENTS = {
 ESTIMATED = {name for name in QUERIES if name.startswith("approx_") or QUERIES[name].__module__.endswith("models")}
 
 
+def session_with(spark, settings: dict[str, str]):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_folder):
+def comparisons(request, spark, odd_folder, tmp_path_factory):
     """The selected comparisons, running side by side, because one alone leaves most cores idle."""
-    unbroadcast = spark.newSession()
-    for name, value in NOTHING_IS_SMALL.items():
-        unbroadcast.conf.set(name, value)
+    extreme_folder = tmp_path_factory.mktemp("extreme")
+    write_odd_tables(extreme_folder, seed=3, extreme=True)
     setups = {
         "odd": (spark, odd_folder),
-        "odd_as_if_large": (unbroadcast, odd_folder),
+        "odd_as_if_large": (session_with(spark, NOTHING_IS_SMALL), odd_folder),
+        # Under this limit some tables count as small and others as large.
+        "extreme": (session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"}), str(extreme_folder)),
         "sample": (spark, sample_folder("sf0.001")),
     }
 
@@ -41,7 +50,7 @@ def comparisons(request, spark, odd_folder):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["odd", "odd_as_if_large", "sample"])
+@pytest.mark.parametrize("tables", ["odd", "odd_as_if_large", "extreme", "sample"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
