@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyroll.functions.labels import MISSING_CODE
 from tallyroll.operators.paging import LISTING, OK, reading_stops, with_stop_page
 from tallyroll.operators.sizing import on_all_cores, sized
+from tallyroll.operators.survivors import thin_out_copies
 from tallyroll.scratch import materialize
 from tallyroll.sources.service import RECORDS_KEY
 
@@ -84,7 +85,7 @@ EXPENSES = PageKind("expenses", "member_id", ("expense_date", "amount", "categor
 
 
 def open_pages(pages: DataFrame, kind: PageKind) -> DataFrame:
-    """Add `page_state`, `record_count` and the still untyped `records` of each response."""
+    """Add `page_state`, `record_count` and the still untyped `records` of each page. Copies of it may remain."""
     # A key that occurs twice is valid JSON, and the last one counts. By default Spark refuses the document.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores whatever follows a JSON value. Parsed as `[body, checksum]`, only a clean body ends well.
@@ -94,8 +95,9 @@ def open_pages(pages: DataFrame, kind: PageKind) -> DataFrame:
                      WHEN try_variant_get(framed, '$[1]', 'bigint') IS DISTINCT FROM xxhash64(body) THEN 'bad_json'
                      WHEN array_size(records) > 0 THEN '{OK}'
                      ELSE 'no_records' END AS page_state"""
+    request = ("run_id", kind.owner, "page")
     return (
-        on_all_cores(pages, "run_id", kind.owner, "page")
+        on_all_cores(thin_out_copies(pages, request), *request)
         .selectExpr("*", f"{kind.owner} AS source_id", framed)
         .selectExpr("*", f"try_variant_get(framed, '$[0].{RECORDS_KEY}', 'array<variant>') AS records")
         .selectExpr("*", state)

@@ -50,8 +50,8 @@ class ExpenseTable(AppendTable):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, schemas.schema(schemas.STORED_EXPENSES, month=schemas.TEXT), by_month=True)
 
-    def stage(self, label: str, rows: DataFrame) -> Part:
-        return super().stage(label, rows.withColumn("month", month_of()))
+    def stage(self, label: str, rows: DataFrame, sorted_by: Sequence[str] = ()) -> Part:
+        return super().stage(label, rows.withColumn("month", month_of()), sorted_by)
 
     def read_adopted(self, location: str) -> DataFrame:
         return super().read_adopted(location).withColumn("month", month_of())
@@ -104,13 +104,17 @@ class Store:
                 table.adopt(location)
         return self
 
-    def fill(self, members: DataFrame, expenses: DataFrame, runs: Collection[int] = ()) -> "Store":
+    def fill(
+        self, members: DataFrame, expenses: DataFrame, runs: Collection[int] = (), sorted_by: Sequence[str] = ()
+    ) -> "Store":
         """Write the opening rows of an empty store. Later loads pass over the `runs` that went into them."""
         self.require_empty()
         members = no_rows(self.spark, schemas.STORED_MEMBERS).unionByName(members, allowMissingColumns=True)
         expenses = no_rows(self.spark, schemas.STORED_EXPENSES).unionByName(expenses, allowMissingColumns=True)
         staged_members, staged_expenses = concurrently(
-            self.spark, lambda: self.members.stage("opening", members), lambda: self.expenses.stage("opening", expenses)
+            self.spark,
+            lambda: self.members.stage("opening", members),
+            lambda: self.expenses.stage("opening", expenses, sorted_by),
         )
         if runs:
             self.expenses.folder.write_text(f"{staged_expenses.folder}/{_OPENING_RUNS}", " ".join(map(str, runs)))
@@ -120,8 +124,13 @@ class Store:
         return self
 
     def compact_into(self, location: str) -> "Store":
-        """A copy of this store with each table's rows in a single part. This one stays as it is."""
-        copy = Store(self.spark, location).fill(self.members.read(), self.expenses.read(), self.loaded_runs())
+        """A copy of this store with each table's rows in a single part. This one stays as it is.
+
+        Within a month, each member's expenses are put side by side. Totals per member then shrink in the task
+        that reads them, however many members there are.
+        """
+        copy, order = Store(self.spark, location), ("month", "member_id", "doc_code")
+        copy.fill(self.members.read(), self.expenses.read(), self.loaded_runs(), sorted_by=order)
         copy.quarantine.add_part("opening", gathered(self.quarantine.read()))
         copy.run_log.add_part("opening", self.run_log.read())
         return copy

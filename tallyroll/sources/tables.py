@@ -87,10 +87,14 @@ class Table:
         """The months that a written part holds, told by its subfolders."""
         return [path.rpartition("=")[2] for path in self.folder.matching(f"{part.folder}/month=*")]
 
-    def stage(self, label: str, rows: DataFrame) -> Part:
+    def stage(self, label: str, rows: DataFrame, sorted_by: Sequence[str] = ()) -> Part:
         """Write a part that no reader sees until it is committed."""
-        part = self._next_part(label)
-        self.write_files(part, rows.selectExpr(*self.schema.names))
+        part, rows = self._next_part(label), rows.selectExpr(*self.schema.names)
+        if sorted_by:
+            rows = rows.orderBy(*sorted_by)
+        elif self.by_month:
+            rows = gathered(rows, "month")
+        self.write_files(part, rows)
         return part
 
     def commit(self, part: Part) -> Part:
@@ -102,8 +106,7 @@ class Table:
         return self.commit(self.stage(label, rows))
 
     def write_files(self, part: Part, rows: DataFrame) -> None:
-        writer = gathered(rows, "month").write.partitionBy("month") if self.by_month else rows.write
-        writer.parquet(f"{self.folder.location}/{part.folder}")
+        rows.write.partitionBy(["month"] if self.by_month else []).parquet(f"{self.folder.location}/{part.folder}")
 
     def adopt(self, location: str) -> None:
         """Make existing Parquet data a part of this table where it lies. It must not change afterwards."""

@@ -19,7 +19,7 @@ from tallyroll.operators import components, membership, neighbours, ranking
 from tallyroll.operators.joins import join_many, lookup
 from tallyroll.operators.ranking import number_by_ranges, number_rows, rank_groups
 from tallyroll.operators.sizing import broadcast_limit, is_small
-from tallyroll.operators.survivors import first_per_key, last_per_key
+from tallyroll.operators.survivors import first_per_key, last_per_key, thin_out_copies
 from tallyroll.schemas import LONG, TEXT, TOTAL, schema
 from tallyroll.scratch import materialize
 from tests import support
@@ -104,6 +104,11 @@ def test_survivors_follow_the_order_and_keep_nulls(spark):
     assert rows_of(last_per_key(rows, ["key"], ["at"])) == [(1, 2, None), (2, 5, "b")]
 
 
+def test_only_a_mass_of_copies_is_thinned_out(spark):
+    rows = spark.range(1000).selectExpr("IF(id < 994, 0, id DIV 2) AS key", "NULL AS value")
+    assert rows_of(thin_out_copies(rows, ["key"]).groupBy("key").count()) == [(0, 1), (497, 2), (498, 2), (499, 2)]
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(
     st.lists(st.tuples(st.integers(-(10**27), 10**27), st.integers(1, 10**13)), min_size=30, max_size=30),

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -79,6 +80,9 @@ def test_compaction_keeps_every_row(spark, store, tmp_path):
     assert len(copy.expenses.parts()) == 1
     assert rows_of(copy.expenses.read()) == rows_of(store.expenses.read())
     assert rows_of(copy.members.read(), *MEMBERS.names) == rows_of(store.members.read(), *MEMBERS.names)
+    for file in (tmp_path / "copy" / "expenses").rglob("*.parquet"):
+        spenders = pq.read_table(file, columns=["member_id"], partitioning=None)["member_id"].to_pylist()
+        assert spenders == sorted(spenders)
     assert copy.expenses.read().columns[: len(EXPENSES)] == EXPENSES.names
     with pytest.raises(FileExistsError):
         store.compact_into(copy.location)
