@@ -141,10 +141,8 @@ def rebuild(store: Store, roster_pages: DataFrame, expense_pages: DataFrame) ->
     store.require_empty()
     with scratch_scope():
         roster, expenses = _read_both(roster_pages, expense_pages)
+        # The rejects go first, because a store that is filled cannot be rebuilt again.
+        rejects = roster.rejects().union(expenses.rejects())
+        runs, _ = concurrently(store.spark, partial(run_ids, expense_pages), partial(store.set_aside, rejects))
         members = incremental.upsert_members(store.members.read(), roster.records())
-        first_records = incremental.new_expenses(expenses.records(), store.expenses.read())
-        concurrently(
-            store.spark,
-            lambda: store.fill(members, first_records, run_ids(expense_pages)),
-            lambda: store.set_aside(roster.rejects().union(expenses.rejects())),
-        )
+        store.fill(members, incremental.new_expenses(expenses.records(), store.expenses.read()), runs)

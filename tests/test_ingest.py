@@ -90,6 +90,29 @@ def test_a_rebuild_keeps_late_documents_and_needs_an_empty_store(spark, store, l
         ingest.rebuild(store, *landed)
 
 
+@pytest.mark.parametrize("fatal", ["quarantine", "expenses"])
+def test_a_failed_rebuild_can_be_started_again(spark, landed, tmp_path, monkeypatch, fatal):
+    write_files, rebuilt = Table.write_files, Store(spark, tmp_path)
+
+    def fail_after_writing(self, part, rows):
+        write_files(self, part, rows)
+        if self.folder.location.endswith(fatal):
+            raise OSError("disk full")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Table, "write_files", fail_after_writing)
+        ingest.rebuild(rebuilt, *landed)
+
+    ingest.rebuild(rebuilt, *landed)
+    assert added_codes(rebuilt) == ["100", "101", "203", "99", "A7", "None"]
+    assert rows_of(rebuilt.quarantine.read(), "reason") == [
+        ("bad_date",),
+        ("http_error",),
+        ("missing_date",),
+        ("missing_field",),
+    ]
+
+
 def test_runs_that_were_rebuilt_or_compacted_are_not_loaded_again(spark, landed, tmp_path):
     rebuilt = Store(spark, tmp_path / "rebuilt")
     ingest.rebuild(rebuilt, *landed)
