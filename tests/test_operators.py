@@ -73,7 +73,8 @@ def test_numbering_by_ranges_equals_a_window(skewed, nothing_is_small, within):
 def test_a_group_too_large_for_one_task_is_numbered_by_several(skewed, nothing_is_small, monkeypatch):
     assert set(number_rows(skewed, ["id"], ["key"]).inputFiles()) == set(skewed.inputFiles())
     monkeypatch.setattr(ranking, "_SMALL_GROUP", 100)
-    slices = skewed.sparkSession.read.parquet(*number_rows(skewed, ["id"], ["key"]).inputFiles())
+    written = number_rows(skewed, ["id"], ["key"]).inputFiles()
+    slices = skewed.sparkSession.read.schema("key long, _serial long").parquet(*written)
     assert slices.where("key = 0 AND _serial IS NOT NULL").select("_metadata.file_path").distinct().count() > 1
 
 
