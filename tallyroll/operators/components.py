@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCHES_PER_CONTRACTION = 100
 
 
-def _stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace some edges by edges from each of their nodes to the least node that they connect it with."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     ends = ends.reshape(2, -1)
@@ -40,7 +40,7 @@ def _stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _contract(batches):
     while chunk := list(itertools.islice(batches, _BATCHES_PER_CONTRACTION)):
         edges = pa.Table.from_batches(chunk)
-        yield pa.record_batch(list(_stars(edges[0].to_numpy(), edges[1].to_numpy())), names=["node", "root"])
+        yield pa.record_batch(list(stars(edges[0].to_numpy(), edges[1].to_numpy())), names=["node", "root"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
