@@ -17,7 +17,6 @@ from tallyroll.llm.jaccard_join import JaccardJoin
 from tallyroll.llm.language_id import fit_languages, identify_languages
 from tallyroll.llm.queries import read_table
 from tallyroll.llm.secret_scan import SecretScanner, find_secrets
-from tallyroll.llm.spans import redacted
 from tallyroll.llm.vocabularies import read_ranks
 from tallyroll.scratch import materialize
 from tallyroll.session import build_session
@@ -51,9 +50,9 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out credentials and correct `n_chars`. Every row stays, and one without a secret stays as it is."""
-    scanned = find_secrets(_text_beside_row(docs), SecretScanner(read_ranks())).withColumn("text", redacted())
-    length = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", length)
+    scanned = find_secrets(_text_beside_row(docs), SecretScanner(read_ranks()))
+    length = F.when(F.size("spans") > 0, F.length("redacted")).otherwise(F.col("row.n_chars"))
+    row = F.col("row").withField("text", F.col("redacted")).withField("n_chars", length)
     return scanned.select(row.alias("row")).select("row.*")
 
 

@@ -27,6 +27,11 @@ _DIGITS = {"oh": "0"} | {name: str(digit) for names in _DIGIT_NAMES for digit, n
 _ONLY_IN_RUNS = ("oh", "un")
 _LONGEST_GROUP = 4
 _AT, _DOT = "at|arroba|arobase", "dot|punto|point|punkt"
+# The endings of domains: the common generic ones, and any two letters that are not an everyday English word.
+_TOP_LEVEL = (
+    "com|org|net|edu|gov|info|biz|dev|app|xyz|example|test|invalid"
+    "|(?!an|as|at|be|by|do|he|if|in|is|it|my|no|of|on|or|so|to|up|we)[a-z]{2}"
+)
 _OPEN, _CLOSE = r"[(\[{<]", r"[)\]}>]"
 
 _DIGIT_NAME = f"(?:{'|'.join(_DIGITS)})"
@@ -43,8 +48,9 @@ _SIGN_TEXT = {"at": "@", "dot": ".", "dash": "-", "plus": "+"}
 # is disguised too, or the name before it looks like a mailbox.
 _BARE_AT = re.compile(
     rf"""(?<=[a-z0-9])\ AT\ (?=[a-z0-9])
-       | (?i:\ (?:{_AT})\ (?=[a-z0-9.-]++(?:\ (?:{_DOT})\ |\ ?{_OPEN}\ ?(?:{_DOT}|\.)\ ?{_CLOSE})))
-       | (?P<after_mailbox>(?i:\ (?:{_AT})\ (?=[a-z][a-z0-9-]*+\.[a-z]{{2}})))""",
+       | (?i:\ (?:{_AT})\ (?=[a-z0-9.-]++\ ?{_OPEN}\ ?(?:{_DOT}|\.)\ ?{_CLOSE}))
+       | (?i:\ (?:{_AT})\ (?=(?:[a-z0-9.-]++\ (?:{_DOT})\ )+(?:{_TOP_LEVEL})\b))
+       | (?P<after_mailbox>(?i:\ (?:{_AT})\ (?=(?:[a-z0-9-]++\.)+(?:{_TOP_LEVEL})\b)))""",
     re.VERBOSE,
 )
 _MAILBOX_END = re.compile(r"[A-Za-z](?:[._][A-Za-z0-9]+|[0-9]+)\Z")

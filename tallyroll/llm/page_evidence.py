@@ -97,8 +97,13 @@ class Pages:
         return (self._cues == Cue.CLUTTER) & ~holds_page
 
     def _marked_article(self, shares: np.ndarray) -> np.ndarray:
-        """The innermost <article> or <main> that holds most of the text in all of them."""
-        is_landmark = (self._cues == Cue.LANDMARK) & (shares > 0)
+        """The innermost <article> or <main> that holds most of the text in all of them.
+
+        A small one without the page's title is only a teaser.
+        """
+        titles = self._is_title & (shares > 0)
+        is_teaser = (shares < 0.25) & (self.forest.subtree_sums(titles) == 0) & (self._page_total(titles) > 0)
+        is_landmark = (self._cues == Cue.LANDMARK) & (shares > 0) & ~is_teaser
         largest = self._page_total(shares * self._best_of_page(is_landmark, shares))
         return self._best_of_page(is_landmark & (shares >= largest / 2), self.depths + shares)
 

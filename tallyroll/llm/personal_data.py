@@ -19,7 +19,7 @@ from tallyroll.llm.disguises import (
     spelled_digits,
     spelled_signs,
 )
-from tallyroll.llm.spans import Span, with_spans
+from tallyroll.llm.spans import MARKER, Span, with_findings
 
 
 def _digits(match: str) -> list[int]:
@@ -89,11 +89,12 @@ class PersonalDataScanner:
         return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
 
 
-def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add `spans`, in order of `KINDS` and then of start, from texts of any length. A null or empty text has none.
+def find_personal_data(docs: DataFrame, text_column: str = "text", marker: str = MARKER) -> DataFrame:
+    """Add `spans`, in order of `KINDS` and then of start, and the text `redacted` of them.
 
+    Texts of any length are scanned whole. A null or empty one has no spans and stays as it is.
     An `ip` has four parts of at most 255, a `card` 13 to 19 digits that pass the Luhn test, and a `phone` a "+"
     and 9 to 15 digits. A match that fails its test is not tried again shorter. Spans that were only found once
     a disguise was undone are not `is_plain`, and may overlap plain ones.
     """
-    return with_spans(docs, PersonalDataScanner(Homoglyphs(ascii_forms())), text_column)
+    return with_findings(docs, PersonalDataScanner(Homoglyphs(ascii_forms())), text_column, marker)

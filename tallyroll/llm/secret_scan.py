@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import tiktoken
 from pyspark.sql import DataFrame
 
-from tallyroll.llm.spans import Span, with_spans
+from tallyroll.llm.spans import MARKER, Span, with_findings
 from tallyroll.llm.vocabularies import Ranks
 
 PLAIN_KINDS = ("assign", "access", "hex")
@@ -93,11 +93,12 @@ def _is_overlong_word(part: str) -> bool:
     return len(part) > _LONGEST_WORD and (part.islower() or part.isupper())
 
 
-def find_secrets(docs: DataFrame, scanner: SecretScanner, text_column: str = "text") -> DataFrame:
-    """Add `spans`, in order of start and then of `KINDS`, from texts of any length. A null or empty text has none.
+def find_secrets(docs: DataFrame, scanner: SecretScanner, text_column: str = "text", marker: str = MARKER) -> DataFrame:
+    """Add `spans`, in order of start and then of `KINDS`, and the text `redacted` of them.
 
+    Texts of any length are scanned whole. A null or empty one has no spans and stays as it is.
     `assign` is a value of 8 or more characters with the name of a secret before it, `access` a cloud access key
     and `hex` 32 or more lower-case hexadecimal digits. `random` is any other string that fails the token test
     and is neither a known kind of digest nor an identifier. Spans of different kinds may overlap.
     """
-    return with_spans(docs, scanner, text_column)
+    return with_findings(docs, scanner, text_column, marker)

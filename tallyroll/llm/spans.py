@@ -4,12 +4,14 @@ from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.llm.tasks import Shared, by_chunks, record, whole_text, with_fields
 
-_SPANS = "spans array<struct<kind: string, start: long, end: long, is_plain: boolean>>"
+MARKER = "[REDACTED]"
+
+_FINDINGS = "spans array<struct<kind: string, start: long, end: long, is_plain: boolean>>, redacted string"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_plain": pa.bool_()})
 
 
@@ -30,34 +32,30 @@ class Scanner(Protocol):
     def find(self, text: str) -> list[Span]: ...
 
 
-def with_spans(docs: DataFrame, scanner: Scanner, text_column: str) -> DataFrame:
-    """Add the `spans` that `scanner` finds. One linear pass over each chunk tells which texts need a closer look."""
-    shared = Shared(docs.sparkSession, scanner)
-
-    def scan(texts: pa.Array) -> pa.Array:
-        found = [[] for _ in range(len(texts))]
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, shared.value.hint)).to_pylist():
-            found[row] = shared.value.find(texts[row].as_py())
-        return record(spans=pa.array(found, pa.list_(_SPAN)))
-
-    return with_fields(docs, by_chunks(scan, _SPANS)(whole_text(text_column)))
-
-
-def _blank_out(text: str, spans: list[dict], marker: str) -> str:
+def _blanked_out(text: str, spans: list[Span], marker: str) -> str:
     kept, done = [], 0
-    for span in sorted(spans, key=lambda span: span["start"]):
-        if span["start"] >= done:
-            kept.append(text[done : span["start"]])
-        done = max(done, span["end"])
+    for span in sorted(spans, key=lambda span: span.start):
+        if span.start >= done:
+            kept.append(text[done : span.start])
+        done = max(done, span.end)
     return marker.join([*kept, text[done:]])
 
 
-def redacted(text_column: str = "text", spans_column: str = "spans", marker: str = "[REDACTED]") -> Column:
-    """The text with one `marker` for each group of overlapping spans. A text without spans stays as it is."""
+def with_findings(docs: DataFrame, scanner: Scanner, text_column: str, marker: str) -> DataFrame:
+    """Add the `spans` that `scanner` finds, and the text `redacted` with one `marker` per group of overlapping spans.
 
-    def blank_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([text and _blank_out(text, found, marker) for text, found in rows], pa.string())
+    One linear pass over each chunk tells which texts need a closer look. A text without spans stays as it is.
+    """
+    shared = Shared(docs.sparkSession, scanner)
 
-    affected = F.when(F.size(spans_column) > 0, whole_text(text_column))
-    return F.coalesce(by_chunks(blank_out, "string")(affected, spans_column), text_column)
+    def scan(texts: pa.Array) -> pa.Array:
+        found, changed = [[] for _ in range(len(texts))], [None] * len(texts)
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, shared.value.hint)).to_pylist():
+            if spans := shared.value.find(text := texts[row].as_py()):
+                found[row], changed[row] = spans, _blanked_out(text, spans, marker)
+        return record(spans=pa.array(found, pa.list_(_SPAN)), redacted=pa.array(changed, pa.string()))
+
+    findings = by_chunks(scan, _FINDINGS)(whole_text(text_column))
+    scanned = docs.withColumn(name := unused_name(), findings)
+    redacted = F.coalesce(f"{name}.redacted", F.col(text_column).cast("string"))
+    return with_fields(scanned, F.col(name).withField("redacted", redacted)).drop(name)
