@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.llm.tasks import Shared, by_chunks, record, whole_text, with_fields
+from tallyroll.llm.tasks import Shared, by_chunks, record, unused_name, whole_text, with_fields
 
 MARKER = "[REDACTED]"
 
