@@ -41,8 +41,11 @@ def bounded_sample(rows: DataFrame, size: int, drawn_by: str, within: Sequence[s
     retries, and copies count once. Tasks pass on only the rows whose lot falls under their group's cut-off.
     """
     lots = rows.withColumns({"_group": F.xxhash64(F.lit(0), *within), "_lot": F.pmod(F.xxhash64(drawn_by), _LOTS)})
-    lowest = materialize(top_k(lots.select("_group", "_lot").distinct(), ["_lot"], size, ["_group"]))
-    share = max(1, size // max(1, lowest.where("position = 1").count()))
-    cut_offs = lowest.where(f"position <= {share}").groupBy("_group").agg(F.max("_lot").alias("_cut_off"))
+    tickets = materialize(lots.select("_group", "_lot").distinct())
+    groups = materialize(tickets.groupBy("_group").count())
+    share = max(1, size // max(1, groups.count()))
+    # About twice a group's share go on to be ranked, which all but certainly includes its lowest lots.
+    low = lookup(tickets, groups, "_group").where(f"_lot / {_LOTS} * count <= {2 * share + 50}")
+    cut_offs = top_k(low, ["_lot"], share, ["_group"]).groupBy("_group").agg(F.max("_lot").alias("_cut_off"))
     drawn = lookup(lots, materialize(cut_offs), "_group", spread_by=["_lot"]).where("_lot <= _cut_off")
     return drawn.groupBy("_group", "_lot").agg(F.min(F.struct(*rows.columns)).alias("_row")).select("_row.*")
