@@ -126,7 +126,7 @@ class Pages:
         is_article |= self._best_of_page(is_dense, self.depths) & (self._page_total(is_article) == 0)
         is_inside = forest.at_or_below(is_article)
         is_around = (forest.subtree_sums(is_article) > 0) & ~is_inside
-        is_title = self._is_title & ~is_off
+        is_title = self._is_title & ~is_off & (is_inside | (is_around | is_header)[forest.parents])
         link_shares = forest.subtree_sums(self._link_lengths) / np.maximum(forest.subtree_sums(self._lengths), 1)
         observed = {
             "is_text": self.is_text,

@@ -39,7 +39,7 @@ _CLUTTER_WORDS = frozenset(
     dialog modal popup overlay newsletter subscribe signup login search form comment comments reply replies
     respond responses discussion disqus""".split()
 )
-_HEADER_WORDS = frozenset(["header", "head"])
+_HEADER_WORDS = frozenset(["header", "head", "logo", "brand"])
 _CONTENT_WORDS = frozenset("article main content post entry story".split())
 # A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
 _MODIFIER_WORDS = frozenset("has with without no is tag category".split())
@@ -98,8 +98,8 @@ class _TreeBuilder:
 
     def __init__(self):
         self.nodes = [Node(-1, 0, "div")]
-        # Each open element's tag, the block node that it is or lies in, and whether its text is hidden.
-        self._open = [("", 0, False)]
+        # Each open element's tag, the block node that it is or lies in, and the cue that hides its text, if any.
+        self._open = [("", 0, None)]
         self._open_tags = Counter()
         self._pieces, self._link_length, self._is_in_link = [], 0, False
 
@@ -127,21 +127,28 @@ class _TreeBuilder:
             self.text(" ")
         if tag in _VOID_TAGS or tag in ("html", "head", "body") or tag not in _BLOCK_TAGS and attributes.endswith("/"):
             return
-        cue, (_, node, is_hidden) = _cue(tag, attributes), self._open[-1]
-        if tag in _BLOCK_TAGS:
-            self._open.append((tag, self._add(tag=tag, cue=cue), is_hidden or cue is Cue.HIDDEN))
-        else:
-            self._open.append((tag, node, is_hidden or cue in (Cue.HIDDEN, Cue.CLUTTER)))
+        cue, (_, node, hidden_by) = _cue(tag, attributes), self._open[-1]
+        if Cue.HIDDEN in (cue, hidden_by):
+            hidden_by = Cue.HIDDEN
+        elif tag in _BLOCK_TAGS:
+            hidden_by = None
+        elif cue is Cue.CLUTTER and not (self._open_tags["pre"] or self._open_tags["code"]):
+            hidden_by = cue
+        self._open.append((tag, self._add(tag=tag, cue=cue) if tag in _BLOCK_TAGS else node, hidden_by))
         self._open_tags[tag] += 1
         self._is_in_link |= tag == "a" and "href" in attributes.lower()
 
+    def _is_in_shown_block(self) -> bool:
+        tag, _, hidden_by = self._open[-1]
+        return tag in _BLOCK_TAGS and not hidden_by
+
     def end(self, tag: str) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block:
             self.end_block()
         self._is_in_link &= tag != "a"
         still_open = max(self._open_tags[tag] - 1, 0)
-        while self._open_tags[tag] > still_open and (is_block or self._open[-1][0] not in _BLOCK_TAGS or self._open[-1][2]):
+        while self._open_tags[tag] > still_open and (is_block or not self._is_in_shown_block()):
             closed = self._open.pop()[0]
             self._open_tags[closed] -= 1
             self._is_in_link &= closed != "a"

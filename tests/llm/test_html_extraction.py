@@ -34,6 +34,7 @@ LAYOUTS = {
     "title apart": f"<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{ONE}<p>Short<p>{TWO}</div></div><div>Imprint</div>",
     "sections": f"<article><h1>Title</h1><section><p>{ONE}</section><section><h2>Short</h2><ul><li>{TWO}</ul></section>",
     "teasers": f"<div>{STORY}</div><div><article><a href=x>Next</a> Read on</article><article>Other news</article></div>",
+    "site name": f"<div><h1>Site</h1></div><article>{STORY.replace('h1', 'h2')}<span class=ad>Buy</span></article>",
     "bare": STORY,
 }
 
