@@ -73,7 +73,8 @@ def _surroundings(seeding: Seeding) -> list[str]:
 def _item_seeds(items: DataFrame, seeding: Seeding) -> DataFrame:
     """The benchmark's seeds with their surroundings. A passage that many items share is listed once."""
     seeds = _seeds(items, seeding).where("seed IS NOT NULL")
-    seeds = seeds.selectExpr("item_id", "seed", f"least(size(words), {seeding.window}) AS width", *_surroundings(seeding))
+    width = f"least(size(words), {seeding.window}) AS width"
+    seeds = seeds.selectExpr("item_id", "seed", width, *_surroundings(seeding))
     passages = seeds.groupBy("seed", "width", F.col("around").alias("item_around"), F.col("lead").alias("item_lead"))
     return materialize(passages.agg(F.min("item_id").alias("item_id")))
 
@@ -139,7 +140,8 @@ class Benchmark:
         key, found = unused_name(), unused_name()
         overlaps = self._overlaps(docs, id_column, text_column).toDF(key, found)
         marked = docs.withColumn(key, _row_key(id_column, text_column)).join(overlaps, key, "left")
-        results = f"""struct({found} IS NOT NULL AS is_contaminated, coalesce({found}.overlap_words, 0) AS overlap_words,
+        results = f"""struct({found} IS NOT NULL AS is_contaminated,
+                             coalesce({found}.overlap_words, 0) AS overlap_words,
                              {found}.first_word, coalesce({found}.item_ids, array()) AS item_ids)"""
         return with_fields(marked, F.expr(results)).drop(key, found)
 
@@ -147,4 +149,5 @@ class Benchmark:
         """The rows that `mark` finds clean, unchanged."""
         key = unused_name()
         contaminated = self._overlaps(docs, id_column, text_column).select(F.col("doc").alias(key))
-        return filter_by_keys(docs.withColumn(key, _row_key(id_column, text_column)), contaminated, "left_anti").drop(key)
+        keyed = docs.withColumn(key, _row_key(id_column, text_column))
+        return filter_by_keys(keyed, contaminated, "left_anti").drop(key)

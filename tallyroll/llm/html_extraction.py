@@ -83,7 +83,8 @@ def fit_content_model(
     labelled = pages.select(whole_text(html_column).alias("html"), label.cast("string").alias("label"))
     packed = by_chunks(_examples, "binary", _CHUNK_BYTES)("html", "label").alias("nodes")
     width = 3 + len(PRIOR_EVIDENCE)
-    sample = bounded_sample(labelled, sample_pages, "html").select(packed).where(F.length("nodes") <= 4 * width * largest_tree)
+    sample = bounded_sample(labelled, sample_pages, "html").select(packed)
+    sample = sample.where(F.length("nodes") <= 4 * width * largest_tree)
     values, bounds = flat_numbers(sample.toArrow().sort_by("nodes")["nodes"].combine_chunks(), np.float32)
     rows, page_count = values.reshape(-1, width).astype(float), len(bounds) - 1
     forest, labels, features = Forest.of(*rows[:, :2].T.astype(int), bounds // width), rows[:, 2:3], rows[:, 3:]

@@ -1,10 +1,11 @@
 """An exact self-join of documents on the Jaccard similarity of their word n-grams.
 
 The overlaps of all documents are the product of their incidence matrix with its transpose. Documents whose
-prefixes meet are put in the same block of rows, so that nearly all large overlaps lie in tiles on the diagonal.
-Only the tiles that prefixes and sizes cannot rule out are multiplied, and each is bounded on both sides.
+prefixes meet are given the same *home*, a run of rows of that matrix, so that nearly all large overlaps lie in
+tiles on the diagonal. Only the tiles that prefixes and sizes cannot rule out are multiplied, and each is bounded
+on both sides.
 
-    copies -> one of each -> prefixes -> homes (blocks of rows) -> tiles -> links -> components
+    copies -> one of each -> prefixes -> homes, cut into blocks -> tiles -> links -> components
 """
 
 import hashlib
@@ -12,27 +13,33 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.llm.jaccard_tiles import ANCHORED_STARS, LINKS, STARS, Tiles
 from tallyroll.llm.rows import filter_by_keys, one_per_id
-from tallyroll.llm.segments import binary_array, flat_numbers
+from tallyroll.llm.segments import binary_array
 from tallyroll.llm.shingle_prefixes import shared_prefixes
-from tallyroll.llm.shingles import Incidence, overlaps, shingle_sets
+from tallyroll.llm.shingles import shingle_sets
 from tallyroll.llm.tasks import by_chunks, record, whole_text, with_fields
-from tallyroll.operators.components import connected_components, stars
+from tallyroll.operators.components import connected_components
 from tallyroll.operators.joins import join_many, lookup
 from tallyroll.scratch import materialize
 
+# Among some documents, the one with the smallest share of shingles that are its own alone.
+_MOST_TYPICAL = "min(struct(own / size, id)).id"
+# What the sizes of some documents allow at best.
+_EXTREMES = ("min(size) AS least_size", "min(own) AS least_own", "max(size - own) AS most_shared")
+_EVERY_BLOCK = "explode(sequence(0L, blocks - 1)) AS block"
+
 
 @dataclass(frozen=True)
 class _Matrix:
-    """The documents that may be similar to a different one, each at the `home` of a document that it resembles.
+    """The documents that may be similar to a different one.
 
-    `members` has their sizes and their homes' figures, `rows` their `shingles`, and `visits` the other homes in
-    which they may find a similar document.
+    `members` has each one's sizes, `home` and `block`, and its home's figures. `rows` has its `shingles`, and
+    `visits` the other homes in which it may find a similar document.
     """
 
     members: DataFrame
@@ -58,25 +65,20 @@ class JaccardJoin:
     block_shingles: int = 1 << 20
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
-            raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
+        if not isinstance(self.threshold, Fraction) or not 0 < self.threshold <= 1 or self.shingle_words < 1:
+            raise ValueError("threshold must be a Fraction above 0 and at most 1, and shingle_words positive")
 
     def components(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """Per document: its id, `n_shingles`, `copy_of` and `component_id`.
+        """Per document: its id, `n_shingles`, `component_id` and `copy_of`.
 
-        Those two are the least id with the same set and the least id that links lead to. A tile is skipped if all
+        Those two are the least id that links lead to and the least id with the same set. A tile is skipped if all
         its documents are known to be connected, so the work on a group of near copies grows only with its size.
         """
         copies, matrix = self._prepare(docs, id_column, text_column)
-        # Each block of a home first meets itself and the home's most typical document.
-        anchors = matrix.members.where("id = anchor").selectExpr("id", "home", "explode(sequence(0L, blocks - 1)) AS block")
-        diagonal = matrix.members.where("id <> anchor").select("id", "home", "block").withColumn("is_anchor", F.lit(False))
-        diagonal = diagonal.union(anchors.withColumn("is_anchor", F.lit(True))).join(matrix.rows, "id")
-        near = diagonal.groupBy("home", "block").applyInArrow(_connect_block(self.threshold), _BLOCK_COLUMNS)
-        near = materialize(near)
+        near = self._diagonal(matrix)
         adrift = matrix.members.where("blocks > 1").join(near.where("NOT is_anchored"), "id", "left_semi")
-        visits = matrix.visits.union(adrift.where(self._may_reach_home()).select("id", "size", "home"))
-        far = self._multiply(matrix, visits, _connect_tile(self.threshold), "id long, root long")
+        visits = matrix.visits.union(self._promising(adrift))
+        far = self._multiply(matrix, visits, Tiles(self.threshold).connect, STARS)
         roots = connected_components(near.where("id <> root").select("id", "root").union(far))
         rooted = lookup(copies, materialize(roots.toDF("copy_of", "root")), "copy_of", "left", spread_by=["id"])
         component = F.coalesce("root", "copy_of").alias("component_id")
@@ -88,17 +90,28 @@ class JaccardJoin:
         A set goes by the least id that has it. The result can be quadratic in the size of a group of near copies.
         """
         _, matrix = self._prepare(docs, id_column, text_column)
-        visits = matrix.visits.union(matrix.members.where(self._may_reach_home()).select("id", "size", "home"))
-        columns = "left_id long, right_id long, overlap long, jaccard double"
-        return self._multiply(matrix, visits, _list_tile(self.threshold), columns).distinct()
+        visits = matrix.visits.union(self._promising(matrix.members))
+        return self._multiply(matrix, visits, Tiles(self.threshold).links, LINKS).distinct()
 
     def keep_one_per_group(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """The rows, unchanged, that have the least id of their component. Rows with a null id all stay."""
         groups = self.components(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")))
         surplus = materialize(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_column)))
-        return filter_by_keys(one_per_id(docs, id_column, text_column), surplus, "left_anti").to(docs.schema)
+        return filter_by_keys(one_per_id(docs, id_column, text_column), surplus, "left_anti")
 
     def _prepare(self, docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, _Matrix]:
+        docs = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
+        docs = one_per_id(docs.where("id IS NOT NULL"), "id", "text")
+        copies = self._copies(docs)
+        originals = filter_by_keys(docs, copies.where("id <> copy_of").select("id"), "left_anti")
+        entries = copies.where("id = copy_of").agg(F.sum("n_shingles")).first()[0] or 0
+        prefixes = shared_prefixes(originals, entries, self.shingle_words, self.threshold)
+        members = self._members(prefixes)
+        rows = self._rows(filter_by_keys(docs, members.select("id"), "left_semi"))
+        return copies, _Matrix(members, rows, self._visits(prefixes, members))
+
+    def _copies(self, docs: DataFrame) -> DataFrame:
+        """Each document's `n_shingles`, and as `copy_of` the least id with the same set."""
         length = self.shingle_words
 
         def describe(texts: pa.Array) -> pa.Array:
@@ -106,108 +119,67 @@ class JaccardJoin:
             digests = [hashlib.sha256(row.as_buffer()).digest()[:16] for row in binary_array(*sets)]
             return record(n_shingles=sets.sizes(), digest=pa.array(digests, pa.binary()))
 
-        docs = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
-        docs = one_per_id(docs.where("id IS NOT NULL"), "id", "text")
-        described = materialize(with_fields(docs, by_chunks(describe, "n_shingles long, digest binary")("text")).drop("text"))
-        repeated = described.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-        copies = lookup(described, materialize(repeated.where("n > 1")), "digest", "left", spread_by=["id"])
-        copies = materialize(copies.selectExpr("id", "n_shingles", "coalesce(first, id) AS copy_of"))
+        described = with_fields(docs, by_chunks(describe, "n_shingles long, digest binary")("text"))
+        described = materialize(described.drop("text"))
+        sets = described.where("n_shingles > 0").groupBy("digest")
+        repeated = materialize(sets.agg(F.expr("min(id) AS first"), F.expr("count(*) AS n")).where("n > 1"))
+        copies = lookup(described, repeated, "digest", "left", spread_by=["id"])
+        return materialize(copies.selectExpr("id", "n_shingles", "coalesce(first, id) AS copy_of"))
 
-        originals = filter_by_keys(docs, copies.where("id <> copy_of").select("id"), "left_anti")
-        entries = copies.where("id = copy_of").agg(F.sum("n_shingles")).first()[0] or 0
-        prefixes = shared_prefixes(originals, entries, length, self.threshold)
-        members = self._members(prefixes)
+    def _rows(self, docs: DataFrame) -> DataFrame:
+        length = self.shingle_words
         packed = by_chunks(lambda texts: binary_array(*shingle_sets(texts, length)).cast(pa.binary()), "binary")
-        rows = filter_by_keys(docs, members.select("id"), "left_semi").select("id", packed("text").alias("shingles"))
-        return copies, _Matrix(members, materialize(rows), self._visits(prefixes, members))
+        return materialize(docs.select("id", packed("text").alias("shingles")))
 
     def _blocks(self) -> Column:
         return F.expr(f"ceil(greatest(count(*) / {self.block_rows}, sum(size) / {self.block_shingles}))")
 
     def _members(self, prefixes: DataFrame) -> DataFrame:
-        """Each shingle is led by the document with the least of its own. One's home leads most of one's prefix."""
-        most_typical = F.expr("min(struct(own / size, id)).id")
-        leaders = materialize(prefixes.groupBy("shingle").agg(most_typical.alias("home")))
+        """Each shingle is led by its most typical document. A document's home is whoever leads most of its prefix."""
+        leaders = materialize(prefixes.groupBy("shingle").agg(F.expr(f"{_MOST_TYPICAL} AS home")))
         votes = lookup(prefixes, leaders, "shingle", spread_by=["id"]).groupBy("id", "size", "own", "home").count()
         housed = materialize(votes.groupBy("id", "size", "own").agg(F.expr("max(struct(count, home)).home AS home")))
-        homes = housed.groupBy("home").agg(
-            F.count("*").alias("population"), self._blocks().alias("blocks"), most_typical.alias("anchor"), *_extremes()
-        )
+        figures = ("count(*) AS population", f"{_MOST_TYPICAL} AS anchor", *_EXTREMES)
+        homes = housed.groupBy("home").agg(self._blocks().alias("blocks"), *map(F.expr, figures))
         members = lookup(housed, materialize(homes), "home", spread_by=["id"])
         return materialize(members.withColumn("block", F.expr("pmod(xxhash64(id), blocks)")))
 
-    def _may_reach_home(self) -> Column:
-        """Whether sizes allow a link with some document that is within `_extremes`."""
+    def _promising(self, visits: DataFrame) -> DataFrame:
+        """The visits for which sizes allow a link with some document that is within the `_EXTREMES`."""
         overlap = "least(size - own, most_shared)"
         union = f"size + greatest(least_own, least_size - {overlap})"
-        return F.expr(f"{self.threshold.denominator} * {overlap} >= {self.threshold.numerator} * ({union})")
+        may_link = f"{self.threshold.denominator} * {overlap} >= {self.threshold.numerator} * ({union})"
+        return visits.where(may_link).select("id", "size", "home")
 
     def _visits(self, prefixes: DataFrame, members: DataFrame) -> DataFrame:
         """Where prefixes meet across two homes, the document from the smaller home goes to the larger."""
         housed = prefixes.join(members.select("id", "home", "population"), "id")
-        present = materialize(housed.groupBy("shingle", "home", "population").agg(*_extremes()))
-        smallest = present.groupBy("shingle").agg(F.expr("min(struct(population, home)) AS smallest"), F.count("*").alias("n"))
-        hosts = lookup(present, materialize(smallest.where("n > 1")), "shingle", spread_by=["home"])
-        hosts = materialize(hosts.where("home <> smallest.home").drop("smallest", "n"))
+        present = materialize(housed.groupBy("shingle", "home", "population").agg(*map(F.expr, _EXTREMES)))
+        shared = present.groupBy("shingle").agg(F.expr("min(struct(population, home)) AS smallest"), F.count("*"))
+        shared = materialize(shared.toDF("shingle", "smallest", "homes").where("homes > 1").drop("homes"))
+        hosts = lookup(present, shared, "shingle", spread_by=["home"]).where("home <> smallest.home")
         guests = housed.selectExpr("shingle", "id", "size", "own", "struct(population, home) AS origin")
-        met = join_many(guests, hosts, "shingle", spread_by=["id"]).where("origin < struct(population, home)")
-        return met.where(self._may_reach_home()).select("id", "size", "home").distinct()
+        met = join_many(guests, materialize(hosts.drop("smallest")), "shingle", spread_by=["id"])
+        return self._promising(met.where("origin < struct(population, home)")).distinct()
+
+    def _diagonal(self, matrix: _Matrix) -> DataFrame:
+        """Connect each block within itself and with its home's anchor."""
+        others = matrix.members.where("id <> anchor").selectExpr("id", "home", "block", "false AS is_anchor")
+        anchors = matrix.members.where("id = anchor").selectExpr("id", "home", _EVERY_BLOCK, "true")
+        blocks = others.union(anchors).join(matrix.rows, "id").groupBy("home", "block")
+        connect = Tiles(self.threshold).connect_within
+        return materialize(blocks.applyInArrow(lambda block: connect(block), ANCHORED_STARS))
 
     def _multiply(self, matrix: _Matrix, visits: DataFrame, task: Callable, columns: str) -> DataFrame:
-        """Run `task` on every tile: a block of a home's visitors with a block of its members."""
+        """Run `task` on every tile: one party of a home's visitors with one block of its members."""
         visits = materialize(visits)
         parties = visits.groupBy("home").agg(self._blocks().alias("parties"))
         grid = materialize(parties.join(matrix.members.where("id = anchor").select("home", "blocks"), "home"))
         guests = lookup(visits, grid, "home", spread_by=["id"]).selectExpr(
-            "id", "home", "explode(sequence(0L, blocks - 1)) AS block", "pmod(xxhash64(id), parties) AS party", "true AS is_guest"
+            "id", "home", _EVERY_BLOCK, "pmod(xxhash64(id), parties) AS party", "true AS is_guest"
         )
         hosts = lookup(matrix.members.drop("blocks"), grid, "home", spread_by=["id"]).selectExpr(
             "id", "home", "block", "explode(sequence(0L, parties - 1)) AS party", "false AS is_guest"
         )
-        return guests.union(hosts).join(matrix.rows, "id").groupBy("home", "block", "party").applyInArrow(task, columns)
-
-
-_BLOCK_COLUMNS = "id long, root long, is_anchored boolean"
-
-
-def _extremes() -> list[Column]:
-    return [F.expr("min(size) AS least_size"), F.expr("min(own) AS least_own"), F.expr("max(size - own) AS most_shared")]
-
-
-def _links(left: pa.Table, right: pa.Table, threshold: Fraction) -> pa.Table:
-    """The pairs of different documents whose overlap reaches the bound that their two sizes set."""
-    blocks = [Incidence(*flat_numbers(side["shingles"].combine_chunks(), np.uint64)) for side in (left, right)]
-    left_ids, right_ids = left["id"].to_numpy(), right["id"].to_numpy()
-    overlap = overlaps(*blocks)
-    union = np.add.outer(blocks[0].sizes(), blocks[1].sizes()) - overlap
-    linked = np.nonzero((threshold.denominator * overlap >= threshold.numerator * union) & (left_ids[:, None] != right_ids))
-    low, high = np.sort([left_ids[linked[0]], right_ids[linked[1]]], axis=0)
-    return pa.table({"left_id": low, "right_id": high, "overlap": overlap[linked], "jaccard": overlap[linked] / union[linked]})
-
-
-def _list_tile(threshold: Fraction) -> Callable[[pa.Table], pa.Table]:
-    def list_links(tile: pa.Table) -> pa.Table:
-        is_guest = tile["is_guest"].to_numpy()
-        return _links(tile.filter(is_guest), tile.filter(~is_guest), threshold)
-
-    return list_links
-
-
-def _connect_tile(threshold: Fraction) -> Callable[[pa.Table], pa.Table]:
-    def connect(tile: pa.Table) -> pa.Table:
-        links = _list_tile(threshold)(tile)
-        return pa.table(list(stars(links["left_id"].to_numpy(), links["right_id"].to_numpy())), ["id", "root"])
-
-    return connect
-
-
-def _connect_block(threshold: Fraction) -> Callable[[pa.Table], pa.Table]:
-    def connect(block: pa.Table) -> pa.Table:
-        links, ids = _links(block, block, threshold), np.sort(block["id"].to_numpy())
-        linked, linked_roots = stars(links["left_id"].to_numpy(), links["right_id"].to_numpy())
-        roots = ids.copy()
-        roots[np.searchsorted(ids, linked)] = linked_roots
-        anchor = block["id"].to_numpy()[block["is_anchor"].to_numpy()]
-        return pa.table({"id": ids, "root": roots, "is_anchored": roots == roots[np.searchsorted(ids, anchor)]})
-
-    return connect
+        tiles = guests.union(hosts).join(matrix.rows, "id").groupBy("home", "block", "party")
+        return tiles.applyInArrow(lambda tile: task(tile), columns)

@@ -88,7 +88,7 @@ def codewords(languages: int) -> np.ndarray:
 
 
 class LanguageModel(NamedTuple):
-    """`weights` has a row for each bit. `code` and `trust` have one for each language, and that of `trust` sums to 1."""
+    """`weights` has a row per bit. `code` and `trust` have one per language, and that of `trust` sums to 1."""
 
     languages: list[str]
     code: np.ndarray

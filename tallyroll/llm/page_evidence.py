@@ -110,7 +110,8 @@ class Pages:
     def marked_content(self) -> np.ndarray:
         """The blocks that a page's own markup declares to be its article."""
         is_clutter = self.forest.at_or_below(self._called_clutter())
-        return self.forest.at_or_below(self._marked_article(self._prose_shares(is_clutter))) & ~is_clutter & self.is_text
+        is_article = self._marked_article(self._prose_shares(is_clutter))
+        return self.forest.at_or_below(is_article) & ~is_clutter & self.is_text
 
     def features(self) -> np.ndarray:
         """A row per node and a column per entry of `PRIOR_EVIDENCE`.
@@ -118,7 +119,8 @@ class Pages:
         The likely article is the marked one, or else the innermost container of most text and of several blocks.
         """
         forest, is_clutter, is_header = self.forest, self._called_clutter(), self._cues == Cue.HEADER
-        is_off = forest.at_or_below(is_clutter | is_header & ~forest.at_or_below(np.isin(self._cues, [Cue.LANDMARK, Cue.CONTENT])))
+        is_in_content = forest.at_or_below(np.isin(self._cues, [Cue.LANDMARK, Cue.CONTENT]))
+        is_off = forest.at_or_below(is_clutter | is_header & ~is_in_content)
         shares, blocks = self._prose_shares(is_off), forest.subtree_sums(self.is_text & ~is_off)
         is_article = self._marked_article(shares)
         is_called_content = self._cues == Cue.CONTENT

@@ -23,11 +23,14 @@ _OVERLONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd caption figcaption summary legend address".split())
 _GROUPING_TAGS = frozenset("ul ol dl blockquote figure details hgroup table thead tbody tfoot tr th".split())
-_CONTAINER_TAGS = frozenset("div section article main aside nav header footer form fieldset menu dialog center td".split())
+_CONTAINER_TAGS = frozenset(
+    "div section article main aside nav header footer form fieldset menu dialog center td".split()
+)
 _BLOCK_TAGS = _PARAGRAPH_TAGS | _GROUPING_TAGS | _CONTAINER_TAGS
 _UNREAD_TAGS = frozenset("template svg select datalist button object canvas audio video".split())
 # The open elements that a start tag ends, besides a paragraph.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
+_ENDED_BY = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
 # What authors call the parts of a page, in tags, roles, classes and ids.
 _CLUTTER_TAGS = frozenset("nav aside footer form fieldset menu dialog".split())

@@ -97,7 +97,8 @@ def _link_back(points: np.ndarray, edges: np.ndarray, newcomers: np.ndarray, deg
         overflowing = np.flatnonzero(lists[:, edges.shape[1]] != NO_EDGE)
         for at in range(0, len(overflowing), _SEARCHES_AT_ONCE):
             some = overflowing[at : at + _SEARCHES_AT_ONCE]
-            lists[some, :degree], lists[some, degree:] = prune(points, owners[some], lists[some], degree, relaxation), NO_EDGE
+            lists[some, :degree] = prune(points, owners[some], lists[some], degree, relaxation)
+            lists[some, degree:] = NO_EDGE
         edges[owners] = lists[:, : edges.shape[1]]
 
 

@@ -38,9 +38,10 @@ def _in_fold(fold: int, folds: int) -> Column:
 def _span_summary(scanned: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Per document: the number of plain spans of each kind, a digest of them, and all spans as text."""
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
-    counts = (f"bigint(size(filter(spans, span -> span.is_plain AND span.kind = '{kind}'))) AS n_{kind}" for kind in kinds)
-    digest = f"sha2({listed('filter(spans, span -> span.is_plain)')}, 256) AS base_sha256"
-    return scanned.selectExpr("doc_id", *counts, digest, f"{listed('spans')} AS spans")
+    counts = (f"bigint(size(filter(plain, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds)
+    return scanned.withColumn("plain", F.expr("filter(spans, span -> span.is_plain)")).selectExpr(
+        "doc_id", *counts, f"sha2({listed('plain')}, 256) AS base_sha256", f"{listed('spans')} AS spans"
+    )
 
 
 def _id_digests(id_lists: pa.Array) -> pa.Array:
@@ -49,7 +50,8 @@ def _id_digests(id_lists: pa.Array) -> pa.Array:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to a model of the corpus that has not seen a seventh of it."""
-    return score_documents(read_table(spark, data_dir, "documents"), read_ranks(MULTILINGUAL_BYTE_PAIRS), _in_fold(2, 7))
+    docs = read_table(spark, data_dir, "documents")
+    return score_documents(docs, read_ranks(MULTILINGUAL_BYTE_PAIRS), _in_fold(2, 7))
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +68,8 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials."""
-    scanned = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), secret_scan.SecretScanner(read_ranks()))
-    return _span_summary(scanned, secret_scan.PLAIN_KINDS)
+    docs, scanner = read_table(spark, data_dir, "documents"), secret_scan.SecretScanner(read_ranks())
+    return _span_summary(secret_scan.find_secrets(docs, scanner), secret_scan.PLAIN_KINDS)
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, plain or disguised."""
-    return _span_summary(personal_data.find_personal_data(read_table(spark, data_dir, "documents")), personal_data.KINDS)
+    docs = read_table(spark, data_dir, "documents")
+    return _span_summary(personal_data.find_personal_data(docs), personal_data.KINDS)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.llm.tasks import unused_name
 from tallyroll.operators.joins import lookup
 from tallyroll.operators.ranking import top_k
 from tallyroll.scratch import materialize
@@ -15,11 +16,13 @@ _LOTS = 1 << 53
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """A `left_semi` or `left_anti` join to a table of fixed-width keys that is cheap to count.
+    """A `left_semi` or `left_anti` join to one column of fixed-width keys that is cheap to count.
 
     Up to `broadcast_keys` keys are broadcast, and `rows` stay where they are. More keys are joined by a shuffle.
     """
-    return rows.join(F.broadcast(keys) if keys.count() <= broadcast_keys else keys, keys.columns, how)
+    (column,), key = keys.columns, unused_name()
+    keys = keys.toDF(key)
+    return rows.join(F.broadcast(keys) if keys.count() <= broadcast_keys else keys, F.col(column) == F.col(key), how)
 
 
 def one_per_id(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:

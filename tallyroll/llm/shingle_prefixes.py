@@ -36,11 +36,14 @@ def _packed_columns(fields: dict) -> str:
 
 
 def _pack(hashes: np.ndarray, buckets: int, fields: dict, *values: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket that the upper halves of `hashes` choose, with its share of each field's values."""
     targets = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     bounds = run_bounds(targets[order])
-    packed = (binary_array(some.astype(kind)[order], bounds).cast(pa.binary()) for some, kind in zip(values, fields.values()))
-    return pa.record_batch([targets[order[bounds[:-1]]].astype(np.int64), *packed], ["bucket", *fields])
+    packed = {"bucket": targets[order[bounds[:-1]]].astype(np.int64)}
+    for (name, kind), of_field in zip(fields.items(), values):
+        packed[name] = binary_array(of_field.astype(kind, copy=False)[order], bounds).cast(pa.binary())
+    return pa.record_batch(packed)
 
 
 def _unpack(table: pa.Table, fields: dict) -> list[np.ndarray]:
@@ -67,6 +70,44 @@ def _hot_shingles(docs: DataFrame, length: int) -> pa.Array:
     return hottest.sort_by([("count", "descending"), ("shingle", "ascending")])["shingle"].combine_chunks()
 
 
+def _by_shingle(chunk: pa.RecordBatch, length: int, hot: pa.Array, buckets: int) -> pa.RecordBatch:
+    """Hot shingles need no counting. They are named by their negative rank and spread by document."""
+    sets = shingle_sets(chunk["text"], length)
+    ids, sizes = (np.repeat(values, sets.sizes()) for values in (chunk["id"].to_numpy(), sets.sizes()))
+    ranks = pc.index_in(sets.columns.view(np.int64), hot).fill_null(-1).to_numpy()
+    names, hashes, salted = (sets.columns & _MOST).astype(np.int32), sets.columns, np.flatnonzero(ranks >= 0)
+    names[salted], hashes[salted] = -1 - ranks[salted], _scattered(ids[salted])
+    return _pack(hashes, buckets, _ENTRY, ids, sizes, names)
+
+
+def _by_document(bucket: pa.Table, buckets: int) -> pa.Table:
+    """Count the shingles of one bucket, and pass on the entries of those that occur twice or are hot."""
+    ids, sizes, names = _unpack(bucket, _ENTRY)
+    # Sorting names together with their places is several times faster than an argsort.
+    ordered = np.sort(names.astype(np.int64) << 32 | np.arange(len(names)))
+    bounds = run_bounds(ordered >> 32)
+    shared = np.flatnonzero((np.diff(bounds) > 1) | (ordered[bounds[:-1]] < 0))
+    counts, frequencies = bounds[shared + 1] - bounds[shared], np.zeros(len(names), np.int32)
+    frequencies[ordered[ranges(bounds[shared], counts)] & _MOST] = np.repeat(counts, counts)
+    ids, sizes, names, frequencies = (values[frequencies > 0] for values in (ids, sizes, names, frequencies))
+    frequencies[names < 0] = _MOST
+    origins = np.where(names < 0, 0, bucket["bucket"][0].as_py())
+    return pa.table(_pack(_scattered(ids), buckets, _COUNTED_ENTRY, ids, sizes, names, origins, frequencies))
+
+
+def _cut_prefixes(bucket: pa.Table, threshold: Fraction) -> pa.Table:
+    ids, sizes, names, origins, frequencies = _unpack(bucket, _COUNTED_ENTRY)
+    shingles = names.astype(np.int64) << 32 | origins
+    order = np.lexsort([shingles, frequencies, ids])
+    bounds = run_bounds(ids[order])
+    sizes = sizes[order[bounds[:-1]]].astype(np.int64)
+    own = sizes - np.diff(bounds)
+    spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
+    lengths = np.maximum(spare + 1 - own, 0)
+    chosen, sizes, own = order[ranges(bounds[:-1], lengths)], sizes.repeat(lengths), own.repeat(lengths)
+    return pa.table({"id": ids[chosen], "size": sizes, "own": own, "shingle": shingles[chosen]})
+
+
 def shared_prefixes(docs: DataFrame, entries: int, length: int, threshold: Fraction) -> DataFrame:
     """For rows of `id` and `text` with `entries` shingles in all: each prefix `shingle` that another may have too.
 
@@ -75,39 +116,10 @@ def shared_prefixes(docs: DataFrame, entries: int, length: int, threshold: Fract
     hot = Shared(docs.sparkSession, _hot_shingles(docs, length))
     buckets = max(shuffle_width(docs.sparkSession), -(-entries // _ENTRIES_PER_BUCKET))
 
-    def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Hot shingles need no counting. They are named by their negative rank and spread by document."""
-        for chunk in chunked(batches, "text"):
-            sets = shingle_sets(chunk["text"], length)
-            ids, sizes = (np.repeat(values, sets.sizes()) for values in (chunk["id"].to_numpy(), sets.sizes()))
-            ranks = pc.index_in(sets.columns.view(np.int64), hot.value).fill_null(-1).to_numpy()
-            names, hashes, salted = (sets.columns & _MOST).astype(np.int32), sets.columns, np.flatnonzero(ranks >= 0)
-            names[salted], hashes[salted] = -1 - ranks[salted], _scattered(ids[salted])
-            yield _pack(hashes, buckets, _ENTRY, ids, sizes, names)
-
-    def by_document(key: tuple[pa.Scalar], bucket: pa.Table) -> pa.Table:
-        ids, sizes, names = _unpack(bucket, _ENTRY)
-        ordered = np.sort(names.astype(np.int64) << 32 | np.arange(len(names)))
-        bounds = run_bounds(ordered >> 32)
-        kept = np.flatnonzero((np.diff(bounds) > 1) | (ordered[bounds[:-1]] < 0))
-        counts, frequencies = bounds[kept + 1] - bounds[kept], np.zeros(len(names), np.int32)
-        frequencies[ordered[ranges(bounds[kept], counts)] & _MOST] = np.repeat(counts, counts)
-        ids, sizes, names, frequencies = (values[frequencies > 0] for values in (ids, sizes, names, frequencies))
-        origins, frequencies[names < 0] = np.where(names < 0, 0, key[0].as_py()), _MOST
-        return pa.table(_pack(_scattered(ids), buckets, _COUNTED_ENTRY, ids, sizes, names, origins, frequencies))
-
-    def cut_prefixes(bucket: pa.Table) -> pa.Table:
-        ids, sizes, names, origins, frequencies = _unpack(bucket, _COUNTED_ENTRY)
-        shingles = names.astype(np.int64) << 32 | origins
-        order = np.lexsort([shingles, frequencies, ids])
-        bounds = run_bounds(ids[order])
-        sizes = sizes[order[bounds[:-1]]].astype(np.int64)
-        own = sizes - np.diff(bounds)
-        spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
-        lengths = np.maximum(spare + 1 - own, 0)
-        chosen = order[ranges(bounds[:-1], lengths)]
-        return pa.table({"id": ids[chosen], "size": sizes.repeat(lengths), "own": own.repeat(lengths), "shingle": shingles[chosen]})
-
-    shuffled = docs.mapInArrow(by_shingle, _packed_columns(_ENTRY))
-    counted = shuffled.groupBy("bucket").applyInArrow(by_document, _packed_columns(_COUNTED_ENTRY))
-    return materialize(counted.groupBy("bucket").applyInArrow(cut_prefixes, "id long, size long, own long, shingle long"))
+    def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_by_shingle(chunk, length, hot.value, buckets) for chunk in chunked(batches, "text"))
+
+    dealt = docs.mapInArrow(deal_out, _packed_columns(_ENTRY)).groupBy("bucket")
+    counted = dealt.applyInArrow(lambda bucket: _by_document(bucket, buckets), _packed_columns(_COUNTED_ENTRY))
+    columns = "id long, size long, own long, shingle long"
+    return materialize(counted.groupBy("bucket").applyInArrow(lambda bucket: _cut_prefixes(bucket, threshold), columns))

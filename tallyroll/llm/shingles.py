@@ -25,11 +25,33 @@ class Incidence(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
-    def transposed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct columns, the rows that have each of them, and the bounds between those."""
-        order = np.argsort(self.columns)
+    def transposed(self) -> "_Postings":
+        order, height = np.argsort(self.columns), len(self.bounds) - 1
         bounds = run_bounds(self.columns[order])
-        return self.columns[order[bounds[:-1]]], np.repeat(np.arange(len(self.bounds) - 1), self.sizes())[order], bounds
+        rows = np.repeat(np.arange(height), self.sizes())[order]
+        return _Postings(height, self.columns[order[bounds[:-1]]], bounds[:-1], np.diff(bounds), rows)
+
+
+class _Postings(NamedTuple):
+    """A block of `height` rows, column by column: each has `counts` of the `rows`, from `starts` on."""
+
+    height: int
+    columns: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    rows: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Postings":
+        return self._replace(columns=self.columns[chosen], starts=self.starts[chosen], counts=self.counts[chosen])
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each entry's column, and its row."""
+        return np.repeat(np.arange(len(self.counts)), self.counts), self.rows[ranges(self.starts, self.counts)]
+
+    def densified(self) -> np.ndarray:
+        slab = np.zeros((len(self.counts), self.height), np.float32)
+        slab[self.entries()] = 1
+        return slab
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Incidence:
@@ -60,26 +82,16 @@ def _slabs(costs: np.ndarray) -> Iterator[slice]:
 
 def overlaps(left: Incidence, right: Incidence) -> np.ndarray:
     """The product of one block with the transpose of another, accumulated over slabs of their common columns."""
-    shape = len(left.bounds) - 1, len(right.bounds) - 1
-    (left_columns, left_rows, left_bounds), (right_columns, right_rows, right_bounds) = left.transposed(), right.transposed()
-    _, in_left, in_right = np.intersect1d(left_columns, right_columns, assume_unique=True, return_indices=True)
-    left_starts, left_counts = left_bounds[in_left], np.diff(left_bounds)[in_left]
-    right_starts, right_counts = right_bounds[in_right], np.diff(right_bounds)[in_right]
-    pairs = left_counts * right_counts
-    is_dense = pairs > _DENSE_SHARE * shape[0] * shape[1]
+    ours, theirs = left.transposed(), right.transposed()
+    _, in_ours, in_theirs = np.intersect1d(ours.columns, theirs.columns, assume_unique=True, return_indices=True)
+    ours, theirs = ours.take(in_ours), theirs.take(in_theirs)
+    product, pairs = np.zeros((ours.height, theirs.height), np.int64), ours.counts * theirs.counts
+    is_dense = pairs > _DENSE_SHARE * product.size
     dense, sparse = np.flatnonzero(is_dense), np.flatnonzero(~is_dense)
-
-    def densified(height: int, rows: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        slab = np.zeros((len(starts), height), np.float32)
-        slab[np.repeat(np.arange(len(starts)), counts), rows[ranges(starts, counts)]] = 1
-        return slab
-
-    product = np.zeros(shape, np.int64)
-    for some in (dense[slab] for slab in _slabs(np.full(len(dense), max(shape)))):
-        left_slab = densified(shape[0], left_rows, left_starts[some], left_counts[some])
-        product += (left_slab.T @ densified(shape[1], right_rows, right_starts[some], right_counts[some])).astype(int)
-    for some in (sparse[slab] for slab in _slabs(pairs[sparse])):
-        of_entry = np.repeat(some, left_counts[some])
-        rows = np.repeat(left_rows[ranges(left_starts[some], left_counts[some])], right_counts[of_entry])
-        np.add.at(product.ravel(), rows * shape[1] + right_rows[ranges(right_starts[of_entry], right_counts[of_entry])], 1)
+    for slab in _slabs(np.full(len(dense), max(product.shape))):
+        product += (ours.take(dense[slab]).densified().T @ theirs.take(dense[slab]).densified()).astype(int)
+    for slab in _slabs(pairs[sparse]):
+        columns, our_rows = ours.take(sparse[slab]).entries()
+        partners, their_rows = theirs.take(sparse[slab][columns]).entries()
+        np.add.at(product.ravel(), our_rows[partners] * theirs.height + their_rows, 1)
     return product

@@ -21,18 +21,19 @@ from tallyroll.scratch import materialize
 
 _Finder = Callable[[Graph, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-_NODES = "dimensions int, shard long, node int, ids array<long>, vector array<double>, edges array<int>, is_entry boolean"
+_NODES = """dimensions int, shard long, node int,
+            ids array<long>, vector array<double>, edges array<int>, is_entry boolean"""
+_IS_USABLE = "id IS NOT NULL AND exists(vector, x -> x <> 0) AND forall(vector, x -> abs(x) < double('inf'))"
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str, group_rows: int) -> tuple[DataFrame, DataFrame]:
     """The rows that take part, each in a `group` of about `group_rows` of its length; and each length's `groups`."""
-    vectors = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    vectors = vectors.where(
-        "id IS NOT NULL AND exists(vector, x -> x <> 0) AND forall(vector, x -> abs(x) < double('inf'))"
-    )
-    vectors = materialize(vectors.groupBy("id").agg(F.max("vector").alias("vector")).withColumn("dimensions", F.size("vector")))
+    typed = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<double>")).toDF("id", "vector")
+    vectors = typed.where(_IS_USABLE).groupBy("id").agg(F.max("vector").alias("vector"))
+    vectors = materialize(vectors.withColumn("dimensions", F.size("vector")))
     groups = materialize(vectors.groupBy("dimensions").agg(F.expr(f"ceil(count(*) / {group_rows}) AS groups")))
-    return lookup(vectors, groups, "dimensions", spread_by=["id"]).withColumn("group", F.expr("pmod(xxhash64(id), groups)")), groups
+    counted = lookup(vectors, groups, "dimensions", spread_by=["id"])
+    return counted.withColumn("group", F.expr("pmod(xxhash64(id), groups)")), groups
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
@@ -63,7 +64,7 @@ def _nearest_rows(queries: pa.Table, nodes: pa.Table, find: _Finder, k: int) ->
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A table of graph nodes, which can be written and read back like any other.
+    """A table of graph nodes, which can be written and read back like any other, and how queries name their columns.
 
     In building and in searching alike, a row takes no part if its id is null, or if its vector is null, empty,
     zero or has a null or non-finite component. Of rows with the same id, the greatest vector counts. Vectors
@@ -71,6 +72,8 @@ class VectorIndex:
     """
 
     nodes: DataFrame
+    id_column: str = "vec_id"
+    vector_column: str = "embedding"
 
     @staticmethod
     def build(
@@ -104,15 +107,16 @@ class VectorIndex:
         vectors, _ = _usable(rows, id_column, vector_column, shard_rows)
         # A shard is few bytes but much work, so adaptive execution must not merge the tasks by their size.
         shards = vectors.repartition(4 * shuffle_width(rows.sparkSession), "dimensions", "group")
-        return VectorIndex(materialize(shards.groupBy("dimensions", "group").applyInArrow(index_shard, _NODES)))
+        nodes = materialize(shards.groupBy("dimensions", "group").applyInArrow(index_shard, _NODES))
+        return VectorIndex(nodes, id_column, vector_column)
 
-    def _ask(self, queries: DataFrame, columns: tuple[str, str], find: _Finder, k: int, block_rows: int) -> DataFrame:
+    def _ask(self, queries: DataFrame, find: _Finder, k: int, block_rows: int) -> DataFrame:
         def search_shard(some_queries: pa.Table, nodes: pa.Table) -> pa.Table:
             if not len(some_queries) or not len(nodes):
                 return pa.schema({"query_id": pa.int64(), "id": pa.int64(), "distance": pa.float64()}).empty_table()
             return _nearest_rows(some_queries, nodes, find, k)
 
-        queries, blocks = _usable(queries, *columns, block_rows)
+        queries, blocks = _usable(queries, self.id_column, self.vector_column, block_rows)
         shards = materialize(self.nodes.groupBy("dimensions").agg(F.max("shard").alias("last_shard")))
         asking = lookup(queries, shards, "dimensions", spread_by=["id"])
         asking = asking.selectExpr("dimensions", "explode(sequence(0L, last_shard)) AS shard", "group", "id", "vector")
@@ -121,27 +125,18 @@ class VectorIndex:
         keys, tasks = ("dimensions", "shard", "group"), shuffle_width(queries.sparkSession)
         asking, asked = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (asking, asked))
         found = asking.cogroup(asked).applyInArrow(search_shard, "query_id long, id long, distance double")
-        return top_k(found, ["distance", "id"], k, ["query_id"]).selectExpr("query_id", "position AS rank", "id", "distance")
+        nearest = top_k(found, ["distance", "id"], k, ["query_id"])
+        return nearest.selectExpr("query_id", "position AS rank", "id", "distance")
 
-    def search(
-        self,
-        queries: DataFrame,
-        k: int = 10,
-        id_column: str = "vec_id",
-        vector_column: str = "embedding",
-        beam: int = 96,
-        block_rows: int = 8192,
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, beam: int = 96, block_rows: int = 8192) -> DataFrame:
         """Each query's `k` nearest rows found, other than that of its own id: `query_id`, `rank`, `id`, `distance`.
 
         Distances are exact, in double precision, and ties go to the smaller id. A wider `beam` finds more.
         """
         width = max(beam, k + 1)
-        return self._ask(queries, (id_column, vector_column), lambda graph, targets: graph.search(targets, width), k, block_rows)
+        return self._ask(queries, lambda graph, targets: graph.search(targets, width), k, block_rows)
 
-    def recall(
-        self, queries: DataFrame, found: DataFrame, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding"
-    ) -> float:
+    def recall(self, queries: DataFrame, found: DataFrame, k: int = 10) -> float:
         """The share of the queries' true `k` nearest that `search` has `found`, by comparing them with every row."""
 
         def every_node(graph: Graph, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,6 +144,6 @@ class VectorIndex:
             bar = np.sort(gaps, axis=1)[:, : k + 1].max(axis=1, keepdims=True)
             return np.where(gaps <= bar, np.arange(len(graph.points)), NO_EDGE), gaps
 
-        exact = self._ask(queries, (id_column, vector_column), every_node, k, block_rows=512)
+        exact = self._ask(queries, every_node, k, block_rows=512)
         hits = exact.join(found.selectExpr("query_id", "id", "1 AS hit"), ["query_id", "id"], "left")
         return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]

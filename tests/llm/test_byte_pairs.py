@@ -46,7 +46,8 @@ def test_any_texts_encode_as_published_and_decode_to_themselves(codec, expected,
 
 
 def test_long_pieces_with_tied_merges_encode_as_published(codec, expected):
-    texts = ["a" * 5001, "=" * 999, "ab" * 2000, "\n" * 777, "0" * 1001, "".join(random.Random(1).choices("etaoin", k=5000))]
+    letters = "".join(random.Random(1).choices("etaoin", k=5000))
+    texts = ["a" * 5001, "=" * 999, "ab" * 2000, "\n" * 777, "0" * 1001, letters]
     assert codec.encode(pa.array(texts)).to_pylist() == [expected(text) for text in texts]
 
 

@@ -22,7 +22,8 @@ def brute_force(text: str, items: list[str]) -> tuple:
         width = min(len(item), 13)
         for start in range(len(item) - width + 1 if width >= 6 else 0):
             for at in range(len(words) - width + 1):
-                if sum(a != b for a, b in zip(item[start : start + width], words[at : at + width])) <= 2 * (width == 13):
+                changes = sum(a != b for a, b in zip(item[start : start + width], words[at : at + width]))
+                if changes <= 2 * (width == 13):
                     covered.update(range(at, at + width))
                     sources.add(item_id)
     return bool(covered), len(covered), min(covered, default=None), sorted(sources)
@@ -38,7 +39,8 @@ def test_overlaps_are_exactly_those_of_a_brute_force_search(spark, nothing_is_sm
         words = prose(100 + seed, draw.randint(0, 9)) + passage + prose(300 + seed, draw.randint(0, 9))
         texts.append(draw.choice([" ", ", ", "!!\n"]).join(words).upper())
     items = [" ".join(item) for item in items]
-    marked = Benchmark(table(spark, ITEMS, enumerate(items)), seeds_per_pass=seeds_per_pass).mark(documents(spark, texts))
+    benchmark = Benchmark(table(spark, ITEMS, enumerate(items)), seeds_per_pass=seeds_per_pass)
+    marked = benchmark.mark(documents(spark, texts))
     expected = [(doc_id, *brute_force(text, items)) for doc_id, text in enumerate(texts)]
     assert rows_of(marked.drop("text")) == expected
     assert 30 < sum(row[1] for row in expected) < 120
@@ -64,6 +66,7 @@ def test_the_query_finds_every_item_that_a_document_quotes_and_runs_no_python(sp
     marked.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
     flagged, items = by_id(marked, "is_contaminated"), sample_column("benchmark", "text", "sf0.01").values()
-    quoting = [key for key, text in sample_column("documents", "text", "sf0.01").items() if any(item in text for item in items)]
+    texts = sample_column("documents", "text", "sf0.01")
+    quoting = [key for key, text in texts.items() if any(item in text for item in items)]
     assert quoting and all(flagged[key] for key in quoting)
     assert sum(flagged.values()) <= 1.2 * len(quoting)

@@ -32,8 +32,9 @@ LAYOUTS = {
     "clutter within": f"""<article><header><h1>Title</h1></header><p>{ONE}</p><div class="ad">{CHATTER}</div>
         <div>Short</div><form><label>Mail</label></form><p hidden>Secret</p><p>{TWO}</p><ul>{LINKS}</ul></article>""",
     "title apart": f"<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{ONE}<p>Short<p>{TWO}</div></div><div>Imprint</div>",
-    "sections": f"<article><h1>Title</h1><section><p>{ONE}</section><section><h2>Short</h2><ul><li>{TWO}</ul></section>",
-    "teasers": f"<div>{STORY}</div><div><article><a href=x>Next</a> Read on</article><article>Other news</article></div>",
+    "sections": f"<article><h1>Title</h1><section><p>{ONE}</section><section><h2>Short</h2><ul><li>{TWO}</ul>",
+    "teasers": f"""<div>{STORY}</div>
+        <div><article><a href=x>Next</a> Read on</article><article>Other news</article></div>""",
     "site name": f"<div><h1>Site</h1></div><article>{STORY.replace('h1', 'h2')}<span class=ad>Buy</span></article>",
     "bare": STORY,
 }
@@ -92,8 +93,8 @@ def test_labels_overrule_the_built_in_beliefs(spark):
     pages = table(spark, schema(page_id=LONG, html=TEXT, wanted=TEXT), [*map(page, range(30)), (30, None, None)])
     untrained = fit_content_model(pages.limit(0))
     trained = fit_content_model(pages.where("page_id >= 10"), label_column="wanted", prior_pages=0.1)
-    right = [extract_main_text(pages.where("page_id < 10"), model).where("text = wanted").count() for model in (untrained, trained)]
-    assert right == [0, 10]
+    results = (extract_main_text(pages.where("page_id < 10"), model) for model in (untrained, trained))
+    assert [result.where("text = wanted").count() for result in results] == [0, 10]
 
 
 def test_the_query_gives_the_article_of_every_page(spark):

@@ -44,7 +44,8 @@ def tangled_texts() -> list[str | None]:
     lists += [long[start : start + 60] for start in range(0, 340, 7)]
     lists += [passage + prose(100 + seed, draw.randint(5, 50)) for seed in range(50)]
     lists += [prose(4, length) for length in (7, 8, 10, 13, 34, 44, 45)]
-    texts = [*map(" ".join, lists), None, "", " \n", "One two", "one\ttwo ", "one two one", "É", "é", "a " * 9, "a " * 5]
+    texts = [None, "", " \n", "One two", "one\ttwo ", "one two one", "É", "é", "a " * 9, "a " * 5]
+    texts += map(" ".join, lists)
     draw.shuffle(texts)
     return texts
 
@@ -82,8 +83,8 @@ def test_a_large_group_of_near_copies_needs_no_tile_off_the_diagonal(spark, monk
 
 def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark):
     long = prose(5, 300_000)
-    rows = [(None, "a b"), (None, "a b"), (-4, "a b"), (-4, "a b"), (2, "A B"), (3, None), (3, "c"), (5, None), (6, None)]
-    rows += [(8, " ".join(long)), (9, " ".join(long[:280_000])), (10, " ".join(long[:200_000]))]
+    rows = [(None, "a b"), (None, "a b"), (-4, "a b"), (-4, "a b"), (2, "A B"), (3, None), (3, "c"), (5, None)]
+    rows += [(6, None), (8, " ".join(long)), (9, " ".join(long[:280_000])), (10, " ".join(long[:200_000]))]
     docs = table(spark, DOCUMENTS, rows).withColumns({name: F.lit(7) for name in ("id", "component_id", "row")})
     kept = JaccardJoin().keep_one_per_group(materialize(docs))
     assert kept.columns == docs.columns

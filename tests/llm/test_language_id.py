@@ -5,7 +5,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tallyroll.llm import queries
 from tallyroll.llm.language_id import codewords, fit_languages, identify_languages
@@ -29,7 +28,8 @@ def predicted(model, *texts: str, min_lead: float = 0.1) -> list[tuple]:
 
 
 def test_held_out_documents_get_their_language(spark):
-    found, labels = queries.predicted_languages(spark, sample_folder("sf0.01")).toPandas(), sample_column("documents", "lang", "sf0.01")
+    found = queries.predicted_languages(spark, sample_folder("sf0.01")).toPandas()
+    labels = sample_column("documents", "lang", "sf0.01")
     held_out = found[found.held_out]
     assert len(found) == len(labels) and 0.15 < len(held_out) / len(found) < 0.25
     assert (held_out.lang_pred == held_out.doc_id.map(labels)).mean() >= 0.98
@@ -66,7 +66,7 @@ def test_a_model_without_examples_determines_nothing(spark):
 
 
 def test_the_sample_is_bounded_even_and_independent_of_partitioning(spark):
-    rows = spark.range(3000).select(F.expr("string(id % 1500) AS text"), F.expr("IF(id % 1500 < 4, 'rare', 'hot') AS lang"))
+    rows = spark.range(3000).selectExpr("string(id % 1500) AS text", "IF(id % 1500 < 4, 'rare', 'hot') AS lang")
     drawn = rows_of(bounded_sample(rows, 20, "text", ["lang"]))
     assert [lang for _, lang in drawn].count("hot") == 10 and len(set(drawn)) == len(drawn) == 14
     assert rows_of(bounded_sample(rows.repartition(7), 20, "text", ["lang"])) == drawn

@@ -66,7 +66,8 @@ def test_gradients_equal_finite_differences(model, tokens, name):
     rows, gradient = model.gradients(model.windows(*whole(tokens))[0])[name]
     direction, before = np.random.default_rng(3).normal(size=model[name].shape), token_logs(model, tokens).sum()
     model[name][:] += 1e-7 * direction
-    assert (before - token_logs(model, tokens).sum()) / 1e-7 == pytest.approx((gradient * direction[rows]).sum(), rel=1e-3)
+    slope = (before - token_logs(model, tokens).sum()) / 1e-7
+    assert slope == pytest.approx((gradient * direction[rows]).sum(), rel=1e-3)
 
 
 def test_training_learns_what_only_attention_can_see():
@@ -112,7 +113,8 @@ def test_held_out_text_teaches_nothing_and_word_order_is_learned(spark, ranks):
 
     def probe_scores(held_out_text: str) -> list[float]:
         docs = documents(spark, [*probes, held_out_text, *[sentence * 300] * 20]).coalesce(1)
-        return [score for _, score in rows_of(score_documents(docs, ranks, F.expr("doc_id < 3")), "doc_id", "score")[:2]]
+        scored = score_documents(docs, ranks, F.expr("doc_id < 3"))
+        return [score for _, score in rows_of(scored, "doc_id", "score")[:2]]
 
     forwards, backwards = probe_scores("")
     assert forwards > backwards + 10

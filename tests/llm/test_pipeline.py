@@ -38,7 +38,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_every_column(spark, folder):
         kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
         removed[name], docs = [key for (key,) in rows_of(docs.select("doc_id").exceptAll(kept.select("doc_id")))], kept
-    assert removed == {"language_id": [101, 103], "jaccard_join": [0, 105, 107], "decontamination": [109], "secret_scan": []}
+    assert [*removed.values()] == [[101, 103], [0, 105, 107], [109], []]
     assert set(rows_of(docs, *clashing)) == {("kept",) * len(clashing)}
     assert docs.where("n_chars <> length(text)").isEmpty()
 

@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-import string
+from string import ascii_letters, ascii_lowercase, digits
 
 import pytest
 from hypothesis import given, settings
@@ -45,9 +45,7 @@ def test_plain_spans_are_those_of_the_patterns(scanner, text):
     assert [span[:3] for span in scanner.find(text) if span.is_plain] == plain_matches(text)
 
 
-@pytest.mark.parametrize(
-    "alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits, string.ascii_letters]
-)
+@pytest.mark.parametrize("alphabet", [ascii_letters + digits + "+/", ascii_lowercase + digits, ascii_letters])
 @pytest.mark.parametrize("length", [24, 40])
 def test_nearly_all_random_strings_are_found(scanner, alphabet, length):
     keys = ["".join(random.Random(seed).choices(alphabet, k=length)) for seed in range(200)]
@@ -73,7 +71,7 @@ def test_words_identifiers_and_known_digests_are_left_alone(scanner, harmless):
 
 
 def test_a_very_long_random_string_is_one_span(scanner):
-    key = "".join(random.Random(0).choices(string.ascii_letters, k=300_000))
+    key = "".join(random.Random(0).choices(ascii_letters, k=300_000))
     assert scanner.find(key) == [("random", 0, len(key), False)]
 
 

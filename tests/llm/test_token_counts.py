@@ -28,8 +28,8 @@ AS_UNIGRAM = field(2, b"\x18\x01")
 
 def model_file(scores: dict[str, float]) -> bytes:
     unknown = field(1, field(1, b"<unk>") + b"\x18\x02")
-    pieces = (field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score)) for piece, score in scores.items())
-    return unknown + b"".join(pieces) + AS_UNIGRAM
+    pieces = (field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) for piece, score in scores.items())
+    return unknown + b"".join(field(1, piece) for piece in pieces) + AS_UNIGRAM
 
 
 # Many paths through these pieces tie in score but differ in length.
@@ -54,5 +54,6 @@ def test_the_query_counts_whole_documents_as_a_double_precision_encoder_does(spa
     model = SentencePieceProcessor(model_proto=read_file(SCORED_PIECES, tokenizer_folder))
     pieces = [(model.id_to_piece(number), model.get_score(number)) for number in range(len(model))]
     encoder = Tokenizer(Unigram(pieces, model.unk_id(), byte_fallback=True))
-    expected = {key: len(encoder.encode(model.normalize(text))) for key, text in sample_column("documents", "text").items()}
+    texts = sample_column("documents", "text")
+    expected = {key: len(encoder.encode(model.normalize(text))) for key, text in texts.items()}
     assert by_id(queries.unigram_token_counts(spark, sample_folder("sf0.001")), "n_tokens") == expected

@@ -48,7 +48,8 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [1.0, 2.0]), (-3, [1.0, -2.0]), (9, [1.0, 0.0]), (9, [0.5, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     other_length = [(30, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
-    rows = spark.createDataFrame([*usable, *enumerate(unusable, 20), *other_length], "vec_id long, embedding array<float>")
+    content = [*usable, *enumerate(unusable, 20), *other_length]
+    rows = spark.createDataFrame(content, "vec_id long, embedding array<float>")
     rows = rows.selectExpr("*", "'x' AS id", "'y' AS vector", "'z' AS shard")
     found = VectorIndex.build(rows).search(rows.where("vec_id = 0 OR vec_id >= 20"))
     assert rows_of(found) == [(0, 1, 9, 0.0), (0, 2, -3, 2.0), (0, 3, 7, 2.0)]
