@@ -6,63 +6,17 @@ A member's effect is the mean of what the category effects leave unexplained. Su
 linear equation per category, however many members there are.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions.literals import array_of
 from tallyroll.models.profiles import PRICED
 from tallyroll.operators.joins import lookup
 from tallyroll.operators.sizing import sized
 from tallyroll.scratch import materialize
 
-_MOST_CATEGORIES_SOLVED_DIRECTLY = 512
 _PRECISION = 1e-12
 
 
-def _equations(cells: DataFrame, categories: list[str]) -> np.ndarray:
-    """One row per category: its equation's coefficients, its right-hand side and its number of expenses."""
-    size = len(categories)
-
-    def add_up(batches):
-        import pyarrow.compute as pc
-
-        sums = np.zeros((size, size + 2))
-        for batch in batches:
-            members = batch.column("cells")
-            category, *figures = members.flatten().flatten()
-            rows = np.repeat(np.arange(len(members)), members.value_lengths().to_numpy())
-            counts, logs = np.zeros((2, len(members), size))
-            at = rows, pc.index_in(category, pa.array(categories, category.type)).to_numpy()
-            counts[at], logs[at] = (figure.to_numpy() for figure in figures)
-            weights = counts / counts.sum(axis=1, keepdims=True)
-            sums[:, :size] += np.diag(counts.sum(axis=0)) - weights.T @ counts
-            sums[:, size] += logs.sum(axis=0) - weights.T @ logs.sum(axis=1)
-            sums[:, size + 1] += counts.sum(axis=0)
-        row, column = np.nonzero(sums)
-        yield pa.record_batch([row, column, sums[row, column]], names=["row", "column", "value"])
-
-    per_member = cells.groupBy("member_id").agg(F.expr("collect_list(struct(category, n, log_sum)) AS cells"))
-    shares = per_member.select("cells").mapInArrow(add_up, "row long, column long, value double")
-    equations = np.zeros((size, size + 2))
-    for row, column, value in shares.groupBy("row", "column").sum("value").collect():
-        equations[row, column] = value
-    return equations
-
-
-def _effects_directly(cells: DataFrame, categories: list[str]) -> DataFrame:
-    """Add each cell's category `effect`, from a system small enough to solve in memory."""
-    equations = _equations(cells, categories)
-    scale = equations[:, -1] ** -0.5
-    # Effects can be shifted between members and categories without changing the fit. Those directions are left at 0.
-    strengths, directions = np.linalg.eigh(equations[:, :-2] * np.outer(scale, scale))
-    strengths, directions = strengths[strengths > _PRECISION], directions[:, strengths > _PRECISION]
-    effects = scale * (directions @ (directions.T @ (scale * equations[:, -2]) / strengths))
-    by_category = F.map_from_arrays(array_of(categories, "string"), array_of(effects.tolist(), "double"))
-    return cells.withColumn("effect", by_category[F.col("category")])
-
-
 def _net_of_members(cells: DataFrame, value: str) -> DataFrame:
     """Per category, the number of expenses and the sum of a per-cell `value` less each member's own mean of it."""
     means = cells.groupBy("member_id").agg(F.expr(f"sum({value}) / sum(n) AS mean"))
@@ -70,15 +24,15 @@ def _net_of_members(cells: DataFrame, value: str) -> DataFrame:
     return centred.agg(F.expr("sum(n) AS weight"), F.expr(f"sum({value} - n * mean) AS net"))
 
 
-def _effects_iteratively(cells: DataFrame) -> DataFrame:
-    """Add each cell's category `effect`, by conjugate gradients with every vector kept as a table."""
+def _category_effects(cells: DataFrame, most_steps: int) -> DataFrame:
+    """Each category's `effect`, by conjugate gradients with every vector kept as a table."""
     state = _net_of_members(cells, "log_sum")
     state = materialize(state.selectExpr("category", "weight", "0D AS effect", "net AS residual", "0D AS direction"))
     previous = None
-    while True:
+    for _ in range(most_steps + 1):
         error, expenses = state.selectExpr("sum(residual * residual / weight)", "sum(weight)").first()
-        if error <= _PRECISION**2 * expenses:
-            return lookup(cells, state.select("category", "effect"), "category")
+        if expenses is None or error <= _PRECISION**2 * expenses:
+            return state.select("category", "effect")
         kept = error / previous if previous else 0.0
         state = state.withColumn("direction", F.expr("residual / weight") + kept * F.col("direction"))
         along = lookup(cells, state.select("category", "direction"), "category")
@@ -89,18 +43,15 @@ def _effects_iteratively(cells: DataFrame) -> DataFrame:
             "residual": F.col("residual") - step * F.col("net"),
         }
         state, previous = state.withColumns(moved).drop("net"), error
+    raise ArithmeticError(f"The category effects did not converge in {most_steps} steps")
 
 
-def score_expenses(expenses: DataFrame, solve_directly_up_to: int = _MOST_CATEGORIES_SOLVED_DIRECTLY) -> DataFrame:
+def score_expenses(expenses: DataFrame, most_steps: int = 500) -> DataFrame:
     """Every positive, categorised expense with its `expected_amount`, and as `score` how many times that it is."""
     priced = expenses.where(PRICED).select("doc_code", "member_id", "category", "amount")
     cell = ["member_id", "category"]
     cells = materialize(priced.groupBy(*cell).agg(F.expr("count(*) AS n"), F.expr("sum(ln(amount)) AS log_sum")))
-
-    categories = sorted(row.category for row in cells.select("category").distinct().take(solve_directly_up_to + 1))
-    are_few = len(categories) <= solve_directly_up_to
-    cells = _effects_directly(cells, categories) if are_few else _effects_iteratively(cells)
-
+    cells = lookup(cells, _category_effects(cells, most_steps), "category")
     levels = cells.groupBy("member_id").agg(F.expr("sum(log_sum - n * effect) / sum(n) AS level"))
     expected = lookup(cells, sized(levels), "member_id").selectExpr(*cell, "exp(level + effect) AS expected_amount")
     scored = lookup(priced, materialize(expected), cell, spread_by=["doc_code"])

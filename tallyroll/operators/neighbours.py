@@ -1,6 +1,6 @@
 """Nearest neighbours by cosine, with a guaranteed tolerance and without comparing all pairs.
 
-Points are split around randomly chosen pivot points, again and again, until every cell is small. Each point
+Points are split around randomly chosen pivot points, and the cells again until all are small. Each point
 first looks for neighbours in its own cell. It then visits only those other cells which geometry cannot
 rule out as holding a point that is better, by more than the tolerance, than the ones it has. No candidate
 is left out for any other reason. The denser the data, the fewer points have to leave their cell at all.
@@ -129,10 +129,11 @@ class _Tree:
 def _build_tree(points: DataFrame, k: int, cell_size: int) -> _Tree:
     settled, splits = [], []
     sizes = sized(points.groupBy("cell").agg(F.expr("count(*) AS size")))
-    while not sizes.where(f"size > {cell_size}").isEmpty():
+    is_split = f"(size > {cell_size} OR cell = '')"
+    while not splits or not sizes.where(is_split).isEmpty():
         points, depth = lookup(points, sizes, "cell", spread_by=["id"]), len(splits)
-        settled.append(points.where(f"size <= {cell_size}").select(*_POINT, "cell"))
-        crowded = points.where(f"size > {cell_size}")
+        settled.append(points.where(f"NOT {is_split}").select(*_POINT, "cell"))
+        crowded = points.where(is_split)
         pivots = sized(
             top_k(crowded, [F.xxhash64("id", F.lit(depth)), "id"], max(_MOST_PIVOTS, k + 2), ["cell"])
             .where(f"position <= greatest({k + 2}, 4 * size / {cell_size})")
@@ -171,12 +172,10 @@ def nearest_neighbours(vectors: DataFrame, k: int, tolerance: float = 0.0, cell_
     )
     tree = _build_tree(points, k, cell_size)
     columns = f"{_POINT_TYPES}, cell string, peers array<long>, similarities array<double>"
-    found = _meet(tree.points, tree.points, _search, columns, k)
-    if tree.splits:
-        found = materialize(found)
-        bar = f"greatest(bar, array_min(similarities) + {float(tolerance)}D) AS bar"
-        unsure = found.selectExpr("id", "indices", "values", bar, "cell AS home", "'' AS cell")
-        unsure = unsure.where(f"array_min(similarities) + {float(tolerance)}D < 1 - 1E-12")
-        found = found.union(_meet(_descend(unsure, tree.splits, cell_size), tree.points, _search, columns, k))
+    found = materialize(_meet(tree.points, tree.points, _search, columns, k))
+    bar = f"greatest(bar, array_min(similarities) + {float(tolerance)}D) AS bar"
+    unsure = found.selectExpr("id", "indices", "values", bar, "cell AS home", "'' AS cell")
+    unsure = unsure.where(f"array_min(similarities) + {float(tolerance)}D < 1 - 1E-12")
+    found = found.union(_meet(_descend(unsure, tree.splits, cell_size), tree.points, _search, columns, k))
     pairs = found.selectExpr("id", "inline(arrays_zip(peers, similarities)) AS (peer, similarity)")
     return top_k(pairs.where("similarity > -2"), [F.desc("similarity"), "peer"], k, ["id"])

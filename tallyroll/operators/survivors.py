@@ -9,9 +9,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MANY_COPIES = 100
-_MOST_KEYS_THINNED = 1000
-
 
 def _survivors(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]
@@ -29,17 +26,3 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by the `order` columns, in which null comes first."""
     return _survivors(rows, key, order, F.max)
-
-
-def thin_out_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows with the largest groups of copies cut down to one, ahead of costly work on each row.
-
-    Rows equal in `key` must be copies. Only keys are shuffled to find those groups, so wide rows stay where
-    they are read. All other copies remain, for the caller to drop once its rows are narrow.
-    """
-    key_hash = F.xxhash64(*key)
-    crowded = rows.groupBy(key_hash.alias("key_hash")).count().where(f"count > {_MANY_COPIES}")
-    hashes = [row.key_hash for row in crowded.orderBy(F.desc("count")).take(_MOST_KEYS_THINNED)]
-    if not hashes:
-        return rows
-    return rows.where(~key_hash.isin(hashes)).union(rows.where(key_hash.isin(hashes)).distinct())

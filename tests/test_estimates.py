@@ -11,8 +11,7 @@ from tallyroll.models.forecast import forecast_months
 from tallyroll.models.imputation import CategoryModel
 from tallyroll.models.profiles import Profiles, cluster_profiles, similar_members
 from tallyroll.models.usual_prices import score_expenses
-from tallyroll.operators.neighbours import CELL_SIZE
-from tallyroll.queries import models, requests
+from tallyroll.queries import models, reports, requests
 from tallyroll.reports import sketches
 from tallyroll.reports.scope import Scope
 from tallyroll.schemas import EXPENSES, MEMBERS
@@ -59,10 +58,21 @@ def test_quantiles_are_actual_amounts_near_their_rank(spark):
     assert all(abs(amount - count * percentile // 100) <= 0.001 * count for _, percentile, _, amount in found[5:])
 
 
+def test_the_quantiles_of_every_category_have_the_rank_that_they_claim(spark, folder):
+    known = "SELECT category, list(amount) FROM expenses SEMI JOIN members USING (member_id)"
+    amounts = dict(connect(folder).sql(f"{known} WHERE category || amount NOTNULL GROUP BY ALL").fetchall())
+    found = rows_of(reports.approx_amount_quantiles(spark, folder))
+    assert len(found) == 5 * len(amounts)
+    for category, percentile, count, amount in found:
+        values = np.array(amounts[category])
+        assert count == len(values) and amount in values
+        assert (values < amount).mean() - 0.002 <= percentile / 100 <= (values <= amount).mean() + 0.002
+
+
 def test_frequent_amounts_keep_their_bounds(spark, folder):
     pairs = "SELECT category, amount FROM expenses WHERE category || amount NOTNULL"
     exact = Counter(connect(folder).sql(pairs).fetchall())
-    frequent = sketches.frequent_amounts(read_input(spark, folder, "expenses").repartition(3))
+    frequent = reports.approx_frequent_amounts(spark, folder)
     found, size = {row[:2]: row[2] for row in rows_of(frequent)}, exact.total()
     assert {pair for pair, count in exact.items() if count >= 0.001 * size} <= set(found)
     assert all(exact[pair] >= 0.0007 * size for pair in found)
@@ -84,11 +94,14 @@ def profiles_of(folder: str) -> pd.DataFrame:
     return totals.div(totals.sum(axis=1), axis=0)
 
 
-@pytest.mark.parametrize("cell_size", [1024, CELL_SIZE])
-def test_similar_members_are_close_to_an_exhaustive_search(spark, cell_size):
+@pytest.mark.parametrize("small_cells", [False, True])
+def test_similar_members_are_close_to_an_exhaustive_search(spark, small_cells):
     folder = sample_folder("sf0.1")
     profiles = profiles_of(folder)
-    found = similar_members(Profiles.of(read_input(spark, folder, "expenses")), cell_size=cell_size).toPandas()
+    if small_cells:
+        found = similar_members(Profiles.of(read_input(spark, folder, "expenses")), cell_size=128).toPandas()
+    else:
+        found = models.similar_members(spark, folder).toPandas()
     unit = profiles.to_numpy() / np.linalg.norm(profiles, axis=1, keepdims=True)
     cosines = unit @ unit.T - 3 * np.eye(len(unit))
     member, peer = profiles.index.get_indexer(found.member_id), profiles.index.get_indexer(found.peer_id)
@@ -121,6 +134,12 @@ def test_clusters_are_tight_and_their_means_are_written(spark, folder, tmp_path)
     np.testing.assert_allclose(written[means.columns], means, atol=1e-12)
 
 
+def test_the_cluster_query_places_every_profile_tightly(spark, sample):
+    profiles, found = profiles_of(sample), models.spending_profile_clusters(spark, sample).toPandas()
+    assert sorted(found.member_id) == sorted(profiles.index) and found.cluster_id.nunique() == 8
+    assert (found.distance**2).sum() <= 1.3 * min(plain_k_means_cost(profiles.to_numpy(), seed) for seed in range(20))
+
+
 def assert_is_least_squares_fit(scored: pd.DataFrame) -> None:
     design = pd.get_dummies(scored[["member_id", "category"]].astype(str)).to_numpy(float)
     amounts = scored.amount.to_numpy(float)
@@ -137,13 +156,15 @@ def test_expected_amounts_are_the_least_squares_fit(spark, odd_folder):
         assert_is_least_squares_fit(scored)
 
 
-@pytest.mark.parametrize("solve_directly_up_to", [0, 100])
-def test_both_solvers_fit_members_who_share_no_category(spark, solve_directly_up_to):
+def test_members_who_share_no_category_are_fitted_and_a_fit_that_stalls_is_refused(spark):
     cells = [(1, 10, "a"), (1, 40, "a"), (1, 7, "b"), (2, 90, "a"), (2, 3, "b"), (2, 55, "c")]
     cells += [(3, 8, "alone"), (3, 2, "alone")]
     rows = [(str(code), member, "2024-01-01", *spent) for code, (member, *spent) in enumerate(cells)]
-    scored = score_expenses(materialize(table(spark, EXPENSES, rows)), solve_directly_up_to)
-    assert_is_least_squares_fit(scored.toPandas())
+    expenses = materialize(table(spark, EXPENSES, rows))
+    assert_is_least_squares_fit(score_expenses(expenses).toPandas())
+    assert score_expenses(expenses.where("amount < 0")).isEmpty()
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        score_expenses(expenses, most_steps=1)
 
 
 def test_guessed_categories_beat_the_commonest_on_later_expenses(spark, sample):
