@@ -68,17 +68,16 @@ class Folder:
         self._fs.cancelDeleteOnExit(self._root)
 
 
-def files_fit(table: DataFrame, most_files: int, most_bytes: int) -> bool:
-    """Whether `table` is read from files, and from no more than so many with so many bytes together."""
-    # DataFrame.inputFiles() would fetch each of a large table's million names from the JVM, one call apiece.
-    uris = table._jdf.inputFiles()
-    if not 0 < len(uris) <= most_files:
-        return False
-    jvm, settings = table.sparkSession._jvm, table.sparkSession._jsc.hadoopConfiguration()
-    path_class, uri_class = getattr(jvm, "org.apache.hadoop.fs.Path"), getattr(jvm, "java.net.URI")
-    for uri in uris:
-        path = path_class(uri_class(uri))
-        most_bytes -= path.getFileSystem(settings).getFileStatus(path).getLen()
-        if most_bytes < 0:
-            return False
-    return True
+def input_bytes(table: DataFrame) -> int | None:
+    """The size of the files that `table` is read from, or None if any of its rows come from elsewhere.
+
+    Spark has listed them already, so this asks no file system and takes no longer for a million files.
+    """
+    sources, sizes = table._jdf.queryExecution().analyzed().collectLeaves(), []
+    for source in map(sources.apply, range(sources.size())):
+        kind = source.nodeName()
+        if kind == "LogicalRelation":
+            sizes.append(source.relation().sizeInBytes())
+        elif kind != "OneRowRelation":
+            return None
+    return sum(sizes)

@@ -5,12 +5,13 @@ salted, so that no task gets all the rows of one key. The choice is not left to
 into an unsalted shuffle while the query runs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.operators.sizing import is_small, shuffle_width
+from tallyroll.scratch import materialize
 
 Keys = str | Sequence[str]
 
@@ -22,14 +23,16 @@ _PIECES_PER_TASK = 4
 class _Salt:
     """A further join key that splits the hot keys of one side, and for which the other side is repeated."""
 
-    def __init__(self, name: str, side: DataFrame, keys: Sequence[str]):
+    def __init__(self, name: str, side: DataFrame, keys: Sequence[str], weight: str = "1"):
+        """`side` may also be an aggregate of that side, whose column `weight` counts its rows."""
         self.name = name
         self._keys = keys
         pieces = _PIECES_PER_TASK * shuffle_width(side.sparkSession)
-        counts = side.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+        counts = side.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(F.expr(f"sum({weight}) AS count"))
         filled = F.ceil(F.try_divide(F.col("count").cast("double") * pieces, counts.agg(F.sum("count")).scalar()))
         # Fewer than `pieces` keys can fill more than one piece, however large the side is.
-        self._hot_keys = F.broadcast(counts.select("_key_hash", filled.alias("_pieces")).where("_pieces > 1"))
+        hot_keys = counts.select("_key_hash", filled.alias("_pieces")).where("_pieces > 1")
+        self._hot_keys = F.broadcast(materialize(hot_keys))
 
     def _add(self, side: DataFrame, salt: str) -> DataFrame:
         marked = side.withColumn("_key_hash", F.xxhash64(*self._keys)).join(self._hot_keys, "_key_hash", "left")
@@ -50,15 +53,21 @@ def _aligned(rows: DataFrame, table: DataFrame, on: Keys) -> tuple[DataFrame, li
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    fits: Callable[[DataFrame], bool] = is_small,
 ) -> DataFrame:
     """Equi-join `rows`, in which a key may be hot, to a `table` that has only a few rows per key.
 
-    `spread_by` names columns of `rows` that tell the rows of one key apart; by default all are used.
+    `spread_by` names columns of `rows` that tell the rows of one key apart; by default all are used. `fits` is
+    the check that `table` must pass to be broadcast.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
-    if is_small(table):
+    if fits(table):
         return rows.join(F.broadcast(table), on if isinstance(on, str) else list(on), how)
     table, keys = _aligned(rows, table, on)
     salt = _Salt("_salt", rows, keys)
@@ -66,12 +75,18 @@ def lookup(
     return salted.join(salt.repeat(table), [*keys, salt.name], how).drop(salt.name)
 
 
-def join_many(rows: DataFrame, others: DataFrame, on: str, spread_by: Sequence[str] = ()) -> DataFrame:
-    """An inner equi-join in which a key may be hot on either side, or on both."""
+def join_many(
+    rows: DataFrame, others: DataFrame, on: str, spread_by: Sequence[str] = (), row_counts: DataFrame | None = None
+) -> DataFrame:
+    """An inner equi-join in which a key may be hot on either side, or on both.
+
+    An aggregate of `rows` with the key and a `row_count` saves the pass over them that finds their hot keys.
+    """
     if is_small(others):
         return rows.join(F.broadcast(others), on)
     others, keys = _aligned(rows, others, on)
-    own, their = _Salt("_own_salt", rows, keys), _Salt("_their_salt", others, keys)
+    own = _Salt("_own_salt", rows, keys) if row_counts is None else _Salt("_own_salt", row_counts, keys, "row_count")
+    their = _Salt("_their_salt", others, keys)
     left = their.repeat(own.split(rows, spread_by or rows.columns))
     right = own.repeat(their.split(others, others.columns))
     return left.join(right, [on, own.name, their.name]).drop(own.name, their.name)

@@ -42,12 +42,16 @@ def number_by_ranges(rows: DataFrame, order: Order, within: Sequence[str] = ())
     return numbered.join(sized(offsets), "_slice").select(*rows.columns, position)
 
 
-def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Order, within: Sequence[str] = (), row_counts: DataFrame | None = None
+) -> DataFrame:
     """Add `position`, counting from 1 in each group, for groups of any size.
 
-    The groups are counted first. If none would fill half a task, a window numbers them in a single shuffle.
+    The groups are counted first, from an aggregate of `rows` with a `row_count` if there is one. If no group
+    would fill half a task, a window numbers them in a single shuffle.
     """
-    sizes = rows.groupBy(*within).count()
+    counted = rows.withColumn("row_count", F.lit(1)) if row_counts is None else row_counts
+    sizes = counted.groupBy(*within).agg(F.expr("sum(row_count) AS count"))
     largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
     if largest > max(_SMALL_GROUP, total / (2 * shuffle_width(rows.sparkSession))):
         return number_by_ranges(rows, order, within)

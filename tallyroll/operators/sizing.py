@@ -4,10 +4,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyroll.files import files_fit
+from tallyroll.files import input_bytes
 from tallyroll.scratch import materialize
 
-_MOST_FILES_WHEN_SMALL = 1000
+_BYTES_PER_VALUE = 8
 _MOST_TASKS_WHEN_SMALL = 32
 
 
@@ -27,10 +27,17 @@ def shuffle_width(spark: SparkSession) -> int:
 def is_small(table: DataFrame) -> bool:
     """Whether all the files behind `table` together are within Spark's broadcast limit.
 
-    That bounds `table` if it is a stored table, or filters or aggregates one. What does not come from
-    files has no known size and never counts as small.
+    That bounds `table` if it is a stored table, or filters or aggregates one, but not if it multiplies rows: see
+    `has_few_rows`. What does not come from files has no known size and never counts as small.
     """
-    return files_fit(table, _MOST_FILES_WHEN_SMALL, broadcast_limit(table.sparkSession))
+    size = input_bytes(table)
+    return size is not None and size <= broadcast_limit(table.sparkSession)
+
+
+def has_few_rows(table: DataFrame) -> bool:
+    """Whether `table` is small even as counted, for one whose rows were multiplied and may compress to nothing."""
+    row_bytes = _BYTES_PER_VALUE * len(table.columns)
+    return is_small(table) and table.count() * row_bytes <= broadcast_limit(table.sparkSession)
 
 
 def sized(result: DataFrame) -> DataFrame:

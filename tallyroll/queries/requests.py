@@ -13,8 +13,8 @@ from tallyroll.scratch import materialize, scratch_folder
 from tallyroll.sources.tables import input_location, read_input
 
 
-def _selections(spark: SparkSession, data_dir: str) -> Selections:
-    return Selections(everything(spark, data_dir), read_input(spark, data_dir, "report_requests"))
+def _selections(spark: SparkSession, data_dir: str, *grain: str) -> Selections:
+    return Selections(everything(spark, data_dir), read_input(spark, data_dir, "report_requests"), grain=grain)
 
 
 def _locations(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
@@ -29,7 +29,8 @@ def party_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expense_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All expenses of each request's chosen members, newest first."""
-    return newest_first(_selections(spark, data_dir).rows(), ["request_id"])
+    selections = _selections(spark, data_dir)
+    return newest_first(selections.rows(), ["request_id"], selections.spending())
 
 
 def outlier_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def outlier_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pie of categories of each member that a request chooses, over the request's period."""
-    return category_slices(_selections(spark, data_dir).spending("category"), ["request_id"])
+    return category_slices(_selections(spark, data_dir, "category").spending(), ["request_id"])
 
 
 def request_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,12 @@ def spending(expenses: DataFrame, *grain: str) -> DataFrame:
     return _figures(expenses, "member_id", *grain)
 
 
+def rolled_up(totals: DataFrame, *grain: str) -> DataFrame:
+    """The figures of `spending` at a coarser grain."""
+    counts = (F.sum(name).alias(name) for name in ("row_count", "amount_count"))
+    return totals.groupBy(*grain).agg(total_of("total").alias("total"), *counts)
+
+
 @dataclass(frozen=True)
 class Scope:
     """Expenses of known members, narrowed by period, party or member.

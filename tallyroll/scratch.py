@@ -17,14 +17,19 @@ _scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a session in a single process may leave it unset, and then gets a folder that is removed when it ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyroll-"))
+    own = Folder(spark, f"{tempfile.gettempdir()}/tallyroll-{uuid.uuid4().hex}")
+    own.create_temporary()
+    context.setCheckpointDir(own.location)
     return context.getCheckpointDir()
 
 

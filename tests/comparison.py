@@ -6,13 +6,15 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tallyroll.schemas import INPUT_TABLES
 
 
 def sample_folder(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    """A folder of sample tables. Without TEST_DATA_DIR, the test that asks for one is skipped."""
+    return str(Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample tables")) / name)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

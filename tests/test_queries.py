@@ -37,11 +37,10 @@ def comparisons(request, spark, odd_folder, tmp_path_factory):
         "odd_as_if_large": (session_with(spark, NOTHING_IS_SMALL), odd_folder),
         # Under this limit some tables count as small and others as large.
         "extreme": (session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"}), str(extreme_folder)),
-        "sample": (spark, sample_folder("sf0.001")),
     }
 
     def compare(name: str, tables: str) -> None:
-        session, folder = setups[tables]
+        session, folder = (spark, sample_folder("sf0.001")) if tables == "sample" else setups[tables]
         assert_matches_sql(QUERIES[name](session, folder), STATEMENTS[name], folder)
 
     selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
