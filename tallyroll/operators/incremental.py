@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyroll.functions.labels import stored_code
 from tallyroll.functions.money import total_of
 from tallyroll.operators.joins import lookup
-from tallyroll.operators.membership import among
 from tallyroll.operators.sizing import is_small, sized
 from tallyroll.operators.survivors import first_per_key, last_per_key
 from tallyroll.schemas import STORED_MEMBERS
@@ -80,8 +79,13 @@ def first_per_code(records: DataFrame) -> DataFrame:
 
 
 def resent(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The stored rows whose code `records` bring again. The store is scanned once and not shuffled."""
-    return among(stored, records.select(stored_code().alias("doc_code")), "doc_code")
+    """The stored rows whose code `records` bring again.
+
+    `stored` is neither shuffled nor sorted if the codes sent are within the broadcast limit. Beyond it, it is still
+    not shuffled if it is bucketed by code, as `Store.codes()` is.
+    """
+    sent = records.select(stored_code().alias("doc_code")).distinct()
+    return stored.join(F.broadcast(sent) if is_small(sent) else sent, "doc_code", "left_semi")
 
 
 def new_expenses(records: DataFrame, taken: DataFrame) -> DataFrame:

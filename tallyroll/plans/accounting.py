@@ -1,8 +1,4 @@
-"""Accounting for every record of the loaded runs, in the run log and the quarantine.
-
-It works from the delivery and the stored rows alone, so a job that was stopped between loading a run and
-accounting for it catches up when it is started again.
-"""
+"""Accounting for every record of a load, in the run log and the quarantine."""
 
 from collections.abc import Sequence
 
@@ -11,77 +7,67 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.labels import stored_code
 from tallyroll.operators import incremental
-from tallyroll.operators.incremental import EXPENSE_RECORD
-from tallyroll.plans.delivery import Delivery, as_rejects, of_runs
-from tallyroll.scratch import materialize, scratch_scope
+from tallyroll.operators.incremental import ARRIVAL, EXPENSE_RECORD
+from tallyroll.operators.joins import lookup
+from tallyroll.operators.sizing import sized
+from tallyroll.plans.delivery import as_rejects
 from tallyroll.session import concurrently
-from tallyroll.sources.store import Store, run_label
+from tallyroll.sources.store import Store
+from tallyroll.sources.tables import run_label
+
+
+def judge_dates(records: DataFrame, marks: DataFrame, lookback_days: int | None) -> DataFrame:
+    """Per record, its `run_id`, whether it `is_dated`, and as `candidate` all of it if it passes the date rule."""
+    marked = lookup(records.withColumn("doc_code", stored_code()), sized(marks), "member_id", "left", ARRIVAL)
+    candidate = F.when(incremental.is_past_mark(lookback_days), F.struct(*EXPENSE_RECORD))
+    return marked.select("run_id", F.isnotnull("expense_date").alias("is_dated"), candidate.alias("candidate"))
+
+
+def candidates(judged: DataFrame) -> DataFrame:
+    return judged.where("candidate IS NOT NULL").select("candidate.*")
 
-VERDICTS = ("missing_date", "not_newer", "duplicate_code", "added")
+
+def _log_rows(judged: DataFrame, added: DataFrame, opening_totals: DataFrame) -> DataFrame:
+    """Per run, what became of how many records, and the size of the expense table afterwards."""
+    stored = added.selectExpr("run_id", "1L AS row_count").union(opening_totals.selectExpr("NULL", "row_count"))
+    verdicts = judged.selectExpr("run_id", "is_dated", "candidate.run_id IS NOT NULL AS is_candidate")
+    tallies = verdicts.unionByName(stored, allowMissingColumns=True).groupBy("run_id")
+    tallies = tallies.agg(
+        F.expr("count(is_dated) AS received"),
+        F.expr("count_if(NOT is_dated) AS missing_date"),
+        F.expr("count_if(is_dated AND NOT is_candidate) AS not_newer"),
+        F.expr("count_if(is_candidate) - count(row_count) AS duplicate_code"),
+        F.expr("coalesce(sum(row_count), 0) AS added"),
+    )
+    # One row per run enters this window. The opening rows have no run and come first.
+    return tallies.withColumn("stored_rows", F.sum("added").over(Window.orderBy("run_id"))).where("received > 0")
+
+
+def account_for_load(store: Store, judged: DataFrame, added: DataFrame, rejects: DataFrame) -> None:
+    """Log and quarantine a load whose `added` rows are written but not yet committed.
+
+    A candidate that was not added lost to another record of its code. What an earlier attempt at the same runs
+    has logged or quarantined is not entered again.
+    """
+    added = added.withColumnRenamed("added_run", "run_id")
+    duplicates = as_rejects(candidates(judged).join(added, list(ARRIVAL), "left_anti"), "duplicate_code")
+    log_rows = _log_rows(judged, added, store.member_totals()).join(store.run_log.read(), "run_id", "left_anti")
+    concurrently(
+        store.spark,
+        lambda: store.run_log.add_part("load", log_rows),
+        lambda: store.set_aside(rejects.unionByName(duplicates)),
+    )
 
 
 class LoadedRuns:
-    """Looking back on some runs: the store as it was before the first of them, and the rows `added` since."""
+    """Looking back on the latest runs: the store as it was before the first of them, and the rows `added` since."""
 
     def __init__(self, store: Store, runs: Sequence[int]):
         labels, parts = set(map(run_label, runs)), store.expenses.parts()
         first = next((index for index, part in enumerate(parts) if part.label in labels), len(parts))
-        self._runs = runs
         self._opening = store.member_totals(parts[:first])
         self.added = store.expenses.read_parts(parts[first:]).withColumnRenamed("added_run", "run_id")
 
     def with_marks_met(self, records: DataFrame) -> DataFrame:
         """Add the `last_date` that each record's member had just before the record's run."""
         return incremental.with_marks_of_their_run(records, self._opening, self.added)
-
-    def verdicts(self, records: DataFrame, lookback_days: int | None = 0) -> DataFrame:
-        """Each distinct record of these runs, with the one of the `VERDICTS` that says what became of it."""
-        sent = records.withColumn("doc_code", stored_code()).selectExpr(*EXPENSE_RECORD, "false AS is_stored")
-        # A stored row equals the record it came from, so one aggregate drops the repeats and finds the winners.
-        pooled = of_runs(sent.union(self.added.selectExpr(*EXPENSE_RECORD, "true AS is_stored")), self._runs)
-        distinct = pooled.groupBy(*EXPENSE_RECORD).agg(F.expr("bool_or(is_stored) AS is_stored"))
-        verdict = (
-            F.when(F.col("is_stored"), "added")
-            .when(F.isnull("expense_date"), "missing_date")
-            .when(incremental.is_past_mark(lookback_days), "duplicate_code")
-            .otherwise("not_newer")
-        )
-        return self.with_marks_met(distinct).select(*EXPENSE_RECORD, verdict.alias("verdict"))
-
-    def log_rows(self, verdicts: DataFrame) -> DataFrame:
-        """Per run, the number of records under each verdict and the size of the expense table afterwards."""
-        stored = self.added.selectExpr("run_id", "1L AS row_count").union(self._opening.selectExpr("NULL", "row_count"))
-        entries = verdicts.select("run_id", "verdict").unionByName(stored, allowMissingColumns=True)
-        tallies = entries.groupBy("run_id").agg(
-            F.expr("count(verdict) AS received"),
-            *(F.expr(f"count_if(verdict = '{name}') AS {name}") for name in VERDICTS),
-            F.expr("coalesce(sum(row_count), 0) AS row_count"),
-        )
-        # One row per run enters this window. The opening rows have no run and come first.
-        stored_rows = F.sum("row_count").over(Window.orderBy("run_id"))
-        return tallies.withColumn("stored_rows", stored_rows).where("received > 0")
-
-
-def finished_runs(store: Store) -> set[int]:
-    """The runs that are loaded and need no more accounting."""
-    return store.opening_runs() | {row.run_id for row in store.run_log.read().select("run_id").collect()}
-
-
-def account_for_runs(store: Store, delivery: Delivery, lookback_days: int | None = 0) -> None:
-    """Quarantine what loaded runs had to leave out, then give each of them its row in the run log."""
-    runs = sorted(set(delivery.expense_runs) - finished_runs(store))
-    if not runs:
-        store.set_aside(delivery.rejects)
-        return
-    with scratch_scope():
-        loaded = LoadedRuns(store, runs)
-        # Only the duplicates are needed in full. Of the other records, the run and the verdict are kept.
-        duplicate = F.when(F.col("verdict") == "duplicate_code", F.struct(*EXPENSE_RECORD)).alias("duplicate")
-        verdicts = materialize(loaded.verdicts(delivery.expenses, lookback_days).select("run_id", "verdict", duplicate))
-        duplicates = as_rejects(verdicts.where("duplicate IS NOT NULL").select("duplicate.*"), "duplicate_code")
-        log_rows, _ = concurrently(
-            store.spark,
-            lambda: store.run_log.stage(f"through-{runs[-1]}", loaded.log_rows(verdicts)),
-            lambda: store.set_aside(delivery.rejects.unionByName(duplicates)),
-        )
-        store.run_log.commit(log_rows)

@@ -2,13 +2,13 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.session import concurrently
-from tallyroll.sources.pages import EXPENSES, ROSTER, read_pages
+from tallyroll.sources.pages import EXPENSES, ROSTER, PageKind, Reading, read_pages
 
 
 def run_ids(*tables: DataFrame) -> list[int]:
@@ -35,25 +35,26 @@ class Delivery:
     expenses: DataFrame
     members: DataFrame | None
     rejects: DataFrame
+    expense_runs: list[int]
+    roster_runs: list[int]
+    may_repeat_records: bool
 
     @classmethod
     def of_feeds(cls, expense_feed: DataFrame, member_feed: DataFrame | None = None) -> "Delivery":
         undated = as_rejects(expense_feed.where("expense_date IS NULL"), "missing_date").distinct()
-        return cls(expense_feed, member_feed, undated)
+        roster_runs = [] if member_feed is None else run_ids(member_feed)
+        return cls(expense_feed, member_feed, undated, run_ids(expense_feed), roster_runs, may_repeat_records=True)
 
     @classmethod
-    def of_pages(cls, roster_pages: DataFrame, expense_pages: DataFrame) -> "Delivery":
-        roster, expenses = concurrently(
-            expense_pages.sparkSession,
-            lambda: read_pages(roster_pages, ROSTER).saved(),
-            lambda: read_pages(expense_pages, EXPENSES).saved(),
-        )
-        return cls(expenses.records(also="missing_date"), roster.records(), roster.rejects().union(expenses.rejects()))
+    def of_pages(cls, spark: SparkSession, roster_pages: DataFrame, expense_pages: DataFrame) -> "Delivery":
+        """Each table of pages is read once, and so may be the batch of a stream."""
 
-    @cached_property
-    def expense_runs(self) -> list[int]:
-        return run_ids(self.expenses)
+        def read(pages: DataFrame, kind: PageKind) -> tuple[Reading, list[int]]:
+            reading = read_pages(pages, kind, spark)
+            return reading, run_ids(reading.responses)
 
-    @cached_property
-    def roster_runs(self) -> list[int]:
-        return [] if self.members is None else run_ids(self.members)
+        (roster, roster_runs), (sent, expense_runs) = concurrently(
+            spark, partial(read, roster_pages, ROSTER), partial(read, expense_pages, EXPENSES)
+        )
+        expenses, rejects = sent.records(also="missing_date"), roster.rejects().union(sent.rejects())
+        return cls(expenses, roster.records(), rejects, expense_runs, roster_runs, may_repeat_records=False)

@@ -16,7 +16,8 @@ from tallyroll.plans.delivery import of_runs, run_ids
 from tallyroll.plans.ingest import Appender
 from tallyroll.scratch import scratch_scope
 from tallyroll.sources.pages import EXPENSES, decode_pages
-from tallyroll.sources.store import Store, run_label
+from tallyroll.sources.store import Store
+from tallyroll.sources.tables import run_label
 
 
 def _stops(marked: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def _load_run(store: Store, appender: Appender, run: int, entries: DataFrame) ->
     marked = marked.withColumn("is_new", is_past_mark())
     stops = store.stop_log.append_once(run_label(run), _stops(marked)).select("member_id", "stop_page")
     read = lookup(marked.where("is_new"), stops, "member_id", spread_by=["response_id"]).where("page < stop_page")
-    appender.commit(appender.stage(run, read.where("page >= 1")))
+    appender.stage(run, read.where("page >= 1"))
+    appender.commit()
 
 
 def ingest_until_stop(store: Store, expense_pages: DataFrame) -> DataFrame:
@@ -51,7 +53,6 @@ def ingest_until_stop(store: Store, expense_pages: DataFrame) -> DataFrame:
             for run in pending:
                 _load_run(store, appender, run, of_runs(entries, [run]))
 
-    logged = store.stop_log.labels()
-    added = store.expenses.read_parts([part for part in store.expenses.parts() if part.label in logged])
+    added = store.expenses.read().where(F.col("added_run").isin(run_ids(store.stop_log.read())))
     counts = added.groupBy(F.col("added_run").alias("run_id"), "member_id").agg(F.expr("count(*) AS added_rows"))
     return store.stop_log.read().join(counts, ["run_id", "member_id"], "left").fillna(0, ["added_rows"])

@@ -6,46 +6,70 @@ therefore be stopped anywhere and simply started again.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.operators import incremental
 from tallyroll.operators.sizing import gathered
-from tallyroll.plans.accounting import account_for_runs, finished_runs
-from tallyroll.plans.delivery import Delivery, of_runs, run_ids
+from tallyroll.plans.accounting import account_for_load, candidates, judge_dates
+from tallyroll.plans.delivery import Delivery, of_runs
 from tallyroll.scratch import materialize, scratch_scope
 from tallyroll.session import concurrently
 from tallyroll.sources.landing import Landing
-from tallyroll.sources.pages import EXPENSES, ROSTER, Reading, read_pages
-from tallyroll.sources.store import Store, run_label
-from tallyroll.sources.tables import Part
+from tallyroll.sources.pages import EXPENSES, ROSTER, read_pages
+from tallyroll.sources.store import Store
+from tallyroll.sources.tables import Part, run_label
 
 
 class Appender:
     """Appends several runs to the expense table while reading the table itself only once.
 
     The marks and the stored codes that `records` bring again are looked up at the start. From then on,
-    what each run adds is all that is needed to keep `marks` and the taken codes current.
+    what each run adds is all that is needed to keep the marks and the taken codes current.
     """
 
     def __init__(self, store: Store, records: DataFrame):
         self._table = store.expenses
-        self._appended: list[Part] = []
+        self._staged: list[Part] = []
+        self._committed = 0
         self._opening_marks, self._opening_codes = concurrently(
             store.spark, store.marks, lambda: materialize(gathered(incremental.resent(store.codes(), records)))
         )
-        self.marks, self._taken = self._opening_marks, self._opening_codes
+        self.added = self._table.read_parts([])
 
-    def stage(self, run_id: int, records: DataFrame) -> Part:
-        """Write the first record of each unseen code, without showing it to readers yet."""
-        return self._table.stage(run_label(run_id), incremental.new_expenses(records, self._taken))
+    @property
+    def marks(self) -> DataFrame:
+        return incremental.high_water_marks(self.added, self._opening_marks) if self._staged else self._opening_marks
 
-    def commit(self, part: Part) -> None:
-        self._appended.append(self._table.commit(part))
-        added = self._table.read_parts(self._appended)
-        self.marks = incremental.high_water_marks(added, self._opening_marks)
-        self._taken = self._opening_codes.union(added.select("doc_code"))
+    def stage(self, run_id: int, records: DataFrame) -> None:
+        """Write the first record of each unseen code. Later runs are judged by it, but readers do not see it yet."""
+        taken = self._opening_codes.union(self.added.select("doc_code"))
+        self._staged.append(self._table.stage(run_label(run_id), incremental.new_expenses(records, taken)))
+        self.added = self._table.read_parts(self._staged)
+
+    def commit(self) -> None:
+        """Show the staged runs to readers, the earliest first."""
+        for part in self._staged[self._committed :]:
+            self._table.commit(part)
+        self._committed = len(self._staged)
+
+
+def _merge_rosters(store: Store, delivery: Delivery) -> None:
+    """The latest record wins, so the rosters of all new runs are merged in one step."""
+    if runs := set(delivery.roster_runs) - store.merged_runs():
+        store.upsert_members("rosters", of_runs(delivery.members, runs), runs)
+
+
+def _begin(store: Store, delivery: Delivery) -> tuple[list[int], Appender | None]:
+    """Merge the new rosters, and get ready for the runs whose expenses are still to be loaded, if there are any."""
+    runs = sorted(set(delivery.expense_runs) - store.loaded_runs())
+    appender, _ = concurrently(
+        store.spark,
+        lambda: Appender(store, of_runs(delivery.expenses, runs)) if runs else None,
+        lambda: _merge_rosters(store, delivery),
+    )
+    return runs, appender
 
 
 def load_runs(
@@ -54,32 +78,38 @@ def load_runs(
     lookback_days: int | None = 0,
     after_each_run: Callable[[Store], object] = lambda store: None,
 ) -> None:
-    """Apply each run that the store has not seen. Its members are stored before its expenses show.
+    """Apply and show, one by one, each run that the store has not seen. Members are stored before expenses.
 
     An expense must be dated after its member's mark less `lookback_days`. A grace period lets in documents
     that were published late, and `None` leaves it to the document code alone to tell what is new.
     """
-    listed, sent = concurrently(store.spark, lambda: delivery.roster_runs, lambda: delivery.expense_runs)
-    roster_runs, expense_runs = set(listed) - store.merged_runs(), set(sent) - store.loaded_runs()
     with scratch_scope():
-        appender = Appender(store, of_runs(delivery.expenses, expense_runs)) if expense_runs else None
-        for run in sorted(roster_runs | expense_runs):
-            steps = []
-            if run in expense_runs:
-                recent = incremental.past_marks(of_runs(delivery.expenses, [run]), appender.marks, lookback_days)
-                steps.append(partial(appender.stage, run, recent))
-            if run in roster_runs:
-                steps.append(partial(store.upsert_members, run_label(run), of_runs(delivery.members, [run])))
-            written = concurrently(store.spark, *steps)
-            if run in expense_runs:
-                appender.commit(written[0])
+        runs, appender = _begin(store, delivery)
+        for run in runs:
+            records = of_runs(delivery.expenses, [run])
+            appender.stage(run, incremental.past_marks(records, appender.marks, lookback_days))
+            appender.commit()
             after_each_run(store)
 
 
 def ingest(store: Store, delivery: Delivery, lookback_days: int | None = 0) -> None:
-    """Load the new runs of a delivery and account for every record in them."""
-    load_runs(store, delivery, lookback_days)
-    account_for_runs(store, delivery, lookback_days)
+    """Load the new runs of a delivery by the rules of `load_runs`, and account for every record in them.
+
+    Each record is judged once, and the append, the quarantine and the log all follow from that. The expenses
+    show last, so a run that is loaded is always accounted for.
+    """
+    with scratch_scope():
+        (runs, appender), judged = _begin(store, delivery), []
+        if not runs:
+            store.set_aside(delivery.rejects)
+            return
+        for run in runs:
+            records = of_runs(delivery.expenses, [run]).select(*incremental.EXPENSE_RECORD)
+            records = records.distinct() if delivery.may_repeat_records else records
+            judged.append(materialize(judge_dates(records, appender.marks, lookback_days)))
+            appender.stage(run, candidates(judged[-1]))
+        account_for_load(store, reduce(DataFrame.union, judged), appender.added, delivery.rejects)
+        appender.commit()
 
 
 def ingest_pages(
@@ -87,7 +117,10 @@ def ingest_pages(
 ) -> None:
     """Decode and ingest landed pages. Those of runs that were ingested before change nothing."""
     with scratch_scope():
-        ingest(store, Delivery.of_pages(roster_pages, expense_pages), lookback_days)
+        decode = partial(Delivery.of_pages, store.spark, roster_pages, expense_pages)
+        # The store brings its marks and codes up to date while the pages are decoded.
+        delivery, *_ = concurrently(store.spark, decode, store.marks, store.codes)
+        ingest(store, delivery, lookback_days)
 
 
 def ingest_landing(spark: SparkSession, landing: str, store: str, lookback_days: int | None = 0) -> Store:
@@ -96,16 +129,15 @@ def ingest_landing(spark: SparkSession, landing: str, store: str, lookback_days:
     The pages of runs that are done with are not read again, so the job does not slow down as the archive grows.
     """
     landed, target = Landing(spark, landing), Store(spark, store)
-    finished = finished_runs(target)
-    roster_pages = landed.read("roster_pages", except_runs=finished & target.merged_runs())
-    ingest_pages(target, roster_pages, landed.read("expense_pages", except_runs=finished), lookback_days)
+    roster_pages = landed.read("roster_pages", except_runs=target.finished_runs())
+    ingest_pages(target, roster_pages, landed.read("expense_pages", except_runs=target.loaded_runs()), lookback_days)
     return target
 
 
 def ingest_roster(store: Store, roster_pages: DataFrame) -> None:
     """Merge landed roster pages into the members. The latest record wins, so all runs are merged in one step."""
     with scratch_scope():
-        roster = read_pages(roster_pages, ROSTER).saved()
+        roster = read_pages(roster_pages, ROSTER)
         concurrently(
             store.spark,
             lambda: store.upsert_members("roster", roster.records()),
@@ -113,15 +145,11 @@ def ingest_roster(store: Store, roster_pages: DataFrame) -> None:
         )
 
 
-def _read_both(roster_pages: DataFrame, expense_pages: DataFrame) -> list[Reading]:
-    spark = expense_pages.sparkSession
-    return concurrently(spark, partial(read_pages, roster_pages, ROSTER), partial(read_pages, expense_pages, EXPENSES))
-
-
 def quarantine_pages(store: Store, roster_pages: DataFrame, expense_pages: DataFrame) -> None:
     """Check landed pages without loading them, and quarantine each failed page and unusable record."""
     with scratch_scope():
-        roster, expenses = _read_both(roster_pages, expense_pages)
+        readings = partial(read_pages, roster_pages, ROSTER), partial(read_pages, expense_pages, EXPENSES)
+        roster, expenses = concurrently(store.spark, *readings)
         store.set_aside(roster.rejects().union(expenses.rejects()))
 
 
@@ -140,9 +168,9 @@ def rebuild(store: Store, roster_pages: DataFrame, expense_pages: DataFrame) ->
     """
     store.require_empty()
     with scratch_scope():
-        roster, expenses = _read_both(roster_pages, expense_pages)
+        delivery = Delivery.of_pages(store.spark, roster_pages, expense_pages)
         # The rejects go first, because a store that is filled cannot be rebuilt again.
-        rejects = roster.rejects().union(expenses.rejects())
-        runs, _ = concurrently(store.spark, partial(run_ids, expense_pages), partial(store.set_aside, rejects))
-        members = incremental.upsert_members(store.members.read(), roster.records())
-        store.fill(members, incremental.new_expenses(expenses.records(), store.expenses.read()), runs)
+        store.set_aside(delivery.rejects)
+        members = incremental.upsert_members(store.members.read(), delivery.members)
+        expenses = incremental.new_expenses(delivery.expenses, store.expenses.read())
+        store.fill(members, expenses, delivery.roster_runs, delivery.expense_runs)

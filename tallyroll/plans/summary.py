@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyroll.functions.money import total_of
 from tallyroll.functions.months import month_of
 from tallyroll.sources.store import Store
+from tallyroll.sources.tables import REPLACED_MONTHS
 
 # A single expense as a row of the summary. Months are dates here, because formatting one per expense is costly.
 _AS_SUMMARY = (
@@ -27,7 +28,8 @@ def refresh_summary(store: Store) -> None:
     if not unmerged:
         return
     rows = store.expenses.read_parts(unmerged).selectExpr(*_AS_SUMMARY)
-    if touched := {month for part in unmerged for month in store.expenses.months_of(part)}:
+    revised = store.expenses.revised_months(unmerged)
+    if touched := {month for part in unmerged for month in store.expenses.months_of(part)} - revised:
         rows = rows.unionByName(store.summary.read(touched).withColumn("month", F.col("month").cast("date")))
     merged = rows.groupBy("member_id", "month").agg(
         F.expr("sum(row_count) AS row_count"),
@@ -35,4 +37,5 @@ def refresh_summary(store: Store) -> None:
         total_of("total").alias("total"),
         F.expr("max(last_run) AS last_run"),
     )
-    store.summary.add_part(str(unmerged[-1].number), merged.withColumn("month", month_of("month")))
+    part = store.summary.stage(str(unmerged[-1].number), merged.withColumn("month", month_of("month")))
+    store.summary.commit(store.summary.note(part, REPLACED_MONTHS, revised) if revised else part)

@@ -56,13 +56,18 @@ def scratch_scope() -> Iterator[None]:
             folder.discard_temporary()
 
 
-def write_new(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write Parquet to a location that must not exist yet, and return the rows as read back from it."""
+def write_new(
+    rows: DataFrame, location: str, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+) -> DataFrame:
+    """Write Parquet to a location that must not exist yet, and return the rows as `reader` reads them back.
+
+    By default that is their own session. A stream's batch has one that plans nothing adaptively.
+    """
     rows.write.partitionBy(list(partition_by)).parquet(location)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    written = (reader or rows.sparkSession).read.schema(rows.schema).parquet(location)
     return written.select(*rows.columns) if partition_by else written
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table."""
-    return write_new(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows", partition_by)
+    return write_new(rows, f"{scratch_folder(reader or rows.sparkSession, 'table')}/rows", partition_by, reader)

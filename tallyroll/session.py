@@ -1,8 +1,10 @@
 """Starting a Spark session, and running independent jobs on one at the same time."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Per session and setting, the value that each block holding it found. The last to leave restores the first's.
+_overridden: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overriding = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on them, so any session will do."""
@@ -34,6 +40,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def enabled(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting on for the length of the block. Blocks may overlap in several threads."""
+    with _overriding:
+        _overridden.setdefault((spark, setting), []).append(spark.conf.get(setting, None))
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _overriding:
+            before = _overridden[spark, setting].pop()
+            if not _overridden[spark, setting]:
+                del _overridden[spark, setting]
+            if before is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, before)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run jobs that do not depend on each other side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(_MOST_JOBS_AT_ONCE) as pool:

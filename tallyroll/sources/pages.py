@@ -3,13 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.labels import MISSING_CODE
 from tallyroll.operators.paging import LISTING, OK, reading_stops, with_stop_page
-from tallyroll.operators.sizing import on_all_cores, sized
+from tallyroll.operators.sizing import on_all_cores
 from tallyroll.scratch import materialize
+from tallyroll.session import enabled
 from tallyroll.sources.service import RECORDS_KEY
 
 # The JSON keys of the service's roster and expense records.
@@ -27,12 +28,30 @@ BODY_IS_BLANK = r"(body IS NULL OR body NOT RLIKE r'(?U)\S')"
 
 _PAGE = (*LISTING, "page", "page_state")
 
+# A key that occurs twice is valid JSON, and the last one counts. By default Spark refuses the document.
+_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# Parsing drops a number's trailing zeros, and rounds one that has an exponent or over 38 digits. So such a code
+# or amount is first written beside itself as text, under its key with a suffix.
+_AS_SENT = "_as_sent"
+_FRAGILE_NUMERAL = (
+    rf'"(?:({CODE_KEY})"\s*+:\s*+(?=-0|-?\d++[.eE]|-?\d{{39}})'
+    rf'|({AMOUNT_KEY})"\s*+:\s*+(?=-?[\d.]++[eE]|-?[\d.]{{39}}))'
+    r"(-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+)
+_BODY_WITH_NUMERALS_KEPT = f"""regexp_replace(body, r'{_FRAGILE_NUMERAL}', '$0,"$1$2{_AS_SENT}":"$3"')"""
+
 
 def _field(key: str, kind: str = "string") -> str:
     """A record's own top-level value. As a variant, an explicit null differs from an absent key."""
     return f"try_variant_get(record, '$.{key}', '{kind}')"
 
 
+def _numeral(key: str) -> str:
+    """The text of a number that parsing would alter, and null for any other value."""
+    return f"IF({_field(key + _AS_SENT, 'double')} = {_field(key, 'double')}, {_field(key + _AS_SENT)}, NULL)"
+
+
 def _member_fields(records: DataFrame) -> DataFrame:
     def unless_absent(key: str, default: str) -> str:
         return f"IF({_field(key, 'variant')} IS NULL, '{default}', {_field(key)})"
@@ -49,21 +68,23 @@ def _member_fields(records: DataFrame) -> DataFrame:
 
 
 def _expense_fields(records: DataFrame) -> DataFrame:
-    # Only a JSON number may carry an exponent, and only such a number is parsed as a double.
-    is_numeric = rf"""sent_amount RLIKE r'\A-?[0-9]+(\.[0-9]+)?\z'
-                      OR schema_of_variant({_field(AMOUNT_KEY, "variant")}) = 'DOUBLE'"""
+    # Only a JSON number may carry an exponent. A vast negative one would take the cast for ever to round away.
+    amount = r"""CASE WHEN abs(double(numeral)) < 0.001 THEN '0'
+                      WHEN numeral IS NOT NULL THEN numeral
+                      WHEN sent_amount RLIKE r'\A-?[0-9]+(\.[0-9]+)?\z' THEN sent_amount END"""
     starts_with_day = r"sent_date RLIKE r'\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}'"
     reason = """CASE WHEN sent_date IS NULL OR sent_date = '' THEN 'missing_date'
                      WHEN expense_date IS NULL THEN 'bad_date'
                      WHEN sent_amount IS NOT NULL AND amount IS NULL THEN 'bad_amount' END"""
     return (
         records.selectExpr("*", f"{_field(DATE_KEY)} AS sent_date", f"{_field(AMOUNT_KEY)} AS sent_amount")
+        .selectExpr("*", f"{_numeral(AMOUNT_KEY)} AS numeral")
         .selectExpr(
             "*",
             f"IF({starts_with_day}, try_cast(left(sent_date, 10) AS DATE), NULL) AS expense_date",
-            f"IF({is_numeric}, try_cast(sent_amount AS DECIMAL(18,2)), NULL) AS amount",
+            f"try_cast({amount} AS DECIMAL(18,2)) AS amount",
             f"{_field(CATEGORY_KEY)} AS category",
-            f"coalesce({_field(CODE_KEY)}, '{MISSING_CODE}') AS doc_code",
+            f"coalesce({_numeral(CODE_KEY)}, {_field(CODE_KEY)}, '{MISSING_CODE}') AS doc_code",
         )
         .withColumn("reason", F.expr(reason))
     )
@@ -83,12 +104,13 @@ ROSTER = PageKind("roster", "chamber_id", ("member_id", "name", "party", "state"
 EXPENSES = PageKind("expenses", "member_id", ("expense_date", "amount", "category", "doc_code"), _expense_fields)
 
 
-def open_pages(pages: DataFrame, kind: PageKind) -> DataFrame:
-    """Add `page_state`, `record_count` and the still untyped `records` of each page. Copies of it may remain."""
-    # A key that occurs twice is valid JSON, and the last one counts. By default Spark refuses the document.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def _open_pages(pages: DataFrame, kind: PageKind) -> DataFrame:
+    """Add `page_state`, `record_count` and the still untyped `records` of each page. Copies of it may remain.
+
+    JSON that is nested 1,000 deep or has a number of over 1,000 digits passes the parser's limits, and is `bad_json`.
+    """
     # Spark ignores whatever follows a JSON value. Parsed as `[body, checksum]`, only a clean body ends well.
-    framed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']')) AS framed"
+    framed = f"try_parse_json(concat('[', {_BODY_WITH_NUMERALS_KEPT}, ',', xxhash64(body), ']')) AS framed"
     state = f"""CASE WHEN {REQUEST_FAILED} THEN 'http_error'
                      WHEN {BODY_IS_BLANK} THEN 'empty_body'
                      WHEN try_variant_get(framed, '$[1]', 'bigint') IS DISTINCT FROM xxhash64(body) THEN 'bad_json'
@@ -104,9 +126,10 @@ def open_pages(pages: DataFrame, kind: PageKind) -> DataFrame:
     )
 
 
-def classify_pages(pages: DataFrame, kind: PageKind) -> DataFrame:
-    """One row per landed page, with its `page_state` and `record_count`. Each body is parsed once."""
-    return materialize(open_pages(pages, kind).select(*_PAGE, "record_count").distinct())
+def classify_pages(pages: DataFrame, kind: PageKind, *kept: str) -> DataFrame:
+    """One row per landed page, with its `page_state`, `record_count` and the columns `kept`."""
+    with enabled(pages.sparkSession, _DUPLICATE_KEYS):
+        return materialize(_open_pages(pages, kind).select(*_PAGE, "record_count", *kept).distinct())
 
 
 def page_status(pages: DataFrame, kind: PageKind) -> DataFrame:
@@ -122,20 +145,15 @@ def page_status(pages: DataFrame, kind: PageKind) -> DataFrame:
     )
 
 
-def decode_pages(pages: DataFrame, kind: PageKind) -> DataFrame:
-    """One entry per record of a usable page, and one at `WHOLE_PAGE` for any other page.
-
-    A faulty entry has a `reason` and the offending text as its `payload`. Each body is parsed once, where it
-    is read, and nothing is shuffled. So a page that landed twice is here twice, under different `response_id`s.
-    """
-    records = open_pages(pages, kind).selectExpr("*", "monotonically_increasing_id() AS response_id")
+def _entries(pages: DataFrame, kind: PageKind) -> DataFrame:
+    records = _open_pages(pages, kind).selectExpr("*", "monotonically_increasing_id() AS response_id")
     records = records.selectExpr(
         "response_id",
         *_PAGE,
         f"IF(page_state NOT IN ('{OK}', 'no_records'), concat_ws(' ', status, error, body), NULL) AS page_fault",
         "posexplode_outer(records) AS (pos, record)",
     )
-    entries = kind.decode(records).selectExpr(
+    return kind.decode(records).selectExpr(
         "response_id",
         *_PAGE,
         f"coalesce(pos, {WHOLE_PAGE}) AS pos",
@@ -143,19 +161,31 @@ def decode_pages(pages: DataFrame, kind: PageKind) -> DataFrame:
         "CASE WHEN pos IS NOT NULL THEN reason WHEN page_fault IS NOT NULL THEN page_state END AS reason",
         "CASE WHEN pos IS NULL THEN page_fault WHEN reason IS NOT NULL THEN to_json(record) END AS payload",
     )
-    return materialize(entries)
+
+
+def decode_pages(pages: DataFrame, kind: PageKind, reader: SparkSession | None = None) -> DataFrame:
+    """A scratch table with one entry per record of a usable page, and one at `WHOLE_PAGE` for any other page.
+
+    A faulty entry has a `reason` and the offending text as its `payload`. Each body is parsed once, where it
+    is read, and nothing is shuffled. So a page that landed twice is here twice, under different `response_id`s.
+    """
+    with enabled(pages.sparkSession, _DUPLICATE_KEYS):
+        return materialize(_entries(pages, kind), reader=reader)
 
 
 @dataclass(frozen=True)
 class Reading:
-    """What reading every listing in sequence came upon: the entries from page 1 through each stop page."""
+    """All `decoded` entries, and the `responses` that count when every listing is read in sequence."""
 
     kind: PageKind
-    entries: DataFrame
+    decoded: DataFrame
+    responses: DataFrame
 
-    def saved(self) -> "Reading":
-        """The same reading from a scratch table, laid out by run, for jobs that come back to it."""
-        return Reading(self.kind, materialize(self.entries, partition_by=["run_id"]))
+    @property
+    def entries(self) -> DataFrame:
+        """The entries from page 1 through each stop page."""
+        counted = self.decoded.join(self.responses, ["run_id", "response_id"], "left_semi")
+        return counted.drop("response_id", "page_state")
 
     def records(self, also: str | None = None) -> DataFrame:
         """The sound records with their place, and those whose only fault is the reason `also`."""
@@ -170,14 +200,13 @@ class Reading:
         )
 
 
-def read_pages(pages: DataFrame, kind: PageKind) -> Reading:
+def read_pages(pages: DataFrame, kind: PageKind, reader: SparkSession | None = None) -> Reading:
     """Read each listing from page 1 until a page is missing, failed or without records. Repeats count once.
 
     Which responses count is settled on one row per page. The records are then picked by their response, a key
     that stays even whatever the length of a listing or the number of copies of a page.
     """
-    entries = decode_pages(pages, kind)
-    responses = entries.where("pos <= 0")
-    first_copies = responses.groupBy(*LISTING, "page").agg(F.expr("min(response_id) AS response_id"))
-    read = with_stop_page(first_copies, reading_stops(responses)).where("stop_page IS NOT NULL").select("response_id")
-    return Reading(kind, entries.join(sized(read), "response_id", "left_semi").drop("response_id", "page_state"))
+    decoded = decode_pages(pages, kind, reader)
+    first_copies = decoded.where("pos <= 0").groupBy(*_PAGE).agg(F.expr("min(response_id) AS response_id"))
+    read = with_stop_page(first_copies, reading_stops(decoded.where("pos <= 0"))).where("stop_page IS NOT NULL")
+    return Reading(kind, decoded, materialize(read.select("run_id", "response_id")))

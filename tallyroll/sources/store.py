@@ -15,18 +15,19 @@ from tallyroll.functions.months import month_of
 from tallyroll.operators import incremental
 from tallyroll.operators.sizing import gathered
 from tallyroll.session import concurrently
-from tallyroll.sources.tables import AppendTable, BucketedKeys, MonthlyTable, Part, SnapshotTable, Table, no_rows
+from tallyroll.sources.tables import (
+    REPLACED_MONTHS,
+    RUNS,
+    AppendTable,
+    BucketedKeys,
+    MonthlyTable,
+    Part,
+    SnapshotTable,
+    no_rows,
+)
 
-_OPENING_RUNS = "_OPENING_RUNS"
-
-
-def run_label(run_id: int) -> str:
-    """The label of the part in which a table keeps what one run did to it."""
-    return f"run-{run_id}"
-
-
-def _labelled_runs(table: Table) -> set[int]:
-    return {int(label.removeprefix("run-")) for label in table.labels() if label.startswith("run-")}
+_OPENING = "opening"
+_REVISION = "revision"
 
 
 class UnreadableStore(Exception):
@@ -56,6 +57,24 @@ class ExpenseTable(AppendTable):
     def read_adopted(self, location: str) -> DataFrame:
         return super().read_adopted(location).withColumn("month", month_of())
 
+    def revise(self, months: Collection[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of all expenses of these months, at once. They must have the same codes."""
+        self.commit(self.note(self.stage(_REVISION, rows), REPLACED_MONTHS, months))
+
+    def revised_months(self, parts: Sequence[Part]) -> set[str]:
+        """The months for which some of these parts replace all earlier ones."""
+        revisions = [part for part in parts if part.label == _REVISION]
+        notes = self.notes(REPLACED_MONTHS) if revisions else {}
+        return {month for part in revisions for month in notes[part]}
+
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of these parts, less those that a later one among them replaces."""
+        last = max((index for index, part in enumerate(parts) if part.label == _REVISION), default=0)
+        if not last:
+            return super().read_parts(parts)
+        earlier = self.read_parts(parts[:last]).where(~F.col("month").isin(*self.revised_months(parts[last:])))
+        return earlier.union(super().read_parts(parts[last:]))
+
 
 class Store:
     """The tables under one location. A location that holds nothing yet is an empty store."""
@@ -105,49 +124,53 @@ class Store:
         return self
 
     def fill(
-        self, members: DataFrame, expenses: DataFrame, runs: Collection[int] = (), sorted_by: Sequence[str] = ()
+        self,
+        members: DataFrame,
+        expenses: DataFrame,
+        merged_runs: Collection[int] = (),
+        loaded_runs: Collection[int] = (),
+        sorted_by: Sequence[str] = (),
     ) -> "Store":
-        """Write the opening rows of an empty store. Later loads pass over the `runs` that went into them."""
+        """Write the opening rows of an empty store. Later loads pass over the runs that went into each table."""
         self.require_empty()
-        members = no_rows(self.spark, schemas.STORED_MEMBERS).unionByName(members, allowMissingColumns=True)
-        expenses = no_rows(self.spark, schemas.STORED_EXPENSES).unionByName(expenses, allowMissingColumns=True)
         staged_members, staged_expenses = concurrently(
             self.spark,
-            lambda: self.members.stage("opening", members),
-            lambda: self.expenses.stage("opening", expenses, sorted_by),
+            lambda: self.members.note(self.members.stage(_OPENING, members), RUNS, merged_runs),
+            lambda: self.expenses.note(self.expenses.stage(_OPENING, expenses, sorted_by), RUNS, loaded_runs),
         )
-        if runs:
-            self.expenses.folder.write_text(f"{staged_expenses.folder}/{_OPENING_RUNS}", " ".join(map(str, runs)))
         # Neither shows before both are written, so a store whose filling failed is still empty.
         self.members.commit(staged_members)
         self.expenses.commit(staged_expenses)
         return self
 
     def compact_into(self, location: str) -> "Store":
-        """A copy of this store with each table's rows in a single part. This one stays as it is.
+        """A copy of this store, logs and progress included, with each table in a single part. This one stays as it is.
 
         Within a month, each member's expenses are put side by side. Totals per member then shrink in the task
-        that reads them, however many members there are.
+        that reads them, however many members there are. A compaction that failed can be started again.
         """
         copy, order = Store(self.spark, location), ("month", "member_id", "doc_code")
-        copy.fill(self.members.read(), self.expenses.read(), self.loaded_runs(), sorted_by=order)
-        copy.quarantine.add_part("opening", gathered(self.quarantine.read()))
-        copy.run_log.add_part("opening", self.run_log.read())
+        copy.require_empty()
+        logs = [(self.quarantine, copy.quarantine), (self.run_log, copy.run_log), (self.stop_log, copy.stop_log)]
+        for log, copied in logs:
+            if log.parts():
+                copied.append_once(_OPENING, log.read().hint("rebalance"))
+        copy.fill(self.members.read(), self.expenses.read(), self.merged_runs(), self.loaded_runs(), order)
+        if self.summary.parts() and not self.expenses.parts_beyond(self.summary):
+            copy.summary.add_part(str(copy.expenses.parts()[-1].number), self.summary.read())
         return copy
 
-    def opening_runs(self) -> set[int]:
-        """The runs that a rebuild or a compaction merged into the opening rows."""
-        lists = [f"{part.folder}/{_OPENING_RUNS}" for part in self.expenses.parts()[:1]]
-        folder = self.expenses.folder
-        return {int(run) for name in lists if folder.exists(name) for run in folder.read_text(name).split()}
-
     def loaded_runs(self) -> set[int]:
         """The runs whose expenses are stored."""
-        return self.opening_runs() | _labelled_runs(self.expenses)
+        return self.expenses.runs()
 
     def merged_runs(self) -> set[int]:
         """The runs whose rosters are stored."""
-        return self.opening_runs() | _labelled_runs(self.members)
+        return self.members.runs()
+
+    def finished_runs(self) -> set[int]:
+        """The runs of which nothing is left to store or to quarantine."""
+        return self.loaded_runs() & self.merged_runs()
 
     def require_empty(self) -> None:
         if self.members.parts() or self.expenses.parts():
@@ -165,9 +188,14 @@ class Store:
                 raise UnreadableStore(f"Cannot read the table at {table.folder.location}") from error
         return frames[0], frames[1]
 
-    def upsert_members(self, label: str, records: DataFrame) -> DataFrame:
-        """Merge roster records into the members, and return the members as then stored."""
-        return self.members.replace(label, incremental.upsert_members(self.members.read(), records))
+    def upsert_members(self, label: str, records: DataFrame, runs: Collection[int] = ()) -> DataFrame:
+        """Merge roster records into the members, and return the members as then stored.
+
+        The `runs` count as merged from then on.
+        """
+        part = self.members.stage(label, incremental.upsert_members(self.members.read(), records))
+        self.members.commit(self.members.note(part, RUNS, runs) if runs else part)
+        return self.members.read_parts([part])
 
     def member_totals(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """Each member's `row_count`, `total` and `last_date` over all expenses, or over the table's first `parts`.
@@ -183,6 +211,8 @@ class Store:
         later = [part for part in parts if part.number > covered]
         if not later:
             return earlier
+        if self.expenses.revised_months(later):
+            earlier, later = None, parts
         totals = incremental.member_totals(self.expenses.read_parts(later), earlier)
         return self._totals.replace(str(parts[-1].number), totals)
 
@@ -190,21 +220,15 @@ class Store:
         """Each member's latest stored date."""
         return self.member_totals().select("member_id", "last_date")
 
-    def _codes_with(self, later: Sequence[Part]) -> DataFrame:
-        return self._codes.read().union(self.expenses.read_parts(later).select("doc_code"))
-
     def codes(self) -> DataFrame:
-        """Every stored document code: those that are bucketed, and those of the expenses added since."""
-        return self._codes_with(self.expenses.parts_beyond(self._codes))
-
-    def bucket_codes(self) -> None:
-        """Lay the stored codes out in buckets, one per shuffle partition.
+        """Every stored document code, possibly repeated, in buckets: a join to them does not shuffle the store.
 
-        Even a load with too many codes for a Bloom filter is then checked without shuffling the store.
-        Run this now and again; loads are right without it.
+        The codes of the parts added since the last call are bucketed first. No others are written again.
         """
-        if later := self.expenses.parts_beyond(self._codes):
-            self._codes.add_part(str(later[-1].number), self._codes_with(later))
+        later = [part for part in self.expenses.parts_beyond(self._codes) if part.label != _REVISION]
+        if later:
+            self._codes.add_part(str(later[-1].number), self.expenses.read_parts(later))
+        return self._codes.read()
 
     def set_aside(self, rejects: DataFrame) -> None:
         """Add to the quarantine the rejects that it does not hold yet."""

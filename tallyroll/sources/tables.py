@@ -8,13 +8,13 @@ as it was, and a DataFrame keeps reading the parts it started with. A table has
 import logging
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyroll.files import Folder
 from tallyroll.operators.sizing import gathered, shuffle_width
@@ -27,6 +27,10 @@ _MARKER = "_COMPLETE"
 _POINTER = "_LOCATION"
 _BUCKETS = "_BUCKETS"
 _ADOPTED = "adopted"
+_RUN_LABEL = "run-"
+
+# Notes that a part may carry: the runs that went into it, and the months whose earlier rows it replaces.
+RUNS, REPLACED_MONTHS = "_RUNS", "_REPLACED_MONTHS"
 
 
 def input_location(data_dir: str, name: str) -> str:
@@ -45,10 +49,18 @@ def require_columns(spark: SparkSession, location: str, schema: StructType) -> N
         raise ValueError(f"{location} lacks the columns {', '.join(missing)}")
 
 
+def _null(field: StructField) -> str:
+    return f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    return spark.sql(f"SELECT {nulls} LIMIT 0")
+    return spark.sql(f"SELECT {', '.join(map(_null, schema))} LIMIT 0")
+
+
+def run_label(run_id: int) -> str:
+    """The label of the part in which a table keeps what one run did to it."""
+    return f"{_RUN_LABEL}{run_id}"
 
 
 class Part(NamedTuple):
@@ -83,13 +95,30 @@ class Table:
     def labels(self) -> set[str]:
         return {part.label for part in self.parts()}
 
+    def note(self, part: Part, name: str, values: Iterable) -> Part:
+        """Attach a short list to a part before it is committed."""
+        self.folder.write_text(f"{part.folder}/{name}", " ".join(map(str, sorted(values))))
+        return part
+
+    def notes(self, name: str) -> dict[Part, list[str]]:
+        """The complete parts that carry a note, with what it lists."""
+        noted = [Part.of(path) for path in self.folder.matching(f"part=*/{name}")]
+        complete = (part for part in noted if self.folder.exists(f"{part.folder}/{_MARKER}"))
+        return {part: self.folder.read_text(f"{part.folder}/{name}").split() for part in complete}
+
+    def runs(self) -> set[int]:
+        """The runs that the table has taken in, told by its parts' labels and notes."""
+        labelled = (label.removeprefix(_RUN_LABEL) for label in self.labels() if label.startswith(_RUN_LABEL))
+        return set(map(int, set(labelled).union(*self.notes(RUNS).values())))
+
     def months_of(self, part: Part) -> list[str]:
         """The months that a written part holds, told by its subfolders."""
         return [path.rpartition("=")[2] for path in self.folder.matching(f"{part.folder}/month=*")]
 
     def stage(self, label: str, rows: DataFrame, sorted_by: Sequence[str] = ()) -> Part:
-        """Write a part that no reader sees until it is committed."""
-        part, rows = self._next_part(label), rows.selectExpr(*self.schema.names)
+        """Write a part that no reader sees until it is committed. Columns that `rows` lack are null."""
+        columns = (field.name if field.name in rows.columns else _null(field) for field in self.schema)
+        part, rows = self._next_part(label), rows.selectExpr(*columns)
         if sorted_by:
             rows = rows.orderBy(*sorted_by)
         elif self.by_month:
@@ -188,40 +217,43 @@ class MonthlyTable(Table):
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The rows of the given months, or of all."""
-        newest = {month: part for part in self.parts() for month in self.months_of(part)}
+        newest, replaced = {}, self.notes(REPLACED_MONTHS)
+        for part in self.parts():
+            newest = {month: held for month, held in newest.items() if month not in replaced.get(part, ())}
+            newest |= dict.fromkeys(self.months_of(part), part)
         wanted = newest.keys() if months is None else newest.keys() & months
         return self._read_folders([f"{newest[month].folder}/month={month}" for month in sorted(wanted)])
 
 
 class BucketedKeys(Table):
-    """Snapshots of one column, bucketed by it, so that a join on it shuffles only the other side.
+    """A growing set of keys, bucketed so that a join on them shuffles only the other side.
 
-    Spark keeps bucketing in its catalog, so each part is registered there as an external table.
+    All parts append to one folder, which Spark's catalog knows as a bucketed table, and their own folders hold only
+    the marker. A write that fails may thus leave some of its keys behind, and repeating it may double them.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         super().__init__(spark, location, schema)
         (self._key,) = schema.names
 
-    def _catalog_entry(self, part: Part) -> tuple[str, str]:
-        location = f"{self.folder.uri()}/{part.folder}"
-        return f"tallyroll_keys_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}", location
-
-    def write_files(self, part: Part, rows: DataFrame) -> None:
-        (name, location), buckets = self._catalog_entry(part), shuffle_width(self.spark)
-        writer = rows.repartition(buckets, self._key).write.bucketBy(buckets, self._key).sortBy(self._key)
-        writer.saveAsTable(name, format="parquet", path=location)
-        self.folder.write_text(f"{part.folder}/{_BUCKETS}", str(buckets))
-
-    def read(self) -> DataFrame:
-        parts = self.parts()
-        if not parts:
-            return no_rows(self.spark, self.schema)
-        name, location = self._catalog_entry(parts[-1])
-        buckets = int(self.folder.read_text(f"{parts[-1].folder}/{_BUCKETS}"))
+    def _registered(self) -> tuple[str, int]:
+        """The table's name in the catalog, and its number of buckets: that of shuffle partitions at its first use."""
+        if not self.folder.exists(f"keys/{_BUCKETS}"):
+            self.folder.write_text(f"keys/{_BUCKETS}", str(shuffle_width(self.spark)))
+        location, buckets = f"{self.folder.uri()}/keys", int(self.folder.read_text(f"keys/{_BUCKETS}"))
+        name = f"tallyroll_keys_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}"
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet
-                CLUSTERED BY ({self._key}) SORTED BY ({self._key}) INTO {buckets} BUCKETS LOCATION {{location}}""",
+                CLUSTERED BY ({self._key}) INTO {buckets} BUCKETS LOCATION {{location}}""",
             location=location,
         )
+        return name, buckets
+
+    def write_files(self, part: Part, rows: DataFrame) -> None:
+        name, buckets = self._registered()
+        rows.repartition(buckets, self._key).write.insertInto(name)
+
+    def read(self) -> DataFrame:
+        name, _ = self._registered()
+        self.spark.catalog.refreshTable(name)
         return self.spark.table(name)

@@ -1,16 +1,16 @@
 """Running a stream batch by batch, and replaying archived runs through one."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyroll.plans.delivery import of_runs, run_ids
-from tallyroll.scratch import scratch_folder, scratch_scope
+from tallyroll.scratch import scratch_scope
 from tallyroll.session import concurrently
 from tallyroll.sources.landing import Landing
 
@@ -26,7 +26,7 @@ class Progress:
         """Hand each batch to `apply`, which must tolerate getting the last batch again after a failure.
 
         Spark reads a batch afresh, in all its columns, each time it is used. A consumer that needs it more
-        than once takes it through `saved`.
+        than once materializes it first.
         """
 
         def on_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -38,13 +38,6 @@ class Progress:
         return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
 
-def saved(spark: SparkSession, batch: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """A batch as a scratch table of the session `spark`, where it is planned adaptively and with a known size."""
-    location = f"{scratch_folder(spark, 'batch')}/rows"
-    batch.write.partitionBy(list(partition_by)).parquet(location)
-    return spark.read.schema(batch.schema).parquet(location)
-
-
 def both_streams(landing: Landing, first: str, second: str) -> DataFrame:
     """Two landed tables as one stream with one checkpoint. The column `origin` names each row's table."""
     one, other = (landing.stream(table).withColumn("origin", F.lit(table)) for table in (first, second))

@@ -7,13 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyroll.functions.money import Factor
 from tallyroll.operators.incremental import first_per_code, resent
 from tallyroll.operators.joins import lookup
+from tallyroll.operators.sizing import sized
 from tallyroll.reports.outliers import FACTOR, alert_limits
 from tallyroll.reports.scope import Scope
 from tallyroll.schemas import DATE, DOUBLE, EXPENSES, FLAG, INT, LONG, TEXT, TIME, TOTAL, schema
+from tallyroll.scratch import materialize
 from tallyroll.sources.landing import Landing
 from tallyroll.sources.pages import BODY_IS_BLANK, REQUEST_FAILED
 from tallyroll.sources.tables import AppendTable, SnapshotTable
-from tallyroll.streaming.batches import Progress, saved
+from tallyroll.streaming.batches import Progress
 
 
 class Freshness:
@@ -55,7 +57,7 @@ class OutlierAlerts:
         limit = self._fixed_limit()
 
         def alert(batch: DataFrame) -> None:
-            large = saved(landing.spark, batch)
+            large = materialize(batch, reader=landing.spark)
             known = resent(self._stored.expenses, large).select("doc_code").union(self.read().select("doc_code"))
             new = first_per_code(large).join(known, "doc_code", "left_anti")
             named = lookup(new, self._stored.members.select("member_id", "name"), "member_id", "left")
@@ -79,9 +81,11 @@ class FetchHealth:
         self._windows = SnapshotTable(spark, f"{location}/windows", windows)
 
     def _recount(self, batch: DataFrame) -> None:
-        """Count afresh the windows that a batch spans, so a page counts once however late or often it lands."""
-        first, last = self._pages.append("batch", batch).selectExpr("min(second)", "max(second)").first()
-        touched = self._pages.read().where(F.col("second").between(F.lit(first), F.lit(last)))
+        """Count afresh the windows that a batch touches, so a page counts once however late or often it lands."""
+        windows = sized(self._pages.append("batch", batch).select("second").distinct())
+        first, last = windows.selectExpr("min(second)", "max(second)").first()
+        spanned = self._pages.read().where(F.col("second").between(F.lit(first), F.lit(last)))
+        touched = lookup(spanned, windows, "second", "left_semi")
         counts = touched.distinct().groupBy(F.timestamp_seconds("second").alias("window_start"))
         counts = counts.agg(
             F.expr("count(*) AS page_count"),

@@ -12,24 +12,29 @@ from tallyroll.plans.ingest import ingest_pages, insert_new
 from tallyroll.plans.summary import refresh_summary
 from tallyroll.reports.overview import parties_by_total
 from tallyroll.schemas import INPUT_TABLES, INT, LONG, TEXT, TOTAL, schema
+from tallyroll.scratch import materialize
 from tallyroll.session import concurrently
 from tallyroll.sources.landing import Landing
 from tallyroll.sources.store import Store
 from tallyroll.sources.tables import SnapshotTable
-from tallyroll.streaming.batches import Progress, both_streams, saved
+from tallyroll.streaming.batches import Progress, both_streams
 
 
-def _split(store: Store, batch: DataFrame, *tables: str) -> list[DataFrame]:
-    """A batch of `both_streams`, taken apart into the rows of each table."""
-    rows = saved(store.spark, batch, ["origin"])
-    return [rows.where(f"origin = '{table}'").selectExpr(*INPUT_TABLES[table].names) for table in tables]
+def _rows_of(table: str, batch: DataFrame) -> DataFrame:
+    """The rows of one table in a batch of `both_streams`."""
+    return batch.where(f"origin = '{table}'").selectExpr(*INPUT_TABLES[table].names)
 
 
 def stream_pages(store: Store, landing: Landing, progress: Progress, lookback_days: int | None = 0) -> StreamingQuery:
-    """Ingest roster and expense pages as their runs land. The runs of one batch are still applied one by one."""
+    """Ingest roster and expense pages as their runs land. The runs of one batch are still applied one by one.
+
+    Expense pages are decoded straight from the batch. Each use of a batch reads all of it again, so the few
+    roster pages only announce themselves in it and are then taken from the landing folder.
+    """
 
     def apply(batch: DataFrame) -> None:
-        ingest_pages(store, *_split(store, batch, "roster_pages", "expense_pages"), lookback_days)
+        rosters = landing.read("roster_pages", except_runs=store.finished_runs())
+        ingest_pages(store, rosters, _rows_of("expense_pages", batch), lookback_days)
 
     return progress.start(both_streams(landing, "roster_pages", "expense_pages"), apply)
 
@@ -43,7 +48,7 @@ def stream_monthly_totals(store: Store, landing: Landing, progress: Progress) ->
     """Store each document the first time it is sent, and merge it into the store's monthly summary."""
 
     def apply(batch: DataFrame) -> None:
-        insert_new(store, saved(store.spark, batch))
+        insert_new(store, materialize(batch, reader=store.spark))
         refresh_summary(store)
 
     return progress.start(landing.stream("expense_feed"), apply)
@@ -62,11 +67,11 @@ class PartyRanking:
         return self._table.replace("ranking", parties_by_total(spending))
 
     def _apply(self, batch: DataFrame) -> None:
-        members, expenses = _split(self._store, batch, "member_feed", "expense_feed")
+        saved = materialize(batch, ["origin"], self._store.spark)
         concurrently(
             self._store.spark,
-            lambda: self._store.upsert_members("batch", members),
-            lambda: insert_new(self._store, expenses),
+            lambda: self._store.upsert_members("batch", _rows_of("member_feed", saved)),
+            lambda: insert_new(self._store, _rows_of("expense_feed", saved)),
         )
         self.publish()
 

@@ -144,7 +144,7 @@ def two_runs(spark) -> Delivery:
     return Delivery.of_feeds(materialize(expenses), materialize(members))
 
 
-@pytest.mark.parametrize("fatal", ["expenses/run-2", "run_log/through-2"])
+@pytest.mark.parametrize("fatal", ["expenses/run-2", "run_log/load", "quarantine/rejects"])
 def test_a_job_stopped_in_a_write_ends_like_an_unbroken_one(spark, store, two_runs, monkeypatch, fatal):
     write_files = Table.write_files
 
@@ -165,3 +165,36 @@ def test_a_job_stopped_in_a_write_ends_like_an_unbroken_one(spark, store, two_ru
     assert rows_of(restarted.members.read(), "member_id", "party") == [(1, None), (3, "PB")]
     assert rows_of(restarted.run_log.read()) == [(1, 2, 0, 0, 1, 1, 2), (2, 3, 0, 1, 0, 2, 4)]
     assert rows_of(restarted.quarantine.read(), "run_id", "reason") == [(1, "duplicate_code")]
+
+
+def test_a_job_stopped_between_its_accounts_and_its_commit_logs_nothing_twice(spark, store, two_runs, monkeypatch):
+    commit = Table.commit
+
+    def stop_before_the_last_run(self, part):
+        if part.label == "run-2":
+            raise KeyboardInterrupt
+        return commit(self, part)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "commit", stop_before_the_last_run)
+        ingest.ingest(store, two_runs)
+
+    ingest.ingest(store, two_runs)
+    assert added_codes(store) == ["a", "b", "c"]
+    assert rows_of(store.run_log.read()) == [(1, 2, 0, 0, 1, 1, 2), (2, 3, 0, 1, 0, 2, 4)]
+    assert rows_of(store.quarantine.read(), "run_id", "reason") == [(1, "duplicate_code")]
+
+
+def test_compaction_keeps_the_stop_log_and_changes_nothing_for_late_rosters_and_later_loads(
+    spark, store, landed, two_runs, tmp_path
+):
+    stops = rows_of(ingest_until_stop(store, landed[1]))
+    compacted = store.compact_into(tmp_path / "compacted")
+    assert rows_of(ingest_until_stop(compacted, landed[1])) == stops
+
+    for target in (store, compacted):
+        ingest.ingest_pages(target, landed[0], expense_pages(spark))
+        assert rows_of(target.members.read(), "party") == [("PB",), ("PZ",)]
+        ingest.ingest(target, two_runs)
+    for name in ("members", "expenses", "run_log", "quarantine", "stop_log"):
+        assert rows_of(getattr(compacted, name).read()) == rows_of(getattr(store, name).read())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.money import mean_multiple_in_cents
 from tallyroll.functions.months import month_range, shift_month
-from tallyroll.operators import components, membership, neighbours, ranking
+from tallyroll.operators import components, neighbours, ranking
 from tallyroll.operators.joins import join_many, lookup
 from tallyroll.operators.ranking import number_by_ranges, number_rows, rank_groups
 from tallyroll.operators.sizing import broadcast_limit, is_small
@@ -78,14 +78,6 @@ def test_a_group_too_large_for_one_task_is_numbered_by_several(skewed, nothing_i
     assert slices.where("key = 0 AND _serial IS NOT NULL").select("_metadata.file_path").distinct().count() > 1
 
 
-@pytest.mark.parametrize("limit", ["-1", "16b", "8KB"])
-def test_membership_is_exact_even_when_the_filter_is_full_or_absent(spark, limit):
-    rows = spark.range(5000).selectExpr("nullif(string(id), '7') AS code")
-    keys = spark.range(-50, 900).selectExpr("nullif(string(id % 300 * 7), '14') AS code")
-    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        assert rows_of(membership.among(rows, keys, "code")) == rows_of(rows.join(keys, "code", "left_semi"))
-
-
 def test_a_table_that_was_judged_small_stays_broadcast_while_the_query_runs(spark, skewed, capsys):
     with support.settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1b"}):
         joined = lookup(skewed, skewed.groupBy("key").count(), "key")
@@ -94,11 +86,6 @@ def test_a_table_that_was_judged_small_stays_broadcast_while_the_query_runs(spar
     assert "SortMergeJoin" not in capsys.readouterr().out
 
 
-def test_the_filter_keeps_nearly_all_other_rows_out_of_the_shuffle(spark):
-    rows = spark.range(100_000).selectExpr("string(id) AS code")
-    assert 1000 <= membership.possibly_among(rows, rows.where("code % 100 = 0"), "code").count() <= 1010
-
-
 def test_survivors_follow_the_order_and_keep_nulls(spark):
     rows = table(spark, schema(key=LONG, at=LONG, value=TEXT), [(1, 2, None), (1, None, "z"), (1, 1, "a"), (2, 5, "b")])
     assert rows_of(first_per_key(rows, ["key"], ["at"])) == [(1, None, "z"), (2, 5, "b")]

@@ -65,6 +65,10 @@ def test_amounts_are_exact_and_halves_go_away_from_zero(spark):
         "-0.005": "-0.01",
         "1.0049999999999999999": "1.00",
         "1.5e2": "150.00",
+        "1234567890123456.78e0": "1234567890123456.78",
+        "1.004" + "9" * 40: "1.00",
+        "1e-999999999": "0.00",
+        '1e2, "valorDocumento": 7': "7.00",
         '"-12.5"': "-12.50",
     }
     refused = ["9999999999999999.995", "1e400", '"1e2"', '"1.234,56"', '""', '" 1"', '"1\\n"', '"NaN"', "true", "[1]"]
@@ -102,6 +106,24 @@ def test_codes_are_exact_text(spark):
     assert [code for _, _, code, _ in decoded(spark, *records)] == ["123456789012345678901234", "007", "None", "None"]
 
 
+def test_numeric_codes_keep_every_digit_as_sent(spark):
+    sent = ["1" * 40, "1" * 39 + "2", "1.50", "100.0", "1E3", "-0"]
+    assert [code for _, _, code, _ in decoded(spark, *(f'{{"codDocumento" :\n{code}}}' for code in sent))] == sent
+
+
+def test_text_that_looks_like_a_numeric_field_is_left_alone(spark):
+    category = 'see "codDocumento": 1.50'
+    reading = read_pages(expense_pages(spark, page(1, 1, 1, body(claim("2024-01-10", 1, 10, category)))), EXPENSES)
+    assert rows_of(reading.records(), "category", "doc_code") == [(category, "1")]
+
+
+def test_decoding_leaves_the_settings_of_the_session_as_they_were(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    decoded(session, '{"codDocumento": 1, "codDocumento": 2}')
+    assert session.conf.getAll == before
+
+
 def test_roster_defaults_fill_only_absent_keys(spark):
     listed = body(
         {"id": 7, "nome": "Gil", "earlier": {"siglaPartido": "OLD"}},

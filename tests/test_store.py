@@ -57,21 +57,21 @@ def test_an_empty_or_repeated_batch_adds_nothing(spark, store):
     assert insert_new(store, batch).isEmpty()
 
 
-def test_bucketed_codes_are_checked_without_being_shuffled(spark, store, nothing_is_small, capsys):
-    store.bucket_codes()
+def test_loads_keep_the_codes_bucketed_and_never_shuffle_or_rewrite_them(spark, store, nothing_is_small, capsys):
+    batch = expense_feed(spark, *((1, 1, "2025-01-01", 5, code) for code in ("TK7", "first", "second")))
+    assert rows_of(insert_new(store, batch.where("pos < 2")), "doc_code") == [("first",)]
+    written = {path: time for path, time in files_under(f"{store.location}/codes").items() if path.is_file()}
     for entry in spark.catalog.listTables(pattern="tallyroll_keys_*"):
         spark.sql(f"DROP TABLE {entry.name}")
     reopened = Store(spark, store.location)
-    batch = expense_feed(spark, *((1, 1, "2025-01-01", 5, code) for code in ("TK7", "first", "second")))
 
     resent(reopened.codes(), batch).explain()
     plan = capsys.readouterr().out
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
 
-    assert rows_of(insert_new(reopened, batch.where("pos < 2")), "doc_code") == [("first",)]
     assert rows_of(insert_new(reopened, batch), "doc_code") == [("second",)]
-    resent(reopened.codes(), batch).explain()
-    assert "Bucketed: true" in capsys.readouterr().out
+    assert rows_of(reopened.codes()) == rows_of(reopened.expenses.read(), "doc_code")
+    assert written.items() <= files_under(f"{store.location}/codes").items()
 
 
 def test_compaction_keeps_every_row(spark, store, tmp_path):

@@ -12,7 +12,7 @@ from tallyroll.sources.landing import Landing
 from tallyroll.sources.store import Store
 from tallyroll.streaming import tables
 from tallyroll.streaming.batches import Progress
-from tallyroll.streaming.monitors import FetchHealth, OutlierAlerts
+from tallyroll.streaming.monitors import FetchHealth, Freshness, OutlierAlerts
 from tests.support import (
     FETCHED,
     body,
@@ -111,6 +111,19 @@ def test_a_document_alerts_once_and_the_limit_stays_fixed(spark, store, landing,
     assert found == [("a", 2, "Ana", 100.0), ("b", 1, None, 100.0)]
 
 
+def test_freshness_never_moves_back_on_a_replay_or_a_late_row(spark, store, landing, progress, tmp_path):
+    freshness = Freshness(spark, str(tmp_path / "freshness"))
+    landing.land("expense_feed", 2, expense_feed(spark, (2, 1, "2024-01-20", 5, "a")))
+    freshness.watch(landing, progress).awaitTermination()
+    late = expense_feed(spark, (1, 1, "2024-01-15", 5, "b"), (1, 2, None, 5, "c"))
+    landing.land("expense_feed", 1, late.withColumn("fetched_at", late.fetched_at - timedelta(days=30)))
+    assert rows_read(freshness.watch(landing, as_if_it_had_crashed(progress))) == 3
+
+    days_ago = f"int(({FETCHED.timestamp()} - unix_seconds(last_fetched_at)) / 86400)"
+    found = freshness.ahead_of(store.marks()).selectExpr("member_id", days_ago, "days_ahead")
+    assert rows_of(found) == [(1, 0, 10), (2, 30, None)]
+
+
 def test_late_and_repeated_pages_count_once_in_their_own_window(spark, landing, progress, tmp_path):
     def fetched(member: int, minutes: int, status: int | None, text: str | None) -> tuple:
         return member, 1, 1, FETCHED + timedelta(minutes=minutes), status, text, None
