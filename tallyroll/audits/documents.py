@@ -1,17 +1,20 @@
 """What "the first insert wins" and the high-water mark do to documents."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.labels import PLACEHOLDER_CODES, stored_code
+from tallyroll.functions.literals import array_of
 from tallyroll.functions.money import total_of
 from tallyroll.operators.components import connected_components
-from tallyroll.operators.incremental import high_water_marks, resent, unseen
+from tallyroll.operators.incremental import ARRIVAL, high_water_marks, latest_versions, resent, unseen
 from tallyroll.operators.joins import lookup
 from tallyroll.operators.sizing import sized
-from tallyroll.operators.survivors import last_per_key
+from tallyroll.operators.survivors import first_per_key
 from tallyroll.plans.accounting import LoadedRuns
-from tallyroll.plans.delivery import Delivery
+from tallyroll.plans.delivery import Delivery, of_runs, run_ids
 from tallyroll.schemas import EXPENSES
 from tallyroll.scratch import materialize
 from tallyroll.sources.store import Store
@@ -34,21 +37,32 @@ def lost_documents(store: Store, delivery: Delivery) -> DataFrame:
     )
 
 
-def grace_needed(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """What a load of `records` would let in under each grace period, to choose `lookback_days` by.
+def admitted_by_grace(stored: DataFrame, records: DataFrame, periods: Sequence[int]) -> DataFrame:
+    """What loading `records` run by run would add under each grace period, to choose `lookback_days` by.
 
-    One row per number of days that some unseen document needs against the present marks: the documents that
-    need exactly that, and those admitted with it, which include all that need less. A code is judged by its
-    first record.
+    Per period: the documents admitted, their total, and the unseen dated documents that are lost. The load's own
+    rules are applied for all periods at once, each with its own marks, which every run moves for the next.
     """
-    marks = sized(high_water_marks(stored))
-    marked = lookup(unseen(records, stored), marks, "member_id", "left", spread_by=["doc_code"])
-    needs = marked.groupBy(F.expr("greatest(datediff(last_date, expense_date) + 1, 0) AS lookback_days"))
-    needs = needs.agg(F.expr("count(*) AS document_count"), total_of().alias("total"))
-    # The calendar bounds the rows of this window: there is one per number of days.
-    up_to = Window.orderBy("lookback_days")
-    admitted = {"admitted_count": F.sum("document_count").over(up_to), "admitted_total": F.sum("total").over(up_to)}
-    return needs.withColumns(admitted)
+    dated = records.where("expense_date IS NOT NULL").withColumn("doc_code", stored_code())
+    taken = materialize(resent(stored, dated).select("doc_code"))
+    fresh = lookup(dated.select(*ARRIVAL, "expense_date", "amount", "doc_code").distinct(), taken, "doc_code", "left_anti")
+    fresh = materialize(lookup(fresh, sized(high_water_marks(stored)), "member_id", "left", ARRIVAL))
+
+    days = F.explode(array_of(sorted(set(periods)), "int")).alias("lookback_days")
+    member, document = ["lookback_days", "member_id"], ["lookback_days", "doc_code"]
+    admitted = fresh.select("*", days).limit(0)
+    for run in run_ids(fresh):
+        moved = sized(admitted.groupBy(*member).agg(F.max("expense_date").alias("moved_to")))
+        marked = lookup(of_runs(fresh, [run]).select("*", days), moved, member, "left", ARRIVAL)
+        recent = marked.where("coalesce(datediff(greatest(last_date, moved_to), expense_date) < lookback_days, true)")
+        firsts = first_per_key(recent.drop("moved_to"), document, ARRIVAL)
+        admitted = admitted.unionByName(materialize(firsts.join(admitted, document, "left_anti")))
+
+    every_period = stored.sparkSession.range(1).select(days)
+    unseen_count = fresh.agg(F.count_distinct("doc_code")).scalar()
+    figures = admitted.unionByName(every_period, allowMissingColumns=True).groupBy("lookback_days")
+    figures = figures.agg(F.count("doc_code").alias("admitted_count"), total_of().alias("admitted_total"))
+    return figures.withColumn("lost_count", unseen_count - F.col("admitted_count"))
 
 
 def ignored_corrections(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -56,10 +70,9 @@ def ignored_corrections(stored: DataFrame, records: DataFrame) -> DataFrame:
 
     The first insert wins, so the store keeps the `stored_amount` for ever. A missing amount counts as 0.
     """
-    sent = records.where("expense_date IS NOT NULL").where(~F.col("doc_code").isin(*PLACEHOLDER_CODES))
-    document, place = ["doc_code", "member_id"], ["run_id", "page", "pos"]
-    latest = last_per_key(sent.selectExpr(*document, *place, "amount AS sent_amount"), document, place)
-    kept = resent(stored, sent).selectExpr(*document, "amount AS stored_amount")
+    document = ["doc_code", "member_id"]
+    latest = latest_versions(records).withColumnRenamed("amount", "sent_amount")
+    kept = resent(stored, records).selectExpr(*document, "amount AS stored_amount")
     changed = kept.join(latest, document).where("stored_amount IS DISTINCT FROM sent_amount")
     difference = "CAST(coalesce(sent_amount, 0) - coalesce(stored_amount, 0) AS DECIMAL(38,2)) AS difference"
     return changed.selectExpr(*document, "run_id", "stored_amount", "sent_amount", difference)

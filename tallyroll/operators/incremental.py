@@ -7,7 +7,7 @@ if it is newer than the member's high-water mark: the latest date stored for tha
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions.labels import stored_code
+from tallyroll.functions.labels import PLACEHOLDER_CODES, stored_code
 from tallyroll.functions.money import total_of
 from tallyroll.operators.joins import lookup
 from tallyroll.operators.sizing import is_small, sized
@@ -99,6 +99,12 @@ def unseen(records: DataFrame, stored: DataFrame) -> DataFrame:
     return new_expenses(records, resent(stored, records))
 
 
+def latest_versions(records: DataFrame) -> DataFrame:
+    """Each member's last dated record under each code that identifies a document."""
+    sent = records.where("expense_date IS NOT NULL").where(~F.col("doc_code").isin(*PLACEHOLDER_CODES))
+    return last_per_key(sent.selectExpr(*EXPENSE_RECORD), ["doc_code", "member_id"], ["run_id", "page", "pos"])
+
+
 def upsert_members(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The members after each has taken all values, nulls included, from its latest roster record.
 

@@ -1,5 +1,6 @@
 """Audits of the stored tables and the feeds."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tallyroll.queries.inputs import everything, opened_store, read_inputs
 from tallyroll.scratch import scratch_folder, write_new
 from tallyroll.sources.tables import read_input
 
+GRACE_PERIODS = (0, 7, 14, 30, 60, 90)
+
 
 def late_expense_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the incremental load on a scratch store, and list the late documents that it loses for good."""
@@ -20,9 +23,9 @@ def late_expense_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.lost_documents(store, delivery)
 
 
-def lookback_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the feed's unseen documents, and how much money, each grace period would let in."""
-    return documents.grace_needed(*read_inputs(spark, data_dir, "expenses", "expense_feed"))
+def lookback_advice(spark: SparkSession, data_dir: str, periods: Sequence[int] = GRACE_PERIODS) -> DataFrame:
+    """How many of the feed's unseen documents, and how much money, a load with each grace period would let in."""
+    return documents.admitted_by_grace(*read_inputs(spark, data_dir, "expenses", "expense_feed"), periods)
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The audits, stated in DuckDB SQL."""
 
-from tallyroll.queries.loads_sql import FEED, FIRST_PER_CODE, HIGH_WATER_MARKS, UNSEEN_INSERTED, incremental_load
+from tallyroll.queries.audits import GRACE_PERIODS
+from tallyroll.queries.loads_sql import FEED, FIRST_PER_CODE, UNSEEN_INSERTED, incremental_load
 from tallyroll.queries.reports_sql import BASE, TOTAL
 
 LATE_EXPENSE_AUDIT = f"""WITH {incremental_load(FEED)}
@@ -8,12 +9,14 @@ SELECT doc_code, member_id, expense_date, amount, run_id AS first_run, (mark - e
 FROM records LEFT JOIN marks USING (run_id, member_id) ANTI JOIN final_expenses USING (doc_code)
 WHERE expense_date IS NOT NULL QUALIFY {FIRST_PER_CODE}"""
 
-LOOKBACK_ADVICE = f"""WITH {UNSEEN_INSERTED}, needs AS (
-    SELECT IF(expense_date <= last_date, last_date - expense_date + 1, 0)::INT AS lookback_days,
-           count(*) AS document_count, {TOTAL} AS total
-    FROM unseen LEFT JOIN ({HIGH_WATER_MARKS}) USING (member_id) GROUP BY 1)
-SELECT *, (sum(document_count) OVER up_to)::BIGINT AS admitted_count, sum(total) OVER up_to AS admitted_total
-FROM needs WINDOW up_to AS (ORDER BY lookback_days)"""
+LOOKBACK_ADVICE = " UNION ALL ".join(
+    f"""(WITH {incremental_load(FEED, days)}
+    SELECT {days} AS lookback_days, count(*) AS admitted_count, {TOTAL} AS admitted_total,
+           (SELECT count(DISTINCT doc_code) FROM records ANTI JOIN final_expenses USING (doc_code)
+            WHERE expense_date IS NOT NULL) AS lost_count
+    FROM final_expenses WHERE added_run IS NOT NULL)"""
+    for days in GRACE_PERIODS
+)
 
 IGNORED_CORRECTIONS = """
 SELECT doc_code, member_id, run_id, e.amount AS stored_amount, f.amount AS sent_amount,
