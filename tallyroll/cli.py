@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.plans import ingest, publish
 from tallyroll.plans.collect import Service, collect
+from tallyroll.plans.resume import resume_listings
 from tallyroll.plans.summary import refresh_summary
 from tallyroll.plans.sync import SyncedTables
 from tallyroll.queries import audits, loads, models, pages, reports, requests, streams
@@ -18,7 +19,8 @@ from tallyroll.schemas import EXPENSES, MEMBERS
 from tallyroll.session import build_session
 from tallyroll.sources.database import Database
 from tallyroll.sources.landing import Landing
-from tallyroll.sources.service import Manners
+from tallyroll.sources.pages import DATE_KEY
+from tallyroll.sources.service import HttpSource, Manners
 from tallyroll.sources.store import Store, failing_clearly
 from tallyroll.sources.tables import require_columns
 from tallyroll.streaming.batches import Progress
@@ -37,13 +39,23 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _manners(given: Arguments) -> Manners:
+    return Manners(concurrency=given.concurrency, pause_seconds=given.pause_seconds)
+
+
 def _collect(spark: SparkSession, given: Arguments) -> None:
     """Fetch one run from the service, land it and store what is new."""
-    manners = Manners(concurrency=given.concurrency, pause_seconds=given.pause_seconds)
-    service = Service.over_http(given.roster_url, given.expenses_url, given.chambers, manners)
+    urls = given.roster_url, given.expenses_url
+    service = Service.over_http(*urls, given.chambers, _manners(given), given.since_parameter)
     collect(service, Landing(spark, given.landing), Store(spark, given.store), given.run_id, given.lookback_days)
 
 
+def _resume(spark: SparkSession, given: Arguments) -> None:
+    """Fetch only the expense pages that landed runs of whole listings lack or that failed."""
+    source, members = HttpSource(given.expenses_url, DATE_KEY), Store(spark, given.store).members.read()
+    resume_listings(Landing(spark, given.landing), members, source, _manners(given))
+
+
 def _ingest(spark: SparkSession, given: Arguments) -> None:
     """Load the landed runs that the store has not seen."""
     ingest.ingest_landing(spark, given.landing, given.store, given.lookback_days)
@@ -73,11 +85,6 @@ def _compact(spark: SparkSession, given: Arguments) -> None:
     Store(spark, given.store).compact_into(given.output)
 
 
-def _bucket(spark: SparkSession, given: Arguments) -> None:
-    """Bucket the stored document codes, so that large loads do not shuffle them."""
-    Store(spark, given.store).bucket_codes()
-
-
 def _summarise(spark: SparkSession, given: Arguments) -> None:
     """Merge newly stored expenses into the monthly summary."""
     refresh_summary(Store(spark, given.store))
@@ -138,6 +145,7 @@ _OPTIONS = {
     "--lookback-days": {"type": _days, "default": 0, "help": "days of grace for late documents, or 'all'"},
     "--roster-url": {"required": True, "help": "the roster listing; {id} stands for the chamber"},
     "--expenses-url": {"required": True, "help": "a member's expense listing; {id} stands for the member"},
+    "--since-parameter": {"help": "the service's parameter for listing expenses only from a day on, if it has one"},
     "--chambers": {"type": int, "nargs": "+", "default": [0], "help": "the chambers whose rosters to fetch"},
     "--run-id": {"type": int, "help": "the number of this run; by default the one after the last that landed"},
     "--concurrency": {"type": int, "default": Manners.concurrency, "help": "requests in flight at once"},
@@ -158,13 +166,13 @@ _OPTIONS = {
 
 _JOBS = {
     _collect: "--roster-url --expenses-url --landing --store --run-id --chambers --concurrency --pause-seconds "
-    "--lookback-days",
+    "--lookback-days --since-parameter",
+    _resume: "--expenses-url --landing --store --concurrency --pause-seconds",
     _ingest: "--landing --store --lookback-days",
     _stream: "--landing --store --checkpoint --every --lookback-days",
     _rebuild: "--landing --store",
     _adopt: "--store --members --expenses",
     _compact: "--store --output",
-    _bucket: "--store",
     _summarise: "--store",
     _sync: "--store --after-run",
     _show: "--source --start --end --parties --labels --rows",

@@ -3,12 +3,14 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.literals import array_of
-from tallyroll.plans.ingest import ingest_landing
+from tallyroll.plans.ingest import ingest_landed
 from tallyroll.scratch import materialize, scratch_scope
 from tallyroll.sources.fetch import fetch_listings
 from tallyroll.sources.landing import Landing
@@ -21,7 +23,7 @@ from tallyroll.sources.store import Store
 class Service:
     """The two listings of a service, the chambers whose rosters to ask for, and how hard to press it."""
 
-    roster: PageSource
+    roster: PageSource | None
     expenses: PageSource
     chambers: Sequence[int] = (0,)
     manners: Manners = Manners()
@@ -30,11 +32,16 @@ class Service:
 
     @classmethod
     def over_http(
-        cls, roster_url: str, expenses_url: str, chambers: Sequence[int] = (0,), manners: Manners = Manners()
+        cls,
+        roster_url: str,
+        expenses_url: str,
+        chambers: Sequence[int] = (0,),
+        manners: Manners = Manners(),
+        since_parameter: str | None = None,
     ) -> "Service":
-        """Rosters sorted by name and expenses oldest first. `{id}` in a URL stands for the chamber or member."""
+        """Rosters sorted by name and expenses oldest first. See `HttpSource` for the URLs and `since_parameter`."""
         roster = HttpSource(roster_url, NAME_KEY, timeout_seconds=60.0)
-        return cls(roster, HttpSource(expenses_url, DATE_KEY), chambers, manners)
+        return cls(roster, HttpSource(expenses_url, DATE_KEY, since_parameter=since_parameter), chambers, manners)
 
 
 def _land_rosters(service: Service, landing: Landing, run_id: int) -> DataFrame:
@@ -42,21 +49,28 @@ def _land_rosters(service: Service, landing: Landing, run_id: int) -> DataFrame:
     return landing.land("roster_pages", run_id, fetch_listings(chambers, service.roster, run_id, service.manners))
 
 
-def _land_expenses(service: Service, landing: Landing, run_id: int, members: DataFrame) -> None:
-    """Fetch all members' expenses in instalments, so that a lost executor or a stopped job costs only the last one."""
-    count = max(math.ceil(members.count() / service.listings_per_instalment), 1)
-    instalment = F.pmod(F.xxhash64("member_id"), F.lit(count))
+def with_marks(members: DataFrame, store: Store, lookback_days: int | None = 0) -> DataFrame:
+    """Each `member_id` with the date `after` which the load would accept its documents; null where it takes any."""
+    after = F.date_sub("last_date", F.lit(lookback_days).cast("int"))
+    marked = members.select("member_id").distinct().join(store.marks(), "member_id", "left")
+    return marked.select("member_id", F.when(after >= date.min, after).alias("after"))
+
+
+def land_expenses(service: Service, landing: Landing, run_id: int, wanted: DataFrame) -> DataFrame:
+    """Fetch and land what `with_marks` gives, in instalments, so that a stopped job loses only the last one."""
+    count = max(math.ceil(wanted.count() / service.listings_per_instalment), 1)
+    dealt = materialize(wanted.withColumn("instalment", F.pmod(F.xxhash64("member_id"), count)), ["instalment"])
     pieces = (
-        fetch_listings(members.where(instalment == index), service.expenses, run_id, service.manners)
+        fetch_listings(dealt.where(f"instalment = {index}"), service.expenses, run_id, service.manners)
         for index in range(count)
     )
-    landing.land("expense_pages", run_id, *pieces)
+    return landing.land("expense_pages", run_id, *pieces)
 
 
 def collect(
     service: Service, landing: Landing, store: Store, run_id: int | None = None, lookback_days: int | None = 0
 ) -> None:
-    """Fetch the rosters and then the expenses of every member listed in them, and store what is new.
+    """Fetch the rosters and then the newer expenses of every member listed in them, and store what is new.
 
     Responses are landed before they are parsed, and the service is never asked for what has landed already.
     By default the run is the one after the last that landed in full, so an unfinished fetch is resumed.
@@ -66,5 +80,25 @@ def collect(
         run_id = max(landing.runs("expense_pages") | store.loaded_runs(), default=0) + 1
     with scratch_scope():
         listed = read_pages(_land_rosters(service, landing, run_id), ROSTER).records()
-        _land_expenses(service, landing, run_id, materialize(listed.select("member_id")))
-    ingest_landing(store.spark, landing.location, store.location, lookback_days)
+        land_expenses(service, landing, run_id, with_marks(listed, store, lookback_days))
+    ingest_landed(store, landing, lookback_days)
+
+
+def collect_for_stored_members(service: Service, landing: Landing, store: Store, run_id: int) -> DataFrame:
+    """A run that asks for no roster, and tells what it cost and brought.
+
+    Per stored member: the `mark` that it asked from, its `request_count`, `added_rows` and `stored_rows` afterwards.
+    """
+    wanted, earlier = materialize(with_marks(store.members.read(), store)), store.expenses.parts()
+    with scratch_scope():
+        pages = land_expenses(service, landing, run_id, wanted)
+    ingest_landed(store, landing)
+    figures = (
+        pages.groupBy("member_id").agg(F.count("*").alias("request_count")),
+        store.expenses.added_since(earlier).groupBy("member_id").agg(F.count("*").alias("added_rows")),
+        store.member_totals().selectExpr("member_id", "row_count AS stored_rows"),
+    )
+    report = wanted.selectExpr(f"{run_id}L AS run_id", "member_id", "after AS mark")
+    return reduce(lambda rows, figure: rows.join(figure, "member_id", "left"), figures, report).select(
+        *report.columns, *(F.coalesce(figure.columns[-1], F.lit(0)).alias(figure.columns[-1]) for figure in figures)
+    )

@@ -123,14 +123,16 @@ def ingest_pages(
         ingest(store, delivery, lookback_days)
 
 
-def ingest_landing(spark: SparkSession, landing: str, store: str, lookback_days: int | None = 0) -> Store:
-    """The periodic job: bring the store at one location up to date with the pages landed at another.
+def ingest_landed(store: Store, landing: Landing, lookback_days: int | None = 0) -> None:
+    """Ingest what has landed. Runs that are done with are not read, so this does not slow as the archive grows."""
+    roster_pages = landing.read("roster_pages", except_runs=store.finished_runs())
+    ingest_pages(store, roster_pages, landing.read("expense_pages", except_runs=store.loaded_runs()), lookback_days)
 
-    The pages of runs that are done with are not read again, so the job does not slow down as the archive grows.
-    """
-    landed, target = Landing(spark, landing), Store(spark, store)
-    roster_pages = landed.read("roster_pages", except_runs=target.finished_runs())
-    ingest_pages(target, roster_pages, landed.read("expense_pages", except_runs=target.loaded_runs()), lookback_days)
+
+def ingest_landing(spark: SparkSession, landing: str, store: str, lookback_days: int | None = 0) -> Store:
+    """The periodic job: bring the store at one location up to date with the pages landed at another."""
+    target = Store(spark, store)
+    ingest_landed(target, Landing(spark, landing), lookback_days)
     return target
 
 

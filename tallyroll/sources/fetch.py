@@ -1,15 +1,24 @@
-"""Fetching many paged listings in parallel, from the executors."""
+"""Fetching many paged listings in parallel, from the executors.
+
+`manners.concurrency` tasks each make one request at a time, which is the limit on the whole cluster. Pages are
+handed on in small batches, so a listing may be of any length. Every evaluation of a result asks the service
+again: write it once, and work from what was written.
+"""
 
 import itertools
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyroll.schemas import INT, LONG, RESPONSE, schema
 from tallyroll.sources import service
-from tallyroll.sources.service import Manners, PageSource, request_listing
+from tallyroll.sources.service import Manners, PageSource, Response, request_listing
 
 # The request code travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(service)
@@ -17,26 +26,48 @@ cloudpickle.register_pickle_by_value(service)
 _PAGES_PER_BATCH = 256
 
 
-def fetch_listings(keys: DataFrame, source: PageSource, run_id: int, manners: Manners = Manners()) -> DataFrame:
-    """Request the listing of every id in the single column of `keys`. One row per requested page.
-
-    `manners.concurrency` tasks each make one request at a time, which is the limit on the whole cluster.
-    Pages are handed on in small batches, so a listing may be of any length. Every evaluation of the result
-    asks the service again: write it once, and work from what was written.
-    """
-    (owner,) = keys.columns
+def _fetch(
+    orders: DataFrame, request: Callable[[int, Iterator[dict]], Iterator[Response]], tasks: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Let `request` work through the rows of each listing, sorted `by` some columns. The first column is its id."""
+    owner = orders.columns[0]
     columns = schema(**{owner: LONG}, **RESPONSE, attempts=INT)
     arrow_columns = to_arrow_schema(columns)
 
     def fetch(batches):
+        rows = (row for batch in batches for row in batch.to_pylist())
         responses = (
             {owner: key, "run_id": run_id, **response._asdict()}
-            for batch in batches
-            for key in batch.column(0).to_pylist()
-            for response in request_listing(source, key, manners)
+            for (key, run_id), of_listing in itertools.groupby(rows, itemgetter(owner, "run_id"))
+            for response in request(key, of_listing)
         )
         while chunk := list(itertools.islice(responses, _PAGES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema=arrow_columns)
 
-    queues = keys.dropna().distinct().repartition(manners.concurrency, owner).sortWithinPartitions(owner)
-    return queues.mapInArrow(fetch, columns)
+    return orders.repartition(tasks, owner, "run_id").sortWithinPartitions(owner, "run_id", *by).mapInArrow(fetch, columns)
+
+
+def fetch_listings(keys: DataFrame, source: PageSource, run_id: int, manners: Manners = Manners()) -> DataFrame:
+    """Request the listing of every id in the first column of `keys`. One row per requested page.
+
+    If `keys` has a column `after`, each id's value there is passed on to the source.
+    """
+    is_marked = "after" in keys.columns
+
+    def request(key: int, rows: Iterator[dict]) -> Iterator[Response]:
+        return request_listing(partial(source, after=next(rows)["after"]) if is_marked else source, key, manners)
+
+    orders = keys.dropna(subset=keys.columns[:1]).distinct().withColumn("run_id", F.lit(run_id).cast(LONG))
+    return _fetch(orders, request, manners.concurrency)
+
+
+def fetch_remainders(landmarks: DataFrame, source: PageSource, manners: Manners = Manners()) -> DataFrame:
+    """Finish some listings, given as rows of their id, `run_id`, `page` and `has_records`.
+
+    The lowest page of a listing is the first to request. Its other rows are pages that are at hand already.
+    """
+
+    def request(key: int, rows: Iterator[dict]) -> Iterator[Response]:
+        return request_listing(source, key, manners, next(rows)["page"], map(itemgetter("page", "has_records"), rows))
+
+    return _fetch(landmarks, request, manners.concurrency, by=["page"])

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyroll.files import Folder
-from tallyroll.schemas import INPUT_TABLES, TEXT, schema
+from tallyroll.operators.joins import lookup
+from tallyroll.operators.sizing import sized
+from tallyroll.operators.survivors import last_per_key
+from tallyroll.schemas import EXPENSE_PAGES, INPUT_TABLES, INT, TEXT, schema
 from tallyroll.scratch import materialize, write_new
-from tallyroll.sources.tables import input_location
+from tallyroll.sources.tables import AppendTable, input_location
+
+PAGE_KEY = ("run_id", "member_id", "page")
 
 _DAMAGED = "damaged_line"
 # Spark's default would cut timestamps to milliseconds.
@@ -18,11 +23,16 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 
 
 class Landing:
-    """A folder of Parquet input tables, each `<name>.parquet`, that grow by one subfolder per run."""
+    """A folder of Parquet input tables, each `<name>.parquet`, that grow by one subfolder per run.
+
+    Expense pages that were asked for again are kept beside them, or at `amendments`, and read in their place.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, amendments: str | None = None):
         self.spark = spark
         self.location = str(location)
+        columns = schema(EXPENSE_PAGES, amendment=INT)
+        self._amendments = AppendTable(spark, amendments or f"{location}/expense_page_amendments", columns)
 
     def _folder(self, table: str) -> Folder:
         return Folder(self.spark, input_location(self.location, table))
@@ -54,10 +64,21 @@ class Landing:
     def read(self, table: str, except_runs: Collection[int] = ()) -> DataFrame:
         """The landed rows of a table. The subfolders of `except_runs` are not even listed."""
         folder = self._folder(table)
-        locations = [folder.location]
+        # A table that has not landed yet is empty, but a wrong location for the whole landing is an error.
+        locations = [folder.location] if folder.exists() or not folder.exists("..") else []
         if skipped := {f"run-{run}" for run in self.runs(table).intersection(except_runs)}:
             locations = [f"{folder.location}/{name}" for name in folder.matching("[^_.]*") if name not in skipped]
-        return self._read(table, *locations).where(~F.col("run_id").isin(list(except_runs)))
+        rows = self._read(table, *locations)
+        if table == "expense_pages" and self._amendments.parts():
+            newer = self._amendments.read()
+            kept = lookup(rows, sized(newer.select(*PAGE_KEY).distinct()), PAGE_KEY, "left_anti")
+            rows = kept.unionByName(last_per_key(newer, PAGE_KEY, ["amendment"]).drop("amendment")).select(rows.columns)
+        return rows.where(~F.col("run_id").isin(list(except_runs)))
+
+    def amend(self, expense_pages: DataFrame) -> DataFrame:
+        """Add pages, all at once, that replace any earlier answer to the same request, and return them as landed."""
+        number = F.lit(len(self._amendments.parts()))
+        return self._amendments.append("resumed", expense_pages.withColumn("amendment", number)).drop("amendment")
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream. No limit is put on a batch, because that could cut a run in two."""

@@ -7,13 +7,14 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from typing import NamedTuple
 
-# Any callable that answers `(chamber or member id, page number)` with `(status, body)`, or raises.
-PageSource = Callable[[int, int], tuple[int, str | None]]
+# Any callable that answers `(chamber or member id, page number)` with `(status, body)`, or raises. One that lists
+# expenses for a collection also takes the keyword `after`: a date up to which nothing is wanted, or None.
+PageSource = Callable[..., tuple[int, str | None]]
 
 # The JSON key under which the service sends a page's records.
 RECORDS_KEY = "dados"
@@ -37,22 +38,28 @@ class Manners:
 
 @dataclass(frozen=True)
 class HttpSource:
-    """A `PageSource` over HTTP. `{id}` in the URL stands for the chamber or member."""
+    """A `PageSource` over HTTP. `{id}` in the URL stands for the chamber or member.
+
+    If the service can list from a given day on, `since_parameter` names the parameter that takes that day.
+    """
 
     url: str
     order_by: str
     page_size: int = 100
     timeout_seconds: float = 30.0
+    since_parameter: str | None = None
 
-    def address(self, key: int, page: int) -> str:
+    def address(self, key: int, page: int, after: date | None = None) -> str:
         # The names of the service's paging parameters.
-        paging = {"pagina": page, "itens": self.page_size, "ordem": "ASC", "ordenarPor": self.order_by}
-        query = urllib.parse.urlencode(paging)
+        parameters = {"pagina": page, "itens": self.page_size, "ordem": "ASC", "ordenarPor": self.order_by}
+        if after and self.since_parameter:
+            parameters[self.since_parameter] = after + timedelta(days=after < date.max)
+        query = urllib.parse.urlencode(parameters)
         return f"{self.url.replace('{id}', str(key))}{'&' if '?' in self.url else '?'}{query}"
 
-    def __call__(self, key: int, page: int) -> tuple[int, str]:
+    def __call__(self, key: int, page: int, after: date | None = None) -> tuple[int, str]:
         headers = {"Accept": "application/json", "Accept-Encoding": "gzip", "User-Agent": "tallyroll"}
-        request = urllib.request.Request(self.address(key, page), headers=headers)
+        request = urllib.request.Request(self.address(key, page, after), headers=headers)
         try:
             answer = urllib.request.urlopen(request, timeout=self.timeout_seconds)
         except urllib.error.HTTPError as refusal:
@@ -97,10 +104,20 @@ def request_page(source: PageSource, key: int, page: int, manners: Manners) -> R
             return response
 
 
-def request_listing(source: PageSource, key: int, manners: Manners) -> Iterator[Response]:
-    """Pages from 1 on, through the first that fails or has no records."""
-    for page in itertools.count(1):
-        response = request_page(source, key, page, manners)
-        yield response
-        if not response.has_records():
+def request_listing(
+    source: PageSource, key: int, manners: Manners, first_page: int = 1, at_hand: Iterable[tuple[int, bool]] = ()
+) -> Iterator[Response]:
+    """Pages from `first_page` on, through the first that fails or has no records.
+
+    `at_hand` lists, in ascending order, later pages that need no request, each with whether it has records.
+    """
+    at_hand = iter(at_hand)
+    next_at_hand, has_records = next(at_hand, (None, None))
+    for page in itertools.count(first_page):
+        if page == next_at_hand:
+            goes_on, (next_at_hand, has_records) = has_records, next(at_hand, (None, None))
+        else:
+            yield (response := request_page(source, key, page, manners))
+            goes_on = response.has_records()
+        if not goes_on:
             return

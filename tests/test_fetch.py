@@ -5,6 +5,7 @@ import io
 import urllib.error
 import urllib.request
 import urllib.response
+from datetime import date
 from email.message import Message
 
 import pytest
@@ -12,6 +13,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyroll.plans.collect import Service, collect
+from tallyroll.plans.ingest import ingest_landed
+from tallyroll.plans.resume import resume_listings
 from tallyroll.sources import service
 from tallyroll.sources.fetch import fetch_listings
 from tallyroll.sources.landing import Landing
@@ -94,7 +97,7 @@ def test_a_collection_run_stores_listed_members_and_is_not_fetched_twice(spark,
     def roster(_chamber, number):
         return 200, listed if number == 1 else EMPTY
 
-    def expenses(member, number):
+    def expenses(member, number, after):
         return (500, "") if member == 2 else (200, FULL if number == 1 else EMPTY)
 
     landing, store = Landing(spark, tmp_path / "landing"), Store(spark, tmp_path / "store")
@@ -112,7 +115,7 @@ def test_a_scheduled_collection_takes_the_next_number_and_loads_the_backlog_firs
     listed, newer = body({"id": 1, "nome": "Ana"}), body(claim("2024-06-01", "newer"))
     listings = Service(
         lambda _chamber, number: (200, listed if number == 1 else EMPTY),
-        lambda _member, number: (200, newer if number == 1 else EMPTY),
+        lambda _member, number, after: (200, newer if number == 1 else EMPTY),
         manners=HASTY,
     )
     landing, store = Landing(spark, tmp_path / "landing"), Store(spark, tmp_path / "store")
@@ -133,3 +136,48 @@ def test_a_stopped_landing_shows_nothing_and_resumes_with_the_missing_pieces(spa
 
     landing.land("expense_pages", 1, piece(1, "second try"), piece(2, "second try"))
     assert rows_of(landing.read("expense_pages"), "member_id", "body") == [(1, "first try"), (2, "second try")]
+
+
+def test_the_http_source_asks_from_the_day_after_the_mark():
+    source = Service.over_http("", "https://example.invalid/{id}", since_parameter="from").expenses
+    assert source.address(7, 1, after=date(2024, 2, 29)).endswith("&from=2024-03-01")
+    assert "from" not in source.address(7, 1)
+
+
+@pytest.mark.parametrize(("lookback_days", "requests"), [(0, 3), (4, 5), (None, 8)])
+def test_a_second_run_asks_for_less_and_loses_nothing(spark, tmp_path, lookback_days, requests):
+    listed = body({"id": 1, "nome": "Ana"})
+
+    def listings(days_so_far: int) -> Service:
+        days = [date(2024, 1, number + 1) for number in range(days_so_far)]
+        pages = {day: body(*(claim(str(one), str(one)) for one in days[at : at + 2])) for at, day in enumerate(days)}
+
+        def two_to_a_page(_member, number, after):
+            firsts = [day for day in days if after is None or day > after][::2]
+            return 200, pages[firsts[number - 1]] if number <= len(firsts) else EMPTY
+
+        return Service(lambda _chamber, number: (200, listed if number == 1 else EMPTY), two_to_a_page, manners=HASTY)
+
+    landing, store = Landing(spark, tmp_path / "landing"), Store(spark, tmp_path / "store")
+    for days_so_far in (10, 13):
+        collect(listings(days_so_far), landing, store, lookback_days=lookback_days)
+    assert rows_of(landing.read("expense_pages").groupBy("run_id").count()) == [(1, 6), (2, requests)]
+    assert rows_of(store.expenses.read().groupBy("added_run").count()) == [(1, 10), (2, 3)]
+
+
+def test_resuming_fills_gaps_reuses_good_pages_and_retries_only_what_still_fails(spark, tmp_path):
+    refetched, beyond_gap = body(claim("2024-01-02", "refetched")), body(claim("2024-01-03", "beyond the gap"))
+
+    def source(member, number):
+        return (404, "") if member == 3 else (200, refetched if (member, number) == (1, 2) else EMPTY)
+
+    landing, members = Landing(spark, tmp_path / "landing"), spark.range(2, 5).toDF("member_id")
+    broken_off = [page(1, 7, 1, FULL), page(1, 7, 2, FULL, 500), page(1, 7, 2, FULL, 500), page(1, 7, 3, beyond_gap)]
+    landing.land("expense_pages", 7, expense_pages(spark, *broken_off, page(2, 7, 1, EMPTY)))
+    asked = [rows_of(resume_listings(landing, members, source, HASTY), "member_id", "page") for _ in range(2)]
+    assert asked == [[(1, 2), (1, 4), (3, 1), (4, 1)], [(3, 1)]]
+
+    store = Store(spark, tmp_path / "store")
+    ingest_landed(store, landing)
+    assert rows_of(store.expenses.read(), "doc_code") == [("1",), ("beyond the gap",), ("refetched",)]
+    assert rows_of(store.quarantine.read(), "source_id", "reason") == [(3, "http_error")]
