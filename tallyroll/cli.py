@@ -7,19 +7,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyroll.plans import ingest, publish
+from tallyroll.plans import ingest, publish, whole_report
 from tallyroll.plans.collect import Service, collect
+from tallyroll.plans.corrections import apply_corrections
 from tallyroll.plans.resume import resume_listings
 from tallyroll.plans.summary import refresh_summary
 from tallyroll.plans.sync import SyncedTables
 from tallyroll.queries import audits, loads, models, pages, reports, requests, streams
 from tallyroll.reports.dashboard import dashboard
 from tallyroll.reports.scope import Scope
-from tallyroll.schemas import EXPENSES, MEMBERS
+from tallyroll.schemas import EXPENSES, MEMBERS, REPORT_REQUESTS
 from tallyroll.session import build_session
+from tallyroll.sources import pages as page_kinds
 from tallyroll.sources.database import Database
+from tallyroll.sources.existing_tables import ExistingTables, TableNames
 from tallyroll.sources.landing import Landing
-from tallyroll.sources.pages import DATE_KEY
+from tallyroll.sources.pages import DATE_KEY, read_pages
 from tallyroll.sources.service import HttpSource, Manners
 from tallyroll.sources.store import Store, failing_clearly
 from tallyroll.sources.tables import require_columns
@@ -85,26 +88,38 @@ def _compact(spark: SparkSession, given: Arguments) -> None:
     Store(spark, given.store).compact_into(given.output)
 
 
+def _correct(spark: SparkSession, given: Arguments) -> None:
+    """Bring the stored expenses up to the latest version of each document among the landed pages."""
+    landed = Landing(spark, given.landing).read("expense_pages")
+    apply_corrections(Store(spark, given.store), read_pages(landed, page_kinds.EXPENSES).records())
+
+
 def _summarise(spark: SparkSession, given: Arguments) -> None:
     """Merge newly stored expenses into the monthly summary."""
     refresh_summary(Store(spark, given.store))
 
 
-def _synced_tables(spark: SparkSession) -> SyncedTables:
+def _database(spark: SparkSession) -> Database:
     database = Database.from_environment(spark)
     if database is None:
         raise SystemExit("Name the database in TALLYROLL_JDBC_URL.")
-    return SyncedTables(database)
+    return database
+
+
+def _source(spark: SparkSession, given: Arguments) -> Store | SyncedTables | ExistingTables:
+    if given.source != "database":
+        return Store(spark, given.source)
+    return ExistingTables(_database(spark), *given.tables) if given.tables else SyncedTables(_database(spark))
 
 
 def _sync(spark: SparkSession, given: Arguments) -> None:
     """Mirror the store in the database of TALLYROLL_JDBC_URL."""
-    _synced_tables(spark).mirror(Store(spark, given.store), given.after_run)
+    SyncedTables(_database(spark)).mirror(Store(spark, given.store), given.after_run)
 
 
 def _show(spark: SparkSession, given: Arguments) -> None:
     """Print one reader's view: the period's figures and rankings, and a close look at the chosen members."""
-    tables = _synced_tables(spark) if given.source == "database" else Store(spark, given.source)
+    tables = _source(spark, given)
     with failing_clearly():
         sections = dashboard(Scope(*tables.read_both()), given.start, given.end, given.parties, given.labels)
         for name, section in sections.items():
@@ -122,6 +137,15 @@ def _drilldown(spark: SparkSession, given: Arguments) -> None:
     publish.publish_drilldown(spark, given.store, given.requests, given.output)
 
 
+def _report(spark: SparkSession, given: Arguments) -> None:
+    """Write every section, with currency text, for a table of requests."""
+    if given.source == "database":
+        wanted = spark.read.schema(REPORT_REQUESTS).parquet(given.requests)
+        whole_report.publish_from_database(_source(spark, given), wanted, given.output)
+    else:
+        whole_report.publish_report(spark, given.source, given.requests, given.output)
+
+
 def _query(spark: SparkSession, given: Arguments) -> None:
     """Run a ready-made query over a data folder, and show or write its result."""
     result = named_queries()[given.name](spark, given.data)
@@ -154,6 +178,12 @@ _OPTIONS = {
     "--every": {"help": "keep polling at this interval, such as '10 minutes', instead of stopping when caught up"},
     "--after-run": {"type": int, "help": "send only the expenses of runs after this one"},
     "--source": {"required": True, "help": "the folder of a store, or 'database' for that of TALLYROLL_JDBC_URL"},
+    "--tables": {
+        "type": TableNames.parse,
+        "nargs": 2,
+        "metavar": ("EXPENSES", "MEMBERS"),
+        "help": "a database's own tables, each as table:our_column=their_column,...; by default those of `sync`",
+    },
     "--start": {"help": "the first month, as yyyy-MM"},
     "--end": {"help": "the last month, as yyyy-MM"},
     "--parties": {"nargs": "*", "help": "the parties whose members can be chosen; by default all"},
@@ -173,9 +203,11 @@ _JOBS = {
     _rebuild: "--landing --store",
     _adopt: "--store --members --expenses",
     _compact: "--store --output",
+    _correct: "--landing --store",
     _summarise: "--store",
     _sync: "--store --after-run",
-    _show: "--source --start --end --parties --labels --rows",
+    _report: "--source --tables --requests --output",
+    _show: "--source --tables --start --end --parties --labels --rows",
     _overview: "--store --requests --output",
     _drilldown: "--store --requests --output",
     _query: "name --data --into",

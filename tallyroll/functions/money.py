@@ -26,18 +26,31 @@ def ratio(numerator: str, denominator: str) -> Column:
     return F.expr(f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))")
 
 
+def _divided(total: str, count: str, factor: Factor) -> tuple[str, str, str]:
+    """`factor * total / count` by integer arithmetic: its whole cents, the remainder and the divisor."""
+    multiple = as_fraction(factor)
+    cents = f"CAST({total} * {100 * multiple.numerator} AS DECIMAL(38,0))"
+    divisor = f"nullif(CAST({count} AS DECIMAL(19,0)) * {multiple.denominator}, 0)"
+    remainder = f"pmod({cents}, {divisor})"
+    return f"CAST(({cents} - {remainder}) / {divisor} AS DECIMAL(36,0))", remainder, divisor
+
+
 def mean_multiple_in_cents(total: str, count: str, factor: Factor) -> Column:
-    """`factor * total / count`, taken down to a whole cent by integer arithmetic; null without a count.
+    """`factor * total / count`, taken down to a whole cent; null without a count.
 
     Amounts are whole cents, so an amount exceeds this exactly when it exceeds the true multiple.
     """
-    multiple = as_fraction(factor)
-    cents = f"CAST({total} * {100 * multiple.numerator} AS DECIMAL(38,0))"
-    divisor = f"nullif(CAST({count} AS DECIMAL(19,0)) * {multiple.denominator}, 0)"
-    return F.expr(f"CAST(({cents} - pmod({cents}, {divisor})) / {divisor} / 100 AS DECIMAL(38,2))")
+    return F.expr(f"CAST({_divided(total, count, factor)[0]} * 0.01 AS DECIMAL(38,2))")
+
+
+def rounded_mean(total: str, count: str, factor: Factor = 1) -> Column:
+    """The exact `factor * total / count` rounded to cents, halves to even; null without a count."""
+    cents, remainder, divisor = _divided(total, count, factor)
+    goes_up = f"2 * {remainder} + pmod({cents}, 2) > {divisor}"
+    return F.expr(f"CAST(({cents} + int({goes_up})) * 0.01 AS DECIMAL(38,2))")
 
 
-def grouped_currency(amount: str, symbol: str = CURRENCY) -> Column:
+def grouped_currency(amount: Column | str, symbol: str = CURRENCY) -> Column:
     """The style of summaries, `R$ 1,234.50`, under any locale."""
     return F.concat(F.lit(f"{symbol} "), F.format_number(amount, 2))
 

@@ -72,7 +72,7 @@ def lookup(
     table, keys = _aligned(rows, table, on)
     salt = _Salt("_salt", rows, keys)
     salted = salt.split(rows, spread_by or rows.columns)
-    return salted.join(salt.repeat(table), [*keys, salt.name], how).drop(salt.name)
+    return salted.join(salt.repeat(table).hint("merge"), [*keys, salt.name], how).drop(salt.name)
 
 
 def join_many(

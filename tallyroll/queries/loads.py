@@ -1,6 +1,6 @@
 """Loading pages and feeds into a store or a database. Results are read back from what was written."""
 
-from contextlib import nullcontext
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyroll.functions.money import total_of
 from tallyroll.operators import incremental
 from tallyroll.operators.joins import lookup
-from tallyroll.plans import ingest
+from tallyroll.plans import corrections, ingest
 from tallyroll.plans.accounting import LoadedRuns
 from tallyroll.plans.delivery import Delivery
 from tallyroll.plans.early_stop import ingest_until_stop
@@ -122,13 +122,32 @@ def collect_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_and_rank_parties(opened_store(spark, data_dir), delivery, f"{scratch_folder(spark, 'report')}/ranking")
 
 
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the expense feed, compacting the store before its last run and the member feed, and return the expenses."""
+    delivery = Delivery.of_feeds(*read_inputs(spark, data_dir, "expense_feed", "member_feed"))
+    grown = opened_store(spark, data_dir)
+    ingest.load_runs(grown, replace(delivery, expense_runs=delivery.expense_runs[:-1], roster_runs=[]))
+    compacted = grown.compact_into(scratch_folder(spark, "store"))
+    ingest.load_runs(compacted, delivery)
+    expenses, members = compacted.read_both()
+    expenses, members = expenses.select(*EXPENSES.names, "added_run"), members.select(*MEMBERS.names)
+    named = lookup(expenses, members, "member_id", "left", spread_by=["doc_code"])
+    return named.select(*expenses.columns, "name", "party", "state")
+
+
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored expenses up to the feed's latest version of each document, and return them."""
+    store = opened_store(spark, data_dir)
+    corrections.apply_corrections(store, read_input(spark, data_dir, "expense_feed"))
+    return store.expenses.read().select(*EXPENSES.names, "corrected_run")
+
+
 def database_sync(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load both tables into a database, apply both feeds there, and return each member's figures as read back.
 
     The database is the given one, else the one that the environment names, else a temporary one in this process.
     """
-    named = database or Database.from_environment(spark)
-    with nullcontext(named) if named else Database.in_memory(spark) as database:
+    with Database.given_or_temporary(spark, database) as database:
         tables = SyncedTables(database)
         tables.create_if_absent(*read_inputs(spark, data_dir, "members", "expenses"))
         tables.upsert_members(read_input(spark, data_dir, "member_feed"))

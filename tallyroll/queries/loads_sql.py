@@ -142,3 +142,15 @@ LEFT JOIN ({party_ranking("expenses", "members")}) earlier USING (party)"""
 DATABASE_SYNC = f"""WITH {UNSEEN_INSERTED}, {FINAL_MEMBERS}
 SELECT member_id, name, party, count(*) AS row_count, {TOTAL} AS total
 FROM final_expenses JOIN final_members USING (member_id) GROUP BY ALL"""
+
+STORE_COMPACTION = f"""WITH {incremental_load(FEED)}, {FINAL_MEMBERS}
+SELECT {_EXPENSE}, added_run, name, party, state FROM final_expenses LEFT JOIN final_members USING (member_id)"""
+
+APPLY_CORRECTIONS = f"""WITH latest AS (
+    SELECT * FROM expense_feed WHERE expense_date IS NOT NULL AND doc_code NOT IN ('0', 'None')
+    QUALIFY row_number() OVER (PARTITION BY doc_code, member_id ORDER BY run_id DESC, page DESC, pos DESC) = 1
+), corrected AS (
+    SELECT latest.* FROM latest JOIN expenses e USING (doc_code, member_id)
+    WHERE (latest.expense_date, latest.amount, latest.category) IS DISTINCT FROM (e.expense_date, e.amount, e.category))
+SELECT {_EXPENSE}, run_id AS corrected_run FROM corrected
+UNION ALL SELECT {_EXPENSE}, NULL FROM expenses ANTI JOIN corrected USING (doc_code)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyroll.plans import publish
+from tallyroll.plans import publish, whole_report
 from tallyroll.queries.inputs import everything, opened_store
 from tallyroll.reports import sketches
 from tallyroll.reports.categories import category_slices
@@ -63,6 +63,11 @@ def drilldown_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_drilldown(spark, *_locations(spark, data_dir))["comparison"]
 
 
+def reader_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each request's whole report with currency text, and return the figures at its top."""
+    return whole_report.front_page(whole_report.publish_report(spark, *_locations(spark, data_dir)))
+
+
 def approx_period_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one small summary per month, and estimate each request's number of members from those alone."""
     summaries = materialize(sketches.monthly_member_sketches(everything(spark, data_dir)))

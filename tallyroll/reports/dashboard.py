@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyroll.operators.sizing import sized
-from tallyroll.reports import categories, members, options, outliers, overview
-from tallyroll.reports.scope import Scope
+from tallyroll.reports import categories, currency, members, options, outliers, overview
+from tallyroll.reports.scope import Scope, rolled_up
 
 
 def _overview(period: Scope) -> dict[str, DataFrame]:
     totals = sized(period.spending())
     return {
-        "headline": overview.headline(totals),
+        "headline": currency.with_headline_text(overview.headline(totals)),
         "parties_by_total": overview.parties_by_total(totals),
         "parties_by_average": overview.parties_by_average(totals),
-        "top_spenders": overview.top_spenders(totals),
-        "alert_limit": outliers.alert_limits(totals).drop("cutoff"),
+        "top_spenders": currency.with_total_text(overview.top_spenders(totals)),
+        "alert_limit": currency.with_limit_text(rolled_up(totals)).select("mean_text", "threshold_text"),
         "party_choices": options.choices(totals, "party"),
     }
 
@@ -26,11 +26,11 @@ def _close_look(chosen: Scope, period: Scope) -> dict[str, DataFrame]:
     found = outliers.largest_first(outliers.outliers(chosen, period))
     return {
         "outlier_count": outliers.count_outliers(found),
-        "outliers": found,
+        "outliers": currency.with_amount_text(found),
         "comparison": members.label_totals(totals),
         "categories": categories.category_slices(totals),
         "monthly": members.monthly_totals(totals),
-        "listing": members.newest_first(chosen.rows()),
+        "listing": currency.with_amount_text(members.newest_first(chosen.rows(), spending=totals)),
     }
 
 

@@ -37,7 +37,7 @@ EXPENSES = schema(doc_code=TEXT, member_id=LONG, expense_date=DATE, amount=AMOUN
 
 # The store also remembers which record each row came from. Rows it was opened with have nulls there.
 STORED_MEMBERS = schema(MEMBERS, last_run=LONG, chamber_id=LONG, page=INT, pos=INT)
-STORED_EXPENSES = schema(EXPENSES, added_run=LONG, page=INT, pos=INT)
+STORED_EXPENSES = schema(EXPENSES, added_run=LONG, page=INT, pos=INT, corrected_run=LONG)
 
 RESPONSE = {"run_id": LONG, "page": INT, "fetched_at": TIME, "status": INT, "body": TEXT, "error": TEXT}
 ROSTER_PAGES = schema(chamber_id=LONG, **RESPONSE)

@@ -1,15 +1,26 @@
 """Reports on a handful of rows whose results were worked out by hand."""
 
+from itertools import combinations
+
 import pytest
 
+from tallyroll import scratch
 from tallyroll.audits.categories import lookalike_categories
+from tallyroll.audits.requests import label_outcomes
+from tallyroll.functions.money import grouped_currency, rounded_mean
+from tallyroll.functions.months import month_range
+from tallyroll.operators.sizing import is_small
 from tallyroll.plans.publish import publish_drilldown, publish_overview
+from tallyroll.plans.whole_report import front_page, publish_report
+from tallyroll.queries.requests import expense_listing
 from tallyroll.reports import categories, members, options, outliers, overview
 from tallyroll.reports.dashboard import dashboard
+from tallyroll.reports.requests import Periods, Selections
 from tallyroll.reports.scope import Scope
-from tallyroll.schemas import EXPENSES, MEMBERS, REPORT_REQUESTS, TEXT, TOTAL, schema
+from tallyroll.schemas import EXPENSES, LONG, MEMBERS, REPORT_REQUESTS, TEXT, TOTAL, schema
+from tallyroll.scratch import materialize
 from tallyroll.sources.store import Store, UnreadableStore
-from tests.support import rows_of, table
+from tests.support import rows_of, settings, table
 
 MEMBER_ROWS = [
     (1, "Ana", "PA", "SP"),
@@ -219,3 +230,78 @@ def test_reports_need_no_python_and_no_cross_join(quarter, capsys):
     ):
         plan = plan_of(report, capsys)
         assert not any(step in plan for step in ("Python", "NestedLoop", "Cartesian"))
+
+
+def test_each_request_gets_the_months_and_slices_of_its_own_period_and_parties(spark, everything, requests):
+    wanted = spark.read.parquet(requests).where("request_id <= 2")
+    spending, by = Selections(everything, wanted, grain=["category"]).spending(), ["request_id"]
+    assert rows_of(members.monthly_totals(spending, by).drop("member_label")) == [
+        (1, "2024-01", 2, 980),
+        (1, "2024-03", 2, 20),
+        (2, "2024-01", 1, 400),
+        (2, "2024-02", 1, 0),
+        (2, "2024-04", 1, 90000),
+    ]
+    assert rows_of(categories.category_slices(spending, by), *by, "category", "total") == [
+        (1, "FUEL", 20),
+        (1, "Outros", 20),
+        (1, "TRAVEL", 960),
+        (2, "Outros", 400),
+        (2, "TRAVEL", 90000),
+    ]
+
+
+def test_every_label_of_a_request_is_told_how_far_it_got(spark, everything):
+    labels = ["Ana (PA)", "Ana (PA)", "Ana (PB)", "Bruno (PA)", "Eva (PC)", "Nobody (PA)"]
+    wanted = table(spark, REPORT_REQUESTS, [(1, "2024-03", None, ["PA", "PC"], labels)])
+    assert rows_of(label_outcomes(everything, wanted), "member_label", "outcome") == [
+        ("Ana (PA)", "shown"),
+        ("Ana (PB)", "outside_parties"),
+        ("Bruno (PA)", "nothing_in_period"),
+        ("Eva (PC)", "nothing_in_period"),
+        ("Nobody (PA)", "unknown_label"),
+    ]
+
+
+def test_the_months_of_very_many_periods_are_not_broadcast_though_their_requests_are_small(spark, capsys):
+    months = month_range("2020-01", "2024-12")
+    monthly = materialize(table(spark, schema(month=TEXT), zip(months)))
+    rows = [(number, *period, None, []) for number, period in enumerate(combinations(months, 2))]
+    many = materialize(table(spark, REPORT_REQUESTS, rows).coalesce(1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert is_small(many)
+        assert "_salt" in plan_of(Periods(many, monthly).rows(), capsys)
+        assert "SortMergeJoin" in plan_of(Periods(many, monthly).rows(), capsys)
+        assert "_salt" not in plan_of(Periods(many.limit(9), monthly).rows(), capsys)
+
+
+def test_a_listing_reads_the_expenses_twice_even_if_nothing_is_small(spark, odd_folder, nothing_is_small, monkeypatch, capsys):
+    write_new = scratch.write_new
+    monkeypatch.setattr(scratch, "write_new", lambda rows, *rest: rows.explain() or write_new(rows, *rest))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        expense_listing(spark, odd_folder).explain()
+    assert capsys.readouterr().out.count("/expenses.parquet") == 2
+
+
+def test_means_are_rounded_exactly_with_halves_to_even(spark):
+    cases = {
+        ("0.01", 2): "R$ 0.00",
+        ("0.03", 2): "R$ 0.02",
+        ("-0.01", 2): "R$ 0.00",
+        ("-0.03", 2): "R$ -0.02",
+        ("0.04", 3): "R$ 0.01",
+        ("0.05", 3): "R$ 0.02",
+        ("19999999999999999.99", 2): "R$ 10,000,000,000,000,000.00",
+        ("1", 0): None,
+    }
+    sums = table(spark, schema(total=TOTAL, count=LONG), cases)
+    assert [text for (text,) in sums.select(grouped_currency(rounded_mean("total", "count"))).collect()] == [*cases.values()]
+
+
+def test_the_whole_report_shows_money_as_text(spark, store, requests, tmp_path):
+    sections = publish_report(spark, store.location, requests, str(tmp_path / "report"))
+    texts = ("R$ 2,000.00", "R$ 500.00", "R$ 1,000.00", "R$ 400.00", "R$ 400.00", "R$ 200.00", "R$ 2,000.00")
+    assert rows_of(front_page(sections))[0] == (1, *texts)
+    assert rows_of(sections["outliers"], "request_id", "amount_text") == [(2, "R$ 90000.00")]
+    listed = rows_of(sections["listing"].where("request_id = 2"), "position", "amount_text")
+    assert listed == [(1, "R$ 90000.00"), (2, None), (3, "R$ 400.00")]

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyroll.files import Folder
 from tallyroll.operators.incremental import resent
+from tallyroll.plans.corrections import apply_corrections
 from tallyroll.plans.ingest import insert_new
 from tallyroll.plans.summary import refresh_summary
 from tallyroll.schemas import EXPENSES, MEMBERS
 from tallyroll.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from tallyroll.sources.store import Store
-from tallyroll.sources.tables import input_location, read_input
+from tallyroll.sources.tables import Table, input_location, read_input
 from tests.support import expense_feed, member_feed, rows_of
 
 
@@ -100,6 +101,31 @@ def test_a_refresh_rewrites_only_the_touched_months_and_counts_once(spark, tmp_p
     assert len(store.summary.folder.matching("part=*/month=2024-02")) == 2
 
 
+def test_a_correction_moves_a_document_to_its_new_month_in_every_table(spark, tmp_path, monkeypatch):
+    store = Store(spark, tmp_path / "store")
+    sent = [(1, 1, "2042-01-05", 1, "a"), (1, 1, "2024-02-05", 2, "b"), (1, 1, "2023-07-01", 4, "c")]
+    insert_new(store, expense_feed(spark, *sent))
+    refresh_summary(store)
+    before, marks = rows_of(store.expenses.read()), rows_of(store.marks())
+    corrections = expense_feed(spark, (2, 1, "2024-02-06", None, "a"), (2, 9, "2024-02-07", 5, "b"), *sent[2:])
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "commit", lambda *_: 1 / 0)
+        apply_corrections(store, corrections)
+    assert (rows_of(store.expenses.read()), rows_of(store.marks())) == (before, marks)
+
+    for _attempt in range(2):
+        apply_corrections(store, corrections)
+    assert [store.expenses.months_of(part) for part in store.expenses.parts()[1:]] == [["2024-02"]]
+    insert_new(store, expense_feed(spark, (3, 1, "2024-02-01", 8, "d"), *sent))
+    refresh_summary(store)
+    for target in (store, store.compact_into(tmp_path / "copy")):
+        found = rows_of(target.expenses.read(), "doc_code", "month", "corrected_run")
+        assert found == [("a", "2024-02", 2), ("b", "2024-02", None), ("c", "2023-07", None), ("d", "2024-02", None)]
+        assert rows_of(target.summary.read(), "month", "row_count", "total") == [("2023-07", 1, 4), ("2024-02", 3, 10)]
+        assert rows_of(target.member_totals().selectExpr("row_count", "string(last_date)")) == [(4, "2024-02-06")]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     kept = Path(scratch_folder(spark, "kept"))
     with scratch_scope():
