@@ -53,7 +53,7 @@ def with_marks(members: DataFrame, store: Store, lookback_days: int | None = 0)
     """Each `member_id` with the date `after` which the load would accept its documents; null where it takes any."""
     after = F.date_sub("last_date", F.lit(lookback_days).cast("int"))
     marked = members.select("member_id").distinct().join(store.marks(), "member_id", "left")
-    return marked.select("member_id", F.when(after >= date.min, after).alias("after"))
+    return marked.select("member_id", F.when(F.year(after) >= date.min.year, after).alias("after"))
 
 
 def land_expenses(service: Service, landing: Landing, run_id: int, wanted: DataFrame) -> DataFrame:

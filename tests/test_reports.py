@@ -200,7 +200,7 @@ def test_a_report_on_a_damaged_table_names_the_file(spark, requests, tmp_path):
 def test_one_readers_parties_narrow_the_choice_of_members_and_not_the_figures(everything):
     assert "listing" not in dashboard(everything)
     sections = dashboard(everything, "2024-01", "2024-04", ["PB"], ["Carla (PB)", "Bruno (PA)"])
-    assert rows_of(sections["headline"]) == [(92000, 4, 23000.0)]
+    assert rows_of(sections["headline"]) == [(92000, 4, 23000.0, "R$ 92,000.00", "R$ 23,000.00")]
     assert rows_of(sections["member_choices"], "member_label") == [("Ana (PB)",), ("Carla (PB)",)]
     assert rows_of(sections["comparison"]) == [("Carla (PB)", 90400)]
     assert rows_of(sections["outlier_count"]) == [(1, True)]

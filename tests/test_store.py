@@ -61,7 +61,7 @@ def test_an_empty_or_repeated_batch_adds_nothing(spark, store):
 def test_loads_keep_the_codes_bucketed_and_never_shuffle_or_rewrite_them(spark, store, nothing_is_small, capsys):
     batch = expense_feed(spark, *((1, 1, "2025-01-01", 5, code) for code in ("TK7", "first", "second")))
     assert rows_of(insert_new(store, batch.where("pos < 2")), "doc_code") == [("first",)]
-    written = {path: time for path, time in files_under(f"{store.location}/codes").items() if path.is_file()}
+    written = {path: time for path, time in files_under(f"{store.location}/codes").items() if path.suffix == ".parquet"}
     for entry in spark.catalog.listTables(pattern="tallyroll_keys_*"):
         spark.sql(f"DROP TABLE {entry.name}")
     reopened = Store(spark, store.location)
