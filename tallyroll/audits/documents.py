@@ -45,7 +45,8 @@ def admitted_by_grace(stored: DataFrame, records: DataFrame, periods: Sequence[i
     """
     dated = records.where("expense_date IS NOT NULL").withColumn("doc_code", stored_code())
     taken = materialize(resent(stored, dated).select("doc_code"))
-    fresh = lookup(dated.select(*ARRIVAL, "expense_date", "amount", "doc_code").distinct(), taken, "doc_code", "left_anti")
+    sent = dated.select(*ARRIVAL, "expense_date", "amount", "doc_code").distinct()
+    fresh = lookup(sent, taken, "doc_code", "left_anti")
     fresh = materialize(lookup(fresh, sized(high_water_marks(stored)), "member_id", "left", ARRIVAL))
 
     days = F.explode(array_of(sorted(set(periods)), "int")).alias("lookback_days")

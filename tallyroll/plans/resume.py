@@ -27,7 +27,9 @@ def _landmarks(states: DataFrame, members: DataFrame) -> DataFrame:
     return at_hand.union(unfinished.selectExpr(*listing, "stop_page", "NULL"))
 
 
-def resume_listings(landing: Landing, members: DataFrame, source: PageSource, manners: Manners = Manners()) -> DataFrame:
+def resume_listings(
+    landing: Landing, members: DataFrame, source: PageSource, manners: Manners = Manners()
+) -> DataFrame:
     """Request what each landed run lacks, for `members` and all whom it began on, and return the new pages.
 
     A page that came with status 200 and valid JSON is never asked for again, even beyond a gap. Loads of these runs

@@ -44,7 +44,8 @@ def _fetch(
         while chunk := list(itertools.islice(responses, _PAGES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema=arrow_columns)
 
-    return orders.repartition(tasks, owner, "run_id").sortWithinPartitions(owner, "run_id", *by).mapInArrow(fetch, columns)
+    queues = orders.repartition(tasks, owner, "run_id").sortWithinPartitions(owner, "run_id", *by)
+    return queues.mapInArrow(fetch, columns)
 
 
 def fetch_listings(keys: DataFrame, source: PageSource, run_id: int, manners: Manners = Manners()) -> DataFrame:

@@ -42,4 +42,5 @@ def test_only_the_owners_latest_other_amount_is_an_ignored_correction(spark):
         (1, 2, day, 12, "foreign"),
         (1, 1, day, 13, "0"),
     )
-    assert rows_of(ignored_corrections(stored, sent)) == [("emptied", 1, 1, 10, None, -10), ("raised", 1, 2, 10, 25, 15)]
+    found = rows_of(ignored_corrections(stored, sent))
+    assert found == [("emptied", 1, 1, 10, None, -10), ("raised", 1, 2, 10, 25, 15)]

@@ -275,7 +275,7 @@ def test_the_months_of_very_many_periods_are_not_broadcast_though_their_requests
         assert "_salt" not in plan_of(Periods(many.limit(9), monthly).rows(), capsys)
 
 
-def test_a_listing_reads_the_expenses_twice_even_if_nothing_is_small(spark, odd_folder, nothing_is_small, monkeypatch, capsys):
+def test_a_listing_reads_large_expenses_only_twice(spark, odd_folder, nothing_is_small, monkeypatch, capsys):
     write_new = scratch.write_new
     monkeypatch.setattr(scratch, "write_new", lambda rows, *rest: rows.explain() or write_new(rows, *rest))
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
@@ -295,7 +295,8 @@ def test_means_are_rounded_exactly_with_halves_to_even(spark):
         ("1", 0): None,
     }
     sums = table(spark, schema(total=TOTAL, count=LONG), cases)
-    assert [text for (text,) in sums.select(grouped_currency(rounded_mean("total", "count"))).collect()] == [*cases.values()]
+    means = sums.select(grouped_currency(rounded_mean("total", "count")))
+    assert [text for (text,) in means.collect()] == [*cases.values()]
 
 
 def test_the_whole_report_shows_money_as_text(spark, store, requests, tmp_path):
