@@ -6,20 +6,22 @@ keeps it exactly normalised at the cost of a few dozen logits a token.
 """
 
 import heapq
-from collections.abc import Iterator
 from dataclasses import dataclass
-from math import prod
+from math import ceil, gcd, log, prod
 from typing import NamedTuple
 
 import numpy as np
 
 from tallyroll.llm.segments import bounds_of, ranges, run_bounds, run_sums
 
-_TOKENS_PER_STEP = 4096
+# Training starts with small steps, which learn more from each token, and grows into large ones, which cost less.
+_FEWEST_TOKENS_PER_STEP, _MOST_TOKENS_PER_STEP, _STEP_SHARE = 1024, 16384, 1 / 64
 # Tokens that pass through the same node of the tree are multiplied with its weights in blocks of this many.
-_BLOCK = 16
-_LARGEST_LOGIT = np.float32(50)
-_TINY = np.float32(1e-30)
+_BLOCK = 32
+_SLAB = 512
+# Logits are to base 2, whose powers are the cheapest to take.
+_LN2 = log(2)
+_LARGEST_LOGIT = 30
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,10 @@ class Shape:
     stride: int = 16
     branches: int = 16
 
+    def __post_init__(self):
+        if self.width % 2 or self.branches < 2:
+            raise ValueError("width must be even, and a node needs two branches at least")
+
 
 class Windows(NamedTuple):
     """A row per window. Its last `stride` inputs each predict a target, which `is_real` unless it is padding."""
@@ -39,6 +45,9 @@ class Windows(NamedTuple):
     targets: np.ndarray
     is_real: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "Windows":
+        return Windows(*(part.take(rows, axis=0) for part in self))
+
 
 class _Choices(NamedTuple):
     """Blocks of hidden states, each at one node of the tree, with the odds that they give to the branches."""
@@ -70,11 +79,32 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
 
 
+def _slabs(rows: np.ndarray) -> np.ndarray:
+    """A tall matrix as a stack of short ones, which BLAS multiplies without first repacking them."""
+    return rows.reshape(-1, gcd(len(rows), _SLAB), rows.shape[1])
+
+
+def _times(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (_slabs(rows) @ np.ascontiguousarray(weights)).reshape(len(rows), -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left.T @ right`."""
+    return (_slabs(left).mT @ _slabs(right)).sum(axis=0)
+
+
 def _scale_rows(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
     values *= factors.reshape(*values.shape[:-1], 1)
     return values
 
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
+    """`table[rows] += terms` for distinct rows, moving each row as one piece. The terms are overwritten."""
+    terms += table.take(rows, axis=0)
+    whole_row = np.dtype((np.void, table.strides[0]))
+    table.view(whole_row).put(rows, terms.view(whole_row))
+
+
 def _grouped(keys: np.ndarray, key_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that sorts `keys`, the bounds of the runs in it, and each run's key. Narrow keys sort by radix."""
     narrow = keys.astype(np.min_scalar_type(key_count))
@@ -93,6 +123,7 @@ class AttentionModel:
     def __init__(self, token_counts: np.ndarray, shape: Shape = Shape()):
         self.shape = shape
         self.start_token = len(token_counts)
+        self.tokens_learned = 0
         self._leads_to, flows = _huffman_tree(token_counts + 1, shape.branches)
         self._root = len(flows) - 1
         span = shape.context + shape.stride
@@ -112,8 +143,8 @@ class AttentionModel:
         random = np.random.default_rng(0)
         for name, spread in (("embedding", 0.3), ("query", 0.05), ("value", 0.1)):
             self[name][:] = random.normal(0, spread, sizes[name])
-        self["distance"][:, 0] = -np.log1p(np.arange(span))
-        self["tree"][:, -shape.branches :] = np.log(np.maximum(flows / flows.sum(axis=1, keepdims=True), 1e-12))
+        self["distance"][:, 0] = -np.log2(1 + np.arange(span))
+        self["tree"][:, -shape.branches :] = np.log2(np.maximum(flows / flows.sum(axis=1, keepdims=True), 1e-12))
 
     def __getitem__(self, name: str) -> np.ndarray:
         place, size = self._layout[name]
@@ -128,35 +159,30 @@ class AttentionModel:
         padded[ranges(begins[:-1] + context + 1, lengths)] = tokens
         firsts = np.repeat(begins[:-1], counts) + stride * ranges(0, counts)
         rows = np.lib.stride_tricks.sliding_window_view(padded, context + stride + 1)[firsts]
-        return Windows(rows[:, :-1], rows[:, -stride:], rows[:, -stride:] != self.start_token), bounds_of(counts)
-
-    def _batches(self, windows: Windows, order: np.ndarray) -> Iterator[Windows]:
-        size = max(1, _TOKENS_PER_STEP // self.shape.stride)
-        return (Windows(*(part[order[at : at + size]] for part in windows)) for at in range(0, len(order), size))
+        inputs, targets = rows[:, :-1].copy(), rows[:, -stride:].copy()
+        return Windows(inputs, targets, targets != self.start_token), bounds_of(counts)
 
     def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """The hidden state for each target, and the values on the way that its gradient needs."""
         width = self.shape.width
         keys = self["embedding"].take(inputs, axis=0)
         latest = keys[:, self.shape.context :].reshape(-1, width)
-        queries = (latest @ self["query"]).reshape(len(inputs), -1, width)
-        attention = queries @ keys.transpose(0, 2, 1)
-        attention += np.where(self._distances >= 0, self["distance"].take(self._distances), -np.inf)
-        if attention.max() > _LARGEST_LOGIT:
-            attention -= attention.max(axis=2, keepdims=True)
-        np.exp(attention, out=attention)
-        norms = 1 / (_row_sums(attention) + _TINY)
+        queries = _times(latest, self["query"]).reshape(len(inputs), -1, width)
+        attention = queries @ (key_columns := np.ascontiguousarray(keys.mT))
+        np.exp2(attention.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=attention), out=attention)
+        attention *= np.exp2(self["distance"].take(self._distances)) * (self._distances >= 0)
+        norms = 1 / _row_sums(attention)
         mixed = _scale_rows((attention @ keys).reshape(-1, width), norms)
-        hidden = mixed @ self["value"]
+        hidden = _times(mixed, self["value"])
         hidden += latest
         np.tanh(hidden, out=hidden)
         hidden[:, -1] = 1
-        return hidden, (keys, latest, queries, attention, norms, mixed)
+        return hidden, (keys, key_columns, latest, queries, attention, norms, mixed)
 
     def _choose(self, nodes: np.ndarray, hidden: np.ndarray, branches: np.ndarray) -> _Choices:
         weights = self["tree"].take(nodes, axis=0).reshape(len(nodes), self.shape.width, self.shape.branches)
         odds = hidden @ weights
-        np.exp(odds, out=odds)
+        np.exp2(odds, out=odds)
         taken = np.arange(0, odds.size, self.shape.branches) + branches
         return _Choices(nodes, hidden, weights, odds, _row_sums(odds), taken)
 
@@ -180,7 +206,7 @@ class AttentionModel:
         sources[places], taken[places] = np.concatenate(rows), steps - of_step * branches
         blocked = hidden.take(sources, axis=0).reshape(-1, _BLOCK, self.shape.width)
         heights = [*zip(rows, np.split(places, np.cumsum([len(some) for some in rows])))]
-        top = self._choose(np.array([self._root]), hidden[None], at_root)
+        top = self._choose(np.full(len(_slabs(hidden)), self._root), _slabs(hidden), at_root)
         return top, self._choose(np.repeat(nodes, blocks), blocked, taken), heights
 
     def token_log_probabilities(self, batch: Windows) -> np.ndarray:
@@ -194,22 +220,23 @@ class AttentionModel:
     def log_probabilities(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability."""
         windows, window_bounds = self.windows(tokens, bounds)
-        batches = self._batches(windows, np.arange(window_bounds[-1]))
+        size = max(1, _MOST_TOKENS_PER_STEP // self.shape.stride)
+        batches = (Windows(*(part[at : at + size] for part in windows)) for at in range(0, window_bounds[-1], size))
         sums = [_row_sums(self.token_log_probabilities(batch).astype(float)) for batch in batches]
         return run_sums(np.concatenate([[], *sums]), window_bounds)
 
     @staticmethod
-    def _choice_gradients(choices: _Choices, is_real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _choice_gradients(choices: _Choices, is_used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By the hidden states and by each block's weights. The odds are overwritten."""
-        errors = _scale_rows(choices.odds, is_real / choices.totals)
-        errors.ravel()[choices.taken] -= is_real
-        by_hidden = errors @ choices.weights.transpose(0, 2, 1)
-        return by_hidden.reshape(-1, by_hidden.shape[-1]), choices.hidden.transpose(0, 2, 1) @ errors
+        errors = _scale_rows(choices.odds, _LN2 * is_used / choices.totals)
+        errors.ravel()[choices.taken] -= _LN2 * is_used
+        by_hidden = errors @ choices.weights.mT
+        return by_hidden.reshape(-1, by_hidden.shape[-1]), choices.hidden.mT @ errors
 
-    def gradients(self, batch: Windows) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+    def gradients(self, batch: Windows) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """For each table of weights, the rows that the batch's negative log likelihood depends on, and how."""
         width, context = self.shape.width, self.shape.context
-        hidden, (keys, latest, queries, attention, norms, mixed) = self._attend(batch.inputs)
+        hidden, (keys, key_columns, latest, queries, attention, norms, mixed) = self._attend(batch.inputs)
         top, lower, heights = self._descend(hidden, batch)
         is_used = np.zeros(len(lower.totals), hidden.dtype)
         for _, places in heights:
@@ -217,35 +244,43 @@ class AttentionModel:
         by_hidden, by_root = self._choice_gradients(top, batch.is_real.ravel().astype(hidden.dtype))
         by_lower_hidden, by_blocks = self._choice_gradients(lower, is_used)
         for rows, places in heights:
-            by_hidden[rows] = by_hidden.take(rows, axis=0) + by_lower_hidden.take(places, axis=0)
+            _add_rows(by_hidden, rows, by_lower_hidden.take(places, axis=0))
 
         by_hidden *= 1 - hidden * hidden
-        by_mixed = _scale_rows(by_hidden @ self["value"].T, norms)
-        by_logits = by_mixed.reshape(queries.shape) @ keys.transpose(0, 2, 1)
+        by_mixed = _scale_rows(_times(by_hidden, self["value"].T), norms)
+        by_keys = attention.mT @ by_mixed.reshape(queries.shape)
+        by_mixed *= _LN2
+        by_logits = by_mixed.reshape(queries.shape) @ key_columns
         by_logits -= _row_sums(by_mixed * mixed).reshape(len(keys), -1, 1)
         by_logits *= attention
         by_queries = (by_logits @ keys).reshape(-1, width)
-        by_keys = by_logits.transpose(0, 2, 1) @ queries
-        by_keys += attention.transpose(0, 2, 1) @ by_mixed.reshape(queries.shape)
-        by_keys[:, context:] += (by_hidden + by_queries @ self["query"].T).reshape(queries.shape)
+        by_keys += by_logits.mT @ queries
+        by_keys[:, context:] += (_times(by_queries, self["query"].T) + by_hidden).reshape(queries.shape)
         by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), by_logits.sum(axis=0).ravel())
         return {
             "embedding": self._summed(batch.inputs.ravel(), by_keys),
-            "query": (slice(None), latest.T @ by_queries),
-            "value": (slice(None), mixed.T @ by_hidden),
-            "distance": (slice(None), by_distance[:, None]),
+            "query": (np.arange(width), _outer_sum(latest, by_queries)),
+            "value": (np.arange(width), _outer_sum(mixed, by_hidden)),
+            "distance": (np.arange(len(by_distance)), by_distance[:, None].astype(hidden.dtype)),
             "tree": self._summed(np.append(lower.nodes, top.nodes), np.concatenate([by_blocks, by_root])),
         }
 
     def _summed(self, rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order, bounds, distinct = _grouped(rows, self.start_token)
-        return distinct, np.add.reduceat(terms.reshape(len(rows), -1).take(order, axis=0), bounds[:-1])
+        # The reduction pays per run and column. Read as complex numbers, the columns are half as many.
+        paired = terms.reshape(len(rows), -1).take(order, axis=0).view(np.result_type(terms, np.complex64))
+        return distinct, np.add.reduceat(paired, bounds[:-1]).view(terms.dtype)
 
     def train(self, tokens: np.ndarray, bounds: np.ndarray, learning_rate: float) -> None:
         """Take one pass over the windows of some texts, in mixed order."""
         windows, window_bounds = self.windows(tokens, bounds)
-        for batch in self._batches(windows, np.random.default_rng(0).permutation(window_bounds[-1])):
+        order = np.random.default_rng(0).permutation(window_bounds[-1])
+        while len(order):
+            size = np.clip(_STEP_SHARE * self.tokens_learned, _FEWEST_TOKENS_PER_STEP, _MOST_TOKENS_PER_STEP)
+            chosen, order = np.split(order, [ceil(size / self.shape.stride)])
+            batch = windows.take(chosen)
+            self.tokens_learned += np.count_nonzero(batch.is_real)
             for name, (rows, gradient) in self.gradients(batch).items():
                 squares = self[f"{name}_squares"]
                 squares[rows] += np.vecdot(gradient, gradient) / gradient.shape[1]
-                self[name][rows] -= _scale_rows(gradient, learning_rate / np.sqrt(1 + squares[rows]))
+                _add_rows(self[name], rows, _scale_rows(gradient, -learning_rate / np.sqrt(1 + squares[rows])))

@@ -108,19 +108,18 @@ def _train_pass(model: AttentionModel, encoded: DataFrame, learning_rate: float)
     shared = Shared(encoded.sparkSession, model)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, before, seen = shared.value, shared.value.state.copy(), 0
+        own, before, learned_before = shared.value, shared.value.state.copy(), shared.value.tokens_learned
         for chunk in chunked(batches, "tokens"):
-            tokens, bounds = flat_numbers(chunk["tokens"], _TOKEN)
-            own.train(tokens, bounds, learning_rate)
-            seen += len(tokens)
+            own.train(*flat_numbers(chunk["tokens"], _TOKEN), learning_rate)
         # The entry after the last weight adds up to the number of tokens.
-        change = np.append(own.state - before, 1.0) * seen
+        change = np.append(own.state - before, 1.0) * (own.tokens_learned - learned_before)
         yield pa.record_batch({"index": np.flatnonzero(change), "change": change[change != 0]})
 
     changes = encoded.select("tokens").mapInArrow(train, "index long, change double")
     totals = changes.groupBy("index").sum("change").toArrow()
     change = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), len(model.state) + 1)
     model.state += change[:-1] / max(change[-1], 1)
+    model.tokens_learned += int(change[-1])
 
 
 def score_documents(
@@ -163,7 +162,9 @@ def score_documents(
         _train_pass(model, encoded.where(f"pass = {number}"), learning_rate)
 
     trained = Shared(docs.sparkSession, model)
-    log_probability = by_chunks(lambda ids: pa.array(trained.value.log_probabilities(*flat_numbers(ids, _TOKEN))), "double")
+    log_probability = by_chunks(
+        lambda tokens: pa.array(trained.value.log_probabilities(*flat_numbers(tokens, _TOKEN))), "double"
+    )
     # No rare word outnumbers the common ones, save a very long one, whose rows adaptive execution then splits.
     rare = encoded.select("row", F.explode("rare_words").alias("word")).join(word_counts, "word")
     rare = rare.groupBy("row").agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(count + 1)) AS rare_weight"))
