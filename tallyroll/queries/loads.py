@@ -16,7 +16,7 @@ from tallyroll.plans.publish import load_and_rank_parties
 from tallyroll.plans.summary import refresh_summary
 from tallyroll.plans.sync import SyncedTables
 from tallyroll.queries.inputs import empty_store, opened_store, read_inputs
-from tallyroll.reports.scope import Scope, spending
+from tallyroll.reports.scope import spending
 from tallyroll.schemas import EXPENSES, MEMBERS
 from tallyroll.scratch import materialize, scratch_folder
 from tallyroll.sources.database import Database
@@ -152,5 +152,4 @@ def database_sync(spark: SparkSession, data_dir: str, database: Database | None
         tables.create_if_absent(*read_inputs(spark, data_dir, "members", "expenses"))
         tables.upsert_members(read_input(spark, data_dir, "member_feed"))
         tables.insert_new_expenses(read_input(spark, data_dir, "expense_feed"))
-        figures = Scope(*tables.read_both()).spending()
-        return materialize(figures.select("member_id", "name", "party", "row_count", "total"))
+        return materialize(tables.member_figures().drop("state"))
