@@ -217,12 +217,14 @@ class MonthlyTable(Table):
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The rows of the given months, or of all."""
-        newest, replaced = {}, self.notes(REPLACED_MONTHS)
-        for part in self.parts():
-            newest = {month: held for month, held in newest.items() if month not in replaced.get(part, ())}
-            newest |= dict.fromkeys(self.months_of(part), part)
-        wanted = newest.keys() if months is None else newest.keys() & months
-        return self._read_folders([f"{newest[month].folder}/month={month}" for month in sorted(wanted)])
+        folders, replaced = {}, self.notes(REPLACED_MONTHS)
+        for part in reversed(self.parts()):
+            if months is not None and folders.keys() >= set(months):
+                break
+            held = {month: f"{part.folder}/month={month}" for month in self.months_of(part)}
+            folders = dict.fromkeys(replaced.get(part, ())) | held | folders
+        wanted = folders.keys() if months is None else folders.keys() & months
+        return self._read_folders([folders[month] for month in sorted(wanted) if folders[month]])
 
 
 class BucketedKeys(Table):
