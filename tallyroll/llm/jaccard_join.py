@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.llm.jaccard_tiles import ANCHORED_STARS, LINKS, STARS, Tiles
-from tallyroll.llm.rows import filter_by_keys, one_per_id
+from tallyroll.llm.rows import broadcast_if_few, filter_by_keys, one_per_id
 from tallyroll.llm.segments import binary_array
 from tallyroll.llm.shingle_prefixes import shared_prefixes
 from tallyroll.llm.shingles import shingle_sets
@@ -166,7 +166,7 @@ class JaccardJoin:
         """Connect each block within itself and with its home's anchor."""
         others = matrix.members.where("id <> anchor").selectExpr("id", "home", "block", "false AS is_anchor")
         anchors = matrix.members.where("id = anchor").selectExpr("id", "home", _EVERY_BLOCK, "true")
-        blocks = others.union(anchors).join(matrix.rows, "id").groupBy("home", "block")
+        blocks = broadcast_if_few(others.union(anchors)).join(matrix.rows, "id").groupBy("home", "block")
         connect = Tiles(self.threshold).connect_within
         return materialize(blocks.applyInArrow(lambda block: connect(block), ANCHORED_STARS))
 
@@ -181,5 +181,5 @@ class JaccardJoin:
         hosts = lookup(matrix.members.drop("blocks"), grid, "home", spread_by=["id"]).selectExpr(
             "id", "home", "block", "explode(sequence(0L, parties - 1)) AS party", "false AS is_guest"
         )
-        tiles = guests.union(hosts).join(matrix.rows, "id").groupBy("home", "block", "party")
-        return tiles.applyInArrow(lambda tile: task(tile), columns)
+        tiles = broadcast_if_few(materialize(guests.union(hosts))).join(matrix.rows, "id")
+        return tiles.groupBy("home", "block", "party").applyInArrow(lambda tile: task(tile), columns)

@@ -1,7 +1,9 @@
 """Choosing and joining rows whose texts are too heavy to shuffle without need."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,19 +12,21 @@ from tallyroll.operators.joins import lookup
 from tallyroll.operators.ranking import top_k
 from tallyroll.scratch import materialize
 
-# A hash table of so many keys of one or two numbers takes less than 100 MB.
+# A hash table of so many rows of a few numbers each takes about 100 MB.
 BROADCAST_KEYS = 1_000_000
 _LOTS = 1 << 53
+_BANDS_PER_DOUBLING = 8
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """A `left_semi` or `left_anti` join to one column of fixed-width keys that is cheap to count.
+def broadcast_if_few(numbers: DataFrame, most_rows: int = BROADCAST_KEYS) -> DataFrame:
+    """Count a narrow table of fixed-width columns. Up to `most_rows`, a join to it leaves the other side in place."""
+    return F.broadcast(numbers) if numbers.count() <= most_rows else numbers
 
-    Up to `broadcast_keys` keys are broadcast, and `rows` stay where they are. More keys are joined by a shuffle.
-    """
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """A `left_semi` or `left_anti` join to one column of fixed-width keys, by a shuffle only if they are many."""
     (column,), key = keys.columns, unused_name()
-    keys = keys.toDF(key)
-    return rows.join(F.broadcast(keys) if keys.count() <= broadcast_keys else keys, F.col(column) == F.col(key), how)
+    return rows.join(broadcast_if_few(keys.toDF(key), broadcast_keys), F.col(column) == F.col(key), how)
 
 
 def one_per_id(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -37,6 +41,17 @@ def one_per_id(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return filter_by_keys(rows, repeated, "left_anti").unionByName(chosen)
 
 
+def commonest(counts: DataFrame, size: int) -> pa.Table:
+    """Collect the rows with the highest `count`, at most `size` of them, from a table that is cheap to read twice.
+
+    The cut-off comes from a histogram. A sort with a limit would send `size` rows from every task to a single one.
+    """
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("count"))
+    sizes = sorted(counts.groupBy(band).count().collect(), reverse=True)
+    fitting = [number for (number, _), total in zip(sizes, accumulate(rows for _, rows in sizes)) if total <= size]
+    return counts.where(band.isin(fitting)).toArrow().combine_chunks()
+
+
 def bounded_sample(rows: DataFrame, size: int, drawn_by: str, within: Sequence[str] = ()) -> DataFrame:
     """At most `size` rows, shared equally among the groups `within`, but one at least from each.
 

@@ -5,22 +5,22 @@ any that it is similar to, so the two have a shingle in common among the first `
 each: their prefixes. A document whose prefix holds only shingles that no other has is similar to none.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyroll.llm.rows import commonest
 from tallyroll.llm.segments import binary_array, flat_numbers, ranges, run_bounds
 from tallyroll.llm.shingles import shingle_sets
 from tallyroll.llm.tasks import Shared, chunked
 from tallyroll.operators.sizing import shuffle_width
 from tallyroll.scratch import materialize
 
-_ENTRIES_PER_BUCKET = 3_000_000
+_ENTRIES_PER_BUCKET = 1_500_000
 # Any other shingle is in under one document in several hundred, or is rarer than this many others.
 _HOT_SHINGLES, _HOT_IN_CHUNK = 65_536, 4
 
@@ -32,7 +32,7 @@ _MOST = np.iinfo(np.int32).max
 
 
 def _packed_columns(fields: dict) -> str:
-    return ", ".join(["bucket long", *(f"{name} binary" for name in fields)])
+    return ", ".join(["bucket int", *(f"{name} binary" for name in fields)])
 
 
 def _pack(hashes: np.ndarray, buckets: int, fields: dict, *values: np.ndarray) -> pa.RecordBatch:
@@ -40,7 +40,7 @@ def _pack(hashes: np.ndarray, buckets: int, fields: dict, *values: np.ndarray) -
     targets = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     bounds = run_bounds(targets[order])
-    packed = {"bucket": targets[order[bounds[:-1]]].astype(np.int64)}
+    packed = {"bucket": targets[order[bounds[:-1]]].astype(np.int32)}
     for (name, kind), of_field in zip(fields.items(), values):
         packed[name] = binary_array(of_field.astype(kind, copy=False)[order], bounds).cast(pa.binary())
     return pa.record_batch(packed)
@@ -65,8 +65,7 @@ def _hot_shingles(docs: DataFrame, length: int) -> pa.Array:
             yield pa.record_batch({"shingle": shingles[bounds[hot]].view(np.int64), "count": np.diff(bounds)[hot]})
 
     counts = docs.select("text").mapInArrow(count, "shingle long, count long").groupBy("shingle").sum("count")
-    order = [F.desc("count"), "shingle"]
-    hottest = materialize(counts.toDF("shingle", "count").orderBy(*order).limit(_HOT_SHINGLES)).toArrow()
+    hottest = commonest(materialize(counts.toDF("shingle", "count")), _HOT_SHINGLES)
     return hottest.sort_by([("count", "descending"), ("shingle", "ascending")])["shingle"].combine_chunks()
 
 
@@ -119,7 +118,10 @@ def shared_prefixes(docs: DataFrame, entries: int, length: int, threshold: Fract
     def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_by_shingle(chunk, length, hot.value, buckets) for chunk in chunked(batches, "text"))
 
-    dealt = docs.mapInArrow(deal_out, _packed_columns(_ENTRY)).groupBy("bucket")
-    counted = dealt.applyInArrow(lambda bucket: _by_document(bucket, buckets), _packed_columns(_COUNTED_ENTRY))
+    def per_bucket(packed: DataFrame, task: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+        return packed.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(task, columns)
+
+    dealt = docs.mapInArrow(deal_out, _packed_columns(_ENTRY))
+    counted = per_bucket(dealt, lambda bucket: _by_document(bucket, buckets), _packed_columns(_COUNTED_ENTRY))
     columns = "id long, size long, own long, shingle long"
-    return materialize(counted.groupBy("bucket").applyInArrow(lambda bucket: _cut_prefixes(bucket, threshold), columns))
+    return materialize(per_bucket(counted, lambda bucket: _cut_prefixes(bucket, threshold), columns))
