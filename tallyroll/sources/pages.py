@@ -69,7 +69,7 @@ def _member_fields(records: DataFrame) -> DataFrame:
 
 def _expense_fields(records: DataFrame) -> DataFrame:
     # Only a JSON number may carry an exponent. A vast negative one would take the cast for ever to round away.
-    amount = r"""CASE WHEN abs(double(numeral)) < 0.001 THEN '0'
+    amount = r"""CASE WHEN abs(try_cast(numeral AS DOUBLE)) < 0.001 THEN '0'
                       WHEN numeral IS NOT NULL THEN numeral
                       WHEN sent_amount RLIKE r'\A-?[0-9]+(\.[0-9]+)?\z' THEN sent_amount END"""
     starts_with_day = r"sent_date RLIKE r'\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}'"

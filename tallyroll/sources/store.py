@@ -1,7 +1,7 @@
 """The store: one folder that holds the members, the expenses and the records that the jobs keep of them."""
 
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -23,10 +23,10 @@ from tallyroll.sources.tables import (
     MonthlyTable,
     Part,
     SnapshotTable,
+    Table,
     no_rows,
 )
 
-_OPENING = "opening"
 _REVISION = "revision"
 
 
@@ -76,6 +76,13 @@ class ExpenseTable(AppendTable):
         return earlier.union(super().read_parts(parts[last:]))
 
 
+def _opening(
+    table: Table, rows: DataFrame, runs: Collection[int] = (), sorted_by: Sequence[str] = ()
+) -> tuple[Table, Callable[[], Part]]:
+    """A table, and the job that stages its first part."""
+    return table, lambda: table.note(table.stage("opening", rows, sorted_by), RUNS, runs)
+
+
 class Store:
     """The tables under one location. A location that holds nothing yet is an empty store."""
 
@@ -123,25 +130,24 @@ class Store:
                 table.adopt(location)
         return self
 
+    def _open_with(self, *writes: tuple[Table, Callable[[], Part]]) -> "Store":
+        """Stage a part of each table, and only then show them, so a store whose filling failed is still empty."""
+        self.require_empty()
+        for (table, _), part in zip(writes, concurrently(self.spark, *(stage for _, stage in writes))):
+            table.commit(part)
+        return self
+
     def fill(
         self,
         members: DataFrame,
         expenses: DataFrame,
         merged_runs: Collection[int] = (),
         loaded_runs: Collection[int] = (),
-        sorted_by: Sequence[str] = (),
     ) -> "Store":
         """Write the opening rows of an empty store. Later loads pass over the runs that went into each table."""
-        self.require_empty()
-        staged_members, staged_expenses = concurrently(
-            self.spark,
-            lambda: self.members.note(self.members.stage(_OPENING, members), RUNS, merged_runs),
-            lambda: self.expenses.note(self.expenses.stage(_OPENING, expenses, sorted_by), RUNS, loaded_runs),
+        return self._open_with(
+            _opening(self.members, members, merged_runs), _opening(self.expenses, expenses, loaded_runs)
         )
-        # Neither shows before both are written, so a store whose filling failed is still empty.
-        self.members.commit(staged_members)
-        self.expenses.commit(staged_expenses)
-        return self
 
     def compact_into(self, location: str) -> "Store":
         """A copy of this store, logs and progress included, with each table in a single part. This one stays as it is.
@@ -149,13 +155,13 @@ class Store:
         Within a month, each member's expenses are put side by side. Totals per member then shrink in the task
         that reads them, however many members there are. A compaction that failed can be started again.
         """
-        copy, order = Store(self.spark, location), ("month", "member_id", "doc_code")
-        copy.require_empty()
+        copy = Store(self.spark, location)
         logs = [(self.quarantine, copy.quarantine), (self.run_log, copy.run_log), (self.stop_log, copy.stop_log)]
-        for log, copied in logs:
-            if log.parts():
-                copied.append_once(_OPENING, log.read().hint("rebalance"))
-        copy.fill(self.members.read(), self.expenses.read(), self.merged_runs(), self.loaded_runs(), order)
+        copy._open_with(
+            _opening(copy.members, self.members.read(), self.merged_runs()),
+            *(_opening(copied, log.read().hint("rebalance")) for log, copied in logs if log.parts()),
+            _opening(copy.expenses, self.expenses.read(), self.loaded_runs(), ("month", "member_id", "doc_code")),
+        )
         if self.summary.parts() and not self.expenses.parts_beyond(self.summary):
             copy.summary.add_part(str(copy.expenses.parts()[-1].number), self.summary.read())
         return copy

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tallyroll.files import Folder
 from tallyroll.operators.incremental import resent
 from tallyroll.plans.corrections import apply_corrections
-from tallyroll.plans.ingest import insert_new
+from tallyroll.plans.delivery import Delivery
+from tallyroll.plans.ingest import ingest, insert_new
 from tallyroll.plans.summary import refresh_summary
 from tallyroll.schemas import EXPENSES, MEMBERS
 from tallyroll.scratch import materialize, scratch_folder, scratch_scope, shared_root
-from tallyroll.sources.store import Store
+from tallyroll.sources.store import ExpenseTable, Store
 from tallyroll.sources.tables import Table, input_location, read_input
 from tests.support import expense_feed, member_feed, rows_of
 
@@ -89,6 +90,16 @@ def test_compaction_keeps_every_row(spark, store, tmp_path):
         store.compact_into(copy.location)
 
 
+def test_a_failed_compaction_harms_nothing_and_can_be_started_again(spark, store, tmp_path, monkeypatch):
+    ingest(store, Delivery.of_feeds(expense_feed(spark, (1, 1, None, 5, "undated"))))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ExpenseTable, "write_files", lambda *_: 1 / 0)
+        store.compact_into(tmp_path / "copy")
+    copy = store.compact_into(tmp_path / "copy")
+    for name in ("expenses", "run_log", "quarantine"):
+        assert rows_of(getattr(copy, name).read()) == rows_of(getattr(store, name).read()) != []
+
+
 def test_a_refresh_rewrites_only_the_touched_months_and_counts_once(spark, tmp_path):
     store = Store(spark, tmp_path)
     insert_new(store, expense_feed(spark, (1, 1, "2024-01-05", 1, "a"), (1, 1, "2024-02-05", 2, "b")))
