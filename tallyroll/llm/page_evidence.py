@@ -20,6 +20,7 @@ PRIOR_EVIDENCE = {
     "text_length": (0.0, 0.5, 0.0),
     "ends_sentence": (0.0, 0.3, 0.0),
     "is_link_list": (0.0, -6.0, 5.0),
+    "is_thread": (-2.0, -8.0, 5.0),
     "is_called_clutter": (-20.0, -20.0, 5.0),
     "is_called_content": (0.0, 1.0, -1.0),
     "is_article": (-8.0, 10.0, -8.0),
@@ -31,6 +32,9 @@ PRIOR_EVIDENCE = {
 # The log-potential of a parent's state, by row, together with its child's.
 PRIOR_EDGES = ((0.0, -3.0, 0.0), (-12.0, 0.0, -6.0), (-12.0, -12.0, 0.0))
 
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_HEADINGS_AND_ITEMS = (*_HEADINGS, "li", "dt", "th", "figcaption")
+_LONGEST_SIGNATURE, _MOST_BLOCKS_IN_POST = 50, 8
 _SENTENCE_ENDS = tuple('.!?…。"”»')
 
 
@@ -74,7 +78,9 @@ class Pages:
         self._lengths = np.array([len(node.text) for node in self.nodes])
         self._link_lengths = np.array([node.link_length for node in self.nodes])
         self._is_container = np.array([node.is_container for node in self.nodes])
-        self._is_title = np.array([node.tag == "h1" for node in self.nodes])
+        self._tags = np.array([node.tag for node in self.nodes])
+        self._is_title = self._tags == "h1"
+        self._ends_sentence = np.array([node.text.endswith(_SENTENCE_ENDS) for node in self.nodes])
         self.is_text = self._lengths > 0
 
     def _best_of_page(self, is_eligible: np.ndarray, merit: np.ndarray) -> np.ndarray:
@@ -91,6 +97,22 @@ class Pages:
         prose = np.where(is_left_out, 0, self._lengths - self._link_lengths)
         return self.forest.subtree_sums(prose) / np.maximum(self._page_total(prose), 1)
 
+    def _share_within(self, lengths: np.ndarray) -> np.ndarray:
+        """What part of the text under each node these lengths make up."""
+        return self.forest.subtree_sums(lengths) / np.maximum(self.forest.subtree_sums(self._lengths), 1)
+
+    def _threads(self) -> np.ndarray:
+        """Containers that are mostly a run of posts: a few blocks each, among them a signature such as a name."""
+        forest, parents = self.forest, np.maximum(self.forest.parents, 0)
+        is_short = self.is_text & (self._lengths <= _LONGEST_SIGNATURE) & ~self._ends_sentence
+        signatures = forest.subtree_sums(is_short & ~np.isin(self._tags[parents], _HEADINGS_AND_ITEMS))
+        blocks = forest.subtree_sums(self.is_text)
+        is_apart = (forest.subtree_sums(self._is_title) == 0) & ~forest.at_or_below(self._tags == "article")[parents]
+        is_post = is_apart & (0 < signatures) & (signatures < blocks) & (blocks <= _MOST_BLOCKS_IN_POST)
+        is_post &= self._is_container | (self._tags == "li")
+        posts, posted = (np.bincount(parents, is_post * weight, len(parents)) for weight in (self.depths > 0, blocks))
+        return is_apart & (posts >= 2) & (posted >= 0.6 * blocks) & (self._prose_shares(False) < 0.9)
+
     def _called_clutter(self) -> np.ndarray:
         """The name is not believed of an element that holds the title and nearly all text, as page-wide forms do."""
         holds_page = (self._prose_shares(False) > 0.9) & (self.forest.subtree_sums(self._is_title) > 0)
@@ -113,36 +135,54 @@ class Pages:
         is_article = self._marked_article(self._prose_shares(is_clutter))
         return self.forest.at_or_below(is_article) & ~is_clutter & self.is_text
 
-    def features(self) -> np.ndarray:
-        """A row per node and a column per entry of `PRIOR_EVIDENCE`.
+    def _likely_article(self, is_off: np.ndarray, blocks: np.ndarray, link_shares: np.ndarray) -> np.ndarray:
+        """Each page's innermost element of the most telling kind that the page has."""
+        forest, shares = self.forest, self._prose_shares(is_off)
+        is_marked, is_named = self._marked_article(shares), self._cues == Cue.CONTENT
+        is_dense = self._is_container & (shares > 0.6) & ((blocks > 1) | (shares > 0.9) | is_named)
+        is_heading = np.isin(self._tags, _HEADINGS) & ~is_off
+        is_titled, is_headed = np.zeros((2, len(shares)), bool)
+        is_titled[forest.parents[is_heading & self._is_title]] = True
+        # In page order, an element's first child comes right after it.
+        is_headed[:-1] = is_dense[:-1] & is_heading[1:]
+        holds_headed_text = forest.subtree_sums(is_headed) > is_headed
+        kinds = [
+            is_marked & (self._tags == "article"),
+            is_titled & (self.depths > 0) & (shares > 0.25) & (blocks > 1) & (link_shares < 0.15) & ~holds_headed_text,
+            is_marked,
+            is_dense & is_named & (forest.subtree_sums(is_heading) > 0),
+            is_dense,
+        ]
+        rank = np.select(kinds, range(len(kinds), 0, -1))
+        return self._best_of_page(rank > 0, rank + self.depths / (1 + self.depths.max()))
 
-        The likely article is the marked one, or else the innermost container of most text and of several blocks.
-        """
-        forest, is_clutter, is_header = self.forest, self._called_clutter(), self._cues == Cue.HEADER
+    def features(self) -> np.ndarray:
+        """A row per node and a column per entry of `PRIOR_EVIDENCE`."""
+        forest, is_clutter, is_thread = self.forest, self._called_clutter(), self._threads()
+        is_header = self._cues == Cue.HEADER
         is_in_content = forest.at_or_below(np.isin(self._cues, [Cue.LANDMARK, Cue.CONTENT]))
-        is_off = forest.at_or_below(is_clutter | is_header & ~is_in_content)
-        shares, blocks = self._prose_shares(is_off), forest.subtree_sums(self.is_text & ~is_off)
-        is_article = self._marked_article(shares)
-        is_called_content = self._cues == Cue.CONTENT
-        is_dense = self._is_container & (shares > 0.6) & ((blocks > 1) | (shares > 0.9) | is_called_content)
-        is_article |= self._best_of_page(is_dense, self.depths) & (self._page_total(is_article) == 0)
+        is_off = forest.at_or_below(is_clutter | is_thread | is_header & ~is_in_content)
+        blocks, link_shares = forest.subtree_sums(self.is_text & ~is_off), self._share_within(self._link_lengths)
+        is_article = self._likely_article(is_off, blocks, link_shares)
         is_inside = forest.at_or_below(is_article)
         is_around = (forest.subtree_sums(is_article) > 0) & ~is_inside
-        is_title = self._is_title & ~is_off & (is_inside | (is_around | is_header)[forest.parents])
-        link_shares = forest.subtree_sums(self._link_lengths) / np.maximum(forest.subtree_sums(self._lengths), 1)
+        # A title next to an article that opens with a heading of its own is the name of the site.
+        lacks_heading = self._page_total(np.roll(is_article, 1) & np.isin(self._tags, _HEADINGS)) == 0
+        is_title = self._is_title & ~is_off & (is_inside | lacks_heading & (is_around | is_header)[forest.parents])
         observed = {
             "is_text": self.is_text,
             "is_paragraph_or_list": ~self.is_text & ~self._is_container & ~is_around,
             "is_container": self._is_container,
             "text_length": np.log1p(self._lengths - self._link_lengths) / 6,
-            "ends_sentence": np.array([node.text.endswith(_SENTENCE_ENDS) for node in self.nodes]),
+            "ends_sentence": self._ends_sentence,
             "is_link_list": (link_shares > 0.7) & ((blocks > 1) | self._is_container) & ~is_around & ~is_article,
+            "is_thread": is_thread,
             "is_called_clutter": is_clutter | is_header & is_off & ~is_inside,
-            "is_called_content": is_called_content,
+            "is_called_content": self._cues == Cue.CONTENT,
             "is_article": is_article,
-            "is_in_article": is_inside & ~forest.at_or_below(is_clutter) & (link_shares <= 0.7),
+            "is_in_article": is_inside & ~forest.at_or_below(is_clutter | is_thread) & (link_shares <= 0.7),
             "is_around_article": is_around,
-            "is_beside_article": ~is_inside & ~is_around | forest.at_or_below(is_clutter),
+            "is_beside_article": ~is_inside & ~is_around | forest.at_or_below(is_clutter | is_thread),
             "is_headline": self._best_of_page(is_title & (link_shares <= 0.7), is_inside * 1.0 + self.depths / 1e6),
         }
         return np.stack([observed[name] for name in PRIOR_EVIDENCE], axis=1)

@@ -18,6 +18,7 @@ from tests.support import rows_of, table
 
 ONE, TWO, CHATTER = (" ".join(prose(seed, length)) + "." for seed, length in enumerate([50, 30, 150]))
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(9, 6))
+POSTS = "".join(f"<div><div>{name}</div><p>{ONE}</p></div>" for name in ("Ana", "Bruno", "Carla"))
 STORY, EXPECTED = f"<h1>Title</h1><p>{ONE}<p>Short<p>{TWO}</p>", f"Title\n\n{ONE}\n\nShort\n\n{TWO}"
 
 LAYOUTS = {
@@ -36,6 +37,12 @@ LAYOUTS = {
     "teasers": f"""<div>{STORY}</div>
         <div><article><a href=x>Next</a> Read on</article><article>Other news</article></div>""",
     "site name": f"<div><h1>Site</h1></div><article>{STORY.replace('h1', 'h2')}<span class=ad>Buy</span></article>",
+    "unnamed comments": f"<main><div>{STORY}<div><h3>Comments</h3>{POSTS}</div></div><div>{TWO}</div></main>",
+    "long sidebar": f"<div><div>{STORY}</div><div><h3>About</h3><p>{CHATTER}</div></div>",
+    "only divs": f"<div>Hello</div><div><h1>Title</h1><div>{ONE}</div><div>Short</div><div>{TWO}</div></div>",
+    "blog": f"""<div class=post><div class=post-header><h2>Title</h2></div>
+        <div class=post-content><p>{ONE}<p>Short<p>{TWO}</div></div><div>We use cookies.</div>""",
+    "titled site": f"<div><h1>Site</h1><div>{STORY.replace('h1', 'h2')}</div><div>Imprint</div></div>",
     "bare": STORY,
 }
 
