@@ -26,6 +26,7 @@ from tallyroll.llm.vocabularies import SPLIT_PATTERN, Ranks
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _WORD_START = re.compile(b" [^" + _SPACE_LEADS + b"]")
 _PIECES = regex.compile(SPLIT_PATTERN)
+_ENCODING = "token_ids array<int>, n_tokens long"
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -153,7 +154,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, text_column: str = "text") ->
         ids = shared.value.encode(texts)
         return record(token_ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()))
 
-    return with_fields(docs, by_chunks(encode_chunk, "token_ids array<int>, n_tokens long")(whole_text(text_column)))
+    return with_fields(docs, by_chunks(encode_chunk, _ENCODING, CHUNK_BYTES // 2)(whole_text(text_column)))
 
 
 def decode(rows: DataFrame, codec: BytePairCodec, ids_column: str = "token_ids") -> DataFrame:
@@ -177,5 +178,5 @@ def edit(rows: DataFrame, codec: BytePairCodec, start: Column, end: Column, inse
         ids = pa.array(spliced, pa.list_(pa.int32()))
         return record(token_ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()))
 
-    edited = by_chunks(edit_chunk, "token_ids array<int>, n_tokens long", CHUNK_BYTES // 16)
+    edited = by_chunks(edit_chunk, _ENCODING, CHUNK_BYTES // 16)
     return with_fields(rows, edited("token_ids", start.cast("long"), end.cast("long"), insert.cast("string")))

@@ -1,5 +1,6 @@
 """Running array code on a column, a bounded chunk at a time."""
 
+import gc
 import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -27,6 +28,8 @@ class Shared[Value]:
     @property
     def value(self) -> Value:
         if self._value is None:
+            # A reused worker may still hold the last task's copy, with its caches, in a cycle of references.
+            gc.collect()
             self._value = pickle.loads(self._pickled.value)
         return self._value
 
@@ -58,16 +61,25 @@ def chunked(
 
 
 def by_chunks(
-    compute: Callable[..., pa.Array], result_type: str, chunk_size: int = CHUNK_BYTES
+    compute: Callable[..., pa.Array], result_type: str, chunk_size: int = CHUNK_BYTES, shares_worker: bool = False
 ) -> Callable[..., Column]:
-    """A column function that applies `compute` to Arrow arrays, in chunks measured by the first of them."""
+    """A column function that applies `compute` to Arrow arrays, in chunks measured by the first of them.
 
-    def compute_chunks(*columns: pa.Array) -> pa.Array:
-        runs = chunk_slices(columns[0], chunk_size)
-        return pa.concat_arrays([compute(*(column[run] for column in columns)) for run in runs])
+    Results are handed back chunk by chunk, which takes a Python worker for this function alone. One that
+    `shares_worker` with others in the same `select` holds the results of a whole Arrow batch instead.
+    """
+
+    def each_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for run in chunk_slices(columns[0], chunk_size):
+                yield compute(*(column[run] for column in columns))
+
+    def whole_batch(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([*each_chunk([columns])])
 
     # Declared so that the optimizer does not copy the call into a later filter and run it twice.
-    return F.arrow_udf(compute_chunks, result_type).asNondeterministic()
+    return F.arrow_udf(whole_batch if shares_worker else each_chunk, result_type).asNondeterministic()
 
 
 def record(**fields) -> pa.StructArray:
