@@ -14,7 +14,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.llm.segments import Memo, Segments, bounds_of, cut, flat_bytes, flat_numbers
@@ -63,7 +63,7 @@ class BytePairCodec:
                 self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self._endings.make_automaton()
         self._longest = max(map(len, ranks))
-        self._token_array = pa.array(self._tokens, pa.large_binary())
+        self.spellings = pa.array(self._tokens, pa.large_binary())
         self._stay_apart = Memo(self._never_merge, weigh=len)
         self._encoded = Memo(self._encode_word, weigh=lambda word: 5 * len(word))
 
@@ -123,13 +123,6 @@ class BytePairCodec:
         ids, id_bounds = flat_numbers(segments.joined(packed), np.int32)
         return pa.ListArray.from_arrays(id_bounds, ids)
 
-    def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        unknown = len(self._tokens) - 1
-        ids = id_lists.flatten().fill_null(unknown).to_numpy()
-        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
-        bounds = bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())
-        return Segments(self._token_array, ids, bounds).joined(self._token_array).cast(pa.binary())
-
     def splice(self, ids: list[int], start: int | None, end: int | None, insert: str) -> list[int]:
         """The encoding after characters `start` to `end` give way to `insert`. Only the words there are encoded."""
         tokens = [self._tokens[token] for token in ids]
@@ -157,11 +150,20 @@ def encode(docs: DataFrame, codec: BytePairCodec, text_column: str = "text") ->
     return with_fields(docs, by_chunks(encode_chunk, _ENCODING, CHUNK_BYTES // 2)(whole_text(text_column)))
 
 
-def decode(rows: DataFrame, codec: BytePairCodec, ids_column: str = "token_ids") -> DataFrame:
-    """Add the `decoded` bytes. A null list gives none, and a null or unknown id gives those of U+FFFD."""
-    shared = Shared(rows.sparkSession, codec)
-    decoded = by_chunks(lambda ids: shared.value.decode(ids), "binary", CHUNK_BYTES // 4)
-    return with_fields(rows, F.struct(decoded(F.col(ids_column).cast("array<int>")).alias("decoded")))
+def spell_out(id_lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    """The bytes of each list of ids, given a codec's `spellings`."""
+    unknown = len(spellings) - 1
+    ids = id_lists.flatten().fill_null(unknown).to_numpy()
+    ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+    bounds = bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())
+    return Segments(spellings, ids, bounds).joined(spellings).cast(pa.binary())
+
+
+def decoded(spark: SparkSession, codec: BytePairCodec, ids_column: str = "token_ids") -> Column:
+    """The bytes that a column of ids stands for. A null list gives none, and a null or unknown id those of U+FFFD."""
+    spellings = Shared(spark, codec.spellings)
+    decode = by_chunks(lambda ids: spell_out(ids, spellings.value), "binary", CHUNK_BYTES // 8, shares_worker=True)
+    return decode(F.col(ids_column).cast("array<int>"))
 
 
 def edit(rows: DataFrame, codec: BytePairCodec, start: Column, end: Column, insert: Column) -> DataFrame:

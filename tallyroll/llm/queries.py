@@ -75,9 +75,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     codec = byte_pairs.BytePairCodec(read_ranks())
-    decoded = byte_pairs.decode(byte_pairs.encode(read_table(spark, data_dir, "documents"), codec), codec)
-    ids_digest = by_chunks(_id_digests, "string")("token_ids").alias("ids_sha256")
-    return decoded.select("doc_id", "n_tokens", ids_digest, F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_pairs.encode(read_table(spark, data_dir, "documents"), codec).select(
+        "doc_id",
+        "n_tokens",
+        by_chunks(_id_digests, "string", shares_worker=True)("token_ids").alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded(spark, codec), 256).alias("decoded_sha256"),
+    )
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from typing import NamedTuple
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +30,24 @@ class Segments(NamedTuple):
 
 
 class Memo(dict):
-    """The results of a function, computed on demand and all forgotten whenever they outgrow a fixed budget."""
+    """The results of a method, computed on demand and all forgotten whenever they outgrow a fixed budget.
 
-    def __init__(self, compute: Callable, weigh: Callable[..., int] = len):
+    It refers to the method's object only weakly, so both are freed as soon as their task ends.
+    """
+
+    def __init__(self, method: Callable, weigh: Callable[..., int] = len):
         super().__init__()
-        self._compute, self._weigh, self._bytes = compute, weigh, 0
+        self._method, self._weigh, self._bytes = WeakMethod(method), weigh, 0
+
+    def __reduce__(self):
+        return Memo, (self._method(), self._weigh)
 
     def __missing__(self, key):
         if self._bytes > _MEMO_BYTES:
             self.clear()
             self._bytes = 0
         self._bytes += _ENTRY_BYTES + self._weigh(key)
-        value = self[key] = self._compute(key)
+        value = self[key] = self._method()(key)
         return value
 
 

@@ -1,6 +1,5 @@
 """Running array code on a column, a bounded chunk at a time."""
 
-import gc
 import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -28,8 +27,6 @@ class Shared[Value]:
     @property
     def value(self) -> Value:
         if self._value is None:
-            # A reused worker may still hold the last task's copy, with its caches, in a cycle of references.
-            gc.collect()
             self._value = pickle.loads(self._pickled.value)
         return self._value
 

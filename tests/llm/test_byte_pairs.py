@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyroll.llm import queries, segments
-from tallyroll.llm.byte_pairs import BytePairCodec, decode, edit, encode
+from tallyroll.llm.byte_pairs import BytePairCodec, decoded, edit, encode, spell_out
 from tallyroll.llm.vocabularies import MULTILINGUAL_BYTE_PAIRS, SPLIT_PATTERN, read_ranks
 from tests.comparison import sample_folder
 from tests.llm.corpora import by_id, documents, sample_column
@@ -42,7 +42,7 @@ def expected(ranks):
 def test_any_texts_encode_as_published_and_decode_to_themselves(codec, expected, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == [expected(text) for text in texts]
-    assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
+    assert spell_out(ids, codec.spellings).to_pylist() == [text.encode() for text in texts]
 
 
 def test_long_pieces_with_tied_merges_encode_as_published(codec, expected):
@@ -80,7 +80,7 @@ def test_stored_encodings_take_edits_and_appends(spark, codec, expected):
 
 def test_null_and_unknown_ids_decode_to_the_replacement_character(spark, codec):
     rows = spark.sql("VALUES (0, array(64, NULL, -1, 999999)), (1, NULL) AS rows(id, token_ids)")
-    assert by_id(decode(rows, codec), "decoded") == {0: "a���".encode(), 1: b""}
+    assert dict(rows.select("id", decoded(spark, codec)).collect()) == {0: "a���".encode(), 1: b""}
 
 
 @pytest.mark.parametrize("unusable", [{b"a": 0}, BYTES | {b"abc": 256, b"ab": 257}])

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyroll.llm.byte_pairs import BytePairCodec, decode
+from tallyroll.llm.byte_pairs import BytePairCodec, decoded
 from tallyroll.llm.queries import TABLES, read_table
 from tallyroll.scratch import materialize
-from tests.llm.corpora import by_id, prose, substituted
+from tests.llm.corpora import prose, substituted
 from tests.support import rows_of
 
 ITEM = prose(500, 30)
@@ -44,9 +44,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_every_column(spark, folder):
 
 
 def test_the_tokens_decode_to_the_clean_documents(spark, folder, ranks):
-    decoded = by_id(decode(corpus_pipeline.run(spark, folder), BytePairCodec(ranks)), "decoded")
+    texts = corpus_pipeline.run(spark, folder).select("doc_id", decoded(spark, BytePairCodec(ranks)))
     expected = CLEAN | {111: PLANTED[111].replace("password: 'correct-horse", "[REDACTED]")}
-    assert decoded == {key: text.encode() for key, text in expected.items()}
+    assert dict(texts.collect()) == {key: text.encode() for key, text in expected.items()}
 
 
 def test_without_labels_only_documents_without_a_letter_go(spark, folder):
