@@ -1,24 +1,21 @@
 """A small causal self-attention language model in numpy: its forward pass, its gradients and its optimizer.
 
 A text is read in overlapping windows. Each window predicts `stride` tokens and sees `context` more before them,
-so every token is predicted exactly once. The softmax over the vocabulary is factored along a Huffman tree, which
-keeps it exactly normalised at the cost of a few dozen logits a token.
+so every token is predicted exactly once.
 """
 
-import heapq
 from dataclasses import dataclass
-from math import ceil, gcd, log, prod
+from math import ceil, log, prod
 from typing import NamedTuple
 
 import numpy as np
 
-from tallyroll.llm.segments import bounds_of, ranges, run_bounds, run_sums
+from tallyroll.llm.output_tree import Descent, OutputTree
+from tallyroll.llm.row_arithmetic import add_rows, outer_sum, row_sums, scale_rows, sum_by_key, times
+from tallyroll.llm.segments import bounds_of, ranges, run_sums
 
 # Training starts with small steps, which learn more from each token, and grows into large ones, which cost less.
 _FEWEST_TOKENS_PER_STEP, _MOST_TOKENS_PER_STEP, _STEP_SHARE = 1024, 16384, 1 / 64
-# Tokens that pass through the same node of the tree are multiplied with its weights in blocks of this many.
-_BLOCK = 32
-_SLAB = 512
 # Logits are to base 2, whose powers are the cheapest to take.
 _LN2 = log(2)
 _LARGEST_LOGIT = 30
@@ -49,70 +46,6 @@ class Windows(NamedTuple):
         return Windows(*(part.take(rows, axis=0) for part in self))
 
 
-class _Choices(NamedTuple):
-    """Blocks of hidden states, each at one node of the tree, with the odds that they give to the branches."""
-
-    nodes: np.ndarray
-    hidden: np.ndarray
-    weights: np.ndarray
-    odds: np.ndarray
-    totals: np.ndarray
-    taken: np.ndarray
-
-
-def _huffman_tree(counts: np.ndarray, branches: int) -> tuple[np.ndarray, np.ndarray]:
-    """The branch, as node * branches + number, that leads to each token and then to each node; and each one's count."""
-    heap = [*zip(counts.tolist(), range(len(counts)))]
-    heapq.heapify(heap)
-    nodes = -(-(len(counts) - 1) // (branches - 1))
-    leads_to, flows = np.zeros(len(counts) + nodes, np.intp), np.zeros(nodes * branches)
-    for node in range(nodes):
-        for branch in range(node * branches, node * branches + 2 + (len(heap) - 2) % (branches - 1)):
-            flows[branch], child = heapq.heappop(heap)
-            leads_to[child] = branch
-        heapq.heappush(heap, (float(flows[node * branches : (node + 1) * branches].sum()), len(counts) + node))
-    return leads_to, flows.reshape(nodes, branches)
-
-
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis. For short rows, a matrix product is many times faster than a reduction."""
-    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
-
-
-def _slabs(rows: np.ndarray) -> np.ndarray:
-    """A tall matrix as a stack of short ones, which BLAS multiplies without first repacking them."""
-    return rows.reshape(-1, gcd(len(rows), _SLAB), rows.shape[1])
-
-
-def _times(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return (_slabs(rows) @ np.ascontiguousarray(weights)).reshape(len(rows), -1)
-
-
-def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """`left.T @ right`."""
-    return (_slabs(left).mT @ _slabs(right)).sum(axis=0)
-
-
-def _scale_rows(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    values *= factors.reshape(*values.shape[:-1], 1)
-    return values
-
-
-def _add_rows(table: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
-    """`table[rows] += terms` for distinct rows, moving each row as one piece. The terms are overwritten."""
-    terms += table.take(rows, axis=0)
-    whole_row = np.dtype((np.void, table.strides[0]))
-    table.view(whole_row).put(rows, terms.view(whole_row))
-
-
-def _grouped(keys: np.ndarray, key_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts `keys`, the bounds of the runs in it, and each run's key. Narrow keys sort by radix."""
-    narrow = keys.astype(np.min_scalar_type(key_count))
-    order = np.argsort(narrow, kind="stable")
-    bounds = run_bounds(narrow.take(order))
-    return order, bounds, keys.take(order.take(bounds[:-1]))
-
-
 class AttentionModel:
     """One attention head with a learned bias per distance, a residual connection and a tanh.
 
@@ -124,8 +57,7 @@ class AttentionModel:
         self.shape = shape
         self.start_token = len(token_counts)
         self.tokens_learned = 0
-        self._leads_to, flows = _huffman_tree(token_counts + 1, shape.branches)
-        self._root = len(flows) - 1
+        self._tree = OutputTree(token_counts + 1, shape.branches)
         span = shape.context + shape.stride
         self._distances = shape.context + np.arange(shape.stride)[:, None] - np.arange(span)
         sizes = {
@@ -133,7 +65,7 @@ class AttentionModel:
             "query": (shape.width, shape.width),
             "value": (shape.width, shape.width),
             "distance": (span, 1),
-            "tree": (len(flows), shape.width * shape.branches),
+            "tree": (len(self._tree.shares), shape.width * shape.branches),
         }
         sizes |= {f"{name}_squares": (size[0],) for name, size in sizes.items()}
         bounds = bounds_of([prod(size) for size in sizes.values()]).tolist()
@@ -144,7 +76,7 @@ class AttentionModel:
         for name, spread in (("embedding", 0.3), ("query", 0.05), ("value", 0.1)):
             self[name][:] = random.normal(0, spread, sizes[name])
         self["distance"][:, 0] = -np.log2(1 + np.arange(span))
-        self["tree"][:, -shape.branches :] = np.log2(np.maximum(flows / flows.sum(axis=1, keepdims=True), 1e-12))
+        self["tree"][:, -shape.branches :] = np.log2(np.maximum(self._tree.shares, 1e-12))
 
     def __getitem__(self, name: str) -> np.ndarray:
         place, size = self._layout[name]
@@ -167,54 +99,25 @@ class AttentionModel:
         width = self.shape.width
         keys = self["embedding"].take(inputs, axis=0)
         latest = keys[:, self.shape.context :].reshape(-1, width)
-        queries = _times(latest, self["query"]).reshape(len(inputs), -1, width)
+        queries = times(latest, self["query"]).reshape(len(inputs), -1, width)
         attention = queries @ (key_columns := np.ascontiguousarray(keys.mT))
         np.exp2(attention.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=attention), out=attention)
         attention *= np.exp2(self["distance"].take(self._distances)) * (self._distances >= 0)
-        norms = 1 / _row_sums(attention)
-        mixed = _scale_rows((attention @ keys).reshape(-1, width), norms)
-        hidden = _times(mixed, self["value"])
+        norms = 1 / row_sums(attention)
+        mixed = scale_rows((attention @ keys).reshape(-1, width), norms)
+        hidden = times(mixed, self["value"])
         hidden += latest
         np.tanh(hidden, out=hidden)
         hidden[:, -1] = 1
         return hidden, (keys, key_columns, latest, queries, attention, norms, mixed)
 
-    def _choose(self, nodes: np.ndarray, hidden: np.ndarray, branches: np.ndarray) -> _Choices:
-        weights = self["tree"].take(nodes, axis=0).reshape(len(nodes), self.shape.width, self.shape.branches)
-        odds = hidden @ weights
-        np.exp2(odds, out=odds)
-        taken = np.arange(0, odds.size, self.shape.branches) + branches
-        return _Choices(nodes, hidden, weights, odds, _row_sums(odds), taken)
-
-    def _descend(self, hidden: np.ndarray, batch: Windows) -> tuple[_Choices, _Choices, list[tuple[np.ndarray, ...]]]:
-        """The choices at the root, those further down, and per height the targets that have one and its place."""
-        branches, real = self.shape.branches, np.flatnonzero(batch.is_real)
-        at_root = np.zeros(len(hidden), np.intp)
-        rows, steps, root_steps = [real], [self._leads_to.take(batch.targets.take(real))], self._root * branches
-        while len(rows[-1]):
-            at_root[rows[-1]] = steps[-1] - root_steps
-            lower = np.flatnonzero(steps[-1] < root_steps)
-            rows[-1], steps[-1] = rows[-1].take(lower), steps[-1].take(lower)
-            rows.append(rows[-1])
-            steps.append(self._leads_to.take(self.start_token + steps[-1] // branches))
-        steps = np.concatenate(steps)
-        order, bounds, nodes = _grouped(of_step := steps // branches, self._root)
-        blocks = -(-np.diff(bounds) // _BLOCK)
-        places = np.empty_like(order)
-        places[order] = ranges(_BLOCK * bounds_of(blocks)[:-1], np.diff(bounds))
-        sources, taken = np.zeros((2, _BLOCK * blocks.sum()), np.intp)
-        sources[places], taken[places] = np.concatenate(rows), steps - of_step * branches
-        blocked = hidden.take(sources, axis=0).reshape(-1, _BLOCK, self.shape.width)
-        heights = [*zip(rows, np.split(places, np.cumsum([len(some) for some in rows])))]
-        top = self._choose(np.full(len(_slabs(hidden)), self._root), _slabs(hidden), at_root)
-        return top, self._choose(np.repeat(nodes, blocks), blocked, taken), heights
+    def _descend(self, hidden: np.ndarray, batch: Windows) -> Descent:
+        weights = self["tree"].reshape(-1, self.shape.width, self.shape.branches)
+        return Descent(self._tree, weights, hidden, batch.targets.ravel())
 
     def token_log_probabilities(self, batch: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability, and 0 for padding."""
-        top, lower, heights = self._descend(self._attend(batch.inputs)[0], batch)
-        logs, lower_logs = (np.log(choices.odds.take(choices.taken) / choices.totals) for choices in (top, lower))
-        for rows, places in heights:
-            logs[rows] += lower_logs.take(places)
+        logs = self._descend(self._attend(batch.inputs)[0], batch).log_probabilities()
         return logs.reshape(batch.targets.shape) * batch.is_real
 
     def log_probabilities(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -222,55 +125,33 @@ class AttentionModel:
         windows, window_bounds = self.windows(tokens, bounds)
         size = max(1, _MOST_TOKENS_PER_STEP // self.shape.stride)
         batches = (Windows(*(part[at : at + size] for part in windows)) for at in range(0, window_bounds[-1], size))
-        sums = [_row_sums(self.token_log_probabilities(batch).astype(float)) for batch in batches]
+        sums = [row_sums(self.token_log_probabilities(batch).astype(float)) for batch in batches]
         return run_sums(np.concatenate([[], *sums]), window_bounds)
 
-    @staticmethod
-    def _choice_gradients(choices: _Choices, is_used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By the hidden states and by each block's weights. The odds are overwritten."""
-        errors = _scale_rows(choices.odds, _LN2 * is_used / choices.totals)
-        errors.ravel()[choices.taken] -= _LN2 * is_used
-        by_hidden = errors @ choices.weights.mT
-        return by_hidden.reshape(-1, by_hidden.shape[-1]), choices.hidden.mT @ errors
-
     def gradients(self, batch: Windows) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """For each table of weights, the rows that the batch's negative log likelihood depends on, and how."""
         width, context = self.shape.width, self.shape.context
         hidden, (keys, key_columns, latest, queries, attention, norms, mixed) = self._attend(batch.inputs)
-        top, lower, heights = self._descend(hidden, batch)
-        is_used = np.zeros(len(lower.totals), hidden.dtype)
-        for _, places in heights:
-            is_used[places] = 1
-        by_hidden, by_root = self._choice_gradients(top, batch.is_real.ravel().astype(hidden.dtype))
-        by_lower_hidden, by_blocks = self._choice_gradients(lower, is_used)
-        for rows, places in heights:
-            _add_rows(by_hidden, rows, by_lower_hidden.take(places, axis=0))
-
+        by_hidden, by_tree = self._descend(hidden, batch).gradients(batch.is_real.ravel())
         by_hidden *= 1 - hidden * hidden
-        by_mixed = _scale_rows(_times(by_hidden, self["value"].T), norms)
+        by_mixed = scale_rows(times(by_hidden, self["value"].T), norms)
         by_keys = attention.mT @ by_mixed.reshape(queries.shape)
         by_mixed *= _LN2
         by_logits = by_mixed.reshape(queries.shape) @ key_columns
-        by_logits -= _row_sums(by_mixed * mixed).reshape(len(keys), -1, 1)
+        by_logits -= row_sums(by_mixed * mixed).reshape(len(keys), -1, 1)
         by_logits *= attention
         by_queries = (by_logits @ keys).reshape(-1, width)
         by_keys += by_logits.mT @ queries
-        by_keys[:, context:] += (_times(by_queries, self["query"].T) + by_hidden).reshape(queries.shape)
+        by_keys[:, context:] += (times(by_queries, self["query"].T) + by_hidden).reshape(queries.shape)
         by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), by_logits.sum(axis=0).ravel())
         return {
-            "embedding": self._summed(batch.inputs.ravel(), by_keys),
-            "query": (np.arange(width), _outer_sum(latest, by_queries)),
-            "value": (np.arange(width), _outer_sum(mixed, by_hidden)),
+            "embedding": sum_by_key(batch.inputs.ravel(), by_keys),
+            "query": (np.arange(width), outer_sum(latest, by_queries)),
+            "value": (np.arange(width), outer_sum(mixed, by_hidden)),
             "distance": (np.arange(len(by_distance)), by_distance[:, None].astype(hidden.dtype)),
-            "tree": self._summed(np.append(lower.nodes, top.nodes), np.concatenate([by_blocks, by_root])),
+            "tree": by_tree,
         }
 
-    def _summed(self, rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order, bounds, distinct = _grouped(rows, self.start_token)
-        # The reduction pays per run and column. Read as complex numbers, the columns are half as many.
-        paired = terms.reshape(len(rows), -1).take(order, axis=0).view(np.result_type(terms, np.complex64))
-        return distinct, np.add.reduceat(paired, bounds[:-1]).view(terms.dtype)
-
     def train(self, tokens: np.ndarray, bounds: np.ndarray, learning_rate: float) -> None:
         """Take one pass over the windows of some texts, in mixed order."""
         windows, window_bounds = self.windows(tokens, bounds)
@@ -283,4 +164,4 @@ class AttentionModel:
             for name, (rows, gradient) in self.gradients(batch).items():
                 squares = self[f"{name}_squares"]
                 squares[rows] += np.vecdot(gradient, gradient) / gradient.shape[1]
-                _add_rows(self[name], rows, _scale_rows(gradient, -learning_rate / np.sqrt(1 + squares[rows])))
+                add_rows(self[name], rows, scale_rows(gradient, -learning_rate / np.sqrt(1 + squares[rows])))
