@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.llm.attention import AttentionModel, Shape
+from tallyroll.llm.rows import commonest
 from tallyroll.llm.segments import Segments, binary_array, flat_bytes, flat_numbers, words
 from tallyroll.llm.tasks import CHUNK_BYTES, Shared, by_chunks, chunked, record, whole_text, with_fields
 from tallyroll.llm.vocabularies import Ranks
@@ -37,7 +38,9 @@ class Subwords:
         self.end = max(ranks.values()) + 1
         if self.end > np.iinfo(_TOKEN).max:
             raise ValueError(f"The vocabulary may have {np.iinfo(_TOKEN).max} ids at most.")
-        self._encoding = tiktoken.Encoding("words", pat_str=_WORD_PIECES, mergeable_ranks=ranks, special_tokens={})
+        # No word holds a line break. Given no special token at all, tiktoken would look for one at every byte.
+        ends = {"\n": self.end}
+        self._encoding = tiktoken.Encoding("words", pat_str=_WORD_PIECES, mergeable_ranks=ranks, special_tokens=ends)
         self._begins_word = np.zeros(self.end, bool)
         self._begins_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
@@ -82,20 +85,19 @@ def _subword_counts(word_counts: DataFrame, subwords: Shared[Subwords]) -> np.nd
 def _encoded(docs: DataFrame, word_counts: DataFrame, subwords: Shared[Subwords], common_words: int) -> DataFrame:
     """Each text's `tokens`, what its common words add to the yardstick, and the `rare_words` left to look up."""
     short = word_counts.where(f"octet_length(word) <= {_LONGEST_COMMON_WORD}")
-    commonest = short.orderBy(F.expr("word <> ''"), F.desc("count")).limit(1 + common_words)
-    common = Shared(docs.sparkSession, materialize(commonest).toArrow().combine_chunks())
+    common = Shared(docs.sparkSession, commonest(short, common_words))
 
     def encode(texts: pa.Array) -> pa.Array:
         found = words(texts)
-        looked_up = pa.concat_arrays([found.distinct, pa.array([""], found.distinct.type)])
-        counts = common.value["count"].take(pc.index_in(looked_up, common.value["word"])).fill_null(0).to_numpy()
+        places = pc.index_in(found.distinct, common.value["word"])
+        counts = common.value["count"].take(places).fill_null(0).to_numpy()
         rare = np.flatnonzero((counts == 0).take(found.codes))
-        rare_bounds, weights = np.searchsorted(rare, found.bounds), np.log10(counts + 1.0)
+        rare_bounds = np.searchsorted(rare, found.bounds)
         return record(
             tokens=subwords.value.of_texts(found).cast(pa.binary()),
             n_tokens=np.diff(found.bounds) + 1,
-            n_common=np.diff(found.bounds - rare_bounds) + int(counts[-1] > 0),
-            common_weight=found.totals(weights) + weights[-1],
+            n_common=np.diff(found.bounds - rare_bounds),
+            common_weight=found.totals(np.log10(counts + 1.0)),
             rare_words=pa.ListArray.from_arrays(rare_bounds, found.distinct.take(found.codes[rare])),
         )
 
@@ -131,7 +133,7 @@ def score_documents(
     shape: Shape = Shape(),
     pass_ends: Sequence[float] = (1 / 16, 1 / 4),
     learning_rate: float = 0.2,
-    common_words: int = 200_000,
+    common_words: int = 500_000,
 ) -> DataFrame:
     """Train on all rows for which `held_out` is not true, and score every row's whole text.
 
@@ -145,18 +147,19 @@ def score_documents(
       the model gives every id the same chance.
 
     The weights are averaged when the shares `pass_ends` of the documents have been read, and at the end. Tasks get
-    the counts of the `common_words` commonest words, and all others are joined, so no count is ever left out.
+    the counts of up to `common_words` commonest words, and all others are joined, so no count is ever left out.
     """
     subwords = Shared(docs.sparkSession, Subwords(ranks))
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     docs = on_all_cores(docs.select(F.col(id_column).alias("id"), is_held_out, whole_text(text_column).alias("text")))
     word_counts = _word_counts(docs.where("NOT held_out"))
-    train_tokens, distinct_tokens = word_counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    totals = word_counts.selectExpr("sum(count)", "count(*)", "sum(count) FILTER (WHERE word = '')").first()
+    train_tokens, distinct_tokens, ends = (total or 0 for total in totals)
 
     lot = F.pmod(F.xxhash64("id", "text"), 1 << 20) / (1 << 20)
     in_pass = F.when(F.col("held_out"), -1).otherwise(sum(((lot >= end).cast("int") for end in pass_ends), F.lit(0)))
     encoded = _encoded(docs.withColumn("pass", in_pass), word_counts, subwords, common_words)
-    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
+    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), partition_by=["pass"])
     model = AttentionModel(_subword_counts(word_counts, subwords), shape)
     for number in range(len(pass_ends) + 1):
         _train_pass(model, encoded.where(f"pass = {number}"), learning_rate)
@@ -171,12 +174,12 @@ def score_documents(
     scored = encoded.withColumns(
         {"score": log_probability("tokens") / log(10), "n_subwords": F.expr(f"length(tokens) DIV {_TOKEN().itemsize}")}
     )
-    weight = F.expr("common_weight + coalesce(rare_weight, 0)")
+    weight = F.expr("common_weight + coalesce(rare_weight, 0)") + log10(ends + 1)
     return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_column),
         "held_out",
         "n_tokens",
-        F.expr("n_common + coalesce(n_rare, 0) AS n_known"),
+        F.expr(f"n_common + coalesce(n_rare, 0) + {min(ends, 1)} AS n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (weight - F.col("n_tokens") * log10(train_tokens + distinct_tokens + 1)).alias("base_score"),
         "score",
