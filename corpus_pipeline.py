@@ -57,8 +57,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its `token_ids`, which decode to it, and add `n_tokens`. A null text has none."""
-    return encode(docs, BytePairCodec(read_ranks())).drop("text")
+    """Replace each row's text by `token_ids` that are checked to decode to it, and add `n_tokens`. Null gives none."""
+    return encode(docs, BytePairCodec(read_ranks()), verify=True).drop("text")
 
 
 STAGES = [

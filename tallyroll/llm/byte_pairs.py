@@ -136,15 +136,18 @@ class BytePairCodec:
         return [*ids[: bisect_left(edges, since)], *middle, *ids[bisect_left(edges, until) :]]
 
 
-def encode(docs: DataFrame, codec: BytePairCodec, text_column: str = "text") -> DataFrame:
+def encode(docs: DataFrame, codec: BytePairCodec, text_column: str = "text", verify: bool = False) -> DataFrame:
     """Add `token_ids` and `n_tokens`, for texts of any length.
 
-    A null or empty text has no tokens, and the names of special tokens are ordinary text.
+    A null or empty text has no tokens, and the names of special tokens are ordinary text. Of tied merges the one
+    further left is made. With `verify`, all ids are decoded again, and the job fails unless that gives the texts.
     """
     shared = Shared(docs.sparkSession, codec)
 
     def encode_chunk(texts: pa.Array) -> pa.Array:
         ids = shared.value.encode(texts)
+        if verify and not spell_out(ids, shared.value.spellings).equals(texts.cast(pa.binary())):
+            raise ValueError("Some token ids do not decode to their text. Two tokens may share an id.")
         return record(token_ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()))
 
     return with_fields(docs, by_chunks(encode_chunk, _ENCODING, CHUNK_BYTES // 2)(whole_text(text_column)))

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyroll.llm import queries, segments
@@ -89,6 +90,12 @@ def test_ranks_that_no_training_could_give_are_refused(unusable):
         BytePairCodec(unusable)
 
 
+def test_verifying_stops_a_job_whose_ids_do_not_decode_to_the_text(spark):
+    ambiguous = BytePairCodec(BYTES | {b"ab": 256, b"cd": 256})
+    with pytest.raises(PySparkException, match="do not decode"):
+        encode(documents(spark, ["ab"]), ambiguous, verify=True).collect()
+
+
 def test_the_query_digests_the_published_ids_and_the_text(spark, expected):
     def row(doc_id: int, text: str) -> tuple:
         ids = expected(text)
