@@ -2,6 +2,7 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared folder named by
 `spark.checkpoint.dir`, and the next stage reads it from there. All but the last keep the documents' columns.
+To keep executors small, the stages lower `spark.sql.execution.arrow.maxBytesPerBatch` where it is not set.
 
     spark-submit corpus_pipeline.py <folder with documents.parquet and benchmark.parquet> <new output folder>
 """
@@ -17,6 +18,7 @@ from tallyroll.llm.jaccard_join import JaccardJoin
 from tallyroll.llm.language_id import fit_languages, identify_languages
 from tallyroll.llm.queries import read_table
 from tallyroll.llm.secret_scan import SecretScanner, find_secrets
+from tallyroll.llm.tasks import use_small_batches
 from tallyroll.llm.vocabularies import read_ranks
 from tallyroll.scratch import materialize
 from tallyroll.session import build_session
@@ -32,6 +34,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Languages are learned from the documents that have a `lang`. If none has, all documents with a letter stay.
     """
+    use_small_batches(spark)
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -40,6 +43,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least `doc_id` of each group of copies and near copies, once. Rows without words or id all stay."""
+    use_small_batches(spark)
     return JaccardJoin().keep_one_per_group(docs)
 
 
@@ -50,6 +54,7 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out credentials and correct `n_chars`. Every row stays, and one without a secret stays as it is."""
+    use_small_batches(spark)
     scanned = find_secrets(_text_beside_row(docs), SecretScanner(read_ranks()))
     length = F.when(F.size("spans") > 0, F.length("redacted")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("redacted")).withField("n_chars", length)
@@ -58,6 +63,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by `token_ids` that are checked to decode to it, and add `n_tokens`. Null gives none."""
+    use_small_batches(spark)
     return encode(docs, BytePairCodec(read_ranks()), verify=True).drop("text")
 
 

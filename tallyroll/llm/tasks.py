@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 4 << 20
 # What a row weighs besides its content, so that a chunk of empty rows is bounded too.
 _ROW_BYTES = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Shared[Value]:
@@ -31,6 +32,15 @@ class Shared[Value]:
         return self._value
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a chunk at a time from now on, unless the session has chosen a size itself.
+
+    No result depends on it. The default, up to 64 MB, is held several times over outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES // 2)
+
+
 def whole_text(column: str) -> Column:
     """The text as operators see it: empty for null, and with U+FFFD in place of bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -71,6 +81,7 @@ def by_chunks(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for run in chunk_slices(columns[0], chunk_size):
                 yield compute(*(column[run] for column in columns))
+        pa.default_memory_pool().release_unused()
 
     def whole_batch(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([*each_chunk([columns])])
