@@ -14,7 +14,7 @@ from tallyroll.llm.html_extraction import extract_main_text, fit_content_model
 from tallyroll.llm.jaccard_join import JaccardJoin
 from tallyroll.llm.language_id import fit_languages, identify_languages
 from tallyroll.llm.lm_scoring import score_documents
-from tallyroll.llm.tasks import by_chunks
+from tallyroll.llm.tasks import by_chunks, use_small_batches
 from tallyroll.llm.token_counts import UnigramCounter, count_tokens
 from tallyroll.llm.vector_search import VectorIndex
 from tallyroll.llm.vocabularies import MULTILINGUAL_BYTE_PAIRS, SCORED_PIECES, read_file, read_ranks
@@ -74,6 +74,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    use_small_batches(spark)
     codec = byte_pairs.BytePairCodec(read_ranks())
     return byte_pairs.encode(read_table(spark, data_dir, "documents"), codec).select(
         "doc_id",
