@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.session import concurrently
-from tallyroll.sources.pages import EXPENSES, ROSTER, PageKind, Reading, read_pages
+from tallyroll.sources.pages import EXPENSES, ROSTER, read_pages
 
 
 def run_ids(*tables: DataFrame) -> list[int]:
@@ -48,13 +48,8 @@ class Delivery:
     @classmethod
     def of_pages(cls, spark: SparkSession, roster_pages: DataFrame, expense_pages: DataFrame) -> "Delivery":
         """Each table of pages is read once, and so may be the batch of a stream."""
-
-        def read(pages: DataFrame, kind: PageKind) -> tuple[Reading, list[int]]:
-            reading = read_pages(pages, kind, spark)
-            return reading, run_ids(reading.responses)
-
-        (roster, roster_runs), (sent, expense_runs) = concurrently(
-            spark, partial(read, roster_pages, ROSTER), partial(read, expense_pages, EXPENSES)
+        roster, sent = concurrently(
+            spark, partial(read_pages, roster_pages, ROSTER, spark), partial(read_pages, expense_pages, EXPENSES, spark)
         )
         expenses, rejects = sent.records(also="missing_date"), roster.rejects().union(sent.rejects())
-        return cls(expenses, roster.records(), rejects, expense_runs, roster_runs, may_repeat_records=False)
+        return cls(expenses, roster.records(), rejects, sent.runs, roster.runs, may_repeat_records=False)

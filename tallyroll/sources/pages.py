@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.labels import MISSING_CODE
@@ -175,11 +175,12 @@ def decode_pages(pages: DataFrame, kind: PageKind, reader: SparkSession | None =
 
 @dataclass(frozen=True)
 class Reading:
-    """All `decoded` entries, and the `responses` that count when every listing is read in sequence."""
+    """All `decoded` entries, the `responses` that count when every listing is read in sequence, and their `runs`."""
 
     kind: PageKind
     decoded: DataFrame
     responses: DataFrame
+    runs: list[int]
 
     @property
     def entries(self) -> DataFrame:
@@ -209,4 +210,6 @@ def read_pages(pages: DataFrame, kind: PageKind, reader: SparkSession | None = N
     decoded = decode_pages(pages, kind, reader)
     first_copies = decoded.where("pos <= 0").groupBy(*_PAGE).agg(F.expr("min(response_id) AS response_id"))
     read = with_stop_page(first_copies, reading_stops(decoded.where("pos <= 0"))).where("stop_page IS NOT NULL")
-    return Reading(kind, decoded, materialize(read.select("run_id", "response_id")))
+    seen = Observation()
+    responses = materialize(read.select("run_id", "response_id").observe(seen, F.collect_set("run_id").alias("runs")))
+    return Reading(kind, decoded, responses, sorted(seen.get["runs"]))
