@@ -27,8 +27,8 @@ from tallyroll.operators.components import connected_components
 from tallyroll.operators.joins import join_many, lookup
 from tallyroll.scratch import materialize
 
-# Among some documents, the one with the smallest share of shingles that are its own alone.
-_MOST_TYPICAL = "min(struct(own / size, id)).id"
+# Among near copies, the one with the commonest shingles is the likeliest to be linked with all the others.
+_MOST_TYPICAL = "min(struct(rarity, id)).id"
 # What the sizes of some documents allow at best.
 _EXTREMES = ("min(size) AS least_size", "min(own) AS least_own", "max(size - own) AS most_shared")
 _EVERY_BLOCK = "explode(sequence(0L, blocks - 1)) AS block"
@@ -137,8 +137,9 @@ class JaccardJoin:
     def _members(self, prefixes: DataFrame) -> DataFrame:
         """Each shingle is led by its most typical document. A document's home is whoever leads most of its prefix."""
         leaders = materialize(prefixes.groupBy("shingle").agg(F.expr(f"{_MOST_TYPICAL} AS home")))
-        votes = lookup(prefixes, leaders, "shingle", spread_by=["id"]).groupBy("id", "size", "own", "home").count()
-        housed = materialize(votes.groupBy("id", "size", "own").agg(F.expr("max(struct(count, home)).home AS home")))
+        document = ("id", "size", "own", "rarity")
+        votes = lookup(prefixes, leaders, "shingle", spread_by=["id"]).groupBy(*document, "home").count()
+        housed = materialize(votes.groupBy(*document).agg(F.expr("max(struct(count, home)).home AS home")))
         figures = ("count(*) AS population", f"{_MOST_TYPICAL} AS anchor", *_EXTREMES)
         homes = housed.groupBy("home").agg(self._blocks().alias("blocks"), *map(F.expr, figures))
         members = lookup(housed, materialize(homes), "home", spread_by=["id"])

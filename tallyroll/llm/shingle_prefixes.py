@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyroll.llm.rows import commonest
-from tallyroll.llm.segments import binary_array, flat_numbers, ranges, run_bounds
+from tallyroll.llm.segments import binary_array, flat_numbers, ranges, run_bounds, run_sums
 from tallyroll.llm.shingles import shingle_sets
 from tallyroll.llm.tasks import Shared, chunked
 from tallyroll.operators.sizing import shuffle_width
@@ -89,7 +89,7 @@ def _by_document(bucket: pa.Table, buckets: int) -> pa.Table:
     counts, frequencies = bounds[shared + 1] - bounds[shared], np.zeros(len(names), np.int32)
     frequencies[ordered[ranges(bounds[shared], counts)] & _MOST] = np.repeat(counts, counts)
     ids, sizes, names, frequencies = (values[frequencies > 0] for values in (ids, sizes, names, frequencies))
-    frequencies[names < 0] = _MOST
+    frequencies[names < 0] = _MOST + names[names < 0]
     origins = np.where(names < 0, 0, bucket["bucket"][0].as_py())
     return pa.table(_pack(_scattered(ids), buckets, _COUNTED_ENTRY, ids, sizes, names, origins, frequencies))
 
@@ -103,14 +103,17 @@ def _cut_prefixes(bucket: pa.Table, threshold: Fraction) -> pa.Table:
     own = sizes - np.diff(bounds)
     spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
     lengths = np.maximum(spare + 1 - own, 0)
-    chosen, sizes, own = order[ranges(bounds[:-1], lengths)], sizes.repeat(lengths), own.repeat(lengths)
-    return pa.table({"id": ids[chosen], "size": sizes, "own": own, "shingle": shingles[chosen]})
+    documents = {"size": sizes, "own": own, "rarity": (own + run_sums(1 / frequencies[order], bounds)) / sizes}
+    chosen = order[ranges(bounds[:-1], lengths)]
+    entries = {"id": ids[chosen], "shingle": shingles[chosen]}
+    return pa.table(entries | {name: values.repeat(lengths) for name, values in documents.items()})
 
 
 def shared_prefixes(docs: DataFrame, entries: int, length: int, threshold: Fraction) -> DataFrame:
     """For rows of `id` and `text` with `entries` shingles in all: each prefix `shingle` that another may have too.
 
-    Beside it stand the document's `id`, its `size`, and how many of its shingles are its `own` alone.
+    Beside it stand the document's `id`, its `size`, how many of its shingles are its `own` alone, and as `rarity`
+    the mean of one over their frequencies.
     """
     hot = Shared(docs.sparkSession, _hot_shingles(docs, length))
     buckets = max(shuffle_width(docs.sparkSession), -(-entries // _ENTRIES_PER_BUCKET))
@@ -123,5 +126,5 @@ def shared_prefixes(docs: DataFrame, entries: int, length: int, threshold: Fract
 
     dealt = docs.mapInArrow(deal_out, _packed_columns(_ENTRY))
     counted = per_bucket(dealt, lambda bucket: _by_document(bucket, buckets), _packed_columns(_COUNTED_ENTRY))
-    columns = "id long, size long, own long, shingle long"
+    columns = "id long, shingle long, size long, own long, rarity double"
     return materialize(per_bucket(counted, lambda bucket: _cut_prefixes(bucket, threshold), columns))

@@ -75,10 +75,12 @@ def test_a_large_group_of_near_copies_needs_no_tile_off_the_diagonal(spark, monk
         return multiply(join, matrix, visits, *rest)
 
     monkeypatch.setattr(JaccardJoin, "_multiply", counting)
-    base = prose(1, 200)
-    docs = documents(spark, (" ".join(substituted(base, [key % 200], f"v{key}")) for key in range(3000)))
+    # Each variant is linked with the original, which comes last, but hardly with any other. No edit is unique.
+    base, draw = prose(1, 200), random.Random(1)
+    variants = [substituted(base, draw.sample(range(0, 200, 10), 5)) for _ in range(2999)]
+    docs = documents(spark, map(" ".join, [*variants, base]))
     assert rows_of(JaccardJoin(block_rows=100).components(docs).groupBy("component_id").count()) == [(0, 3000)]
-    assert visitors[0] < 300
+    assert visitors == [0]
 
 
 def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark):
