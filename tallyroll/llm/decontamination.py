@@ -101,7 +101,7 @@ def _verified(pairs: DataFrame, seeding: Seeding) -> DataFrame:
         for n in range(seeding.window)
     )
     close = windows.where(f"{differences} <= IF(width = {seeding.window}, {seeding.substitutions}, 0)")
-    return close.selectExpr("doc", "item_id", "explode(sequence(at - back, at - back + width - 1)) AS word")
+    return close.selectExpr("doc", "item_id", "at - back AS first", "at - back + width - 1 AS last")
 
 
 def _row_key(id_column: str, text_column: str) -> Column:
@@ -126,10 +126,11 @@ class Benchmark:
         item_seeds = _item_seeds(items, self.seeding)
         docs = docs.select(_row_key(id_column, text_column).alias("doc"), _word_hashes(text_column).alias("words"))
         hits = _hits(docs, item_seeds, self.seeding, self.seeds_per_pass)
-        covered = _verified(join_many(hits, item_seeds, "seed", spread_by=["doc", "at"]), self.seeding)
-        found = """struct(bigint(size(collect_set(word))) AS overlap_words, bigint(min(word)) AS first_word,
-                          array_sort(collect_set(item_id)) AS item_ids) AS found"""
-        return materialize(covered.distinct().groupBy("doc").agg(F.expr(found)))
+        windows = _verified(join_many(hits, item_seeds, "seed", spread_by=["doc", "at"]), self.seeding)
+        covered = "flatten(transform(collect_set(struct(first, last)), window -> sequence(window.first, window.last)))"
+        found = f"""struct(bigint(size(array_distinct({covered}))) AS overlap_words, bigint(min(first)) AS first_word,
+                           array_sort(collect_set(item_id)) AS item_ids) AS found"""
+        return materialize(windows.distinct().groupBy("doc").agg(F.expr(found)))
 
     def mark(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Add `is_contaminated`, the number of `overlap_words`, the `first_word` of them from 0, and `item_ids`.
