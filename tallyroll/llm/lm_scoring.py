@@ -20,7 +20,6 @@ from tallyroll.llm.rows import commonest
 from tallyroll.llm.segments import Segments, binary_array, flat_bytes, flat_numbers, words
 from tallyroll.llm.tasks import CHUNK_BYTES, Shared, by_chunks, chunked, record, whole_text, with_fields
 from tallyroll.llm.vocabularies import Ranks
-from tallyroll.operators.sizing import on_all_cores
 from tallyroll.scratch import materialize
 
 # Cutting long words bounds the quadratic cost of merging.
@@ -151,7 +150,7 @@ def score_documents(
     """
     subwords = Shared(docs.sparkSession, Subwords(ranks))
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    docs = on_all_cores(docs.select(F.col(id_column).alias("id"), is_held_out, whole_text(text_column).alias("text")))
+    docs = docs.select(F.col(id_column).alias("id"), is_held_out, whole_text(text_column).alias("text"))
     word_counts = _word_counts(docs.where("NOT held_out"))
     totals = word_counts.selectExpr("sum(count)", "count(*)", "sum(count) FILTER (WHERE word = '')").first()
     train_tokens, distinct_tokens, ends = (total or 0 for total in totals)
