@@ -12,7 +12,7 @@ import numpy as np
 
 from tallyroll.llm.output_tree import Descent, OutputTree
 from tallyroll.llm.row_arithmetic import add_rows, outer_sum, row_sums, scale_rows, sum_by_key, times
-from tallyroll.llm.segments import bounds_of, ranges, run_sums
+from tallyroll.llm.segments import bounds_of, run_sums
 
 # Training starts with small steps, which learn more from each token, and grows into large ones, which cost less.
 _FEWEST_TOKENS_PER_STEP, _MOST_TOKENS_PER_STEP, _STEP_SHARE = 1024, 16384, 1 / 64
@@ -59,7 +59,7 @@ class AttentionModel:
         self.tokens_learned = 0
         self._tree = OutputTree(token_counts + 1, shape.branches)
         span = shape.context + shape.stride
-        self._distances = shape.context + np.arange(shape.stride)[:, None] - np.arange(span)
+        self._distances = shape.context + np.arange(shape.stride) - np.arange(span)[:, None]
         sizes = {
             "embedding": (self.start_token + 1, shape.width),
             "query": (shape.width, shape.width),
@@ -84,13 +84,14 @@ class AttentionModel:
 
     def windows(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[Windows, np.ndarray]:
         """The windows of some texts, and the bounds between the texts' windows. Start tokens fill what is missing."""
-        context, stride, lengths = self.shape.context, self.shape.stride, np.diff(bounds)
+        lead, stride, lengths = self.shape.context + 1, self.shape.stride, np.diff(bounds)
         counts = -(-lengths // stride)
-        begins = bounds_of(context + 1 + counts * stride)
-        padded = np.full(begins[-1] + context + stride + 1, self.start_token, np.int32)
-        padded[ranges(begins[:-1] + context + 1, lengths)] = tokens
-        firsts = np.repeat(begins[:-1], counts) + stride * ranges(0, counts)
-        rows = np.lib.stride_tricks.sliding_window_view(padded, context + stride + 1)[firsts]
+        runs = np.stack([np.full_like(lengths, lead), lengths, counts * stride - lengths], axis=1)
+        is_token = np.repeat(np.resize([False, True, False], runs.size + 1), np.append(runs, lead + stride))
+        padded = np.full(len(is_token), self.start_token, np.min_scalar_type(self.start_token))
+        padded[is_token] = tokens
+        firsts = stride * np.arange(counts.sum()) + lead * np.repeat(np.arange(len(counts)), counts)
+        rows = np.lib.stride_tricks.sliding_window_view(padded, lead + stride)[firsts]
         inputs, targets = rows[:, :-1].copy(), rows[:, -stride:].copy()
         return Windows(inputs, targets, targets != self.start_token), bounds_of(counts)
 
@@ -100,20 +101,21 @@ class AttentionModel:
         keys = self["embedding"].take(inputs, axis=0)
         latest = keys[:, self.shape.context :].reshape(-1, width)
         queries = times(latest, self["query"]).reshape(len(inputs), -1, width)
-        attention = queries @ (key_columns := np.ascontiguousarray(keys.mT))
+        # A row per key and a column per target, which suits the processor's vector width.
+        attention = keys @ np.ascontiguousarray(queries.mT)
         np.exp2(attention.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=attention), out=attention)
         attention *= np.exp2(self["distance"].take(self._distances)) * (self._distances >= 0)
-        norms = 1 / row_sums(attention)
-        mixed = scale_rows((attention @ keys).reshape(-1, width), norms)
+        norms = 1 / (np.ones(attention.shape[1], attention.dtype) @ attention)
+        mixed = scale_rows((attention.mT @ keys).reshape(-1, width), norms)
         hidden = times(mixed, self["value"])
         hidden += latest
         np.tanh(hidden, out=hidden)
         hidden[:, -1] = 1
-        return hidden, (keys, key_columns, latest, queries, attention, norms, mixed)
+        return hidden, (keys, latest, queries, attention, norms, mixed)
 
     def _descend(self, hidden: np.ndarray, batch: Windows) -> Descent:
         weights = self["tree"].reshape(-1, self.shape.width, self.shape.branches)
-        return Descent(self._tree, weights, hidden, batch.targets.ravel())
+        return Descent(self._tree, weights, hidden, batch.targets.ravel().astype(np.intp))
 
     def token_log_probabilities(self, batch: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability, and 0 for padding."""
@@ -131,18 +133,20 @@ class AttentionModel:
     def gradients(self, batch: Windows) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """For each table of weights, the rows that the batch's negative log likelihood depends on, and how."""
         width, context = self.shape.width, self.shape.context
-        hidden, (keys, key_columns, latest, queries, attention, norms, mixed) = self._attend(batch.inputs)
+        hidden, (keys, latest, queries, attention, norms, mixed) = self._attend(batch.inputs)
         by_hidden, by_tree = self._descend(hidden, batch).gradients(batch.is_real.ravel())
-        by_hidden *= 1 - hidden * hidden
+        by_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         by_mixed = scale_rows(times(by_hidden, self["value"].T), norms)
-        by_keys = attention.mT @ by_mixed.reshape(queries.shape)
+        by_keys = attention @ by_mixed.reshape(queries.shape)
         by_mixed *= _LN2
-        by_logits = by_mixed.reshape(queries.shape) @ key_columns
-        by_logits -= row_sums(by_mixed * mixed).reshape(len(keys), -1, 1)
+        by_logits = keys @ np.ascontiguousarray(by_mixed.reshape(queries.shape).mT)
+        by_logits -= row_sums(by_mixed * mixed).reshape(len(keys), 1, -1)
         by_logits *= attention
-        by_queries = (by_logits @ keys).reshape(-1, width)
-        by_keys += by_logits.mT @ queries
-        by_keys[:, context:] += (times(by_queries, self["query"].T) + by_hidden).reshape(queries.shape)
+        by_queries = (by_logits.mT @ keys).reshape(-1, width)
+        by_keys += by_logits @ queries
+        by_latest = times(by_queries, self["query"].T)
+        by_latest += by_hidden
+        by_keys[:, context:] += by_latest.reshape(queries.shape)
         by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), by_logits.sum(axis=0).ravel())
         return {
             "embedding": sum_by_key(batch.inputs.ravel(), by_keys),

@@ -78,6 +78,8 @@ class Descent:
             going_on = np.flatnonzero(taken != _ENDED)
             rows.append(rows[-1].take(going_on))
             branches.append(taken.take(going_on))
+            if not len(going_on):
+                break
         rows, branches = rows[1:], np.concatenate(branches)
 
         # Each node's tokens get consecutive slots, which are padded to whole blocks.
