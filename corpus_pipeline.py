@@ -20,7 +20,7 @@ from tallyroll.llm.queries import read_table
 from tallyroll.llm.secret_scan import SecretScanner, find_secrets
 from tallyroll.llm.tasks import use_small_batches
 from tallyroll.llm.vocabularies import read_ranks
-from tallyroll.scratch import materialize
+from tallyroll.scratch import scratch_folder, scratch_scope, write_new
 from tallyroll.session import build_session
 
 
@@ -77,10 +77,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents. Each one's working tables go as soon as it is written."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        location = f"{scratch_folder(spark, name)}/documents"
+        with scratch_scope():
+            docs = write_new(stage(spark, docs, sf_dir), location)
     return docs
 
 

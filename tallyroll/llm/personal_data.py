@@ -58,6 +58,8 @@ def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 class PersonalDataScanner:
+    """The transducers in their order. A bare "at" is judged while the dots after it are still disguised."""
+
     def __init__(self, homoglyphs: Homoglyphs):
         self._transducers = (homoglyphs, spelled_digits, bare_ats, spelled_signs)
         self.hint = f"[0-9@]|{WORDS_HINT}|{homoglyphs.characters.pattern}"

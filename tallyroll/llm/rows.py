@@ -35,10 +35,10 @@ def one_per_id(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     repeated = materialize(ids.groupBy("id").count().where("count > 1").select(F.col("id").alias(id_column)))
     if repeated.isEmpty():
         return rows
-    others = [F.col(f"`{name}`") for name in rows.columns if name != text_column]
-    rivals = filter_by_keys(rows, repeated, "left_semi").select(F.struct(text_column, *others).alias("row"))
-    chosen = rivals.groupBy(F.col("row")[id_column]).agg(F.max("row").alias("row")).select("row.*")
-    return filter_by_keys(rows, repeated, "left_anti").unionByName(chosen)
+    # As JSON, rows with equal texts can be ordered whatever types their other columns have.
+    greatest = F.max_by(F.struct("*"), F.struct(text_column, F.to_json(F.struct("*"))))
+    chosen = filter_by_keys(rows, repeated, "left_semi").groupBy(id_column).agg(greatest.alias("row"))
+    return filter_by_keys(rows, repeated, "left_anti").union(chosen.select("row.*"))
 
 
 def commonest(counts: DataFrame, size: int) -> pa.Table:

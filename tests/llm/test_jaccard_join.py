@@ -88,6 +88,7 @@ def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark):
     rows = [(None, "a b"), (None, "a b"), (-4, "a b"), (-4, "a b"), (2, "A B"), (3, None), (3, "c"), (5, None)]
     rows += [(6, None), (8, " ".join(long)), (9, " ".join(long[:280_000])), (10, " ".join(long[:200_000]))]
     docs = table(spark, DOCUMENTS, rows).withColumns({name: F.lit(7) for name in ("id", "component_id", "row")})
+    docs = docs.withColumn("unorderable", F.expr("map(1, 2)"))
     kept = JaccardJoin().keep_one_per_group(materialize(docs))
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "component_id") == [(key, 7) for key in (None, None, -4, 3, 5, 6, 8, 10)]
