@@ -10,7 +10,7 @@ from tallyroll.operators import incremental
 from tallyroll.operators.incremental import ARRIVAL, EXPENSE_RECORD
 from tallyroll.operators.joins import lookup
 from tallyroll.operators.sizing import sized
-from tallyroll.plans.delivery import as_rejects
+from tallyroll.plans.delivery import Delivery, as_rejects
 from tallyroll.session import concurrently
 from tallyroll.sources.store import Store
 from tallyroll.sources.tables import run_label
@@ -43,7 +43,7 @@ def _log_rows(judged: DataFrame, added: DataFrame, opening_totals: DataFrame) ->
     return tallies.withColumn("stored_rows", F.sum("added").over(Window.orderBy("run_id"))).where("received > 0")
 
 
-def account_for_load(store: Store, judged: DataFrame, added: DataFrame, rejects: DataFrame) -> None:
+def account_for_load(store: Store, judged: DataFrame, added: DataFrame, delivery: Delivery) -> None:
     """Log and quarantine a load whose `added` rows are written but not yet committed.
 
     A candidate that was not added lost to another record of its code. What an earlier attempt at the same runs
@@ -55,7 +55,7 @@ def account_for_load(store: Store, judged: DataFrame, added: DataFrame, rejects:
     concurrently(
         store.spark,
         lambda: store.run_log.add_part("load", log_rows),
-        lambda: store.set_aside(rejects.unionByName(duplicates)),
+        lambda: store.set_aside(delivery.rejects.unionByName(duplicates), delivery.runs),
     )
 
 

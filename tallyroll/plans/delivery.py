@@ -39,6 +39,10 @@ class Delivery:
     roster_runs: list[int]
     may_repeat_records: bool
 
+    @property
+    def runs(self) -> set[int]:
+        return {*self.expense_runs, *self.roster_runs}
+
     @classmethod
     def of_feeds(cls, expense_feed: DataFrame, member_feed: DataFrame | None = None) -> "Delivery":
         undated = as_rejects(expense_feed.where("expense_date IS NULL"), "missing_date").distinct()

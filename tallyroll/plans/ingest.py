@@ -101,14 +101,14 @@ def ingest(store: Store, delivery: Delivery, lookback_days: int | None = 0) -> N
     with scratch_scope():
         (runs, appender), judged = _begin(store, delivery), []
         if not runs:
-            store.set_aside(delivery.rejects)
+            store.set_aside(delivery.rejects, delivery.runs)
             return
         for run in runs:
             records = of_runs(delivery.expenses, [run]).select(*incremental.EXPENSE_RECORD)
             records = records.distinct() if delivery.may_repeat_records else records
             judged.append(materialize(judge_dates(records, appender.marks, lookback_days)))
             appender.stage(run, candidates(judged[-1]))
-        account_for_load(store, reduce(DataFrame.union, judged), appender.added, delivery.rejects)
+        account_for_load(store, reduce(DataFrame.union, judged), appender.added, delivery)
         appender.commit()
 
 
@@ -143,7 +143,7 @@ def ingest_roster(store: Store, roster_pages: DataFrame) -> None:
         concurrently(
             store.spark,
             lambda: store.upsert_members("roster", roster.records()),
-            lambda: store.set_aside(roster.rejects()),
+            lambda: store.set_aside(roster.rejects(), roster.runs),
         )
 
 
@@ -152,7 +152,7 @@ def quarantine_pages(store: Store, roster_pages: DataFrame, expense_pages: DataF
     with scratch_scope():
         readings = partial(read_pages, roster_pages, ROSTER), partial(read_pages, expense_pages, EXPENSES)
         roster, expenses = concurrently(store.spark, *readings)
-        store.set_aside(roster.rejects().union(expenses.rejects()))
+        store.set_aside(roster.rejects().union(expenses.rejects()), roster.runs + expenses.runs)
 
 
 def insert_new(store: Store, records: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def rebuild(store: Store, roster_pages: DataFrame, expense_pages: DataFrame) ->
     with scratch_scope():
         delivery = Delivery.of_pages(store.spark, roster_pages, expense_pages)
         # The rejects go first, because a store that is filled cannot be rebuilt again.
-        store.set_aside(delivery.rejects)
+        store.set_aside(delivery.rejects, delivery.runs)
         members = incremental.upsert_members(store.members.read(), delivery.members)
         expenses = incremental.new_expenses(delivery.expenses, store.expenses.read())
         store.fill(members, expenses, delivery.roster_runs, delivery.expense_runs)

@@ -236,9 +236,9 @@ class Store:
             self._codes.add_part(str(later[-1].number), self.expenses.read_parts(later))
         return self._codes.read()
 
-    def set_aside(self, rejects: DataFrame) -> None:
-        """Add to the quarantine the rejects that it does not hold yet."""
+    def set_aside(self, rejects: DataFrame, runs: Collection[int]) -> None:
+        """Add to the quarantine those rejects of some runs that it does not hold yet."""
         if self.quarantine.parts():
-            recent = self.quarantine.read().where(F.col("run_id") >= rejects.agg(F.min("run_id")).scalar())
+            recent = self.quarantine.read().where(F.col("run_id").isin(list(runs)))
             rejects = rejects.join(recent, ["source", "run_id", "source_id", "page", "pos"], "left_anti")
         self.quarantine.add_part("rejects", gathered(rejects))
