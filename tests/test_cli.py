@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyroll import cli
 from tallyroll.cli import main
 from tallyroll.plans.ingest import insert_new
 from tallyroll.plans.sync import SyncedTables
@@ -36,6 +37,37 @@ def test_landed_pages_are_loaded_compacted_summarised_and_reported(spark, tmp_pa
     assert rows_of(spark.read.parquet(str(tmp_path / "report" / "top"))) == [(1, 1, "Ana", "S/P", 12)]
 
 
+def test_a_broken_off_run_is_resumed_and_a_later_correction_shows_in_the_report(spark, tmp_path, monkeypatch):
+    landing, store, requests = Landing(spark, tmp_path / "landing"), tmp_path / "store", tmp_path / "requests"
+    landing.land("roster_pages", 1, roster_pages(spark, page(0, 1, 1, body({"id": 1, "nome": "Ana"}))))
+    landing.land("expense_pages", 1, expense_pages(spark, page(1, 1, 1, None, None)))
+    answers = [body(claim("2024-02-01", "a", 5)), body()]
+    monkeypatch.setattr(cli, "HttpSource", lambda *_: lambda _member, number: (200, answers[number - 1]))
+    run("resume", landing=landing.location, store=store, expenses_url="https://example.invalid/{id}", pause_seconds=0)
+    run("ingest", landing=landing.location, store=store)
+
+    landing.land("expense_pages", 2, expense_pages(spark, page(1, 2, 1, body(claim("2024-02-01", "a", 5000)))))
+    run("correct", landing=landing.location, store=store)
+    table(spark, REPORT_REQUESTS, [(1, None, None, None, [])]).write.parquet(str(requests))
+    run("report", source=store, requests=requests, output=tmp_path / "report")
+    assert rows_of(spark.read.parquet(str(tmp_path / "report" / "top")), "total_text") == [("R$ 5,000.00",)]
+
+
+def test_a_users_own_tables_are_reported_from(spark, tmp_path, monkeypatch):
+    table(spark, REPORT_REQUESTS, [(1, None, None, None, ["Ana (PA)"])]).write.parquet(f"{tmp_path}/requests")
+    with Database.in_memory(spark) as database:
+        monkeypatch.setenv("TALLYROLL_JDBC_URL", database.url)
+        database.execute(
+            "CREATE TABLE seats (member_id INT, name VARCHAR(9), party VARCHAR(9), state CHAR(2))",
+            "CREATE TABLE bills (doc_code INT, member_id INT, issued DATE, amount INT, category VARCHAR(9))",
+            "INSERT INTO seats VALUES (1, 'Ana', 'PA', 'SP')",
+            "INSERT INTO bills VALUES (7, 1, '2024-01-10', 1234, 'FUEL')",
+        )
+        locations = [f"--requests={tmp_path}/requests", f"--output={tmp_path}/report"]
+        main(["report", "--source=database", *locations, "--tables", "bills:expense_date=issued", "seats"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report/listing"), "amount_text") == [("R$ 1234.00",)]
+
+
 def test_a_store_is_mirrored_in_a_database_and_shown_from_there(spark, odd_folder, tmp_path, monkeypatch, capsys):
     members, expenses = (input_location(odd_folder, name) for name in ("members", "expenses"))
     with pytest.raises(ValueError, match="lacks the columns name, party, state"):
