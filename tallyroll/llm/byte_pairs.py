@@ -45,7 +45,10 @@ def _last_merge(token: bytes, ranks: Ranks) -> tuple[int, int] | None:
 
 
 class BytePairCodec:
-    """A vocabulary, prepared for encoding as tiktoken's `encode_ordinary` does."""
+    """A vocabulary, prepared for encoding as tiktoken's `encode_ordinary` does.
+
+    The two can differ next to a character so new that `regex` knows it as a letter or digit and tiktoken does not.
+    """
 
     def __init__(self, ranks: Ranks):
         if any(bytes([byte]) not in ranks for byte in range(256)):

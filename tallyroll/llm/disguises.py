@@ -35,7 +35,7 @@ _TOP_LEVEL = (
 _OPEN, _CLOSE = r"[(\[{<]", r"[)\]}>]"
 
 _DIGIT_NAME = f"(?:{'|'.join(_DIGITS)})"
-_SPELLED_RUN = re.compile(rf"\b{_DIGIT_NAME}\b(?:(?:, |[ -]){_DIGIT_NAME}\b)*+", re.IGNORECASE)
+_SPELLED_RUN = re.compile(rf"\b{_DIGIT_NAME}\b(?:(?:, | - |[ -]){_DIGIT_NAME}\b)*+", re.IGNORECASE)
 _SIGNS = re.compile(
     rf"""(?P<at>\ ?{_OPEN}\ ?(?:{_AT}|@)\ ?{_CLOSE}\ ?|_(?:{_AT})_|\ @\ )
        | (?P<dot>\ ?{_OPEN}\ ?(?:{_DOT}|\.)\ ?{_CLOSE}\ ?|_(?:{_DOT})_|(?<=\w)\ (?:{_DOT}|\.)\ (?=\w))
@@ -58,7 +58,7 @@ _LONGEST_MAILBOX = 64
 
 # An RE2 pattern that occurs wherever words are turned into two digits, or into the "@" of an address.
 WORDS_HINT = (
-    rf"(?i:{_DIGIT_NAME}(?:, |[ .-]){_DIGIT_NAME}|[(\[{{<_] ?(?:{_AT}|{_DOT}|\.) ?[)\]}}>_]| (?:{_DOT}|\.|dash|hyphen) "
+    rf"(?i:{_DIGIT_NAME}(?:, | - |[ .-]){_DIGIT_NAME}|[(\[{{<_] ?(?:{_AT}|{_DOT}|\.) ?[)\]}}>_]| (?:{_DOT}|\.|dash|hyphen) "
     rf"|plus ?{_DIGIT_NAME}| (?:{_AT}) [^ .]+\.\S)"
 )
 

@@ -71,6 +71,7 @@ def test_plain_spans_are_those_of_the_patterns_and_the_hint_misses_nothing(scann
         ("ip", "one nine two dot zero dot two dot seven"),
         ("ip", "192[.]0[.]2[.]7"),
         ("card", "four one one one 1111 １１１１ ١١١١"),
+        ("card", "four one one one" + " - one one one one" * 3),
         ("phone", "plus one five five five, zero one zero, two three four five"),
         ("phone", "+49 fünf fünf fünf 01 23 45"),
         ("phone", "five five five oh one zero two three four five"),
