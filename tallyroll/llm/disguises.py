@@ -58,8 +58,8 @@ _LONGEST_MAILBOX = 64
 
 # An RE2 pattern that occurs wherever words are turned into two digits, or into the "@" of an address.
 WORDS_HINT = (
-    rf"(?i:{_DIGIT_NAME}(?:, | - |[ .-]){_DIGIT_NAME}|[(\[{{<_] ?(?:{_AT}|{_DOT}|\.) ?[)\]}}>_]| (?:{_DOT}|\.|dash|hyphen) "
-    rf"|plus ?{_DIGIT_NAME}| (?:{_AT}) [^ .]+\.\S)"
+    rf"(?i:{_DIGIT_NAME}(?:, | - |[ .-]){_DIGIT_NAME}|[(\[{{<_] ?(?:{_AT}|{_DOT}|\.) ?[)\]}}>_]"
+    rf"| (?:{_DOT}|\.|dash|hyphen) |plus ?{_DIGIT_NAME}| (?:{_AT}) [^ .]+\.\S)"
 )
 
 
