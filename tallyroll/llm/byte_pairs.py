@@ -13,11 +13,14 @@ from itertools import accumulate, pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.llm.segments import Memo, Segments, bounds_of, cut, flat_bytes, flat_numbers
+from tallyroll.llm.pieces import character_kinds, split_pieces
+from tallyroll.llm.prefix_tables import PrefixTables
+from tallyroll.llm.segments import Memo, Segments, bounds_of, flat_numbers
 from tallyroll.llm.tasks import CHUNK_BYTES, Shared, by_chunks, record, whole_text, with_fields
 from tallyroll.llm.vocabularies import SPLIT_PATTERN, Ranks
 
@@ -28,6 +31,8 @@ _WORD_START = re.compile(b" [^" + _SPACE_LEADS + b"]")
 _PIECES = regex.compile(SPLIT_PATTERN)
 _ENCODING = "token_ids array<int>, n_tokens long"
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
+# A step over arrays has a fixed cost, so beyond a short length it pays only while enough pieces take part in it.
+_SHORT_PIECE_BYTES, _FEWEST_TOGETHER = 64, 128
 
 
 def _last_merge(token: bytes, ranks: Ranks) -> tuple[int, int] | None:
@@ -67,6 +72,7 @@ class BytePairCodec:
         self._endings.make_automaton()
         self._longest = max(map(len, ranks))
         self.spellings = pa.array(self._tokens, pa.large_binary())
+        self._kinds, self._tables = character_kinds(), PrefixTables(ranks, self._halves)
         self._stay_apart = Memo(self._never_merge, weigh=len)
         self._encoded = Memo(self._encode_word, weigh=lambda word: 5 * len(word))
 
@@ -116,14 +122,15 @@ class BytePairCodec:
         return array("i", ids).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, bounds = flat_bytes(texts)
-        begins = data == ord(" ")
-        begins[bounds[bounds > 0] - 1] = False
-        spaces = np.flatnonzero(begins)
-        begins[spaces[np.isin(data[spaces + 1], list(_SPACE_LEADS))]] = False
-        segments = cut(data, bounds, begins)
-        packed = pa.array([self._encoded[word] for word in segments.distinct.to_numpy(False)], pa.large_binary())
-        ids, id_bounds = flat_numbers(segments.joined(packed), np.int32)
+        """The ids of each text. The tables of all distinct pieces are filled together, but for a few long ones."""
+        pieces = split_pieces(texts, self._kinds)
+        lengths = pc.binary_length(pieces.distinct).to_numpy()
+        order = np.argsort(-lengths, kind="stable")
+        steps = lengths[order[_FEWEST_TOGETHER:]].max(initial=_SHORT_PIECE_BYTES)
+        longest_first, alone = pieces.distinct.take(order), np.count_nonzero(lengths > steps)
+        long_ones = pa.array([self._encoded[piece] for piece in longest_first[:alone].to_pylist()], pa.large_binary())
+        packed = pa.concat_arrays([long_ones, self._tables.encode(longest_first[alone:])])
+        ids, id_bounds = flat_numbers(pieces.joined(packed.take(np.argsort(order))), np.int32)
         return pa.ListArray.from_arrays(id_bounds, ids)
 
     def splice(self, ids: list[int], start: int | None, end: int | None, insert: str) -> list[int]:

@@ -6,14 +6,16 @@ import struct
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyroll.llm import queries, segments
+from tallyroll.llm import prefix_tables, queries, segments
 from tallyroll.llm.byte_pairs import BytePairCodec, decoded, edit, encode, spell_out
+from tallyroll.llm.pieces import character_kinds, split_pieces
 from tallyroll.llm.vocabularies import MULTILINGUAL_BYTE_PAIRS, SPLIT_PATTERN, read_ranks
 from tests.comparison import sample_folder
 from tests.llm.corpora import by_id, documents, sample_column
@@ -58,6 +60,35 @@ def test_another_vocabulary_encodes_as_published_even_if_words_are_forgotten(tok
     assert BytePairCodec(ranks).encode(pa.array(texts)).to_pylist() == [*map(published(ranks), texts)]
 
 
+def test_words_that_never_repeat_are_not_encoded_one_by_one(codec, expected, monkeypatch):
+    chance, one_by_one, extend = random.Random(2), [], codec.extend
+    monkeypatch.setattr(codec, "extend", lambda table, piece: one_by_one.append(piece) or extend(table, piece))
+    shapes = ("etaoinsré漢", 9), ("etaoinsr", 80)
+    texts = [" ".join("".join(chance.choices(letters, k=size)) for _ in range(1000)) for letters, size in shapes]
+    texts.append("ab" * 3000)
+    assert codec.encode(pa.array(texts)).to_pylist() == [expected(text) for text in texts]
+    assert one_by_one == [b"ab" * 3000]
+
+
+def test_a_chunk_is_cut_where_the_pattern_cuts_each_text():
+    chance, fragments = random.Random(3), [*FRAGMENTS, *"'''   strevmldS", "re", "ve", "ll"]
+    texts = ["".join(chance.choices(fragments, k=chance.randrange(8))) for _ in range(20_000)]
+    pieces = split_pieces(pa.array(texts)[1:], character_kinds())
+    found = pa.LargeListArray.from_arrays(pieces.bounds, pieces.distinct.take(pieces.codes).cast(pa.large_string()))
+    assert found.to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts[1:]]
+
+
+def test_results_that_push_each_other_out_of_their_slots_change_no_encoding(ranks, expected, monkeypatch):
+    monkeypatch.setattr(prefix_tables, "_SLOT_BITS", 3)
+    texts = ["".join(random.Random(seed).choices("etaoin ", k=2000)) for seed in range(5)]
+    assert BytePairCodec(ranks).encode(pa.array(texts)).to_pylist() == [expected(text) for text in texts]
+
+
+def test_a_token_that_no_merge_makes_is_used_only_for_a_whole_piece():
+    ranks, texts = BYTES | {b"abc": 256, b"cd": 257}, ["abc", "abcd", "xabc", "ab", ""]
+    assert BytePairCodec(ranks).encode(pa.array(texts)).to_pylist() == [*map(published(ranks), texts)]
+
+
 def test_a_prefix_table_is_only_extended_by_appending(codec, expected):
     piece, table = "thequickbrownfoxjumpsoverthelazydog" * 5, []
     for length in range(1, len(piece), 3):
