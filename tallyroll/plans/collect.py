@@ -29,6 +29,8 @@ class Service:
     manners: Manners = Manners()
     # About half an hour of requests at the default pace.
     listings_per_instalment: int = 3000
+    # Instalments that together take about this long are landed in one write. With 0, each has its own.
+    seconds_at_risk: float = 30.0
 
     @classmethod
     def over_http(
@@ -57,14 +59,17 @@ def with_marks(members: DataFrame, store: Store, lookback_days: int | None = 0)
 
 
 def land_expenses(service: Service, landing: Landing, run_id: int, wanted: DataFrame) -> DataFrame:
-    """Fetch and land what `with_marks` gives, in instalments, so that a stopped job loses only the last one."""
+    """Fetch and land what `with_marks` gives, in instalments, so that a stopped job loses only its last write."""
     count = max(math.ceil(wanted.count() / service.listings_per_instalment), 1)
-    dealt = materialize(wanted.withColumn("instalment", F.pmod(F.xxhash64("member_id"), count)), ["instalment"])
-    pieces = (
-        fetch_listings(dealt.where(f"instalment = {index}"), service.expenses, run_id, service.manners)
-        for index in range(count)
-    )
-    return landing.land("expense_pages", run_id, *pieces)
+    numbered = wanted.withColumn("instalment", F.pmod(F.xxhash64("member_id"), count))
+    # Without the shuffle, every task would leave a file in every instalment.
+    dealt = materialize(numbered.repartition("instalment"), ["instalment"])
+
+    def pages_of(span: range) -> DataFrame:
+        listings = dealt.where(F.col("instalment").between(span[0], span[-1]))
+        return fetch_listings(listings, service.expenses, run_id, service.manners)
+
+    return landing.land_instalments("expense_pages", run_id, count, pages_of, service.seconds_at_risk)
 
 
 def collect(

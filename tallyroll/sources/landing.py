@@ -1,7 +1,8 @@
 """The landing area, where responses are kept as they came before anything parses them."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ PAGE_KEY = ("run_id", "member_id", "page")
 _DAMAGED = "damaged_line"
 # Spark's default would cut timestamps to milliseconds.
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# The pace of one write is trusted for at most this many times its instalments.
+_MOST_GROWTH = 4
 
 
 class Landing:
@@ -48,13 +51,27 @@ class Landing:
         job nor a stream ever sees half a run. The pieces are computed one after another. Called again after
         a failure, with the run cut into the same pieces, it computes only those that are still missing.
         """
-        folder, arriving = self._folder(table), f"_arriving-{run_id}-in-{len(pieces)}"
+        return self.land_instalments(table, run_id, len(pieces), lambda span: pieces[span.start], seconds_at_risk=0)
+
+    def land_instalments(
+        self, table: str, run_id: int, count: int, rows_of: Callable[[range], DataFrame], seconds_at_risk: float
+    ) -> DataFrame:
+        """`land` a run that is cut into `count` instalments, given the rows of any span of them.
+
+        Each write has a fixed cost, which would outweigh the work of quick instalments. So as many share a write
+        as take `seconds_at_risk` at the pace of the write before. Slower ones are written one by one.
+        """
+        folder, arriving = self._folder(table), f"_arriving-{run_id}-in-{count}"
         if not folder.exists(f"run-{run_id}"):
-            for index, rows in enumerate(pieces):
-                if not folder.exists(f"{arriving}/piece-{index}"):
-                    attempt = f"_attempt-{uuid.uuid4().hex}"
-                    rows.selectExpr(*INPUT_TABLES[table].names).write.parquet(f"{folder.location}/{arriving}/{attempt}")
-                    folder.rename(f"{arriving}/{attempt}", f"{arriving}/piece-{index}")
+            # A piece is named after the last instalment in it.
+            landed = [int(name.rpartition("-")[2]) for name in folder.matching(f"{arriving}/piece-*")]
+            missing, width = range(max(landed, default=-1) + 1, count), 1
+            while span := missing[:width]:
+                attempt, began = f"{arriving}/_attempt-{uuid.uuid4().hex}", perf_counter()
+                rows_of(span).selectExpr(*INPUT_TABLES[table].names).write.parquet(f"{folder.location}/{attempt}")
+                folder.rename(attempt, f"{arriving}/piece-{span[-1]}")
+                growth = min(seconds_at_risk / (perf_counter() - began), _MOST_GROWTH)
+                missing, width = missing[width:], max(int(width * growth), 1)
             folder.rename(arriving, f"run-{run_id}")
         return self._read(table, f"{folder.location}/run-{run_id}")
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyroll.plans.collect import Service, collect
+from tallyroll.plans.collect import Service, collect, land_expenses
 from tallyroll.plans.ingest import ingest_landed
 from tallyroll.plans.resume import resume_listings
 from tallyroll.sources import service
@@ -138,6 +138,53 @@ def test_a_stopped_landing_shows_nothing_and_resumes_with_the_missing_pieces(spa
     assert rows_of(landing.read("expense_pages"), "member_id", "body") == [(1, "first try"), (2, "second try")]
 
 
+def test_quick_instalments_share_their_writes_and_every_listing_is_requested_once(spark, tmp_path):
+    requests = tmp_path / "requests"
+
+    def expenses(member, number, after):
+        with requests.open("a") as log:
+            log.write(f"{member}/{number}\n")
+        return 200, FULL if number == 1 else EMPTY
+
+    wanted = spark.range(40).selectExpr("id AS member_id", "date(NULL) AS after")
+    listings = Service(None, expenses, manners=HASTY, listings_per_instalment=2)
+    landed = land_expenses(listings, Landing(spark, tmp_path), 1, wanted)
+    expected = [(member, number) for member in range(40) for number in (1, 2)]
+    assert rows_of(landed, "member_id", "page") == expected
+    assert sorted(requests.read_text().split()) == sorted(f"{member}/{number}" for member, number in expected)
+    assert len(list(tmp_path.glob("expense_pages.parquet/run-1/piece-*"))) <= 10
+
+
+@pytest.mark.parametrize(("seconds_each", "widths"), [(1, [1, 4, 7]), (10, [1, 3, 3, 3, 2]), (1800, [1] * 12)])
+def test_a_write_holds_as_many_instalments_as_fit_the_time_at_risk(spark, tmp_path, monkeypatch, seconds_each, widths):
+    written = []
+    monkeypatch.setattr("tallyroll.sources.landing.perf_counter", lambda: seconds_each * sum(written))
+
+    def pages_of(span: range):
+        written.append(len(span))
+        return expense_pages(spark, *(page(member, 1, 1, EMPTY) for member in span))
+
+    landed = Landing(spark, tmp_path).land_instalments("expense_pages", 1, 12, pages_of, seconds_at_risk=30)
+    assert rows_of(landed, "member_id") == [(member,) for member in range(12)]
+    assert written == widths
+
+
+def test_a_stopped_landing_resumes_after_the_instalments_that_shared_a_write(spark, tmp_path):
+    def land(text: str, failing: int | None = None):
+        def pages_of(span: range):
+            if failing in span:
+                raise InterruptedError
+            return expense_pages(spark, *(page(member, 1, 1, text) for member in span))
+
+        return Landing(spark, tmp_path).land_instalments("expense_pages", 1, 30, pages_of, float("inf"))
+
+    with pytest.raises(InterruptedError):
+        land("first try", failing=25)
+    assert Landing(spark, tmp_path).read("expense_pages").isEmpty()
+    expected = [(member, "first try" if member < 21 else "second try") for member in range(30)]
+    assert rows_of(land("second try"), "member_id", "body") == expected
+
+
 def test_the_http_source_asks_from_the_day_after_the_mark():
     source = Service.over_http("", "https://example.invalid/{id}", since_parameter="from").expenses
     assert source.address(7, 1, after=date(2024, 2, 29)).endswith("&from=2024-03-01")
